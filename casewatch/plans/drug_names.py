@@ -1,0 +1,63 @@
+"""Tidying the vocabulary of drug names."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casewatch.functions import documents, exprs
+from casewatch.functions.text import normalize_name
+from casewatch.operators.graphs import connected_components
+from casewatch.operators.records import IS_WELL_FORMED, drug_name_lists, inspect_records
+from casewatch.operators.similarity import names_within_two_edits
+from casewatch.sources.scratch import materialize
+from casewatch.sources.tables import Source, open_tables, spread
+
+
+def resolve_misspelt_drugs(spark: SparkSession, source: Source, min_length: int = 6) -> DataFrame:
+    """For each name that the source could not identify, the nearest known name within two edits, if there is one.
+
+    A name is known if it ever comes with a manufacturer. Ties go to the known name with the most rows. Shorter
+    names than `min_length` are left alone, since two edits would turn them into almost anything.
+    """
+    names = materialize(
+        open_tables(spark, source)
+        .drugs.where("generic_name IS NOT NULL")
+        .groupBy(F.expr("generic_name AS name"))
+        .agg(*exprs("count(*) AS drug_rows", "count(manufacturer_name) > 0 AS is_known"))
+    )
+    unknown = names.where(f"NOT is_known AND length(name) >= {min_length:d}")
+    known = names.where("is_known").selectExpr("name AS known", "drug_rows AS known_rows")
+    nearest = (
+        names_within_two_edits(spread(unknown, "name"), known)
+        .join(known, "known")
+        .groupBy("name")
+        .agg(F.expr("min(struct(distance, -known_rows, known)) AS nearest"))
+    )
+    return unknown.join(nearest, "name", "left").selectExpr(
+        "name AS generic_name", "drug_rows", "nearest.known AS suggested_name", "nearest.distance AS distance"
+    )
+
+
+def drug_synonym_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Groups of brand and generic names that raw drug entries list together, directly or through a chain.
+
+    They are the alternate search terms for a top-up. A group goes by its first name.
+    """
+    names = f"transform(concat(entry.brands, entry.generics), name -> nullif({normalize_name('name')}, ''))"
+    # Linking each name to its entry's first connects the entry as well as all its pairs would.
+    links = materialize(
+        inspect_records(open_tables(spark, source).raw_reports, documents.NUMBERS_AS_VALUES)
+        .where(IS_WELL_FORMED)
+        .selectExpr(f"explode({drug_name_lists()}) AS entry")
+        .distinct()
+        .selectExpr(f"array_min({names}) AS a", f"explode(array_compact({names})) AS b")
+    )
+    members = materialize(
+        links.selectExpr("b AS node")
+        .distinct()
+        .join(connected_components(links), "node", "left")
+        .selectExpr("node AS name", "coalesce(component, node) AS component")
+    )
+    groups = members.groupBy("component").agg(*exprs("min(name) AS group_name", "count(*) AS group_size"))
+    return members.join(materialize(groups), "component").drop("component")
