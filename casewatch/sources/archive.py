@@ -51,7 +51,8 @@ class Archive:
         generation = unique_name(f"generation={version.number + 1:010d}")
         in_paths = files.selectExpr(f"url_encode(CAST({key} AS string)) AS {key}", "first_pos", "value")
         in_paths.write.partitionBy(key, "first_pos").text(self._folder.path(generation))
-        self._folder.publish(version.adding({"generations": generation}))
+        if any(name.startswith(key) for name in self._folder.files.names_in(self._folder.path(generation))):
+            self._folder.publish(version.adding({"generations": generation}))
 
     def read(self) -> DataFrame:
         """The key, `pos` (from 0) and JSON text as `payload` of every archived record, of whatever kind it is."""

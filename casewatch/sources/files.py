@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,11 +26,12 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder, none if it doesn't exist."""
-        if not self.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+    def names_in(self, folder: str) -> Iterator[str]:
+        """The names in a folder, fetched as they are asked for; none if it doesn't exist."""
+        if self.exists(folder):
+            listing = self._system.listStatusIterator(self._path(folder))
+            while listing.hasNext():
+                yield listing.next().getPath().getName()
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
