@@ -51,9 +51,9 @@ def is_object(path: str = "") -> str:
     return f"({value_at(path, 'struct<>')} IS NOT NULL)"
 
 
-def is_other_than_object(path: str) -> str:
-    """Whether the key is present but holds something else than an object, JSON null included."""
-    return f"IF({is_object(path)}, false, {value_at(path, 'variant')} IS NOT NULL)"
+def is_present(path: str) -> str:
+    """Whether the key is there, even if it holds JSON null."""
+    return f"({value_at(path, 'variant')} IS NOT NULL)"
 
 
 def entries_at(path: str, schema: str) -> str:

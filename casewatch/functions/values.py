@@ -11,7 +11,7 @@ _TINY, _HUGE = 1e-20, 1e20
 
 def to_date(text: str) -> str:
     """A date written as yyyyMMdd or yyyy-MM-dd, in which month and day may have one digit."""
-    return f"try_cast(regexp_replace(regexp_extract({text}, r'{_DATE}', 0), r'{_DATE}', '$1-$3-$4') AS date)"
+    return f"IF({text} RLIKE r'{_DATE}', try_cast(regexp_replace({text}, r'{_DATE}', '$1-$3-$4') AS date), NULL)"
 
 
 def to_flag(text: str) -> str:
@@ -26,8 +26,8 @@ def decode(code: str, labels: dict[str, str]) -> str:
 
 
 def numeral(text: str) -> str:
-    """The decimal number or infinity that the text holds, still as text; '' if it holds something else."""
-    return f"regexp_extract({text}, r'{_NUMBER}', 1)"
+    """The decimal number or infinity that the text holds, still as text; null if it holds something else."""
+    return f"nullif(regexp_extract({text}, r'{_NUMBER}', 1), '')"
 
 
 def is_measure(number: str) -> str:

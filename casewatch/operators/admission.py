@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import exprs
-from casewatch.operators.records import IS_USABLE, IS_WELL_FORMED
+from casewatch.operators.records import IS_UNREADABLE, IS_USABLE, IS_WELL_FORMED
 
 Rule = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -119,7 +119,7 @@ def keep_faulty_payloads(inspected: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The records that count as errors, with their status as `reason`."""
-    unreadable = records.where("status IN ('not_object', 'malformed')")
+    unreadable = records.where(IS_UNREADABLE)
     too_large = records.where("status = 'overflow'").join(verdicts.where("reason = 'overflow'"), RECORD_KEY, "left_semi")
     return unreadable.unionByName(too_large).withColumnRenamed("status", "reason")
 

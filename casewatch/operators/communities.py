@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import exprs
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 
 
 class _Split(NamedTuple):
@@ -22,12 +22,13 @@ class _Split(NamedTuple):
     modularity: float
 
 
-def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
+def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
     """Split the undirected graph with edges `a`, `b`, `weight`, in which a pair may come more than once.
 
     Returns `node`, `community` (named by its strongest node), the node's `strength`, and the part of it that
     stays `inside` the community. Two moves alternate while they gain at least `min_gain` of modularity: whole
     communities merge, and single nodes change sides. A move that loses is undone. Nothing is random.
+    A `resolution` above 1 gives smaller communities.
     """
     arcs = materialize(
         edges.where("a != b")
@@ -37,68 +38,74 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     )
     strengths = materialize(arcs.groupBy("node").agg(F.expr("sum(weight) AS strength")))
     total = strengths.selectExpr("CAST(sum(strength) AS double)").first()[0] or 1.0
+    # Two sides with strengths s and t are expected to share a weight of s * t * density.
+    density = f"{resolution / total!r}D"
     best = _Split(strengths.selectExpr("*", "node AS community"), -1.0)
 
     def adopt(membership: DataFrame) -> bool:
         nonlocal best
-        split = _assess(arcs, materialize(membership), total)
+        nodes = _assess(arcs, membership, density)
+        split = _Split(nodes, (nodes.selectExpr("sum(surplus)").first()[0] or 0.0) / total)
         gain = split.modularity - best.modularity
         if gain > 0:
             best = split
         return gain >= min_gain
 
-    while adopt(_merge_communities(arcs, best.nodes, total)):
+    while adopt(_merge_communities(arcs, best.nodes, density)):
         while adopt(best.nodes.selectExpr("node", "strength", "preferred AS community")):
             continue
 
     names = best.nodes.groupBy("community").agg(F.expr("min_by(node, struct(-strength, node)) AS name"))
-    return best.nodes.join(materialize(names), "community").selectExpr("node", "name AS community", "strength", "inside")
+    return best.nodes.join(lookup_table(names), "community").selectExpr("node", "name AS community", "strength", "inside")
 
 
-def _merge_communities(arcs: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
-    """Each community joins the stronger one that it gains most from, and follows where that one goes."""
+def _merge_communities(arcs: DataFrame, nodes: DataFrame, density: str) -> DataFrame:
+    """Each community picks the partner that it gains most from. If that is the stronger one, it goes where that goes."""
     volumes = _volumes(nodes)
-    parents = materialize(
+    is_stronger = "parent_volume > volume OR (parent_volume = volume AND parent < community)"
+    parents = lookup_table(
         arcs.join(nodes.select("node", "community"), "node")
         .join(nodes.selectExpr("node AS other", "community AS parent"), "other")
+        .where("community != parent")
         .groupBy("community", "parent")
         .agg(F.expr("sum(weight) AS weight"))
         .join(volumes, "community")
         .join(volumes.toDF("parent", "parent_volume"), "parent")
-        .selectExpr("*", f"weight - volume / {total!r}D * parent_volume AS gain")
-        .where("gain > 0 AND (parent_volume > volume OR (parent_volume = volume AND parent < community))")
+        .selectExpr("*", f"weight - {density} * volume * parent_volume AS gain", f"{is_stronger} AS is_stronger")
+        .where("gain > 0")
         .groupBy("community")
-        .agg(F.expr("min_by(parent, struct(-gain, parent)) AS parent"))
+        .agg(F.expr("max(struct(gain, is_stronger, parent)) AS partner"))
+        .where("partner.is_stronger")
+        .select("community", "partner.parent")
     )
-    roots = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
-    roots = roots.join(parents.toDF("grandparent", "root"), "grandparent", "left")
-    return nodes.join(roots, "community", "left").selectExpr(
-        "node", "strength", "coalesce(root, grandparent, parent, community) AS community"
+    return materialize(
+        nodes.join(parents, "community", "left")
+        .join(parents.toDF("parent", "grandparent"), "parent", "left")
+        .join(parents.toDF("grandparent", "root"), "grandparent", "left")
+        .selectExpr("node", "strength", "coalesce(root, grandparent, parent, community) AS community")
     )
 
 
-def _assess(arcs: DataFrame, nodes: DataFrame, total: float) -> _Split:
-    """Weigh every node against each community it touches, which gives both its best move and the modularity."""
+def _assess(arcs: DataFrame, nodes: DataFrame, density: str) -> DataFrame:
+    """Weigh every node against each community it touches, which gives both its best move and its `surplus`."""
     touching = arcs.join(nodes.selectExpr("node AS other", "community"), "other").select("node", "community", "weight")
-    assessed = materialize(
+    return materialize(
         touching.union(nodes.selectExpr("node", "community", "0"))
         .groupBy("node", "community")
         .agg(F.expr("sum(weight) AS weight"))
         .join(_volumes(nodes), "community")
         .join(nodes.withColumnRenamed("community", "home"), "node")
-        .selectExpr("*", f"weight - strength / {total!r}D * (volume - IF(community = home, strength, 0)) AS gain")
+        .selectExpr("*", f"weight - {density} * strength * (volume - IF(community = home, strength, 0)) AS gain")
         .groupBy("node", "strength", "home")
         .agg(
             *exprs(
                 "min_by(community, struct(-gain, community != home, community)) AS preferred",
                 "sum(weight) FILTER (WHERE community = home) AS inside",
-                "sum(gain) FILTER (WHERE community = home) AS surplus",
+                f"sum(weight - {density} * strength * volume) FILTER (WHERE community = home) AS surplus",
             )
         )
         .withColumnRenamed("home", "community")
     )
-    surplus = assessed.selectExpr(f"sum(surplus - strength / {total!r}D * strength)").first()[0] or 0.0
-    return _Split(assessed, surplus / total)
 
 
 def _volumes(nodes: DataFrame) -> DataFrame:

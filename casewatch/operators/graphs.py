@@ -7,17 +7,18 @@ edges before the shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import exprs
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 
 # PageRank cuts the outgoing edges of a hub into shards of about this size.
 SHARD_EDGES = 100_000
-_STEPS_PER_CHECK = 4
+
+# Steps of a walk or a search that are chained into one job.
+_STEPS_PER_PASS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         around = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
         lowest = F.expr(f"min_by(leader, struct(xxhash64(leader, {len(mergers)}), leader)) AS leader")
         near = around.selectExpr("node AS other", "other AS leader").groupBy("other").agg(lowest)
-        leaders = materialize(around.join(materialize(near), "other").groupBy("node").agg(lowest))
+        leaders = lookup_table(around.join(lookup_table(near), "other").groupBy("node").agg(lowest))
         mergers.append(leaders)
         merged = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
         edges = materialize(_undirected(merged.selectExpr("leader_a AS a", "leader_b AS b")))
@@ -47,9 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """`node`, `in_weight`, `out_weight` and `score` for directed edges `source`, `target`, `weight`.
 
-    From a node without outgoing edges the walk always jumps. Each score is within the relative `tolerance` of its
-    limit: scores solve x = jump + damping * P'x, and as the inverse of that system has no negative entry, the
-    relative error of every score is at most the largest change of a step divided by `jump`.
+    From a node without outgoing edges the walk always jumps. The scores are then proportional to the solution of
+    x = 1 + damping * P'x. The inverse of that system has no negative entry, so the largest change in a step bounds
+    the relative error of every single score, and the loop ends when that is within `tolerance`.
     """
     edges = materialize(edges)
     nodes = materialize(
@@ -57,57 +58,78 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         .groupBy("node")
         .agg(
             *exprs("sum(incoming) AS in_weight", "sum(outgoing) AS out_weight"),
-            F.expr(f"CAST(ceil(count_if(outgoing > 0) / {SHARD_EDGES}) AS int) AS shards"),
+            F.expr(f"int(1 + count_if(outgoing > 0) DIV {SHARD_EDGES}) AS shards"),
         )
     )
-    size = nodes.count()
-    moves = materialize(
-        edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-            *("source AS node", "CAST(pmod(xxhash64(target), shards) AS int) AS shard", "target"),
-            f"{damping}D * weight / out_weight AS chance",
-        )
+    outgoing = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+        "source AS node",
+        "int(pmod(xxhash64(target), shards)) AS shard",
+        "target",
+        f"{damping}D * weight / out_weight AS chance",
     )
-    scores, jump = nodes.selectExpr("node", "shards", "1D AS score", "1D AS change"), 0.0
-    while size:
-        total, walking, change = scores.selectExpr("sum(score)", "sum(IF(shards > 0, score, 0))", "max(abs(change))").first()
-        # Scaling the scores to a sum of 1 can double their error.
-        if change <= jump * tolerance / 2.5:
-            scores = scores.withColumn("score", F.expr(f"score / {total!r}D"))
-            break
-        jump = (total - damping * walking) / size
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _walk_one_step(scores, moves, jump)
-        scores = materialize(scores)
-    return nodes.join(scores, "node").select("node", "in_weight", "out_weight", "score")
+    # A move without a chance carries each node's own row from step to step, so a step reads the scores once.
+    moves = materialize(outgoing.union(nodes.selectExpr("node", "0", "node", "NULL")))
+
+    scores, error = nodes.selectExpr("node", "shards", "1D AS x0"), float("inf")
+    # Scaling the scores to a sum of 1 can double their error.
+    while error > tolerance / 2.1:
+        for step in range(_STEPS_PER_PASS):
+            scores = _walk_one_step(scores, moves, step)
+        scores, error = _extrapolate(materialize(scores))
+    total = scores.selectExpr("sum(x0)").scalar()
+    return nodes.join(scores, "node").select("node", "in_weight", "out_weight", (F.col("x0") / total).alias("score"))
 
 
 def reachable(start: DataFrame, links: DataFrame) -> DataFrame:
     """Breadth-first search for all origins at once.
 
-    `start` has `origin` and `node`, and `links` has `node` and `target`. Returns each `origin` and `node` that it
-    reaches, with the fewest `steps`. Only the nodes found last are followed, so cycles end by themselves.
+    `start` has `origin` and `node`, and the stored table `links` has `source` and `target`. Returns each `origin`
+    and `node` that it reaches, with the fewest `steps`. Only the nodes found last, of `age` 0, are followed.
     """
-    levels = [materialize(start.selectExpr("origin", "node", "0 AS steps"))]
-    while not levels[-1].isEmpty():
-        found = levels[-1].join(links, "node").selectExpr("origin", "target AS node", f"{len(levels)} AS steps")
-        levels.append(materialize(found.distinct().join(reduce(DataFrame.union, levels), ["origin", "node"], "left_anti")))
-    return reduce(DataFrame.union, levels)
+    reached, depth = start.selectExpr("origin", "node", "0 AS age"), 0
+    while depth == 0 or not reached.where("age = 0").isEmpty():
+        for _ in range(_STEPS_PER_PASS):
+            reached = (
+                reached.join(links, F.expr("node = source AND age = 0"), "left")
+                .selectExpr("origin", "stack(2, node, age + 1, target, 0) AS (node, age)")
+                .where("node IS NOT NULL")
+                .groupBy("origin", "node")
+                .agg(F.expr("max(age) AS age"))
+            )
+        reached, depth = materialize(reached), depth + _STEPS_PER_PASS
+    return reached.selectExpr("origin", "node", f"{depth} - age AS steps")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _walk_one_step(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    """Shard -1 has no edges; through it each node keeps its own row, so the scores are read only once."""
+def _walk_one_step(scores: DataFrame, moves: DataFrame, step: int) -> DataFrame:
+    """To the scores x0 ... x<step> of each node, add the next."""
+    carried = (f"max({column}) FILTER (WHERE chance IS NULL) AS {column}" for column in scores.columns[1:])
     return (
-        scores.selectExpr("*", "explode(sequence(-1, shards - 1)) AS shard")
-        .join(moves, ["node", "shard"], "left")
-        .selectExpr(
-            "coalesce(target, node) AS node",
-            f"IF(shard < 0, {jump!r}D, score * chance) AS arriving",
-            *("IF(shard < 0, score, 0D) AS before", "IF(shard < 0, shards, 0) AS shards"),
-        )
-        .groupBy("node")
-        .agg(*exprs("max(shards) AS shards", "sum(arriving) AS score", "sum(arriving - before) AS change"))
+        scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        .join(moves, ["node", "shard"])
+        .groupBy(F.expr("target AS node"))
+        .agg(*exprs(*carried, f"1 + coalesce(sum(x{step} * chance), 0) AS x{step + 1}"))
     )
+
+
+def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
+    """The mix of a pass's steps that changes least (reduced rank extrapolation), and a bound on its error.
+
+    Drugs that only lead to each other trap the walk and would slow plain steps to a crawl. The mix is only used if
+    its total change is below the last step's, so progress is never slower than without it.
+    """
+    changes = [f"(x{step + 1} - x{step})" for step in range(_STEPS_PER_PASS)]
+    products = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one in changes for other in changes)
+    gram = np.reshape(steps.selectExpr(f"array({products})").first()[0], (len(changes), -1))
+    mix = np.linalg.solve(gram + np.diag(1e-12 * gram.diagonal() + 1e-30), np.ones(len(changes)))
+    weights = (mix / mix.sum()).tolist()
+
+    mixed = " + ".join(f"{weight!r}D * x{step + 1}" for step, weight in enumerate(weights))
+    mixed_change = " + ".join(f"{weight!r}D * {change}" for weight, change in zip(weights, changes))
+    candidates = {mixed: mixed_change, f"x{_STEPS_PER_PASS}": changes[-1]}
+    sizes = (f"array(coalesce(sum(abs({change})), 0), coalesce(max(abs({change})), 0))" for change in candidates.values())
+    (_, error), best = min(zip(steps.selectExpr(*sizes).first(), candidates))
+    return steps.selectExpr("node", "shards", f"{best} AS x0"), error

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 
 
 def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -21,30 +21,31 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFram
     the items' own counts as `count_product`. A basket is only gathered with its frequent items, of which there are
     at most rows / `min_count`. Equal baskets are handled once, and only frequent sets are extended.
     """
-    items = materialize(members.groupBy("item").count().where(f"count >= {min_count:d}"))
+    items = lookup_table(members.groupBy("item").count().where(f"count >= {min_count:d}"))
     baskets = materialize(
         members.join(items, "item", "left_semi")
         .groupBy("basket")
         .agg(F.expr("sort_array(collect_list(item)) AS content"))
         .where("size(content) > 1")
         .groupBy("content")
-        .agg(F.expr("count(*) AS copies"))
+        .agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS copies"))
     )
-    found = baskets.selectExpr("*", "posexplode(content) AS (pos, item_1)")
+    found = baskets.selectExpr("basket", "posexplode(content) AS (pos, item_1)")
     levels = []
     for size in range(2, max_size + 1):
         chosen = [f"item_{place}" for place in range(1, size + 1)]
         extended = (
-            found.where("pos + 1 < size(content)")
+            found.join(baskets, "basket")
+            .where("pos + 1 < size(content)")
             .selectExpr("* EXCEPT (pos)", "explode(sequence(pos + 1, size(content) - 1)) AS pos")
-            .selectExpr("*", f"content[pos] AS {chosen[-1]}")
+            .selectExpr("* EXCEPT (content)", f"content[pos] AS {chosen[-1]}")
         )
         if levels:
             # A set can only be frequent if its last two items are frequent together.
             extended = extended.join(levels[0].toDF(*chosen[-2:], "count"), chosen[-2:], "left_semi")
         level = extended.groupBy(*chosen).agg(F.expr("sum(copies) AS count")).where(f"count >= {min_count:d}")
-        levels.append(materialize(level))
-        found = extended.join(levels[-1], chosen, "left_semi")
+        levels.append(lookup_table(level))
+        found = extended.join(levels[-1], chosen, "left_semi").drop("copies")
 
     sets = (level.selectExpr(f"array({', '.join(level.columns[:-1])}) AS items", "count") for level in levels)
     return (

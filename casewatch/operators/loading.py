@@ -4,25 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import json
-import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.codes import ENDPOINT
-from casewatch.functions import exprs
 from casewatch.operators.admission import RECORD_KEY, Rule, first_batch_wins, keep_faulty_payloads, rejected_records
+from casewatch.operators.audit import LoadAudit
 from casewatch.operators.numbering import reserve_slots, slot_key
-from casewatch.operators.records import HEADER_COLUMNS, PATIENT_COLUMNS, clean_records, inspect_records
-from casewatch.schemas import AUDIT_LOG, REPORT_TABLES, SCHEMAS
+from casewatch.operators.records import HEADER_COLUMNS, IS_UNREADABLE, PATIENT_COLUMNS, clean_records, inspect_records
+from casewatch.schemas import REPORT_TABLES, SCHEMAS
 from casewatch.session import in_parallel
 from casewatch.sources.files import Files, unique_name
 from casewatch.sources.store import Store
 from casewatch.sources.versions import Version
 
-log = logging.getLogger(__name__)
-
 
 class Load:
     """One load of any number of batches, each of which gets its own run in the audit log.
@@ -47,172 +42,123 @@ class Load:
         sequence: int = 0,
     ):
         self.store = store
-        self.name = name or unique_name("load")
-        self._sequence = sequence
-        self._label = f"{self.name}#{sequence}"
+        self._audit = LoadAudit(store, name or unique_name("load"), sequence)
         self._raw = records.select(*RECORD_KEY, "payload")
         self._batches = batches
         self._rule = rule
-        self._files = Files(store.spark, store.root)
 
     def run(self) -> Load:
         """Do the whole load. If it fails, its runs are marked as `error` and the store keeps its rows."""
-        if self.store.current().notes.get("finished_loads", {}).get(self.name, -1) < self._sequence:
-            self.start()
-            try:
-                self.prepare()
-                self.finish()
-            except Exception as error:
-                self._log_failure(error)
-                raise
+        if not self._audit.is_complete():
+            with self._audit.logging_failure():
+                self.start().finish()
         return self
 
+    def start(self) -> StartedLoad:
+        """The first half of `run`: log the runs as started, then parse and judge the records."""
+        version = self._audit.start(self._raw, self._batches)
+        return StartedLoad(self.store, version, self._audit, self._raw, self._rule)
+
     def runs(self) -> DataFrame:
         """This load's rows of the audit log."""
-        return self.store.audit_log().where(F.col("load_name") == self._label)
+        return self._audit.runs()
 
     def totals(self) -> dict[str, int]:
         """The numbers of loaded, skipped and rejected records over all batches."""
         sums = ("sum(rows_loaded) AS loaded", "sum(rows_skipped) AS skipped", "sum(rows_errored) AS errors")
         return self.runs().selectExpr(*sums).fillna(0).first().asDict()
 
-    @property
-    def inserted(self) -> str:
-        """After `run`, the condition that a row's report was not in the store before."""
-        return f"report_id > {self._version.notes['last_keys']['report_id']}L"
-
-    def start(self) -> None:
-        """Log the runs as started."""
-        version = self.store.with_last_keys(self.store.current())
-        unfinished = version.notes.get("open_loads", {}).get(self._label)
-        runs = self.store.read([unfinished], AUDIT_LOG) if unfinished else self._new_runs(version)
-        self._version = self._log_open_runs(version, runs, "started", None)
-        self._runs = self.store.read([self._version.notes["open_loads"][self._label]], AUDIT_LOG)
+
+class StartedLoad:
+    """A load whose records are parsed once, judged and given their keys, all on disk, so that every table agrees."""
+
+    def __init__(self, store: Store, version: Version, audit: LoadAudit, raw: DataFrame, rule: Rule):
+        self._store, self._version, self._audit = store, version, audit
+        self._files = Files(store.spark, store.root)
         # Earlier work only holds for the stored reports it was checked against, so they are part of its address.
-        basis = json.dumps([self._label, *(version.folders[table] for table in REPORT_TABLES)])
-        self._work_folder = f"loads/{hashlib.sha256(basis.encode()).hexdigest()[:32]}"
-
-    def prepare(self) -> None:
-        """Parse every record once, decide which get in, and fix their keys."""
-        cleaned = keep_faulty_payloads(clean_records(inspect_records(self._raw))).selectExpr(
-            *(*RECORD_KEY, "safety_report_id", "status", "faults", "payload"),
-            *(*HEADER_COLUMNS, *PATIENT_COLUMNS, "drugs", "reactions"),
-            *("size(drugs) AS drug_count", "size(reactions) AS reaction_count"),
-        )
-        self._records = self._stage_step("records", cleaned)
-        verdicts = (
-            self._rule(self._records, self._stored("reports"))
-            .join(self._records.select(*RECORD_KEY, "drug_count", "reaction_count"), RECORD_KEY)
-            .join(self._runs.selectExpr("batch_id", "etl_run_id", "started_at AS created_at"), "batch_id")
-        )
-        demands = {"report_slot": "1", "drug_slot": "drug_count", "reaction_slot": "reaction_count"}
-        self._verdicts = self._stage_step("verdicts", reserve_slots(verdicts, "batch_id, record_id, report_id", demands))
-        followups = self._verdicts.where("reason = 'followup'")
-        self._replaced = None if followups.isEmpty() else followups
+        basis = json.dumps([audit.label, *(version.folders[table] for table in REPORT_TABLES)])
+        self._work_folder = store.path(f"loads/{hashlib.sha256(basis.encode()).hexdigest()[:32]}")
+
+        self._records = self._staged("records", _cleaned(raw))
+        verdicts = rule(self._records, self._stored("reports"))
+        self._verdicts = self._staged("verdicts", _with_slots(verdicts, self._records, audit.open_runs(version)))
+        self._followups = self._verdicts.where("reason = 'followup'")
+        self._rewrites_tables = not self._followups.isEmpty()
 
     def write(self, table: str) -> str:
         """Write one table's rows to a folder that no reader sees yet, and return it."""
-        return self._write_once(table, lambda: self._rows(table), lambda parent: f"{parent}/{unique_name('rows')}")
+        folder = self._finished_attempt(table)
+        if folder is None:
+            folder = f"{self._work_folder}/{table}/{unique_name('rows')}"
+            self._rows(table).write.parquet(folder)
+        return folder.removeprefix(f"{self._store.root}/")
 
     def finish(self) -> None:
         """Write the remaining tables and publish them all together with the completed runs."""
         tables = [*REPORT_TABLES, "rejects", "etl_runs"]
-        written = dict(zip(tables, in_parallel(self.store.spark, self.write, tables)))
-        rewritten = {table: written.pop(table) for table in REPORT_TABLES if self._replaced is not None}
-        open_loads = dict(self._version.notes["open_loads"])
-        finished_loads = self._version.notes.get("finished_loads", {}) | {self.name: self._sequence}
-        self.store.publish(
-            self._version.without("etl_runs", open_loads.pop(self._label))
-            .adding(written)
-            .replacing(rewritten)
-            .noting(open_loads=open_loads, finished_loads=finished_loads)
-        )
+        written = dict(zip(tables, in_parallel(self._store.spark, self.write, tables)))
+        version = self._audit.closing(self._version, written.pop("etl_runs"))
+        if self._rewrites_tables:
+            version = version.replacing({table: written.pop(table) for table in REPORT_TABLES})
+        self._store.publish(version.adding(written))
         self._files.remove_temporary_folders()
 
     def _rows(self, table: str) -> DataFrame:
         if table == "etl_runs":
-            return self._completed_runs()
+            judged = self._verdicts.selectExpr("batch_id", "reason = 'overflow' AS rejected")
+            unreadable = self._records.where(IS_UNREADABLE).selectExpr("batch_id", "true")
+            return self._audit.completed_runs(self._version, judged.union(unreadable))
         if table == "rejects":
             rejects = rejected_records(self._records, self._verdicts)
-            return rejects.withColumn("load_name", F.lit(self._label)).select(*SCHEMAS[table])
+            return rejects.withColumn("load_name", F.lit(self._audit.label)).selectExpr(*SCHEMAS[table])
         accepted = self._records.join(self._verdicts.where("reason != 'overflow'"), RECORD_KEY)
-        rows = table_rows(accepted, table, self._version.notes["last_keys"])
-        if self._replaced is None:
-            return rows
-        return self._stored(table).join(self._replaced, "report_id", "left_anti").select(*rows.columns).union(rows)
+        rows = _table_rows(accepted, table, self._version.notes["last_keys"])
+        if self._rewrites_tables:
+            return rows.unionByName(self._stored(table).join(self._followups, "report_id", "left_anti"))
+        return rows
 
     def _stored(self, table: str) -> DataFrame:
-        return self.store.read(self._version.folders[table], SCHEMAS[table])
+        return self._store.read(self._version.folders[table], SCHEMAS[table])
 
-    def _stage_step(self, step: str, rows: DataFrame) -> DataFrame:
-        folder = self._write_once(step, lambda: rows, lambda parent: self._files.temporary_folder(parent, "rows"))
-        return self.store.spark.read.schema(rows.schema).parquet(self.store.path(folder))
+    def _staged(self, step: str, rows: DataFrame) -> DataFrame:
+        folder = self._finished_attempt(step)
+        if folder is None:
+            folder = self._files.temporary_folder(f"{self._work_folder}/{step}", "rows")
+            rows.write.parquet(folder)
+        return self._store.spark.read.schema(rows.schema).parquet(folder)
 
-    def _write_once(self, step: str, rows: Callable[[], DataFrame], new_folder: Callable[[str], str]) -> str:
-        parent = self.store.path(f"{self._work_folder}/{step}")
+    def _finished_attempt(self, step: str) -> str | None:
+        parent = f"{self._work_folder}/{step}"
         attempts = (f"{parent}/{name}" for name in self._files.names_in(parent))
-        folder = next((attempt for attempt in attempts if self._files.exists(f"{attempt}/_SUCCESS")), None)
-        if folder is None:
-            folder = new_folder(parent)
-            rows().write.parquet(folder)
-        return folder.removeprefix(f"{self.store.root}/")
-
-    def _new_runs(self, version: Version) -> DataFrame:
-        batches = self._raw.selectExpr("batch_id", "'' AS drug_name", "1 AS records")
-        if self._batches is not None:
-            batches = batches.union(self._batches.selectExpr("batch_id", "coalesce(drug_name, '')", "0"))
-        batches = batches.groupBy("batch_id").agg(*exprs("max(drug_name) AS drug_name", "sum(records) AS rows_extracted"))
-        return (
-            reserve_slots(batches, "batch_id", {"slot": "1"}, spread_by="batch_id")
-            .withColumn("load_name", F.lit(self._label))
-            .selectExpr(
-                "*",
-                f"{slot_key('slot', version.notes['last_keys']['etl_run_id'])} AS etl_run_id",
-                f"'{ENDPOINT}' AS endpoint",
-                *("0L AS rows_loaded", "0L AS rows_skipped", "0L AS rows_errored"),
-                *("current_timestamp() AS started_at", "CAST(NULL AS timestamp) AS completed_at"),
-            )
-        )
-
-    def _completed_runs(self) -> DataFrame:
-        decided = self._verdicts.selectExpr("batch_id", "reason = 'overflow' AS rejected")
-        unreadable = self._records.where("status IN ('not_object', 'malformed')").selectExpr("batch_id", "true")
-        counts = (
-            decided.union(unreadable)
-            .groupBy("batch_id")
-            .agg(*exprs("count_if(NOT rejected) AS loaded", "count_if(rejected) AS errors"))
-        )
-        changes = {
-            "rows_loaded": "coalesce(loaded, 0)",
-            "rows_errored": "coalesce(errors, 0)",
-            "rows_skipped": "rows_extracted - coalesce(loaded + errors, 0)",
-            "status": "'complete'",
-            "completed_at": "greatest(started_at, current_timestamp())",
-        }
-        columns = (f"{changes.get(column, column)} AS {column}" for column in AUDIT_LOG)
-        return self._runs.join(counts, "batch_id", "left").selectExpr(*columns)
-
-    def _log_open_runs(self, version: Version, runs: DataFrame, status: str, message: str | None) -> Version:
-        logged = runs.withColumns({"status": F.lit(status), "error_message": F.lit(message).cast("string")})
-        folder = self.store.stage("etl_runs", logged.select(*AUDIT_LOG))
-        open_loads = version.notes.get("open_loads", {})
-        return self.store.publish(
-            version.without("etl_runs", open_loads.get(self._label))
-            .adding({"etl_runs": folder})
-            .noting(open_loads=open_loads | {self._label: folder})
-        )
-
-    def _log_failure(self, error: Exception) -> None:
-        try:
-            version = self.store.current()
-            if self._label in version.notes.get("open_loads", {}):
-                self._log_open_runs(version, self._runs, "error", f"{type(error).__name__}: {error}")
-        except Exception:
-            log.exception("the runs of %s could not be marked as failed and stay 'started'", self._label)
-
-
-def table_rows(accepted: DataFrame, table: str, last_keys: dict[str, int]) -> DataFrame:
-    """One table's rows for cleaned records that have their slots, their run and, for follow-ups, a `report_id`."""
+        return next((attempt for attempt in attempts if self._files.exists(f"{attempt}/_SUCCESS")), None)
+
+
+def _cleaned(raw: DataFrame) -> DataFrame:
+    return keep_faulty_payloads(clean_records(inspect_records(raw))).selectExpr(
+        *RECORD_KEY,
+        "safety_report_id",
+        "status",
+        "faults",
+        "payload",
+        *HEADER_COLUMNS,
+        *PATIENT_COLUMNS,
+        "drugs",
+        "reactions",
+        "size(drugs) AS drug_count",
+        "size(reactions) AS reaction_count",
+    )
+
+
+def _with_slots(verdicts: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each judged record its run, its creation time, and room for the keys of all its rows."""
+    sized = verdicts.join(records.select(*RECORD_KEY, "drug_count", "reaction_count"), RECORD_KEY)
+    stamped = sized.join(runs.selectExpr("batch_id", "etl_run_id", "started_at AS created_at"), "batch_id")
+    demands = {"report_slot": "1", "drug_slot": "drug_count", "reaction_slot": "reaction_count"}
+    return reserve_slots(stamped, "batch_id, record_id, report_id", demands)
+
+
+def _table_rows(accepted: DataFrame, table: str, last_keys: dict[str, int]) -> DataFrame:
+    """One table's rows for the accepted records. A follow-up brings the `report_id` that it keeps."""
     report_id = f"coalesce(report_id, {slot_key('report_slot', last_keys['report_id'])})"
     rows = accepted.withColumn("report_id", F.expr(report_id))
     if table == "patients":
@@ -221,4 +167,4 @@ def table_rows(accepted: DataFrame, table: str, last_keys: dict[str, int]) -> Da
         entry = table.removesuffix("s")
         rows = rows.selectExpr("report_id", "created_at", "lane", f"{entry}_slot AS slot", f"posexplode({table})")
         rows = rows.selectExpr("*", "col.*", f"{slot_key('slot + pos', last_keys[f'{entry}_id'])} AS {entry}_id")
-    return rows.select(*SCHEMAS[table])
+    return rows.selectExpr(*SCHEMAS[table])

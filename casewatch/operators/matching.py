@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# Up to this many terms are compiled into the scan of the drug rows. Longer lists are joined.
-INLINE_TERMS = 48
+# Up to this many terms are tried one by one in the scan of the drug rows. Longer lists are joined.
+INLINE_TERMS = 64
 
 # In the join, a term is looked up by at most this many of its first characters.
 ANCHOR_LENGTH = 4
@@ -19,27 +19,30 @@ _LOWERED_NAMES = ("lower(generic_name) AS generic_text", "lower(medicinal_produc
 
 def match_watchlist(drugs: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The drug rows, once for each watched `slug` that they match."""
-    return match_terms(drugs, watchlist.selectExpr("slug", "lower(slug) AS term").distinct()).drop("term")
+    return match_terms(drugs, watchlist.selectExpr("slug", "lower(slug) AS term")).drop("term")
 
 
-def match_terms(drugs: DataFrame, terms: DataFrame, inline_terms: int = INLINE_TERMS) -> DataFrame:
+def match_terms(drugs: DataFrame, terms: DataFrame) -> DataFrame:
     """Pair drug rows with the rows of `terms` whose lower-case `term` is in their generic or product name.
 
     Terms are plain text, not patterns, and may lie inside a word. A row that has the term in both names is
     paired once. `drugs` may be a stream.
     """
-    listed = terms.take(inline_terms + 1)
+    listed = terms.take(INLINE_TERMS + 1)
     lowered = drugs.selectExpr("*", *_LOWERED_NAMES)
-    if 0 < len(listed) <= inline_terms:
-        constant = F.from_json(F.lit(json.dumps([row.asDict() for row in listed])), ArrayType(terms.schema))
-        tests = ", ".join(f"IF({_names_contain(f'terms[{i}].term')}, terms[{i}], NULL)" for i in range(len(listed)))
-        matched = lowered.withColumn("terms", constant).selectExpr("*", f"inline(array({tests}))")
-        return matched.where("term IS NOT NULL").select(*drugs.columns, *terms.columns)
-    return _join_by_anchor(lowered, terms).select(*drugs.columns, *terms.columns)
+    if 0 < len(listed) <= INLINE_TERMS:
+        as_json = json.dumps([row.asDict() for row in dict.fromkeys(listed)])
+        # Naming the two texts in the generator makes Spark lower them once per row instead of once per term.
+        has_name = F.expr("generic_text IS NOT NULL OR product_text IS NOT NULL")
+        candidates = lowered.select("*", F.inline(F.when(has_name, F.from_json(F.lit(as_json), ArrayType(terms.schema)))))
+    else:
+        candidates = _join_by_anchor(lowered, terms.distinct())
+    matched = candidates.where("contains(generic_text, term) OR contains(product_text, term)")
+    return matched.drop("generic_text", "product_text")
 
 
 def _join_by_anchor(lowered: DataFrame, terms: DataFrame) -> DataFrame:
-    """An equi-join from each short piece of a name to the terms that begin with it, then the full test."""
+    """An equi-join from each short piece of a name to the terms that begin with it."""
     anchored = terms.selectExpr("*", f"left(term, {ANCHOR_LENGTH}) AS anchor")
     lengths = anchored.selectExpr("collect_set(length(anchor))").first()[0] or [ANCHOR_LENGTH]
     pieces = ", ".join(
@@ -47,12 +50,5 @@ def _join_by_anchor(lowered: DataFrame, terms: DataFrame) -> DataFrame:
         for text in ("generic_text", "product_text")
         for length in lengths
     )
-    return (
-        lowered.selectExpr("*", f"explode(array_distinct(concat({pieces}))) AS anchor")
-        .join(anchored, "anchor")
-        .where(_names_contain("term"))
-    )
-
-
-def _names_contain(term: str) -> str:
-    return f"contains(generic_text, {term}) OR contains(product_text, {term})"
+    anchors = lowered.selectExpr("*", f"explode(array_distinct(concat({pieces}))) AS anchor")
+    return anchors.join(anchored, "anchor").drop("anchor")

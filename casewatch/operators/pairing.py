@@ -2,83 +2,104 @@
 
 Spark's own skew handling looks at the bytes that go into a join, so it misses a small group that multiplies
 into billions of pairs. Here the keys are counted first. Usually none is crowded and a plain join follows.
-Otherwise each side of a crowded key is cut into slices, and every pair of slices meets in a task of its own.
+Otherwise each side of a crowded key is cut into slices, and every two slices meet in a tile of their own.
+The inputs are read more than once, so they should be scans of stored tables.
 """
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 
 from casewatch.functions import exprs
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 
 # A key is crowded if one side has more rows than this. More slices than MAX_SLICES would only add copies.
 SLICE_ROWS = 2000
 MAX_SLICES = 1000
 
+# Reports are first counted in blocks of this many ids, which is much cheaper and usually settles the matter.
+_REPORT_BLOCK = 64
+
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The inner join on `keys`. The sides are read twice, and should not repeat whole rows."""
-    return _join(left, right, keys, _crowded_keys(left, right, keys))
+    """The inner join on `keys`. Equal rows fall into one slice, so each side's rows should be distinct."""
+    return _join(left, right, keys, _stored_if_any(_crowded(_sizes(left, right, keys))))
+
+
+def pairs_within(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
+    """Every two rows of a group, with their other columns suffixed `_a` and `_b`, and the lower `item` as a.
+
+    The count also weeds out the groups of one, so only rows that have a partner enter the join.
+    """
+    groups = lookup_table(rows.groupBy(*keys).count().where("count > 1"))
+    members = rows.join(groups, keys, "left_semi")
+    others = [column for column in rows.columns if column not in keys]
+    a, b = (members.selectExpr(*keys, *(f"{column} AS {column}_{side}" for column in others)) for side in "ab")
+    crowded = _crowded(groups.selectExpr(*keys, "count AS left_rows", "count AS right_rows"))
+    return _join(a, b, keys, _stored_if_any(crowded)).where(f"{item}_a < {item}_b")
 
 
-def pair_in_reports(reports: DataFrame, left: DataFrame, right: DataFrame, *, repeats: str = "keep") -> DataFrame:
+def pair_in_reports(
+    reports: DataFrame, left: DataFrame, right: DataFrame, *, repeats: Literal["keep", "drop", "count"] = "keep"
+) -> DataFrame:
     """Every left row with every right row of the same `report_id`, and the columns of that row of `reports`.
 
     Rows without a report drop out. `repeats` says what happens to equal rows of one side: `keep` them, `drop`
     all but one, or `count` them, so that each distinct pair comes once with its multiplicity in `pairs`.
     """
-    keys = ["report_id"]
-    crowded = _crowded_keys(left, right, keys)
-    if repeats != "keep":
-        if crowded is None:
-            # With no large report, one shuffle by report serves both the reduction and the join.
-            left, right = left.repartition(*keys), right.repartition(*keys)
-        left, right = _reduce(left, "left_rows", repeats), _reduce(right, "right_rows", repeats)
-        if crowded is not None:
-            left, right = materialize(left), materialize(right)
-            crowded = _crowded_keys(left, right, keys)
+    keys, crowded = ["report_id"], None
+
+    def reduced(rows: DataFrame, count: str) -> DataFrame:
+        return rows.distinct() if repeats == "drop" else rows.groupBy(*rows.columns).agg(*exprs(f"count(*) AS {count}"))
+
+    blocks = (side.selectExpr(f"report_id DIV {_REPORT_BLOCK} AS block") for side in (left, right))
+    if not _crowded(_sizes(*blocks, ["block"])).isEmpty():
+        if repeats != "keep":
+            left, right = materialize(reduced(left, "left_repeats")), materialize(reduced(right, "right_repeats"))
+        crowded = _stored_if_any(_crowded(_sizes(left, right, keys)))
+    elif repeats != "keep":
+        # As no report is large, one shuffle by report can serve both the reduction and the join.
+        left, right = reduced(left.repartition(*keys), "left_repeats"), reduced(right.repartition(*keys), "right_repeats")
+
     paired = _join(left.join(reports, keys), right, keys, crowded)
     if repeats == "count":
-        return paired.selectExpr("* EXCEPT (left_rows, right_rows)", "left_rows * right_rows AS pairs")
+        return paired.selectExpr("* EXCEPT (left_repeats, right_repeats)", "left_repeats * right_repeats AS pairs")
     return paired
 
 
-def _reduce(rows: DataFrame, count: str, repeats: str) -> DataFrame:
-    if repeats == "count":
-        return rows.groupBy(*rows.columns).agg(*exprs(f"count(*) AS {count}"))
-    if repeats == "drop":
-        return rows.distinct()
-    raise ValueError(f"repeats must be keep, drop or count, not {repeats!r}")
+def _sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    both = left.selectExpr(*keys, "1 AS on_left").union(right.selectExpr(*keys, "0"))
+    return both.groupBy(*keys).agg(*exprs("sum(on_left) AS left_rows", "sum(1 - on_left) AS right_rows"))
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    def slices(side: str) -> str:
-        return f"CAST(least(ceil(count_if(side = '{side}') / {SLICE_ROWS}), {MAX_SLICES}) AS int) AS {side}_slices"
+def _crowded(sizes: DataFrame) -> DataFrame:
+    """The keys that need slicing, with their numbers of slices."""
+    slices = (f"int(least(ceil({side}_rows / {SLICE_ROWS}), {MAX_SLICES})) AS {side}_slices" for side in ("left", "right"))
+    large = sizes.where(f"greatest(left_rows, right_rows) > {SLICE_ROWS}")
+    return large.selectExpr("* EXCEPT (left_rows, right_rows)", *slices)
 
-    crowded = (
-        left.selectExpr(*keys, "'left' AS side")
-        .union(right.selectExpr(*keys, "'right'"))
-        .groupBy(*keys)
-        .agg(*exprs(slices("left"), slices("right")))
-        .where("left_slices > 1 OR right_slices > 1")
-    )
-    return None if crowded.isEmpty() else materialize(crowded)
+
+def _stored_if_any(crowded: DataFrame) -> DataFrame | None:
+    return None if crowded.isEmpty() else lookup_table(crowded)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], crowded: DataFrame | None) -> DataFrame:
     if crowded is None:
         return left.join(right, keys)
 
+    tile = [*keys, "left_slice", "right_slice"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(crowded, keys, "left").selectExpr(
+        """Each row goes to one slice of its own side, and is copied to every slice of the other."""
+        sliced = rows.join(crowded, keys, "left").selectExpr(
             *rows.columns,
-            f"CAST(pmod(xxhash64({', '.join(rows.columns)}), greatest({own}_slices, 1)) AS int) AS {own}_slice",
+            f"int(pmod(xxhash64({', '.join(rows.columns)}), greatest({own}_slices, 1))) AS {own}_slice",
             f"explode(sequence(0, greatest({other}_slices, 1) - 1)) AS {other}_slice",
         )
+        # Without a fixed number, Spark would put the tiles, which are small in bytes, back into one task.
+        return sliced.repartition(partitions, *tile)
 
-    # A broadcast join would leave all tiles of a key in the task that happens to read it.
-    tile = [*keys, "left_slice", "right_slice"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(partitions, *tile) for side in (tiled(left, "left", "right"), tiled(right, "right", "left")))
-    return left.join(right, tile).drop("left_slice", "right_slice")
+    return tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), tile).drop(*tile[-2:])

@@ -15,7 +15,7 @@ from casewatch.functions.text import DASH, label_class, label_name, title_case
 from casewatch.operators import cohorts
 from casewatch.operators.cohorts import KPI_AGGREGATES, drug_names, kpis_for_every_slug, reaction_terms
 from casewatch.operators.ranking import top_overall, top_per_group
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table
 
 # How many entries the dashboard's lists show.
 TOP_REACTIONS = 15
@@ -25,10 +25,10 @@ TOP_DRUGS = 5
 _LABEL = "coalesce(label, slug)"
 
 
-def shared_cohort(watchlist: DataFrame, reports: DataFrame, drugs: DataFrame) -> DataFrame:
-    """The cohort, computed once and stored with just the columns that the panels need."""
+def stored_cohort(watchlist: DataFrame, reports: DataFrame, drugs: DataFrame) -> DataFrame:
+    """The cohort, stored for use by several panels or for a join with child rows, of which a report may have many."""
     columns = ("slug", "report_id", "suspect_rows", "receipt_date", "serious", "serious_death")
-    return materialize(cohorts.cohort(watchlist, reports, drugs).select(*columns))
+    return lookup_table(cohorts.cohort(watchlist, reports, drugs).select(*columns))
 
 
 def kpis(cohort: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ class ReactionCounts:
 
     def _book(self, ledger: str, reports: DataFrame, sign: int) -> None:
         version = self._counts.current()
-        entries = self._counts.stage(ledger, reports.select(*_LEDGER))
+        entries = self._counts.stage(ledger, reports.select(*_LEDGER).distinct())
         booked = self._counts.read([entries], _LEDGER)
         names, terms = (
             rows.join(booked, "report_id", "left_semi")

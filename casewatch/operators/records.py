@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 
 from casewatch import codes
 from casewatch.functions import documents
-from casewatch.functions.documents import entries_at, is_object, is_other_than_object, text_at, value_at
+from casewatch.functions.documents import entries_at, is_object, is_present, text_at, value_at
 from casewatch.functions.text import normalize_name
 from casewatch.functions.values import decode, fit_measure, numeral, overflows, to_date, to_flag
 from casewatch.schemas import SCHEMAS
 
 STATUSES = ("not_object", "no_id", "malformed", "overflow", "usable")
 IS_WELL_FORMED = "status IN ('usable', 'overflow')"
+IS_UNREADABLE = "status IN ('not_object', 'malformed')"
 IS_USABLE = "status = 'usable'"
 
 # Cleaned columns and the keys of the feed that they come from.
@@ -47,17 +48,26 @@ SUSPECT_NAMES = f"""transform(
     filter(drugs, drug -> drug.{codes.IS_SUSPECT}),
     drug -> struct(drug.generic_name AS generic_name, drug.medicinal_product AS medicinal_product))"""
 
-QUALIFICATION_CODE = text_at(".primarysource.qualification")
-SEX_CODE = text_at(".patient.patientsex")
-
-_DRUG_FIELDS = (
-    "medicinalproduct: string, drugcharacterization: string, drugindication: string, "
-    "openfda: struct<generic_name: array<string>, manufacturer_name: array<string>>"
+# The plain values of a record, as text.
+PLAIN_VALUES = value_at(
+    "",
+    f"""struct<
+        {", ".join(f"{key}: string" for key in (*DATE_KEYS.values(), *FLAG_KEYS.values(), "occurcountry"))},
+        primarysource: struct<qualification: string>,
+        patient: struct<patientsex: string, patientdeath: struct<patientdeathdate: string>>>""",
 )
+_DRUG_FIELDS = """
+    medicinalproduct: string, drugcharacterization: string, drugindication: string,
+    openfda: struct<generic_name: array<string>, manufacturer_name: array<string>>"""
 _REACTION_FIELDS = "reactionmeddrapt: string, reactionoutcome: string"
 
-# Keeps the keys of a drug entry and of its objects, and the lengths of their lists, but no values.
+# What validation looks at. Of a drug entry it keeps the keys, those of its objects and the lengths of their lists.
 _DRUG_OUTLINE = "map<string, map<string, array<struct<>>>>"
+_OUTLINE = f"""struct<
+    primarysource: struct<>,
+    patient: struct<patientonsetage: string, patientweight: string, patientdeath: struct<>,
+                    drug: array<{_DRUG_OUTLINE}>, reaction: array<struct<>>>>"""
+
 _FALSE_OR_ZERO = r"^(false|-?0(\.0+)?([eE][+-]?\d+)?)\z"
 
 
@@ -106,14 +116,15 @@ def inspect_records(raw: DataFrame, numbers: str | None = documents.NUMBERS_AS_T
              ELSE struct('usable', array()) END"""
     return (
         identify_records(raw, numbers)
+        .selectExpr("*", f"{value_at('', _OUTLINE)} AS outline")
         .selectExpr(
             "*",
-            f"{entries_at('.patient.drug', _DRUG_OUTLINE)} AS outlines",
-            *(f"{numeral(text_at(f'.patient.{key}'))} AS {name}" for key, name in numerals.items()),
+            f"coalesce(outline.patient.drug, {entries_at('.patient.drug', _DRUG_OUTLINE)}) AS outlines",
+            *(f"{numeral(f'outline.patient.{key}')} AS {name}" for key, name in numerals.items()),
         )
         .selectExpr("*", f"{_names_where(_wrong_kinds())} AS wrong_kind", f"{_names_where(too_large)} AS too_large")
         # A generator, so that filters on the status don't evaluate the checks a second time.
-        .selectExpr("* EXCEPT (outlines, wrong_kind, too_large)", f"inline(array({verdict})) AS (status, faults)")
+        .selectExpr("* EXCEPT (outline, outlines, wrong_kind, too_large)", f"inline(array({verdict})) AS (status, faults)")
     )
 
 
@@ -135,15 +146,15 @@ def clean_records(inspected: DataFrame) -> DataFrame:
         entry.reactionmeddrapt AS reaction_term,
         {decode("entry.reactionoutcome", codes.REACTION_OUTCOMES)} AS outcome)"""
     decimals = SCHEMAS["patients"]
-    return inspected.selectExpr(
-        "*",
-        *(f"{to_date(text_at(f'.{key}'))} AS {column}" for column, key in DATE_KEYS.items()),
-        *(f"{to_flag(text_at(f'.{key}'))} AS {column}" for column, key in FLAG_KEYS.items()),
-        f"{text_at('.occurcountry')} AS reporter_country",
-        f"{decode(QUALIFICATION_CODE, codes.REPORTERS)} AS reporter_qualification",
-        f"{text_at('.patient.patientdeath.patientdeathdate')} AS outcome",
+    return inspected.selectExpr("*", f"{PLAIN_VALUES} AS plain").selectExpr(
+        "* EXCEPT (plain)",
+        *(f"{to_date(f'plain.{key}')} AS {column}" for column, key in DATE_KEYS.items()),
+        *(f"{to_flag(f'plain.{key}')} AS {column}" for column, key in FLAG_KEYS.items()),
+        "plain.occurcountry AS reporter_country",
+        f"{decode('plain.primarysource.qualification', codes.REPORTERS)} AS reporter_qualification",
+        "plain.patient.patientdeath.patientdeathdate AS outcome",
         *(f"{fit_measure(f'{key}_numeral', decimals[column])} AS {column}" for column, key in MEASURE_KEYS.items()),
-        f"{decode(SEX_CODE, codes.SEXES)} AS sex",
+        f"{decode('plain.patient.patientsex', codes.SEXES)} AS sex",
         f"transform({drug_entries(_DRUG_FIELDS)}, entry -> {drug}) AS drugs",
         f"transform({reaction_entries(_REACTION_FIELDS)}, entry -> {reaction}) AS reactions",
     )
@@ -157,18 +168,20 @@ def well_formed_records(raw: DataFrame) -> DataFrame:
 def _wrong_kinds() -> dict[str, str]:
     """For each structural key, whether it holds a value of the wrong kind."""
 
+    def no_object(path: str) -> str:
+        return f"outline{path} IS NULL AND {is_present(path)}"
+
     def no_entries(path: str) -> str:
-        has_other_element = f"exists({value_at(path, 'array<struct<>>')}, entry -> entry IS NULL)"
-        return f"coalesce({has_other_element}, {is_other_than_object(path)})"
+        return f"coalesce(exists(outline{path}, entry -> entry IS NULL), NOT {is_object(path)} AND {is_present(path)})"
 
     def no_names(key: str) -> str:
         is_empty = f"coalesce(array_size(entry['openfda']['{key}']), 0) = 0"
         return f"exists(outlines, entry -> map_contains_key(entry['openfda'], '{key}') AND {is_empty})"
 
     return {
-        "primarysource": is_other_than_object(".primarysource"),
-        "patient": is_other_than_object(".patient"),
-        "patientdeath": is_other_than_object(".patient.patientdeath"),
+        "primarysource": no_object(".primarysource"),
+        "patient": no_object(".patient"),
+        "patientdeath": no_object(".patient.patientdeath"),
         "drug": no_entries(".patient.drug"),
         "reaction": no_entries(".patient.reaction"),
         "openfda": "exists(outlines, entry -> map_contains_key(entry, 'openfda') AND entry['openfda'] IS NULL)",

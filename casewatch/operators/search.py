@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from casewatch.functions import documents, exprs
 from casewatch.functions.text import words
 from casewatch.operators.records import drug_name_lists
+from casewatch.sources.scratch import lookup_table
 
 
 def search_records(raw: DataFrame, targets: DataFrame, *, require_both: bool = False) -> DataFrame:
@@ -16,7 +17,7 @@ def search_records(raw: DataFrame, targets: DataFrame, *, require_both: bool = F
     the wrong shape match nothing but don't hide the rest. All targets are served by one scan: terms meet
     records through an equi-join on their first word, so the list of targets may be of any length.
     """
-    terms = (
+    terms = lookup_table(
         targets.selectExpr("target_id", f"stack(2, true, {words('brand')}, false, {words('generic')}) AS (is_brand, term)")
         .where("term != ''")
         .selectExpr("*", "split_part(term, ' ', 1) AS word")

@@ -11,8 +11,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.pairing import join_in_tiles
-from casewatch.sources.scratch import materialize
+from casewatch.operators.pairing import join_in_tiles, pairs_within
+from casewatch.sources.scratch import lookup_table, materialize
+from casewatch.sources.tables import spread
 
 # A sketch is the first SKETCH_SIZE items of a set in one of SKETCHES hash orders. The hardest pair to find,
 # 8 shared items of 10, has a given sketch in common with chance 2/15, and none of them with chance 0.3%.
@@ -33,13 +34,14 @@ def digest(*columns: str) -> str:
 def half_overlapping_sets(sets: DataFrame, max_days: int) -> DataFrame:
     """All pairs of sets of one `block`, at most `max_days` apart, that share at least half of their union.
 
-    `sets` is a stored table of `set_id`, `block`, `day` and distinct `items`. Returns `set_a`, `set_b`, `days_apart`
-    and `jaccard`. With items ordered from rare to common, such a pair must share one of the first third of the smaller
-    set and the first half of the larger (Xiao et al., 2008). So common items hardly ever bring sets together.
+    `sets` is a stored table of `set_id`, `block`, `day` and distinct `items`. Returns both sets' columns, suffixed
+    `_a` and `_b`, and their `jaccard`. With items ordered from rare to common, such a pair must share one of the first
+    third of the smaller set and the first half of the larger (Xiao et al., 2008). So common items hardly ever bring
+    sets together.
     """
     items = sets.selectExpr("set_id", "block", "day", "size(items) AS size", "explode(items) AS item")
     first_half = materialize(
-        items.join(materialize(items.groupBy("item").count()), "item")
+        items.join(lookup_table(items.groupBy("item").count()), "item")
         .selectExpr(
             *("set_id", "day", "size", "xxhash64(block, item) AS token"),
             "row_number() OVER (PARTITION BY set_id ORDER BY count, item) AS place",
@@ -48,33 +50,31 @@ def half_overlapping_sets(sets: DataFrame, max_days: int) -> DataFrame:
     )
     span = 2 * max_days + 1
     smaller = first_half.where("place <= size DIV 3 + 1").selectExpr(
-        "token", "set_id AS set_a", "day AS day_a", "size AS size_a", f"floor(day / {span}) AS period"
+        "token", "set_id AS set_id_a", "day AS day_a", "size AS size_a", f"floor(day / {span}) AS period"
     )
     periods = f"explode(sequence(floor((day - {max_days}) / {span}), floor((day + {max_days}) / {span}))) AS period"
-    larger = first_half.selectExpr("token", "set_id AS set_b", "day AS day_b", "size AS size_b", periods)
+    larger = first_half.selectExpr("token", "set_id AS set_id_b", "day AS day_b", "size AS size_b", periods)
     candidates = (
         join_in_tiles(smaller, larger, ["token", "period"])
-        .where("(size_a < size_b OR (size_a = size_b AND set_a < set_b)) AND size_b <= 2 * size_a")
-        .selectExpr("set_a", "set_b", "abs(day_a - day_b) AS days_apart")
-        .where(f"days_apart <= {max_days}")
+        .where("(size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)) AND size_b <= 2 * size_a")
+        .where(f"abs(day_a - day_b) <= {max_days}")
     )
-    checked = _with_jaccard(candidates, sets).where("block_a = block_b AND jaccard >= 0.5")
-    return checked.select("set_a", "set_b", "days_apart", "jaccard")
+    return _with_jaccard(candidates, sets).where("block_a = block_b AND jaccard >= 0.5")
 
 
 def nearly_equal_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """`set_a`, `set_b` and the exact `jaccard` of nearly all pairs of a stored table of `set_id` and `items`.
+    """Nearly all pairs of a stored table of `set_id` and distinct `items` whose exact `jaccard` is high enough.
 
-    Sets only meet if they share a whole bottom-k sketch, which takes `SKETCH_SIZE` common items.
+    Returns both sets' columns, suffixed `_a` and `_b`. Sets only meet if they share a whole bottom-k sketch, which
+    takes `SKETCH_SIZE` common items.
     """
     first_items = f"slice(sort_array(transform(hashes, item -> xxhash64(item, turn))), 1, {SKETCH_SIZE})"
     sketches = materialize(
-        sets.selectExpr("set_id", "transform(items, item -> xxhash64(item)) AS hashes")
+        spread(sets, "set_id")
+        .selectExpr("set_id", "transform(items, item -> xxhash64(item)) AS hashes")
         .selectExpr("set_id", f"explode(transform(sequence(1, {SKETCHES}), turn -> xxhash64({first_items}))) AS sketch")
     )
-    candidates = join_in_tiles(sketches.toDF("set_a", "sketch"), sketches.toDF("set_b", "sketch"), ["sketch"])
-    checked = _with_jaccard(candidates.where("set_a < set_b").drop("sketch"), sets)
-    return checked.where(f"jaccard >= {min_jaccard}D").select("set_a", "set_b", "jaccard")
+    return _with_jaccard(pairs_within(sketches, ["sketch"], "set_id"), sets).where(f"jaccard >= {min_jaccard}D")
 
 
 def names_within_two_edits(names: DataFrame, known: DataFrame) -> DataFrame:
@@ -113,9 +113,8 @@ def names_within_two_edits(names: DataFrame, known: DataFrame) -> DataFrame:
 
 def _with_jaccard(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """The distinct candidates with the columns of both sets, suffixed `_a` and `_b`, and their `jaccard`."""
-    pairs = candidates.distinct()
+    pairs = candidates.select("set_id_a", "set_id_b").distinct()
     for side in "ab":
-        renamed = (f"set_{side}" if column == "set_id" else f"{column}_{side}" for column in sets.columns)
-        pairs = pairs.join(sets.toDF(*renamed), f"set_{side}")
+        pairs = pairs.join(sets.toDF(*(f"{column}_{side}" for column in sets.columns)), f"set_id_{side}")
     shared = "size(array_intersect(items_a, items_b))"
     return pairs.withColumn("jaccard", F.expr(f"{shared} / (size(items_a) + size(items_b) - {shared})"))

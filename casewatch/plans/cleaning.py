@@ -51,6 +51,25 @@ def record_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     return decided.select("record_id", "batch_id", "safety_report_id", "outcome", "reason")
 
 
+def target_yield(spark: SparkSession, source: Source) -> DataFrame:
+    """What each search target's raw records would add to the store: the dry run's outcomes, summed per target.
+
+    A low `new_share` marks a target that is no longer worth its requests. Targets without records show zeros.
+    """
+    tables = open_tables(spark, source)
+    counts = {"extracted": "true", "loaded": "outcome = 'loaded'", "skipped": "outcome = 'skipped'", "errors": "outcome = 'error'"}
+    per_target = (
+        record_outcomes(spark, tables)
+        .groupBy("batch_id")
+        .agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in counts.items())))
+        .join(tables.extract_batches, "batch_id")
+        .groupBy("target_id")
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
+    )
+    targets = tables.search_targets.join(per_target, "target_id", "left").fillna(0)
+    return targets.selectExpr("*", "try_divide(loaded, extracted) AS new_share")
+
+
 def quarantine_errors(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Write the records that a load would reject, untouched and with their faults, to a new table in `out`."""
     tables = open_tables(spark, source)
@@ -67,14 +86,12 @@ def raw_value_audit(spark: SparkSession, source: Source) -> DataFrame:
         return f"{decode('text', labels)} IS NULL"
 
     # For each field: the array of its texts in one record, and the test that a text is lost.
+    no_date, no_measure = f"{to_date('text')} IS NULL", f"NOT {is_measure(numeral('text'))}"
     fields = {
-        **{key: (f"array({text_at(f'.{key}')})", f"{to_date('text')} IS NULL") for key in records.DATE_KEYS.values()},
-        **{
-            key: (f"array({text_at(f'.patient.{key}')})", f"NOT {is_measure(numeral('text'))}")
-            for key in records.MEASURE_KEYS.values()
-        },
-        "qualification": (f"array({records.QUALIFICATION_CODE})", unknown(codes.REPORTERS)),
-        "patientsex": (f"array({records.SEX_CODE})", unknown(codes.SEXES)),
+        **{key: (f"array(plain.{key})", no_date) for key in records.DATE_KEYS.values()},
+        **{key: (f"array({text_at(f'.patient.{key}')})", no_measure) for key in records.MEASURE_KEYS.values()},
+        "qualification": ("array(plain.primarysource.qualification)", unknown(codes.REPORTERS)),
+        "patientsex": ("array(plain.patient.patientsex)", unknown(codes.SEXES)),
         "drugcharacterization": (
             f"{records.drug_entries('drugcharacterization: string')}.drugcharacterization",
             unknown(codes.DRUG_ROLES),
@@ -92,6 +109,7 @@ def raw_value_audit(spark: SparkSession, source: Source) -> DataFrame:
     return (
         inspect_records(open_tables(spark, source).raw_reports)
         .where(records.IS_WELL_FORMED)
+        .selectExpr("*", f"{records.PLAIN_VALUES} AS plain")
         .selectExpr("record_id", f"inline(concat({lost}))")
         .groupBy("field", "raw_value")
         .agg(*exprs("count(*) AS occurrences", "count(DISTINCT record_id) AS records", "min(record_id) AS first_record_id"))

@@ -15,7 +15,7 @@ from casewatch.operators.pairing import pair_in_reports
 from casewatch.operators.panels import TOP_COMEDICATIONS
 from casewatch.operators.ranking import top_per_group
 from casewatch.plans.dashboard import top_comedications
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, open_tables
 
 
@@ -58,7 +58,7 @@ def comedication_neighborhood(spark: SparkSession, source: Source, links: int =
     leading = top_per_group(_edges(tables.reports, tables.drugs), "suspect_drug", "co_occurrences DESC, co_drug", links)
     reached = graphs.reachable(
         top_comedications(spark, tables, links).selectExpr("slug AS origin", "co_drug AS node"),
-        materialize(leading.selectExpr("suspect_drug AS node", "co_drug AS target")),
+        lookup_table(leading.selectExpr("suspect_drug AS source", "co_drug AS target")),
     )
     return reached.selectExpr("origin AS slug", "node AS generic_name", "steps + 1 AS hops")
 
@@ -72,7 +72,7 @@ def comedication_communities(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     edges = _edges(tables.reports, tables.drugs).selectExpr("suspect_drug AS a", "co_drug AS b", "co_occurrences AS weight")
     members = find_communities(edges)
-    sizes = materialize(members.groupBy("community").agg(F.expr("count(*) AS community_size")))
+    sizes = lookup_table(members.groupBy("community").agg(F.expr("count(*) AS community_size")))
     return members.join(sizes, "community").selectExpr(
         "node AS generic_name", "community", "community_size", "strength AS weight", "inside / strength AS inside_share"
     )

@@ -72,7 +72,8 @@ def report_counts_by_generic(spark: SparkSession, source: Source) -> DataFrame:
 def top_reactions_by_drug(spark: SparkSession, source: Source, limit: int = panels.TOP_REACTIONS) -> DataFrame:
     """The reactions reported most often where a watched drug is suspect. Repeated drugs and terms multiply."""
     tables = open_tables(spark, source)
-    return panels.top_reactions(suspect_cohort(tables.watchlist, tables.reports, tables.drugs), tables.reactions, limit)
+    suspects = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs.where(IS_SUSPECT))
+    return panels.top_reactions(suspects, tables.reactions, limit)
 
 
 def top_comedications(spark: SparkSession, source: Source, limit: int = panels.TOP_COMEDICATIONS) -> DataFrame:
@@ -90,13 +91,14 @@ def quarterly_timeline(spark: SparkSession, source: Source) -> DataFrame:
 def sex_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """The suspect rows of every watched drug by patient sex. `unknown` can come twice: stated, and missing."""
     tables = open_tables(spark, source)
-    return panels.sex_split(suspect_cohort(tables.watchlist, tables.reports, tables.drugs), tables.patients)
+    suspects = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs.where(IS_SUSPECT))
+    return panels.sex_split(suspects, tables.patients)
 
 
 def drug_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One card per watched drug: its names, reports, serious share, deaths and leading reaction."""
     tables = open_tables(spark, source)
-    watched = panels.shared_cohort(tables.watchlist, tables.reports, tables.drugs)
+    watched = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs)
     leading = panels.top_reactions(watched, tables.reactions, limit=1)
     return panels.summary_cards(panels.kpis(watched, tables.watchlist), leading).drop("ord")
 

@@ -16,7 +16,7 @@ from casewatch.operators.cohorts import drug_names, patient_per_report, reaction
 from casewatch.operators.graphs import connected_components
 from casewatch.operators.pairing import join_in_tiles
 from casewatch.operators.similarity import digest, half_overlapping_sets, nearly_equal_sets
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, Tables, open_tables
 
 MAX_DAYS_APART = 7
@@ -34,26 +34,27 @@ def duplicate_case_pairs(spark: SparkSession, source: Source, max_days: int = MA
     """
     cases = _case_profiles(open_tables(spark, source))
     sets = _merge_copies(cases, "block", "day", "items")
-    among_copies = sets.where("copies > 1").selectExpr("set_id", "set_id", "0", "1D")
-    pairs = _report_pairs(half_overlapping_sets(sets, max_days).union(among_copies), cases)
-    return pairs.withColumnRenamed("jaccard", "reaction_overlap")
+    links = half_overlapping_sets(sets, max_days).selectExpr(
+        "content_a", "content_b", "abs(day_a - day_b) AS days_apart", "jaccard AS reaction_overlap"
+    )
+    return _report_pairs(links.union(sets.where("copies > 1").selectExpr("content", "content", "0", "1D")), cases)
 
 
 def duplicate_case_clusters(spark: SparkSession, source: Source, max_days: int = MAX_DAYS_APART) -> DataFrame:
     """Chains of likely duplicates as clusters. The master, the one to keep, is the report with the latest news."""
     cases = _case_profiles(open_tables(spark, source))
     links = half_overlapping_sets(_merge_copies(cases, "block", "day", "items"), max_days)
-    components = connected_components(links.selectExpr("set_a AS a", "set_b AS b")).toDF("set_id", "component")
+    components = connected_components(links.selectExpr("content_a AS a", "content_b AS b")).toDF("content", "component")
     members = materialize(
-        cases.join(components, "set_id", "left").selectExpr(
-            "report_id", "safety_report_id", "receipt_date", "coalesce(component, set_id) AS component"
+        cases.join(components, "content", "left").selectExpr(
+            "report_id", "safety_report_id", "receipt_date", "coalesce(component, content) AS component"
         )
     )
     newest_first = "struct(receipt_date IS NULL, -unix_date(receipt_date), safety_report_id, report_id)"
     clusters = members.groupBy("component").agg(
         *exprs("min(safety_report_id) AS cluster_id", "count(*) AS cluster_size", f"min_by(report_id, {newest_first}) AS master")
     )
-    return members.join(materialize(clusters.where("cluster_size > 1")), "component").selectExpr(
+    return members.join(lookup_table(clusters.where("cluster_size > 1")), "component").selectExpr(
         "safety_report_id", "cluster_id", "cluster_size", "report_id = master AS is_master"
     )
 
@@ -70,11 +71,11 @@ def similar_reports(spark: SparkSession, source: Source) -> DataFrame:
         _set_per_report(names.union(terms), "feature", "items")
         .where(f"size(items) >= {MIN_FEATURES}")
         .join(tables.reports, "report_id")
-        .selectExpr("report_id", "safety_report_id", "items", f"{digest('items')} AS set_id")
+        .selectExpr("report_id", "safety_report_id", "items", f"{digest('items')} AS content")
     )
     sets = _merge_copies(detailed, "items")
-    among_copies = sets.where("copies > 1").selectExpr("set_id", "set_id", "1D")
-    return _report_pairs(nearly_equal_sets(sets, MIN_JACCARD).union(among_copies), detailed)
+    links = nearly_equal_sets(sets, MIN_JACCARD).select("content_a", "content_b", "jaccard")
+    return _report_pairs(links.union(sets.where("copies > 1").selectExpr("content", "content", "1D")), detailed)
 
 
 def _case_profiles(tables: Tables) -> DataFrame:
@@ -89,7 +90,7 @@ def _case_profiles(tables: Tables) -> DataFrame:
             *("report_id", "safety_report_id", "receipt_date", "items", "unix_date(receive_date) AS day"),
             f"{digest('reporter_country', 'sex', 'age_years', 'names')} AS block",
         )
-        .selectExpr("*", f"{digest('block', 'day', 'items')} AS set_id")
+        .selectExpr("*", f"{digest('block', 'day', 'items')} AS content")
     )
 
 
@@ -97,17 +98,17 @@ def _set_per_report(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.groupBy("report_id").agg(F.expr(f"sort_array(collect_set({column})) AS {name}"))
 
 
-def _merge_copies(members: DataFrame, *content: str) -> DataFrame:
-    return materialize(members.groupBy("set_id", *content).agg(F.expr("count(*) AS copies")))
+def _merge_copies(members: DataFrame, *compared: str) -> DataFrame:
+    """One set for each `content`, which is the digest of the compared columns."""
+    return materialize(members.groupBy("content", *compared).agg(*exprs("min(report_id) AS set_id", "count(*) AS copies")))
 
 
 def _report_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
-    """From links between sets, or from a set to itself, to `id_a` and `id_b` of every two of their reports."""
+    """From links between two contents, or from one to itself, to `id_a` and `id_b` of every two of their reports."""
     pairs = materialize(links)
+    reports = members.select("content", "report_id", "safety_report_id")
     for side in "ab":
-        reports = members.selectExpr(f"set_id AS set_{side}", f"report_id AS report_{side}", f"safety_report_id AS id_{side}")
-        pairs = join_in_tiles(pairs, reports, [f"set_{side}"])
-    measures = links.drop("set_a", "set_b").columns
-    return pairs.where("set_a != set_b OR report_a < report_b").selectExpr(
-        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", *measures
+        pairs = join_in_tiles(pairs, reports.toDF(f"content_{side}", f"report_{side}", f"id_{side}"), [f"content_{side}"])
+    return pairs.where("content_a != content_b OR report_a < report_b").selectExpr(
+        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", *links.drop("content_a", "content_b").columns
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casewatch.functions import documents
 from casewatch.operators.numbering import running_totals
 from casewatch.operators.pages import ANSWER_KEY, MAX_PAGES, extract_batches, parse_answers
-from casewatch.operators.pairing import join_in_tiles
+from casewatch.operators.pairing import pairs_within
 from casewatch.operators.records import IS_WELL_FORMED, identify_records, inspect_records
 from casewatch.operators.search import search_records
 from casewatch.sources.archive import Archive
@@ -71,18 +71,16 @@ def target_overlap(spark: SparkSession, source: Source) -> DataFrame:
         identify_records(tables.raw_reports)
         .where("safety_report_id IS NOT NULL")
         .join(tables.extract_batches, "batch_id")
-        .select("safety_report_id", "target_id")
+        .selectExpr("safety_report_id", "target_id AS target")
         .distinct()
     )
-    sides = {side: fetched.withColumnRenamed("target_id", f"target_{side}") for side in "ab"}
     overlap = (
-        join_in_tiles(sides["a"], sides["b"], ["safety_report_id"])
-        .where("target_a < target_b")
+        pairs_within(fetched, ["safety_report_id"], "target")
         .groupBy("target_a", "target_b")
         .agg(F.expr("count(*) AS shared_ids"))
     )
-    for side, ids in sides.items():
-        overlap = overlap.join(ids.groupBy(f"target_{side}").agg(F.expr(f"count(*) AS ids_{side}")), f"target_{side}")
+    for side in "ab":
+        overlap = overlap.join(fetched.groupBy("target").count().toDF(f"target_{side}", f"ids_{side}"), f"target_{side}")
     return overlap.selectExpr(
         "target_a", "target_b", "ids_a", "ids_b", "shared_ids", "shared_ids / (ids_a + ids_b - shared_ids) AS jaccard"
     )

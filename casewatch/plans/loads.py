@@ -75,10 +75,10 @@ def incremental_load(spark: SparkSession, source: Source, out: str | None = None
     """Add the raw reports whose id is not stored yet, under fresh keys. Returns a row per report, old or new."""
     tables = open_tables(spark, source)
     store = Store(spark, out).or_working_copy(tables)
-    load = Load(store, tables.raw_reports).run()
-    return with_child_counts(store.tables(), *CHILD_TABLES).selectExpr(
-        "safety_report_id", "report_id", f"{load.inserted} AS is_new", "patient_rows", "drug_rows", "reaction_rows"
-    )
+    before = store.tables()
+    Load(store, tables.raw_reports).run()
+    reports = with_is_new(with_child_counts(store.tables(), *CHILD_TABLES), before)
+    return reports.select("safety_report_id", "report_id", "is_new", "patient_rows", "drug_rows", "reaction_rows")
 
 
 def upsert_followups(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
@@ -88,13 +88,14 @@ def upsert_followups(spark: SparkSession, source: Source, out: str | None = None
     """
     tables = open_tables(spark, source)
     store = Store(spark, out).or_working_copy(tables)
+    before = store.tables()
     load = Load(store, tables.raw_reports, rule=newest_wins).run()
     return (
-        with_child_counts(store.tables(), "drugs", "reactions")
+        with_is_new(with_child_counts(store.tables(), "drugs", "reactions"), before)
         .join(load.runs().selectExpr("etl_run_id", "true AS written"), "etl_run_id", "left")
         .selectExpr(
             "safety_report_id",
-            f"CASE WHEN {load.inserted} THEN 'inserted' WHEN written THEN 'replaced' ELSE 'kept' END AS action",
+            "CASE WHEN is_new THEN 'inserted' WHEN written THEN 'replaced' ELSE 'kept' END AS action",
             *("receipt_date", "serious", "drug_rows", "reaction_rows"),
         )
     )
@@ -125,13 +126,11 @@ def resume_interrupted_load(spark: SparkSession, source: Source, out: str | None
     """
     raw = open_tables(spark, source).raw_reports
     store = Store(spark, out).reset()
-    abandoned = Load(store, raw, name="recovery-drill")
-    abandoned.start()
-    abandoned.prepare()
+    abandoned = Load(store, raw, name="recovery-drill").start()
     in_parallel(spark, abandoned.write, ["reports", "patients"])
 
     reopened = Store(spark, store.root)
-    Load(reopened, raw, name=abandoned.name).run()
+    Load(reopened, raw, name="recovery-drill").run()
 
     counts = ["report_rows", "patient_rows", "drug_rows", "reaction_rows"]
     per_run = (
@@ -195,6 +194,12 @@ def with_child_counts(tables: Tables, *children: str) -> DataFrame:
     return tables.reports.join(counts, "report_id", "left").fillna(0, list(names.values()))
 
 
+def with_is_new(reports: DataFrame, before: Tables) -> DataFrame:
+    """Add `is_new`: whether an earlier state of the store didn't have the report."""
+    known = before.reports.selectExpr("report_id", "false AS is_new")
+    return reports.join(known, "report_id", "left").fillna(True, ["is_new"])
+
+
 def _archive_and_load(store: Store, batches: DataFrame, records: DataFrame) -> Load:
     """Archive and load the records of batches that have `batch_id` and `brand`. Neither waits for the other."""
     archive = Archive(store.spark, f"{store.root}/archive")

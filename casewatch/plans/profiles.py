@@ -32,7 +32,7 @@ def overview_json(spark: SparkSession, source: Source, out: str | None = None) -
         spark,
         lambda step: step(),
         [
-            lambda: panels.shared_cohort(tables.watchlist, tables.reports, tables.drugs),
+            lambda: panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs),
             lambda: dashboard.recent_reports(spark, tables),
         ],
     )
@@ -57,7 +57,7 @@ def drug_profile_json(spark: SparkSession, source: Source, out: str | None = Non
     It holds the headline figures, top reactions, co-medications and timeline.
     """
     tables = open_tables(spark, source)
-    watched = panels.shared_cohort(tables.watchlist, tables.reports, tables.drugs)
+    watched = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs)
     lists = {
         "reactions": (panels.top_reactions(watched, tables.reactions), "reaction_term, n", "rank"),
         "comeds": (panels.top_comedications(watched, tables.drugs), "co_drug, co_occurrences", "rank"),
@@ -76,7 +76,7 @@ def drug_profile_json(spark: SparkSession, source: Source, out: str | None = Non
 def drug_series(spark: SparkSession, source: Source) -> DataFrame:
     """The drug page of every watched drug: four chart series as aligned `labels` and `counts`, and its figures."""
     tables = open_tables(spark, source)
-    watched = panels.shared_cohort(tables.watchlist, tables.reports, tables.drugs)
+    watched = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs)
     # Series without a ranking are in label order, which for dates is the order of time.
     points = {
         "reactions": panels.top_reactions(watched, tables.reactions),

@@ -12,6 +12,7 @@ from casewatch.functions.text import label_generic
 from casewatch.operators.cohorts import cohort, patient_per_report, suspect_cohort
 from casewatch.operators.matching import match_terms
 from casewatch.operators.pairing import pair_in_reports
+from casewatch.operators.panels import stored_cohort
 from casewatch.operators.ranking import top_per_group
 from casewatch.schemas import SERIOUSNESS_FLAGS
 from casewatch.sources.scratch import materialize
@@ -55,8 +56,7 @@ def reaction_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     known = f"({' + '.join(KNOWN_OUTCOMES)})"
     return (
-        suspect_cohort(tables.watchlist, tables.reports, tables.drugs)
-        .select("slug", "report_id")
+        stored_cohort(tables.watchlist, tables.reports, tables.drugs.where(IS_SUSPECT))
         .join(tables.reactions.where("reaction_term IS NOT NULL"), "report_id")
         .groupBy("slug", "reaction_term")
         .agg(*exprs("count(*) AS n", *(f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in KNOWN_OUTCOMES)))

@@ -14,9 +14,9 @@ from casewatch.functions import exprs
 from casewatch.functions.arithmetic import exact_product
 from casewatch.operators.cohorts import drug_names, patient_per_report, reaction_terms
 from casewatch.operators.contingency import CELL, FOUR_FIELDS, count_cases, or_any, with_margins
-from casewatch.operators.pairing import join_in_tiles, pair_in_reports
+from casewatch.operators.pairing import pair_in_reports, pairs_within
 from casewatch.operators.shrinkage import fit_prior, with_ebgm
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, open_tables
 
 # The screening rule of Evans, Waller and Davis (2001): three cases, a ratio of 2 and a chi-square of 4.
@@ -139,12 +139,9 @@ def interaction_signals(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     term = ["any_term", "reaction_term"]
-    singles = materialize(listed.groupBy("drug", *term).agg(F.expr("count(*) AS n")).where(f"n >= {MIN_CASES}"))
-    frequent = listed.join(singles, ["drug", *term])
-    a, b = (frequent.selectExpr("report_id", *term, f"drug AS drug_{side}", f"n AS n_{side}") for side in "ab")
+    singles = lookup_table(listed.groupBy("drug", *term).agg(F.expr("count(*) AS n")).where(f"n >= {MIN_CASES}"))
     pairs = materialize(
-        join_in_tiles(a, b, ["report_id", *term])
-        .where("drug_a < drug_b")
+        pairs_within(listed.join(singles, ["drug", *term]), ["report_id", *term], "drug")
         .groupBy("drug_a", "drug_b", *term, "n_a", "n_b")
         .agg(F.expr("count(*) AS n"))
         .where(f"n >= {MIN_CASES}")

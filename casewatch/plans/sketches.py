@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from casewatch.codes import IS_SUSPECT
 from casewatch.functions import exprs
 from casewatch.operators.cohorts import drug_names, patient_per_report, reaction_terms, suspect_reports
 from casewatch.operators.pairing import pair_in_reports
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, open_tables
 
 # A HyperLogLog sketch with 2**13 registers takes at most 8 KB and has a standard error of 1.2%.
@@ -74,24 +76,23 @@ def approx_frequent_pairs(spark: SparkSession, source: Source, one_in: int = 100
     """
     tables = open_tables(spark, source)
     sides = {"generic_name": drug_names(tables.drugs, IS_SUSPECT), "reaction_term": reaction_terms(tables.reactions)}
-
-    def margin(column: str, other: str) -> DataFrame:
-        partners = sides[other].groupBy("report_id").agg(F.expr("count(*) AS partners"))
-        return (
-            sides[column]
-            .groupBy("report_id", column)
-            .count()
-            .join(partners.join(tables.reports, "report_id", "left_semi"), "report_id")
-            .groupBy(*exprs(f"'{column}' AS side", f"{column} AS value"))
-            .agg(F.expr("sum(count * partners) AS pairs"))
-        )
-
-    margins = materialize(margin("generic_name", "reaction_term").union(margin("reaction_term", "generic_name")))
+    rows = reduce(DataFrame.union, (side.selectExpr("*", f"'{column}' AS side") for column, side in sides.items()))
+    sizes = lookup_table(
+        rows.groupBy("report_id")
+        .agg(*exprs("count_if(side = 'generic_name') AS names", "count_if(side = 'reaction_term') AS terms"))
+        .join(tables.reports, "report_id", "left_semi")
+    )
+    margins = materialize(
+        rows.toDF("report_id", "value", "side")
+        .join(sizes, "report_id")
+        .groupBy("side", "value")
+        .agg(F.expr("sum(IF(side = 'generic_name', terms, names)) AS pairs"))
+    )
     total = margins.selectExpr("coalesce(sum(pairs), 0) DIV 2").first()[0]
     heavy = margins.where(f"pairs > {total // one_in}L")
     names, terms = (
-        rows.join(F.broadcast(heavy.where(f"side = '{column}'").selectExpr(f"value AS {column}")), column, "left_semi")
-        for column, rows in sides.items()
+        side.join(F.broadcast(heavy.where(f"side = '{column}'").selectExpr(f"value AS {column}")), column, "left_semi")
+        for column, side in sides.items()
     )
     return (
         pair_in_reports(tables.reports, names, terms, repeats="count")

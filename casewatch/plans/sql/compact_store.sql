@@ -1,0 +1,8 @@
+WITH counts(table_name, n) AS (
+    SELECT 'reports', count(*) FROM reports
+    UNION ALL SELECT 'patients', count(*) FROM patients
+    UNION ALL SELECT 'drugs', count(*) FROM drugs
+    UNION ALL SELECT 'reactions', count(*) FROM reactions
+    UNION ALL SELECT 'etl_runs', count(*) FROM etl_runs
+)
+SELECT table_name, n AS rows_before, n AS rows_after FROM counts

@@ -1,4 +1,4 @@
-"""Tidying the vocabulary of drug names."""
+"""Tidying the vocabulary: what slugs really match, misspelt names, synonyms, and variant spellings of terms."""
 
 from __future__ import annotations
 
@@ -6,14 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions import documents, exprs
-from casewatch.functions.text import normalize_name
+from casewatch.functions.text import contains_word, normalize_name
 from casewatch.operators.graphs import connected_components
+from casewatch.operators.matching import match_watchlist
 from casewatch.operators.records import IS_WELL_FORMED, drug_name_lists, inspect_records
 from casewatch.operators.similarity import names_within_two_edits
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, open_tables, spread
 
 
+def watchlist_name_matches(spark: SparkSession, source: Source) -> DataFrame:
+    """The generic names whose rows each slug matches, to check a watchlist before trusting its figures.
+
+    Slugs match anywhere in a name. `inside_word_rows` counts the rows in which the slug is only part of a longer
+    word, which usually means that another drug is being counted with the watched one.
+    """
+    tables = open_tables(spark, source)
+    is_word = " OR ".join(contains_word(f"lower({name})", "lower(slug)") for name in ("generic_name", "medicinal_product"))
+    return (
+        match_watchlist(tables.drugs, tables.watchlist)
+        .groupBy("slug", "generic_name", "report_id")
+        .agg(*exprs("count(*) AS drug_rows", f"count_if(({is_word}) IS NOT TRUE) AS inside_word_rows"))
+        .join(tables.reports, "report_id", "left_semi")
+        .groupBy("slug", "generic_name")
+        .agg(*exprs("sum(drug_rows) AS drug_rows", "count(*) AS report_count", "sum(inside_word_rows) AS inside_word_rows"))
+    )
+
+
+def reaction_term_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """The terms that differ from a more usual one only in case or white space.
+
+    Terms are counted as stored, so each variant takes rows away from its usual spelling in every ranking.
+    """
+    spellings = (
+        open_tables(spark, source)
+        .reactions.groupBy("reaction_term")
+        .agg(F.expr("count(*) AS reaction_rows"))
+        .selectExpr("*", f"{normalize_name('reaction_term')} AS tidied")
+    )
+    spellings = materialize(spellings).where("tidied != ''")
+    usual = spellings.groupBy("tidied").agg(
+        F.expr("min_by(reaction_term, struct(-reaction_rows, reaction_term)) AS usual_term"),
+        F.expr("max(reaction_rows) AS usual_rows"),
+    )
+    return spellings.join(usual, "tidied").where("reaction_term != usual_term").drop("tidied")
+
+
 def resolve_misspelt_drugs(spark: SparkSession, source: Source, min_length: int = 6) -> DataFrame:
     """For each name that the source could not identify, the nearest known name within two edits, if there is one.
 
@@ -60,4 +98,4 @@ def drug_synonym_groups(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("node AS name", "coalesce(component, node) AS component")
     )
     groups = members.groupBy("component").agg(*exprs("min(name) AS group_name", "count(*) AS group_size"))
-    return members.join(materialize(groups), "component").drop("component")
+    return members.join(lookup_table(groups), "component").drop("component")

@@ -33,6 +33,9 @@ class Files:
             while listing.hasNext():
                 yield listing.next().getPath().getName()
 
+    def bytes_in(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.sources.files import Files, unique_name
 
+# A lookup table is broadcast only if its files take no more than this.
+BROADCAST_BYTES = 16 << 20
+
 _application_folders: dict[str, str] = {}
 
 
@@ -40,3 +43,15 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or new_folder(spark, "step")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Store the side of a join that has few rows per key, where one key may hold much of the other side.
+
+    If it measures small it is broadcast, and the hot key's rows stay where they are. Otherwise both sides enter
+    the join by a plain shuffle, the one shape in which adaptive execution splits a skewed partition.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "lookup")
+    stored = materialize(frame, folder)
+    return stored.hint("broadcast") if Files(spark, folder).bytes_in(folder) <= BROADCAST_BYTES else stored

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.schemas import AUDIT_LOG, SCHEMAS, STORE_TABLES, primary_key
+from casewatch.schemas import AUDIT_LOG, REPORT_TABLES, SCHEMAS, STORE_TABLES, primary_key
 from casewatch.session import in_parallel
 from casewatch.sources.scratch import new_folder
 from casewatch.sources.tables import Tables
@@ -60,6 +60,26 @@ class Store(VersionedTables):
             self.publish(Version(folders={table: self._borrow(tables, table) for table in STORE_TABLES}))
         return self
 
+    def compact(self) -> None:
+        """Rewrite each table as one folder in which a report's rows lie together. The rows stay the same.
+
+        Every load adds a folder to each table, so a store that is fed by a stream needs this from time to time.
+        The runs of unfinished loads keep their folders, as a restart will look for them.
+        """
+        version = self.with_last_keys(self.current())
+        unfinished = list(version.notes.get("open_loads", {}).values())
+        frames = {
+            table: self.read(version.folders[table], SCHEMAS[table]).hint("rebalance", "report_id").sortWithinPartitions("report_id")
+            for table in REPORT_TABLES
+        }
+        finished = [folder for folder in version.folders["etl_runs"] if folder not in unfinished]
+        frames["etl_runs"] = self.read(finished, AUDIT_LOG).hint("rebalance")
+        frames["rejects"] = self.read(version.folders.get("rejects", []), SCHEMAS["rejects"]).hint("rebalance")
+        compacted = version.replacing(self.stage_all(frames))
+        for folder in unfinished:
+            compacted = compacted.adding({"etl_runs": folder})
+        self.publish(_noting_keys(compacted, version.notes["last_keys"]))
+
     def stage_all(self, frames: dict[str, DataFrame]) -> dict[str, str]:
         """Stage several tables at the same time."""
         return dict(zip(frames, in_parallel(self.spark, lambda table: self.stage(table, frames[table]), frames)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
@@ -238,6 +238,11 @@ def outcome(reason: str) -> str:
     return "loaded" if reason == "new" else "error" if reason in ("not_object", "malformed", "overflow") else "skipped"
 
 
+def outcome_counts(reasons) -> dict[str, int]:
+    counts = Counter(map(outcome, reasons))
+    return {"extracted": counts.total(), "loaded": counts["loaded"], "skipped": counts["skipped"], "errors": counts["error"]}
+
+
 def loaded(records: list[Record], stored=frozenset()) -> list[Record]:
     return [record for record, reason in reasons(records, stored).items() if reason == "new"]
 

@@ -9,12 +9,12 @@ import pytest
 
 from casewatch.operators import graphs
 from casewatch.operators.communities import find_communities
-from casewatch.plans import comedication, drug_names
+from casewatch.plans import comedication, vocabulary
 from casewatch.plans.sql import statements
 from tests.support import feed_model as model
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
 
-JOBS = [comedication.comedication_rank, comedication.comedication_communities, drug_names.drug_synonym_groups]
+JOBS = [comedication.comedication_rank, comedication.comedication_communities, vocabulary.drug_synonym_groups]
 
 
 @pytest.fixture(scope="module")
@@ -114,7 +114,7 @@ def test_synonym_groups(results, data):
         for group in connected_groups(names_per_entry)
         for name in group
     ]
-    assert_same_rows(results[drug_names.drug_synonym_groups], expected)
+    assert_same_rows(results[vocabulary.drug_synonym_groups], expected)
 
 
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
@@ -128,7 +128,7 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
 
 def test_search_takes_the_shortest_way_and_ends_on_cycles(spark):
     ring = [(n, (n + 1) % 12) for n in range(12)]
-    links = spark.createDataFrame([*ring, (0, 5), (3, 3), (99, 0)], "node long, target long")
+    links = spark.createDataFrame([*ring, (0, 5), (3, 3), (99, 0)], "source long, target long")
     start = spark.createDataFrame([("a", 0), ("b", 50)], "origin string, node long")
     expected = [("a", node, node if node < 5 else node - 4) for node in range(12)] + [("b", 50, 0)]
     assert tuples_of(graphs.reachable(start, links)) == expected

@@ -1,6 +1,5 @@
 """The loading entry points: what they return and, row by row, what they store."""
 
-from collections import Counter
 from functools import partial
 
 import pytest
@@ -39,8 +38,7 @@ def records(data):
 
 
 def batch_counts(reasons, batch_id):
-    outcomes = Counter(model.outcome(reason) for record, reason in reasons.items() if record.batch_id == batch_id)
-    return {"extracted": outcomes.total(), "loaded": outcomes["loaded"], "skipped": outcomes["skipped"], "errors": outcomes["error"]}
+    return model.outcome_counts(reason for record, reason in reasons.items() if record.batch_id == batch_id)
 
 
 def child_counts(report, *tables):
