@@ -41,7 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in (all_jobs() | {"sql": run_sql}).items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[common], help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command = commands.add_parser(
+            name, parents=[common], help=about.splitlines()[0].replace("%", "%%"), description=about
+        )
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:

@@ -120,7 +120,8 @@ def keep_faulty_payloads(inspected: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The records that count as errors, with their status as `reason`."""
     unreadable = records.where(IS_UNREADABLE)
-    too_large = records.where("status = 'overflow'").join(verdicts.where("reason = 'overflow'"), RECORD_KEY, "left_semi")
+    refused = verdicts.where("reason = 'overflow'")
+    too_large = records.where("status = 'overflow'").join(refused, RECORD_KEY, "left_semi")
     return unreadable.unionByName(too_large).withColumnRenamed("status", "reason")
 
 

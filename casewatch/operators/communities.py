@@ -56,11 +56,13 @@ def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float
             continue
 
     names = best.nodes.groupBy("community").agg(F.expr("min_by(node, struct(-strength, node)) AS name"))
-    return best.nodes.join(lookup_table(names), "community").selectExpr("node", "name AS community", "strength", "inside")
+    return best.nodes.join(lookup_table(names), "community").selectExpr(
+        "node", "name AS community", "strength", "inside"
+    )
 
 
 def _merge_communities(arcs: DataFrame, nodes: DataFrame, density: str) -> DataFrame:
-    """Each community picks the partner that it gains most from. If that is the stronger one, it goes where that goes."""
+    """Each community picks the partner it gains most from and, if that one is stronger, goes where that one goes."""
     volumes = _volumes(nodes)
     is_stronger = "parent_volume > volume OR (parent_volume = volume AND parent < community)"
     parents = lookup_table(

@@ -53,7 +53,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     the relative error of every single score, and the loop ends when that is within `tolerance`.
     """
     edges = materialize(edges)
-    nodes = materialize(
+    nodes = lookup_table(
         edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, incoming, outgoing)")
         .groupBy("node")
         .agg(
@@ -130,6 +130,8 @@ def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
     mixed = " + ".join(f"{weight!r}D * x{step + 1}" for step, weight in enumerate(weights))
     mixed_change = " + ".join(f"{weight!r}D * {change}" for weight, change in zip(weights, changes))
     candidates = {mixed: mixed_change, f"x{_STEPS_PER_PASS}": changes[-1]}
-    sizes = (f"array(coalesce(sum(abs({change})), 0), coalesce(max(abs({change})), 0))" for change in candidates.values())
+    sizes = (
+        f"array(coalesce(sum(abs({change})), 0), coalesce(max(abs({change})), 0))" for change in candidates.values()
+    )
     (_, error), best = min(zip(steps.selectExpr(*sizes).first(), candidates))
     return steps.selectExpr("node", "shards", f"{best} AS x0"), error

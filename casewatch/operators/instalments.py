@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 INSTALMENTS = 3
 
 
-def with_instalment(rows: DataFrame, arrival: str, instalments: int = INSTALMENTS) -> DataFrame:
-    """Add `instalment`, from 0, by an integer or timestamp column. Rows that arrived together stay together."""
+def instalment_number(rows: DataFrame, arrival: str, instalments: int = INSTALMENTS) -> str:
+    """An expression for a row's instalment, from 0, by an integer or timestamp column. Ties stay together."""
     order = f"unix_micros({arrival})" if dict(rows.dtypes)[arrival] == "timestamp" else arrival
     shares = ", ".join(f"{number / instalments}D" for number in range(1, instalments + 1))
     ends = rows.selectExpr(f"percentile_approx({order}, array({shares}))").first()[0] or []
-    passed = "".join(f" + IF({order} > {end}L, 1, 0)" for end in ends[:-1])
-    return rows.selectExpr("*", f"0{passed} AS instalment")
+    return f"({' + '.join(f'IF({order} > {end}L, 1, 0)' for end in ends[:-1]) or 0})"

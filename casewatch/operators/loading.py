@@ -24,6 +24,7 @@ class Load:
 
     `records` has `batch_id`, `record_id` (unique in its batch) and `payload`. `batches` has `batch_id` and
     `drug_name`; it names the runs and may list batches without records. `rule` decides which copies get in.
+    A store that doesn't exist yet is created.
 
     `run` publishes two versions of the store: one that logs the runs as started, and one that adds all rows and
     completes the runs. A `name` stands for the input. A later load of the same name does nothing if this one
@@ -56,6 +57,7 @@ class Load:
 
     def start(self) -> StartedLoad:
         """The first half of `run`: log the runs as started, then parse and judge the records."""
+        self.store.or_empty()
         version = self._audit.start(self._raw, self._batches)
         return StartedLoad(self.store, version, self._audit, self._raw, self._rule)
 

@@ -34,7 +34,8 @@ def match_terms(drugs: DataFrame, terms: DataFrame) -> DataFrame:
         as_json = json.dumps([row.asDict() for row in dict.fromkeys(listed)])
         # Naming the two texts in the generator makes Spark lower them once per row instead of once per term.
         has_name = F.expr("generic_text IS NOT NULL OR product_text IS NOT NULL")
-        candidates = lowered.select("*", F.inline(F.when(has_name, F.from_json(F.lit(as_json), ArrayType(terms.schema)))))
+        constant = F.from_json(F.lit(as_json), ArrayType(terms.schema))
+        candidates = lowered.select("*", F.inline(F.when(has_name, constant)))
     else:
         candidates = _join_by_anchor(lowered, terms.distinct())
     matched = candidates.where("contains(generic_text, term) OR contains(product_text, term)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from casewatch.functions import documents, exprs
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 
 # An extraction asks for this many pages, and tries each this often.
 MAX_PAGES = 10
@@ -59,11 +59,10 @@ def paging_state(answers: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
-def extract_batches(batches: DataFrame, pages: DataFrame, max_pages: int = MAX_PAGES) -> tuple[DataFrame, DataFrame]:
+def kept_records(batches: DataFrame, pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Page through the given batches, parsing each saved answer once.
 
-    Returns the batches with `pages_kept` and `records`, and the kept records as `batch_id`, `record_id` (the
-    position in the batch, from 0) and `payload`.
+    Returns `batch_id`, `record_id` (the position in the batch, from 0) and `payload`.
     """
     wanted = (
         pages.where(f"page_no BETWEEN 0 AND {max_pages - 1} AND attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
@@ -71,16 +70,16 @@ def extract_batches(batches: DataFrame, pages: DataFrame, max_pages: int = MAX_P
         .dropDuplicates(ANSWER_KEY)
     )
     answers = materialize(parse_answers(wanted))
-    state = materialize(batches.join(paging_state(answers, max_pages), "batch_id", "left"))
-    kept_pages = state.selectExpr("batch_id", "kept", "posexplode(kept.attempt) AS (page_no, attempt)").selectExpr(
-        *ANSWER_KEY, f"{_records_in('slice(kept, 1, page_no)')} AS records_before"
+    kept_pages = lookup_table(
+        paging_state(answers, max_pages)
+        .selectExpr("batch_id", "kept", "posexplode(kept.attempt) AS (page_no, attempt)")
+        .selectExpr(*ANSWER_KEY, f"{_records_in('slice(kept, 1, page_no)')} AS records_before")
     )
-    records = (
+    return (
         answers.join(kept_pages, ANSWER_KEY)
         .selectExpr("batch_id", "records_before", "posexplode(results) AS (pos, payload)")
         .selectExpr("batch_id", "records_before + pos AS record_id", "payload")
     )
-    return state.select(*batches.columns, "pages_kept", "records").fillna(0, ["pages_kept", "records"]), records
 
 
 def _records_in(pages: str) -> str:

@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from casewatch.functions import exprs
 from casewatch.sources.scratch import lookup_table, materialize
 
-# A key is crowded if one side has more rows than this. More slices than MAX_SLICES would only add copies.
-SLICE_ROWS = 2000
+# A key is crowded if one side has more rows than this.
+CROWDED_ROWS = 2000
+
+# The size of a slice, and the number of slices beyond which more would only add copies.
+SLICE_ROWS = 500
 MAX_SLICES = 1000
 
 # Reports are first counted in blocks of this many ids, which is much cheaper and usually settles the matter.
@@ -61,7 +64,8 @@ def pair_in_reports(
         crowded = _stored_if_any(_crowded(_sizes(left, right, keys)))
     elif repeats != "keep":
         # As no report is large, one shuffle by report can serve both the reduction and the join.
-        left, right = reduced(left.repartition(*keys), "left_repeats"), reduced(right.repartition(*keys), "right_repeats")
+        left = reduced(left.repartition(*keys), "left_repeats")
+        right = reduced(right.repartition(*keys), "right_repeats")
 
     paired = _join(left.join(reports, keys), right, keys, crowded)
     if repeats == "count":
@@ -76,8 +80,10 @@ def _sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 def _crowded(sizes: DataFrame) -> DataFrame:
     """The keys that need slicing, with their numbers of slices."""
-    slices = (f"int(least(ceil({side}_rows / {SLICE_ROWS}), {MAX_SLICES})) AS {side}_slices" for side in ("left", "right"))
-    large = sizes.where(f"greatest(left_rows, right_rows) > {SLICE_ROWS}")
+    slices = (
+        f"int(least(ceil({side}_rows / {SLICE_ROWS}), {MAX_SLICES})) AS {side}_slices" for side in ("left", "right")
+    )
+    large = sizes.where(f"greatest(left_rows, right_rows) > {CROWDED_ROWS}")
     return large.selectExpr("* EXCEPT (left_rows, right_rows)", *slices)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from casewatch.codes import IS_SUSPECT
 from casewatch.functions import exprs
@@ -29,24 +29,31 @@ class ReactionCounts:
     def rows(self) -> DataFrame:
         return self._counts.rows()
 
-    def add(self, reports: DataFrame) -> None:
-        """Count those of the reports that were never counted before."""
+    def add(self, condition: Column | str) -> None:
+        """Count the reports that meet the condition and were never counted before."""
+        reports = self._tables.reports.where(condition)
         self._book("added", reports.join(self._ledger("added"), "report_id", "left_anti"), sign=1)
 
-    def withdraw(self, reports: DataFrame) -> None:
-        """Take out those of the reports that are counted now."""
-        counted = reports.join(self._ledger("added"), "report_id", "left_semi")
-        self._book("withdrawn", counted.join(self._ledger("withdrawn"), "report_id", "left_anti"), sign=-1)
+    def withdraw(self, requests: DataFrame) -> None:
+        """Take out the reports whose `safety_report_id` is requested and that are counted now."""
+        reports = (
+            self._tables.reports.join(requests.select("safety_report_id").distinct(), "safety_report_id")
+            .join(self._ledger("added"), "report_id", "left_semi")
+            .join(self._ledger("withdrawn"), "report_id", "left_anti")
+        )
+        self._book("withdrawn", reports, sign=-1)
 
     def _ledger(self, name: str) -> DataFrame:
         return self._counts.read(self._counts.current().folders.get(name, []), _LEDGER)
 
     def _book(self, ledger: str, reports: DataFrame, sign: int) -> None:
         version = self._counts.current()
-        entries = self._counts.stage(ledger, reports.select(*_LEDGER).distinct())
+        entries = self._counts.stage(ledger, reports.select(*_LEDGER))
         booked = self._counts.read([entries], _LEDGER)
+        # Keys grow from load to load, so their range lets the scans skip the files of all other loads.
+        lowest, highest = booked.selectExpr("min(report_id)", "max(report_id)").fillna(0).first()
         names, terms = (
-            rows.join(booked, "report_id", "left_semi")
+            rows.where(f"report_id BETWEEN {lowest}L AND {highest}L").join(booked, "report_id", "left_semi")
             for rows in (drug_names(self._tables.drugs, IS_SUSPECT), reaction_terms(self._tables.reactions))
         )
         change = pair_in_reports(booked, names, terms, repeats="count").select(

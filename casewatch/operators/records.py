@@ -124,7 +124,9 @@ def inspect_records(raw: DataFrame, numbers: str | None = documents.NUMBERS_AS_T
         )
         .selectExpr("*", f"{_names_where(_wrong_kinds())} AS wrong_kind", f"{_names_where(too_large)} AS too_large")
         # A generator, so that filters on the status don't evaluate the checks a second time.
-        .selectExpr("* EXCEPT (outline, outlines, wrong_kind, too_large)", f"inline(array({verdict})) AS (status, faults)")
+        .selectExpr(
+            "* EXCEPT (outline, outlines, wrong_kind, too_large)", f"inline(array({verdict})) AS (status, faults)"
+        )
     )
 
 

@@ -18,7 +18,9 @@ def search_records(raw: DataFrame, targets: DataFrame, *, require_both: bool = F
     records through an equi-join on their first word, so the list of targets may be of any length.
     """
     terms = lookup_table(
-        targets.selectExpr("target_id", f"stack(2, true, {words('brand')}, false, {words('generic')}) AS (is_brand, term)")
+        targets.selectExpr(
+            "target_id", f"stack(2, true, {words('brand')}, false, {words('generic')}) AS (is_brand, term)"
+        )
         .where("term != ''")
         .selectExpr("*", "split_part(term, ' ', 1) AS word")
     )

@@ -43,7 +43,10 @@ def half_overlapping_sets(sets: DataFrame, max_days: int) -> DataFrame:
     first_half = materialize(
         items.join(lookup_table(items.groupBy("item").count()), "item")
         .selectExpr(
-            *("set_id", "day", "size", "xxhash64(block, item) AS token"),
+            "set_id",
+            "day",
+            "size",
+            "xxhash64(block, item) AS token",
             "row_number() OVER (PARTITION BY set_id ORDER BY count, item) AS place",
         )
         .where("place <= size DIV 2 + 1")

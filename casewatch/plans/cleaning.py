@@ -57,7 +57,12 @@ def target_yield(spark: SparkSession, source: Source) -> DataFrame:
     A low `new_share` marks a target that is no longer worth its requests. Targets without records show zeros.
     """
     tables = open_tables(spark, source)
-    counts = {"extracted": "true", "loaded": "outcome = 'loaded'", "skipped": "outcome = 'skipped'", "errors": "outcome = 'error'"}
+    counts = {
+        "extracted": "true",
+        "loaded": "outcome = 'loaded'",
+        "skipped": "outcome = 'skipped'",
+        "errors": "outcome = 'error'",
+    }
     per_target = (
         record_outcomes(spark, tables)
         .groupBy("batch_id")
@@ -112,7 +117,11 @@ def raw_value_audit(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("*", f"{records.PLAIN_VALUES} AS plain")
         .selectExpr("record_id", f"inline(concat({lost}))")
         .groupBy("field", "raw_value")
-        .agg(*exprs("count(*) AS occurrences", "count(DISTINCT record_id) AS records", "min(record_id) AS first_record_id"))
+        .agg(
+            *exprs(
+                "count(*) AS occurrences", "count(DISTINCT record_id) AS records", "min(record_id) AS first_record_id"
+            )
+        )
     )
 
 

@@ -37,10 +37,16 @@ def comedication_risk(spark: SparkSession, source: Source, min_reports: int = 5)
         _edges_with_totals(tables.reports.where("serious IS NOT NULL"), tables.drugs)
         .where(f"suspect_drug != co_drug AND co_occurrences >= {min_reports:d}")
         .selectExpr(
-            *("suspect_drug", "co_drug", "co_occurrences AS with_reports", "serious_count AS with_serious"),
-            *("all_reports - co_occurrences AS without_reports", "all_serious - serious_count AS without_serious"),
+            "suspect_drug",
+            "co_drug",
+            "co_occurrences AS with_reports",
+            "serious_count AS with_serious",
+            "all_reports - co_occurrences AS without_reports",
+            "all_serious - serious_count AS without_serious",
+        )
+        .selectExpr(
+            "*", "try_divide(with_serious / with_reports, try_divide(without_serious, without_reports)) AS risk_ratio"
         )
-        .selectExpr("*", "try_divide(with_serious / with_reports, try_divide(without_serious, without_reports)) AS risk_ratio")
     )
 
 
@@ -48,7 +54,9 @@ def comedication_rank(spark: SparkSession, source: Source) -> DataFrame:
     """How central each drug is: its PageRank, with edges weighted by their reports. Scores add up to 1."""
     tables = open_tables(spark, source)
     edges = _edges(tables.reports, tables.drugs).where("suspect_drug != co_drug")
-    ranked = graphs.page_rank(edges.selectExpr("suspect_drug AS source", "co_drug AS target", "co_occurrences AS weight"))
+    ranked = graphs.page_rank(
+        edges.selectExpr("suspect_drug AS source", "co_drug AS target", "co_occurrences AS weight")
+    )
     return ranked.withColumnRenamed("node", "generic_name")
 
 
@@ -70,7 +78,9 @@ def comedication_communities(spark: SparkSession, source: Source) -> DataFrame:
     community's size, the `weight` of the drug's edges, and the share of it that stays in the community.
     """
     tables = open_tables(spark, source)
-    edges = _edges(tables.reports, tables.drugs).selectExpr("suspect_drug AS a", "co_drug AS b", "co_occurrences AS weight")
+    edges = _edges(tables.reports, tables.drugs).selectExpr(
+        "suspect_drug AS a", "co_drug AS b", "co_occurrences AS weight"
+    )
     members = find_communities(edges)
     sizes = lookup_table(members.groupBy("community").agg(F.expr("count(*) AS community_size")))
     return members.join(sizes, "community").selectExpr(
@@ -90,7 +100,9 @@ def frequent_regimens(
     members = materialize(names.toDF("basket", "item"))
     regimens = members.select("basket").distinct().count()
     return frequent_sets(members, max(min_reports, -(-regimens // one_in)), max_drugs).selectExpr(
-        *("items AS generic_names", "size(items) AS drug_count", "count AS report_count"),
+        "items AS generic_names",
+        "size(items) AS drug_count",
+        "count AS report_count",
         f"count * pow({regimens}, size(items) - 1) / count_product AS lift",
     )
 

@@ -191,7 +191,9 @@ def raw_to_top_reactions(spark: SparkSession, source: Source, limit: int = panel
     tables = open_tables(spark, source)
     records = materialize(
         well_formed_records(tables.raw_reports).selectExpr(
-            *(*RECORD_KEY, "safety_report_id", "status"),
+            *RECORD_KEY,
+            "safety_report_id",
+            "status",
             f"{SUSPECT_NAMES} AS suspects",
             "array_compact(reactions.reaction_term) AS terms",
         )

@@ -52,7 +52,11 @@ def duplicate_case_clusters(spark: SparkSession, source: Source, max_days: int =
     )
     newest_first = "struct(receipt_date IS NULL, -unix_date(receipt_date), safety_report_id, report_id)"
     clusters = members.groupBy("component").agg(
-        *exprs("min(safety_report_id) AS cluster_id", "count(*) AS cluster_size", f"min_by(report_id, {newest_first}) AS master")
+        *exprs(
+            "min(safety_report_id) AS cluster_id",
+            "count(*) AS cluster_size",
+            f"min_by(report_id, {newest_first}) AS master",
+        )
     )
     return members.join(lookup_table(clusters.where("cluster_size > 1")), "component").selectExpr(
         "safety_report_id", "cluster_id", "cluster_size", "report_id = master AS is_master"
@@ -87,7 +91,11 @@ def _case_profiles(tables: Tables) -> DataFrame:
         .join(_set_per_report(drug_names(tables.drugs, IS_SUSPECT), "generic_name", "names"), "report_id")
         .join(_set_per_report(reaction_terms(tables.reactions), "reaction_term", "items"), "report_id")
         .selectExpr(
-            *("report_id", "safety_report_id", "receipt_date", "items", "unix_date(receive_date) AS day"),
+            "report_id",
+            "safety_report_id",
+            "receipt_date",
+            "items",
+            "unix_date(receive_date) AS day",
             f"{digest('reporter_country', 'sex', 'age_years', 'names')} AS block",
         )
         .selectExpr("*", f"{digest('block', 'day', 'items')} AS content")
@@ -100,7 +108,9 @@ def _set_per_report(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 def _merge_copies(members: DataFrame, *compared: str) -> DataFrame:
     """One set for each `content`, which is the digest of the compared columns."""
-    return materialize(members.groupBy("content", *compared).agg(*exprs("min(report_id) AS set_id", "count(*) AS copies")))
+    return materialize(
+        members.groupBy("content", *compared).agg(*exprs("min(report_id) AS set_id", "count(*) AS copies"))
+    )
 
 
 def _report_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -108,7 +118,9 @@ def _report_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
     pairs = materialize(links)
     reports = members.select("content", "report_id", "safety_report_id")
     for side in "ab":
-        pairs = join_in_tiles(pairs, reports.toDF(f"content_{side}", f"report_{side}", f"id_{side}"), [f"content_{side}"])
+        pairs = join_in_tiles(
+            pairs, reports.toDF(f"content_{side}", f"report_{side}", f"id_{side}"), [f"content_{side}"]
+        )
     return pairs.where("content_a != content_b OR report_a < report_b").selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", *links.drop("content_a", "content_b").columns
     )

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from casewatch.functions import documents
 from casewatch.operators.numbering import running_totals
-from casewatch.operators.pages import ANSWER_KEY, MAX_PAGES, extract_batches, parse_answers
+from casewatch.operators.pages import ANSWER_KEY, MAX_PAGES, kept_records, paging_state, parse_answers
 from casewatch.operators.pairing import pairs_within
 from casewatch.operators.records import IS_WELL_FORMED, identify_records, inspect_records
 from casewatch.operators.search import search_records
 from casewatch.sources.archive import Archive
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, Tables, open_tables
 
 
@@ -23,7 +23,9 @@ def scan_response_pages(spark: SparkSession, source: Source) -> DataFrame:
     """
     pages = open_tables(spark, source).response_pages.where("http_status = 200").dropDuplicates(ANSWER_KEY)
     elements = parse_answers(pages).selectExpr(*ANSWER_KEY, "posexplode(results) AS (pos, payload)")
-    return identify_records(elements).selectExpr(*ANSWER_KEY, "pos", "is_object", "safety_report_id", "payload AS record")
+    return identify_records(elements).selectExpr(
+        *ANSWER_KEY, "pos", "is_object", "safety_report_id", "payload AS record"
+    )
 
 
 def extract_to_archive(
@@ -34,9 +36,17 @@ def extract_to_archive(
     Returns one row per batch with the pages and records kept, and whether it is the archived one.
     """
     tables = open_tables(spark, source)
-    batches, records = extract_batches(paged_batches(tables, tables.search_targets), tables.response_pages, max_pages)
-    archived = archive_latest_batches(Archive(spark, out), batches, records).selectExpr("batch_id", "true AS archived")
-    return batches.join(archived, "batch_id", "left").fillna(False, ["archived"])
+    batches = paged_batches(tables, tables.search_targets)
+    latest = latest_batches(batches)
+    # Only the archived batches need their records; for all others it is enough to count them, which moves no body.
+    archive_batches(Archive(spark, out), latest, kept_records(latest, tables.response_pages, max_pages))
+    state = paging_state(parse_answers(tables.response_pages, documents.NUMBERS_AS_VALUES), max_pages)
+    return (
+        batches.join(state, "batch_id", "left")
+        .join(latest.selectExpr("batch_id", "true AS archived"), "batch_id", "left")
+        .select("batch_id", "brand", "pages_kept", "records", "archived")
+        .fillna({"pages_kept": 0, "records": 0, "archived": False})
+    )
 
 
 def extract_targets(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,9 +66,9 @@ def replay_archive(spark: SparkSession, source: Source, out: str | None = None)
     Payloads that are not JSON cannot stand in an array and are left out. All others come back as equal values.
     """
     raw = open_tables(spark, source).raw_reports
-    readable = raw.selectExpr("*", documents.parsed("payload", documents.NUMBERS_AS_VALUES)).where("document IS NOT NULL")
+    parsed = raw.selectExpr("*", documents.parsed("payload", documents.NUMBERS_AS_VALUES))
     archive = Archive(spark, out, key="batch_id")
-    archive.write(materialize(readable.select("batch_id", "record_id", "payload")))
+    archive.write(materialize(parsed.where("document IS NOT NULL").select("batch_id", "record_id", "payload")))
     return inspect_records(archive.read()).selectExpr(
         "batch_id", "pos", "safety_report_id", f"{IS_WELL_FORMED} AS well_formed", "payload AS record"
     )
@@ -80,7 +90,9 @@ def target_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.expr("count(*) AS shared_ids"))
     )
     for side in "ab":
-        overlap = overlap.join(fetched.groupBy("target").count().toDF(f"target_{side}", f"ids_{side}"), f"target_{side}")
+        overlap = overlap.join(
+            fetched.groupBy("target").count().toDF(f"target_{side}", f"ids_{side}"), f"target_{side}"
+        )
     return overlap.selectExpr(
         "target_a", "target_b", "ids_a", "ids_b", "shared_ids", "shared_ids / (ids_a + ids_b - shared_ids) AS jaccard"
     )
@@ -91,8 +103,11 @@ def paged_batches(tables: Tables, targets: DataFrame) -> DataFrame:
     return tables.extract_batches.where("landed_as = 'pages'").join(targets, "target_id").select("batch_id", "brand")
 
 
-def archive_latest_batches(archive: Archive, batches: DataFrame, records: DataFrame) -> DataFrame:
-    """Make each brand's latest batch, even an empty one, the brand's archive. Returns those batches."""
-    latest = batches.groupBy("brand").agg(F.expr("max(batch_id) AS batch_id"))
+def latest_batches(batches: DataFrame) -> DataFrame:
+    """Each `brand` with its highest `batch_id`."""
+    return lookup_table(batches.groupBy("brand").agg(F.expr("max(batch_id) AS batch_id")))
+
+
+def archive_batches(archive: Archive, latest: DataFrame, records: DataFrame) -> None:
+    """Make each of the `latest_batches`, even an empty one, its brand's archive."""
     archive.write(materialize(records.join(latest, "batch_id")), keys=latest)
-    return latest

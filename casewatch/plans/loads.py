@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from casewatch.functions import exprs
 from casewatch.operators.admission import RECORD_KEY, is_later, newest_copies, newest_wins
 from casewatch.operators.loading import Load
-from casewatch.operators.pages import MAX_PAGES, extract_batches
+from casewatch.operators.pages import MAX_PAGES, kept_records
 from casewatch.operators.records import well_formed_records
 from casewatch.operators.search import search_records
-from casewatch.plans.extraction import archive_latest_batches, paged_batches
+from casewatch.plans.extraction import archive_batches, latest_batches, paged_batches
 from casewatch.schemas import CHILD_TABLES
-from casewatch.session import in_parallel
+from casewatch.session import in_parallel, together
 from casewatch.sources.archive import Archive
 from casewatch.sources.scratch import materialize
 from casewatch.sources.store import Store
@@ -28,7 +28,9 @@ from casewatch.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
-_RUN_COUNTS = ("rows_extracted AS extracted", "rows_loaded AS loaded", "rows_skipped AS skipped", "rows_errored AS errors")
+_RUN_COUNTS = (
+    "rows_extracted AS extracted", "rows_loaded AS loaded", "rows_skipped AS skipped", "rows_errored AS errors"
+)
 
 
 def full_load(spark: SparkSession, source: Source, out: str | None = None, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -37,8 +39,8 @@ def full_load(spark: SparkSession, source: Source, out: str | None = None, max_p
     Returns the counts of each batch, and logs the totals.
     """
     tables = open_tables(spark, source)
-    wanted = paged_batches(tables, tables.search_targets.where("phase = 'main'"))
-    batches, records = extract_batches(wanted, tables.response_pages, max_pages)
+    batches = paged_batches(tables, tables.search_targets.where("phase = 'main'"))
+    records = kept_records(batches, tables.response_pages, max_pages)
     load = _archive_and_load(Store(spark, out).reset(), batches, records)
     log.info("full load into %s: %s", load.store.root, load.totals())
     return load.runs().selectExpr("batch_id", "drug_name", *_RUN_COUNTS)
@@ -67,7 +69,9 @@ def load_raw_batches(spark: SparkSession, source: Source, out: str | None = None
         with_child_counts(stored, "drugs", "reactions")
         .join(stored.patients, "report_id")
         .join(load.runs(), "etl_run_id")
-        .select("safety_report_id", "batch_id", "receipt_date", "serious", "age_years", "sex", "drug_rows", "reaction_rows")
+        .select(
+            "safety_report_id", "batch_id", "receipt_date", "serious", "age_years", "sex", "drug_rows", "reaction_rows"
+        )
     )
 
 
@@ -96,7 +100,10 @@ def upsert_followups(spark: SparkSession, source: Source, out: str | None = None
         .selectExpr(
             "safety_report_id",
             "CASE WHEN is_new THEN 'inserted' WHEN written THEN 'replaced' ELSE 'kept' END AS action",
-            *("receipt_date", "serious", "drug_rows", "reaction_rows"),
+            "receipt_date",
+            "serious",
+            "drug_rows",
+            "reaction_rows",
         )
     )
 
@@ -113,8 +120,17 @@ def run_audit_log(spark: SparkSession, source: Source, out: str | None = None) -
     )
     load = Load(Store(spark, out).or_working_copy(tables), tables.raw_reports, batches=batches).run()
     return load.runs().select(
-        *("batch_id", "drug_name", "endpoint", "rows_extracted", "rows_loaded", "rows_skipped", "rows_errored"),
-        *("status", "error_message", "started_at", "completed_at"),
+        "batch_id",
+        "drug_name",
+        "endpoint",
+        "rows_extracted",
+        "rows_loaded",
+        "rows_skipped",
+        "rows_errored",
+        "status",
+        "error_message",
+        "started_at",
+        "completed_at",
     )
 
 
@@ -158,8 +174,12 @@ def missed_followups(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     records = materialize(
         well_formed_records(tables.raw_reports).selectExpr(
-            *(*RECORD_KEY, "safety_report_id", "status", "receipt_date"),
-            *("serious AS now_serious", "serious_death AS now_fatal"),
+            *RECORD_KEY,
+            "safety_report_id",
+            "status",
+            "receipt_date",
+            "serious AS now_serious",
+            "serious_death AS now_fatal",
             "array_compact(reactions.reaction_term) AS terms",
         )
     )
@@ -169,7 +189,12 @@ def missed_followups(spark: SparkSession, source: Source) -> DataFrame:
         .where(is_later("feed_date", "receipt_date"))
         .join(records.select(*RECORD_KEY, "now_serious", "now_fatal", "terms"), RECORD_KEY)
         .selectExpr(
-            *("report_id", "terms", "safety_report_id", "record_id", "receipt_date AS stored_date", "feed_date"),
+            "report_id",
+            "terms",
+            "safety_report_id",
+            "record_id",
+            "receipt_date AS stored_date",
+            "feed_date",
             "now_serious IS TRUE AND serious IS NOT TRUE AS became_serious",
             "now_fatal IS TRUE AND serious_death IS NOT TRUE AS became_fatal",
         )
@@ -190,7 +215,9 @@ def with_child_counts(tables: Tables, *children: str) -> DataFrame:
     """The reports with their numbers of rows in the given child tables, as `drug_rows` and so on."""
     names = {table: f"{table.removesuffix('s')}_rows" for table in children}
     rows = reduce(DataFrame.union, (tables[table].selectExpr("report_id", f"'{table}' AS child") for table in children))
-    counts = rows.groupBy("report_id").agg(*exprs(*(f"count_if(child = '{table}') AS {names[table]}" for table in names)))
+    counts = rows.groupBy("report_id").agg(
+        *exprs(*(f"count_if(child = '{table}') AS {names[table]}" for table in names))
+    )
     return tables.reports.join(counts, "report_id", "left").fillna(0, list(names.values()))
 
 
@@ -204,5 +231,5 @@ def _archive_and_load(store: Store, batches: DataFrame, records: DataFrame) -> L
     """Archive and load the records of batches that have `batch_id` and `brand`. Neither waits for the other."""
     archive = Archive(store.spark, f"{store.root}/archive")
     load = Load(store, records, batches=batches.selectExpr("batch_id", "brand AS drug_name"))
-    in_parallel(store.spark, lambda step: step(), [lambda: archive_latest_batches(archive, batches, records), load.run])
+    together(store.spark, lambda: archive_batches(archive, latest_batches(batches), records), load.run)
     return load

@@ -15,7 +15,7 @@ from casewatch.operators.cohorts import KPI_COLUMNS, drug_names, reaction_terms,
 from casewatch.operators.pairing import pair_in_reports
 from casewatch.operators.ranking import top_per_group
 from casewatch.plans import dashboard
-from casewatch.session import in_parallel
+from casewatch.session import together
 from casewatch.sources.scratch import materialize, new_folder
 from casewatch.sources.tables import Source, open_tables
 
@@ -28,13 +28,10 @@ def overview_json(spark: SparkSession, source: Source, out: str | None = None) -
     It holds the headline figures, the drug cards, the top drugs and reactions and the newest reports.
     """
     tables = open_tables(spark, source)
-    watched, recent = in_parallel(
+    watched, recent = together(
         spark,
-        lambda step: step(),
-        [
-            lambda: panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs),
-            lambda: dashboard.recent_reports(spark, tables),
-        ],
+        lambda: panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs),
+        lambda: dashboard.recent_reports(spark, tables),
     )
     drug_kpis = panels.kpis(watched, tables.watchlist)
     cards = panels.summary_cards(drug_kpis, panels.top_reactions(watched, tables.reactions, limit=1))
@@ -95,7 +92,10 @@ def drug_series(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("series", F.explode(F.lit(list(points))))
         .join(series, ["slug", "series"], "left")
         .selectExpr(
-            *("slug", "series", "coalesce(points.point, array()) AS labels", "coalesce(points.n, array()) AS counts"),
+            "slug",
+            "series",
+            "coalesce(points.point, array()) AS labels",
+            "coalesce(points.n, array()) AS counts",
             *KPI_COLUMNS,
         )
     )
@@ -107,7 +107,13 @@ def profiles_for_all_generics(spark: SparkSession, source: Source) -> DataFrame:
     figures = (
         suspect_reports(tables.reports, tables.drugs)
         .groupBy("generic_name")
-        .agg(*exprs("count(*) AS report_count", "count_if(serious) AS serious_count", "count_if(serious_death) AS death_count"))
+        .agg(
+            *exprs(
+                "count(*) AS report_count",
+                "count_if(serious) AS serious_count",
+                "count_if(serious_death) AS death_count",
+            )
+        )
     )
     # Reactions and co-medications go through one pairing and one ranking, told apart by a flag.
     terms = reaction_terms(tables.reactions).selectExpr("report_id", "reaction_term AS name", "true AS is_reaction")
@@ -122,7 +128,9 @@ def profiles_for_all_generics(spark: SparkSession, source: Source) -> DataFrame:
         "comeds": f"NOT is_reaction AND rank <= {panels.TOP_COMEDICATIONS}",
     }
     lists = (
-        top_per_group(counts, "generic_name, is_reaction", "n DESC, name", max(panels.TOP_REACTIONS, panels.TOP_COMEDICATIONS))
+        top_per_group(
+            counts, "generic_name, is_reaction", "n DESC, name", max(panels.TOP_REACTIONS, panels.TOP_COMEDICATIONS)
+        )
         .groupBy("generic_name")
         .agg(*exprs(*(f"{ordered_list('struct(name, n)', 'rank', kept)} AS {name}" for name, kept in limits.items())))
     )

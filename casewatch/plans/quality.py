@@ -40,8 +40,11 @@ def check_integrity(spark: SparkSession, source: Source) -> DataFrame:
 
     def rule(table: str, column: str, kind: str, values: DataFrame, violations: str) -> DataFrame:
         return values.selectExpr(
-            *(f"'{table}' AS table_name", f"'{column}' AS column_name", f"'{kind}' AS kind"),
-            *("coalesce(sum(n), 0) AS rows_checked", f"coalesce({violations}, 0) AS violations"),
+            f"'{table}' AS table_name",
+            f"'{column}' AS column_name",
+            f"'{kind}' AS kind",
+            "coalesce(sum(n), 0) AS rows_checked",
+            f"coalesce({violations}, 0) AS violations",
         )
 
     def value_counts(table: str, column: str) -> DataFrame:
@@ -58,7 +61,9 @@ def check_integrity(spark: SparkSession, source: Source) -> DataFrame:
     for table, parent in FOREIGN_KEYS:
         key = primary_key(parent)
         linked = value_counts(table, key).join(value_counts(parent, key).withColumnRenamed("n", "parents"), key, "left")
-        checks.append(rule(table, key, "foreign_key", linked, f"sum(n) FILTER (WHERE {key} IS NOT NULL AND parents IS NULL)"))
+        checks.append(
+            rule(table, key, "foreign_key", linked, f"sum(n) FILTER (WHERE {key} IS NOT NULL AND parents IS NULL)")
+        )
     return reduce(DataFrame.union, checks)
 
 
@@ -71,7 +76,11 @@ def reconcile_runs(spark: SparkSession, source: Source) -> DataFrame:
         .join(stored, "etl_run_id", "full")
         .fillna(0, ["stored_reports"])
         .selectExpr(
-            *("etl_run_id", "drug_name", "status", "rows_loaded", "stored_reports"),
+            "etl_run_id",
+            "drug_name",
+            "status",
+            "rows_loaded",
+            "stored_reports",
             "IF(status = 'complete', rows_extracted - rows_loaded - rows_skipped, NULL) AS implied_errors",
             """CASE WHEN logged IS NULL THEN 'unlogged'
                     WHEN status IS DISTINCT FROM 'complete' THEN 'unfinished'

@@ -31,8 +31,17 @@ def case_line_listing(spark: SparkSession, source: Source, out: str | None = Non
         tables.drugs.where(IS_SUSPECT).select("report_id", "drug_id", "medicinal_product", "generic_name"),
         tables.reactions.selectExpr("report_id", "reaction_id", "reaction_term", "outcome AS reaction_outcome"),
     ).select(
-        *("drug_id", "reaction_id", "safety_report_id", "receipt_date", "serious", "medicinal_product", "generic_name"),
-        *("reaction_term", "reaction_outcome", "sex", "age_years"),
+        "drug_id",
+        "reaction_id",
+        "safety_report_id",
+        "receipt_date",
+        "serious",
+        "medicinal_product",
+        "generic_name",
+        "reaction_term",
+        "reaction_outcome",
+        "sex",
+        "age_years",
     )
     return materialize(lines, out)
 
@@ -69,7 +78,9 @@ def country_reporter_totals(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     columns = ["slug", "reporter_country", "reporter_qualification"]
     grains = [columns, ["slug", "reporter_country"], ["slug", "reporter_qualification"], ["slug"]]
-    counts = {"report_count": "count(*)", "serious_count": "count_if(serious)", "death_count": "count_if(serious_death)"}
+    counts = {
+        "report_count": "count(*)", "serious_count": "count_if(serious)", "death_count": "count_if(serious_death)"
+    }
     return (
         cohort(tables.watchlist, tables.reports, tables.drugs)
         .groupingSets(grains, *columns)
@@ -106,7 +117,8 @@ def manufacturer_quarterly(spark: SparkSession, source: Source) -> DataFrame:
             f"{quarter_start('shown')} AS quarter",
             "IF(shown = reported_in, reports, 0) AS report_count",
             "IF(shown = reported_in, serious, 0) AS serious_count",
-            *("cumulative_reports", "cumulative_serious"),
+            "cumulative_reports",
+            "cumulative_serious",
         )
     )
 
@@ -121,10 +133,18 @@ def followup_lag(spark: SparkSession, source: Source) -> DataFrame:
     return (
         open_tables(spark, source)
         .reports.where("receipt_date IS NOT NULL AND receive_date IS NOT NULL")
-        .groupBy(*exprs("year(receive_date) AS receive_year", "reporter_qualification", "datediff(receipt_date, receive_date) AS days"))
+        .groupBy(
+            *exprs(
+                "year(receive_date) AS receive_year",
+                "reporter_qualification",
+                "datediff(receipt_date, receive_date) AS days",
+            )
+        )
         .agg(F.expr("count(*) AS n"))
         .selectExpr("*", "IF(days > 0, n, 0) AS positive")
-        .selectExpr("*", f"sum(positive) OVER ({group} ORDER BY days) AS so_far", f"sum(positive) OVER ({group}) AS total")
+        .selectExpr(
+            "*", f"sum(positive) OVER ({group} ORDER BY days) AS so_far", f"sum(positive) OVER ({group}) AS total"
+        )
         .groupBy("receive_year", "reporter_qualification")
         .agg(
             *exprs(
@@ -173,6 +193,10 @@ def review_sample(spark: SparkSession, source: Source, size: int = 25, seed: int
         top_per_group(members, "slug, is_serious", f"xxhash64({seed:d}L, slug, safety_report_id), report_id", size)
         .join(sizes, ["slug", "is_serious"])
         .selectExpr(
-            "slug", "safety_report_id", "is_serious", "stratum_size", f"stratum_size / least(stratum_size, {size:d}) AS weight"
+            "slug",
+            "safety_report_id",
+            "is_serious",
+            "stratum_size",
+            f"stratum_size / least(stratum_size, {size:d}) AS weight",
         )
     )

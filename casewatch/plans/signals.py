@@ -34,7 +34,11 @@ _STRATUM = """
 
 
 def disproportionality_signals(spark: SparkSession, source: Source) -> DataFrame:
-    """Every pair with enough cases: its table, reporting ratio, odds ratio with lower 95% limit, and Yates' chi-square."""
+    """Screen every pair with enough cases for disproportionate reporting.
+
+    Gives its two-by-two table, the proportional reporting ratio, the reporting odds ratio with its lower 95% limit,
+    and chi-square with Yates' correction. Each is null where it would divide by zero.
+    """
     tables = open_tables(spark, source)
     counts = materialize(count_cases(tables.reports, tables.drugs, tables.reactions))
     gap = f"CAST(abs({exact_product('a', 'd')} - {exact_product('b', 'c')}) AS double)"
@@ -50,7 +54,13 @@ def disproportionality_signals(spark: SparkSession, source: Source) -> DataFrame
                            1D * (a + b) * (c + d) * (a + c) * (b + d)) AS chi_square""",
         )
         .selectExpr(
-            *(*CELL, "a", "b", "c", "d", "prr", "ror"),
+            *CELL,
+            "a",
+            "b",
+            "c",
+            "d",
+            "prr",
+            "ror",
             f"ror * exp(-1.96D * {spread}) AS ror_lower",
             "chi_square",
             f"({_RATIO_IS_HIGH} AND chi_square >= {MIN_CHI_SQUARE}) IS TRUE AS is_signal",
@@ -66,14 +76,18 @@ def stratified_signals(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     reports = tables.reports.join(patient_per_report(tables.patients), "report_id", "left")
     per_stratum = f"array({', '.join(f'count_if(stratum = {stratum})' for stratum in _STRATA)})"
-    counts = count_cases(reports.selectExpr("report_id", f"{_STRATUM} AS stratum"), tables.drugs, tables.reactions, count=per_stratum)
+    counts = count_cases(
+        reports.selectExpr("report_id", f"{_STRATUM} AS stratum"), tables.drugs, tables.reactions, count=per_stratum
+    )
     margins = ("n", "name_n", "term_n", "all_n")
 
     def pooled(array: str) -> str:
         return f"({' + '.join(f'{array}[{stratum}]' for stratum in _STRATA)})"
 
     def odds_ratio(strata: list[list[str]]) -> str:
-        concordant = (f"1D * {a} * ({n} - {named} - {termed} + {a}) / greatest({n}, 1)" for a, named, termed, n in strata)
+        concordant = (
+            f"1D * {a} * ({n} - {named} - {termed} + {a}) / greatest({n}, 1)" for a, named, termed, n in strata
+        )
         discordant = (f"1D * ({named} - {a}) * ({termed} - {a}) / greatest({n}, 1)" for a, named, termed, n in strata)
         return f"try_divide({' + '.join(concordant)}, {' + '.join(discordant)})"
 
@@ -86,12 +100,14 @@ def stratified_signals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def signal_onset(spark: SparkSession, source: Source) -> DataFrame:
-    """Replay history: the first quarter at whose end a pair had enough cases and a high ratio, and whether it still has.
+    """Replay history to find the quarter in which each pair first had enough cases and a high reporting ratio.
 
     A pair is tested in each quarter in which it has a case, on running totals of the quarterly counts.
     """
     tables = open_tables(spark, source)
-    dated = tables.reports.where("receipt_date IS NOT NULL").selectExpr("report_id", "trunc(receipt_date, 'quarter') AS quarter")
+    dated = tables.reports.where("receipt_date IS NOT NULL").selectExpr(
+        "report_id", "trunc(receipt_date, 'quarter') AS quarter"
+    )
     so_far = count_cases(dated, tables.drugs, tables.reactions, by=["quarter"]).selectExpr(
         *CELL, "quarter", "sum(n) OVER (PARTITION BY generic_name, reaction_term ORDER BY quarter) AS n"
     )

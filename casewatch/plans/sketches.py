@@ -59,11 +59,16 @@ def approx_patient_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     return (
         suspect_reports(tables.reports, tables.drugs)
         .join(patient_per_report(tables.patients), "report_id")
-        .selectExpr("generic_name", "stack(2, 'age_years', double(age_years), 'weight_kg', double(weight_kg)) AS (measure, value)")
+        .selectExpr(
+            "generic_name",
+            "stack(2, 'age_years', double(age_years), 'weight_kg', double(weight_kg)) AS (measure, value)",
+        )
         .where("value IS NOT NULL")
         .groupBy("generic_name", "measure")
         .agg(*exprs("count(*) AS n", f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY}) AS quantiles"))
-        .selectExpr("generic_name", "measure", "n", *(f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES)))
+        .selectExpr(
+            "generic_name", "measure", "n", *(f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES))
+        )
     )
 
 

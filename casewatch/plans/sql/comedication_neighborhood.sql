@@ -5,7 +5,8 @@ WITH RECURSIVE matched AS (
     JOIN watchlist w
       ON contains(lower(d.generic_name), lower(w.slug)) OR contains(lower(d.medicinal_product), lower(w.slug))
 ), leading_comeds AS (
-    SELECT slug, row_number() OVER (PARTITION BY slug ORDER BY count(DISTINCT report_id) DESC, generic_name)::INT AS rank,
+    SELECT slug,
+           row_number() OVER (PARTITION BY slug ORDER BY count(DISTINCT report_id) DESC, generic_name)::INT AS rank,
            generic_name AS co_drug, count(DISTINCT report_id) AS co_occurrences
     FROM matched m JOIN drugs d USING (report_id)
     WHERE m.drug_role = '1' AND d.drug_role = '2' AND generic_name IS NOT NULL
@@ -22,7 +23,8 @@ WITH RECURSIVE matched AS (
     FROM suspects JOIN concomitant USING (report_id)
     GROUP BY ALL
 ), links AS (
-    SELECT * FROM edges QUALIFY row_number() OVER (PARTITION BY suspect_drug ORDER BY co_occurrences DESC, co_drug) <= 12
+    SELECT * FROM edges
+    QUALIFY row_number() OVER (PARTITION BY suspect_drug ORDER BY co_occurrences DESC, co_drug) <= 12
 ), reached(slug, generic_name, hops) USING KEY (slug, generic_name) AS (
     SELECT slug, co_drug, 1 FROM leading_comeds
     UNION ALL

@@ -20,7 +20,8 @@ WITH matched AS (
     GROUP BY slug, reaction_term
     QUALIFY rank <= 15
 ), leading_comeds AS (
-    SELECT slug, row_number() OVER (PARTITION BY slug ORDER BY count(DISTINCT report_id) DESC, generic_name)::INT AS rank,
+    SELECT slug,
+           row_number() OVER (PARTITION BY slug ORDER BY count(DISTINCT report_id) DESC, generic_name)::INT AS rank,
            generic_name AS co_drug, count(DISTINCT report_id) AS co_occurrences
     FROM matched m JOIN drugs d USING (report_id)
     WHERE m.drug_role = '1' AND d.drug_role = '2' AND generic_name IS NOT NULL
@@ -37,5 +38,6 @@ SELECT slug, total_reports, serious_reports, death_reports, pct_serious,
                  FROM leading_reactions WHERE slug = k.slug), []) AS reactions,
        coalesce((SELECT list(struct_pack(co_drug, co_occurrences) ORDER BY rank)
                  FROM leading_comeds WHERE slug = k.slug), []) AS comeds,
-       coalesce((SELECT list(struct_pack(quarter, n) ORDER BY quarter) FROM quarters WHERE slug = k.slug), []) AS timeline
+       coalesce((SELECT list(struct_pack(quarter, n) ORDER BY quarter)
+       FROM quarters WHERE slug = k.slug), []) AS timeline
 FROM kpis k

@@ -25,6 +25,7 @@ WITH RECURSIVE suspects AS (
     SELECT safety_report_id, id_b FROM connected JOIN links ON id_a = other
 )
 SELECT safety_report_id, min(other) AS cluster_id, count(*) AS cluster_size,
-       row_number() OVER (PARTITION BY min(other) ORDER BY receipt_date DESC NULLS LAST, safety_report_id) = 1 AS is_master
+       row_number() OVER (PARTITION BY min(other) ORDER BY receipt_date DESC NULLS LAST, safety_report_id) = 1
+           AS is_master
 FROM connected JOIN reports USING (safety_report_id)
 GROUP BY safety_report_id, receipt_date

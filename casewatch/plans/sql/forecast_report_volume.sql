@@ -13,7 +13,8 @@ WITH suspects AS (
     WHERE receipt_date IS NOT NULL
     GROUP BY ALL
 ), lines AS (
-    SELECT generic_name, sum(report_count)::BIGINT AS history_reports, avg(report_count) AS level, avg(period) AS middle,
+    SELECT generic_name, sum(report_count)::BIGINT AS history_reports, avg(report_count) AS level,
+           avg(period) AS middle,
            if(count(*) > 1, regr_slope(report_count, period), 0) AS slope,
            unnest(range(max(period) + 1, max(period) + 5)) AS ahead
     FROM series

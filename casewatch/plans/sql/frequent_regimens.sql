@@ -1,5 +1,6 @@
 WITH RECURSIVE taken AS (
-    SELECT DISTINCT report_id, generic_name AS name FROM drugs JOIN reports USING (report_id) WHERE generic_name IS NOT NULL
+    SELECT DISTINCT report_id, generic_name AS name
+    FROM drugs JOIN reports USING (report_id) WHERE generic_name IS NOT NULL
 ), shares AS (
     SELECT *, (SELECT count(DISTINCT report_id) FROM taken) AS total, count(*) OVER (PARTITION BY name) AS own
     FROM taken

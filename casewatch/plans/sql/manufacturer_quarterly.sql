@@ -1,5 +1,6 @@
 WITH reported AS (
-    SELECT DISTINCT manufacturer_name, generic_name, report_id, serious, date_trunc('quarter', receipt_date) AS reported_in
+    SELECT DISTINCT manufacturer_name, generic_name, report_id, serious,
+           date_trunc('quarter', receipt_date) AS reported_in
     FROM drugs JOIN reports USING (report_id)
     WHERE drug_role = '1' AND manufacturer_name IS NOT NULL AND generic_name IS NOT NULL AND receipt_date IS NOT NULL
 ), calendar AS (

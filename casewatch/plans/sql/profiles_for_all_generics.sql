@@ -8,11 +8,13 @@ WITH suspects AS (
     SELECT DISTINCT report_id, generic_name AS co_drug FROM drugs WHERE drug_role = '2' AND generic_name IS NOT NULL
 ), reaction_lists AS (
     SELECT generic_name, list(struct_pack(name, n) ORDER BY n DESC, name)[:15] AS reactions
-    FROM (SELECT generic_name, reaction_term AS name, count(*) AS n FROM suspects JOIN terms USING (report_id) GROUP BY ALL)
+    FROM (SELECT generic_name, reaction_term AS name, count(*) AS n
+          FROM suspects JOIN terms USING (report_id) GROUP BY ALL)
     GROUP BY generic_name
 ), comed_lists AS (
     SELECT generic_name, list(struct_pack(name, n) ORDER BY n DESC, name)[:12] AS comeds
-    FROM (SELECT generic_name, co_drug AS name, count(*) AS n FROM suspects JOIN concomitant USING (report_id) GROUP BY ALL)
+    FROM (SELECT generic_name, co_drug AS name, count(*) AS n
+          FROM suspects JOIN concomitant USING (report_id) GROUP BY ALL)
     GROUP BY generic_name
 ), figures AS (
     SELECT generic_name, count(*) AS report_count, count(*) FILTER (serious) AS serious_count,

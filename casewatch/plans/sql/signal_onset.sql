@@ -13,10 +13,12 @@ WITH suspects AS (
            (sum(count(*)) OVER (PARTITION BY generic_name, reaction_term ORDER BY quarter))::BIGINT AS a
     FROM cases GROUP BY 1, 2, 3
 ), by_name AS (
-    SELECT generic_name, quarter, sum(count(DISTINCT report_id)) OVER (PARTITION BY generic_name ORDER BY quarter) AS a_b
+    SELECT generic_name, quarter,
+           sum(count(DISTINCT report_id)) OVER (PARTITION BY generic_name ORDER BY quarter) AS a_b
     FROM cases GROUP BY 1, 2
 ), by_term AS (
-    SELECT reaction_term, quarter, sum(count(DISTINCT report_id)) OVER (PARTITION BY reaction_term ORDER BY quarter) AS a_c
+    SELECT reaction_term, quarter,
+           sum(count(DISTINCT report_id)) OVER (PARTITION BY reaction_term ORDER BY quarter) AS a_c
     FROM cases GROUP BY 1, 2
 ), by_quarter AS (
     SELECT quarter, sum(count(DISTINCT report_id)) OVER (ORDER BY quarter) AS total FROM cases GROUP BY 1

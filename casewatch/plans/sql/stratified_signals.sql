@@ -8,10 +8,12 @@ WITH suspects AS (
     SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY patient_id) = 1
 ), cases AS (
     SELECT report_id, generic_name, reaction_term,
-           unnest(['all', concat(if(sex IN ('male', 'female'), sex, 'other'), age_years < 18, age_years < 65)]) AS stratum
+           unnest(['all', concat(if(sex IN ('male', 'female'), sex, 'other'), age_years < 18, age_years < 65)])
+               AS stratum
     FROM suspects JOIN terms USING (report_id) LEFT JOIN patient USING (report_id)
 ), pairs AS (
-    SELECT generic_name, reaction_term, count(DISTINCT report_id) AS case_count FROM cases GROUP BY ALL HAVING case_count >= 3
+    SELECT generic_name, reaction_term, count(DISTINCT report_id) AS case_count
+    FROM cases GROUP BY ALL HAVING case_count >= 3
 ), fields AS (
     SELECT generic_name, reaction_term, case_count, stratum, n, coalesce(with_both, 0) AS a,
            coalesce(with_name, 0) - a AS b, coalesce(with_term, 0) - a AS c, n - a - b - c AS d

@@ -11,6 +11,7 @@ from casewatch.operators.cohorts import suspect_reports
 from casewatch.sources.tables import Source, Tables, open_tables
 
 BASELINE_QUARTERS = 4
+_YEAR_BEFORE = f"PARTITION BY generic_name ORDER BY period RANGE BETWEEN {BASELINE_QUARTERS} PRECEDING AND 1 PRECEDING"
 
 
 def reporting_surges(spark: SparkSession, source: Source, min_reports: int = 5) -> DataFrame:
@@ -18,14 +19,16 @@ def reporting_surges(spark: SparkSession, source: Source, min_reports: int = 5)
 
     The store's first year has no full baseline and is never flagged.
     """
-    year_before = f"PARTITION BY generic_name ORDER BY period RANGE BETWEEN {BASELINE_QUARTERS} PRECEDING AND 1 PRECEDING"
     return (
         _quarterly_reports(open_tables(spark, source))
-        .selectExpr("*", f"coalesce(sum(report_count) OVER ({year_before}), 0) / {BASELINE_QUARTERS} AS baseline")
+        .selectExpr("*", f"coalesce(sum(report_count) OVER ({_YEAR_BEFORE}), 0) / {BASELINE_QUARTERS} AS baseline")
         .where(f"report_count >= {min_reports:d} AND report_count > 2 * baseline")
         .where(f"period >= history.first + {BASELINE_QUARTERS}")
         .selectExpr(
-            *("generic_name", f"{quarter_start('period')} AS quarter", "report_count", "baseline"),
+            "generic_name",
+            f"{quarter_start('period')} AS quarter",
+            "report_count",
+            "baseline",
             "try_divide(report_count, baseline) AS ratio",
         )
     )
@@ -44,7 +47,9 @@ def forecast_report_volume(spark: SparkSession, source: Source, quarters: int =
         .agg(*exprs("sum(report_count) AS history_reports", f"sum(report_count * (period - {middle})) AS moment"))
         .selectExpr("*", f"explode(sequence(history.last + 1, history.last + {quarters:d}, 1)) AS period")
         .selectExpr(
-            *("generic_name", f"{quarter_start('period')} AS quarter", "history_reports"),
+            "generic_name",
+            f"{quarter_start('period')} AS quarter",
+            "history_reports",
             f"greatest(0D, history_reports / {span} + {slope} * (period - {middle})) AS forecast",
         )
     )
@@ -52,7 +57,9 @@ def forecast_report_volume(spark: SparkSession, source: Source, quarters: int =
 
 def _quarterly_reports(tables: Tables) -> DataFrame:
     """`report_count` per suspect name and numbered quarter `period`, with the store's first and last in `history`."""
-    dated = tables.reports.where("receipt_date IS NOT NULL").selectExpr("report_id", f"{quarter_number('receipt_date')} AS period")
+    dated = tables.reports.where("receipt_date IS NOT NULL").selectExpr(
+        "report_id", f"{quarter_number('receipt_date')} AS period"
+    )
     return (
         suspect_reports(dated, tables.drugs)
         .groupBy("generic_name", "period")

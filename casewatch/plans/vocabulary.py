@@ -22,14 +22,20 @@ def watchlist_name_matches(spark: SparkSession, source: Source) -> DataFrame:
     word, which usually means that another drug is being counted with the watched one.
     """
     tables = open_tables(spark, source)
-    is_word = " OR ".join(contains_word(f"lower({name})", "lower(slug)") for name in ("generic_name", "medicinal_product"))
+    is_word = " OR ".join(
+        contains_word(f"lower({name})", "lower(slug)") for name in ("generic_name", "medicinal_product")
+    )
     return (
         match_watchlist(tables.drugs, tables.watchlist)
         .groupBy("slug", "generic_name", "report_id")
         .agg(*exprs("count(*) AS drug_rows", f"count_if(({is_word}) IS NOT TRUE) AS inside_word_rows"))
         .join(tables.reports, "report_id", "left_semi")
         .groupBy("slug", "generic_name")
-        .agg(*exprs("sum(drug_rows) AS drug_rows", "count(*) AS report_count", "sum(inside_word_rows) AS inside_word_rows"))
+        .agg(
+            *exprs(
+                "sum(drug_rows) AS drug_rows", "count(*) AS report_count", "sum(inside_word_rows) AS inside_word_rows"
+            )
+        )
     )
 
 

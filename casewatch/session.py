@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,8 +33,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run an action for each item at the same time, so that one's last tasks don't idle the cluster."""
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at the same time, so that the last tasks of one don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [each.result() for each in running]
+
+
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run an action for all items `together`."""
+    return together(spark, *(partial(action, item) for item in items))

@@ -70,7 +70,9 @@ class KeyedTable(ResultTable):
             return {"rows": self.stage("rows", rows.select(*self.schema).withColumn("written_in", written_in))}
 
         changed = version.adding(staged(change))
-        return changed.replacing(staged(self._rows_of(changed))) if len(changed.folders["rows"]) > COMPACT_AFTER else changed
+        if len(changed.folders["rows"]) > COMPACT_AFTER:
+            return changed.replacing(staged(self._rows_of(changed)))
+        return changed
 
     def _rows_of(self, version: Version) -> DataFrame:
         return (

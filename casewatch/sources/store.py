@@ -69,7 +69,9 @@ class Store(VersionedTables):
         version = self.with_last_keys(self.current())
         unfinished = list(version.notes.get("open_loads", {}).values())
         frames = {
-            table: self.read(version.folders[table], SCHEMAS[table]).hint("rebalance", "report_id").sortWithinPartitions("report_id")
+            table: self.read(version.folders[table], SCHEMAS[table])
+            .hint("rebalance", "report_id")
+            .sortWithinPartitions("report_id")
             for table in REPORT_TABLES
         }
         finished = [folder for folder in version.folders["etl_runs"] if folder not in unfinished]

@@ -1 +1 @@
-"""Structured Streaming: `live` holds the continuous jobs, and `jobs` runs them over the rows that a table has so far."""
+"""Structured Streaming: `live` holds the continuous jobs, and `jobs` runs them over the rows stored so far."""

@@ -16,7 +16,9 @@ from casewatch.streaming import live
 from casewatch.streaming.replay import Replay
 
 
-def stream_load(spark: SparkSession, source: Source, out: str | None = None, instalments: int = INSTALMENTS) -> DataFrame:
+def stream_load(
+    spark: SparkSession, source: Source, out: str | None = None, instalments: int = INSTALMENTS
+) -> DataFrame:
     """Stream the raw feed into a working copy of the store in `out/store`. Returns a row per appended report."""
     tables = open_tables(spark, source)
     replay = Replay(tables, ["raw_reports"], out, instalments)
@@ -79,4 +81,6 @@ def stream_fatal_alerts(
     """Raise one alert for each fatal report in which a watched drug is suspect, as reports and drugs are stored."""
     tables = open_tables(spark, source)
     replay = Replay(tables, ["reports", "drugs"], out, instalments)
-    return replay.run(live.fatal_alerts(replay.stream("reports"), replay.stream("drugs"), tables.watchlist, replay.root))
+    return replay.run(
+        live.fatal_alerts(replay.stream("reports"), replay.stream("drugs"), tables.watchlist, replay.root)
+    )

@@ -79,12 +79,21 @@ def report_versions(raw: DataFrame, root: str) -> LiveJob:
         .selectExpr("safety_report_id", "record_id", "fetched_at", "receipt_date", "serious IS TRUE AS serious")
         .groupBy("safety_report_id")
         .agg(
-            *exprs("count(*) AS deliveries", "min(fetched_at) AS first_seen", "max(fetched_at) AS last_seen"),
-            *exprs("max(struct(receipt_date, record_id, serious)) AS newest", "min_by(serious, record_id) AS was_serious"),
+            *exprs(
+                "count(*) AS deliveries",
+                "min(fetched_at) AS first_seen",
+                "max(fetched_at) AS last_seen",
+                "max(struct(receipt_date, record_id, serious)) AS newest",
+                "min_by(serious, record_id) AS was_serious",
+            )
         )
         .selectExpr(
-            *("safety_report_id", "deliveries", "first_seen", "last_seen"),
-            *("newest.record_id AS latest_record_id", "newest.receipt_date AS latest_receipt_date"),
+            "safety_report_id",
+            "deliveries",
+            "first_seen",
+            "last_seen",
+            "newest.record_id AS latest_record_id",
+            "newest.receipt_date AS latest_receipt_date",
             "newest.serious AND NOT was_serious AS turned_serious",
         )
     )
@@ -111,10 +120,13 @@ def quarterly_timeline(raw: DataFrame, watchlist: DataFrame, root: str) -> LiveJ
     usable = well_formed_records(raw).where(IS_USABLE).selectExpr("safety_report_id", "record_id", report)
 
     def add(reports: DataFrame, sequence: int) -> None:
-        suspects = reports.where("report.quarter IS NOT NULL").selectExpr("report.quarter", "1L AS n", "inline(report.suspects)")
+        suspects = reports.where("report.quarter IS NOT NULL").selectExpr(
+            "report.quarter", "1L AS n", "inline(report.suspects)"
+        )
         table.apply(match_watchlist(suspects, watchlist), sequence)
 
-    return LiveJob(_new_groups(usable, ["safety_report_id"], "min_by(report, record_id) AS report"), add, table.rows, root)
+    first_records = _new_groups(usable, ["safety_report_id"], "min_by(report, record_id) AS report")
+    return LiveJob(first_records, add, table.rows, root)
 
 
 def fatal_alerts(
@@ -126,7 +138,11 @@ def fatal_alerts(
     the other. State is dropped once both have moved on.
     """
     facts = ("safety_report_id", "receipt_date", "reporter_country")
-    fatal = reports.withWatermark("created_at", lateness).where("serious_death").select("report_id", *facts, "created_at")
+    fatal = (
+        reports.withWatermark("created_at", lateness)
+        .where("serious_death")
+        .select("report_id", *facts, "created_at")
+    )
     suspects = (
         match_watchlist(drugs.where(IS_SUSPECT), watchlist)
         .selectExpr("slug", "report_id AS listed_in", "created_at AS listed_at")

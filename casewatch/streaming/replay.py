@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators.instalments import INSTALMENTS, with_instalment
+from casewatch.operators.instalments import INSTALMENTS, instalment_number
 from casewatch.schemas import SCHEMAS, ddl
 from casewatch.session import in_parallel
 from casewatch.sources.files import Files
@@ -15,7 +15,9 @@ from casewatch.sources.tables import Tables
 from casewatch.streaming.live import LiveJob
 
 # The column that tells in which order a table's rows arrived.
-ARRIVAL_ORDER = {"raw_reports": "record_id", "response_pages": "fetched_at", "reports": "created_at", "drugs": "created_at"}
+ARRIVAL_ORDER = {
+    "raw_reports": "record_id", "response_pages": "fetched_at", "reports": "created_at", "drugs": "created_at"
+}
 
 
 def read_landing(spark: SparkSession, table: str, folder: str) -> DataFrame:
@@ -51,5 +53,7 @@ class Replay:
         return job.result()
 
     def _cut(self, table: str) -> None:
-        rows = with_instalment(self._tables[table], ARRIVAL_ORDER[table], self._instalments)
+        rows = self._tables[table]
+        instalment = instalment_number(rows, ARRIVAL_ORDER[table], self._instalments)
+        rows = rows.selectExpr("*", f"{instalment} AS instalment")
         rows.write.partitionBy("instalment").parquet(f"{self.root}/waiting/{table}")

@@ -10,7 +10,9 @@ from tests.support.datasets import Dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

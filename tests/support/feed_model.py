@@ -90,7 +90,9 @@ def date_of(written: str | None) -> date | None:
 def measure_of(written: str | None, places: int) -> Decimal | None:
     """Infinity stands for an overflow."""
     written = (written or "").strip().lower()
-    if not re.fullmatch(r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)", written) or float(written) < 0:
+    if not re.fullmatch(
+        r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)", written
+    ) or float(written) < 0:
         return None
     fitted = min(Decimal(written), Decimal(10_000)).quantize(Decimal(10) ** -places, ROUND_HALF_UP)
     return abs(fitted) if fitted < 10_000 else Decimal("Infinity")
@@ -117,13 +119,17 @@ class Record:
     def wrong_kinds(self) -> list[str]:
         patient, drugs = dig(self.document, "patient"), entries(self.document, "drug")
         objects = [(self.document, "primarysource"), (self.document, "patient"), (patient, "patientdeath")]
-        checks = [(*place, lambda value: isinstance(value, dict)) for place in objects + [(d, "openfda") for d in drugs]]
+        checks = [
+            (*place, lambda value: isinstance(value, dict)) for place in objects + [(d, "openfda") for d in drugs]
+        ]
         for key in ("drug", "reaction"):
             all_objects = all(isinstance(entry, dict) for entry in entries(self.document, key))
             checks.append((patient, key, lambda value, fine=all_objects: isinstance(value, list | dict) and fine))
         for key in ("generic_name", "manufacturer_name"):
             checks += [(dig(d, "openfda"), key, lambda value: isinstance(value, list) and value) for d in drugs]
-        return sorted({key for owner, key, fits in checks if isinstance(owner, dict) and key in owner and not fits(owner[key])})
+        return sorted(
+            {key for owner, key, fits in checks if isinstance(owner, dict) and key in owner and not fits(owner[key])}
+        )
 
     @cached_property
     def overflowing(self) -> list[str]:
@@ -149,7 +155,10 @@ class Record:
         return {
             "receipt_date": date_of(text(self.document, "receiptdate")),
             "receive_date": date_of(text(self.document, "receivedate")),
-            **{column: {None: None, "1": True}.get(text(self.document, key), False) for column, key in FLAG_KEYS.items()},
+            **{
+                column: {None: None, "1": True}.get(text(self.document, key), False)
+                for column, key in FLAG_KEYS.items()
+            },
             "reporter_country": text(self.document, "occurcountry"),
             "reporter_qualification": codes.REPORTERS.get(text(self.document, "primarysource", "qualification")),
             "outcome": text(self.document, "patient", "patientdeath", "patientdeathdate"),
@@ -168,7 +177,9 @@ class Record:
         return [
             {
                 "medicinal_product": (product := text(entry, "medicinalproduct")),
-                "generic_name": next(map(tidy, filter(None, [text(entry, "openfda", "generic_name", 0), product])), None),
+                "generic_name": next(
+                    map(tidy, filter(None, [text(entry, "openfda", "generic_name", 0), product])), None
+                ),
                 "manufacturer_name": text(entry, "openfda", "manufacturer_name", 0),
                 "drug_role": (role := text(entry, "drugcharacterization") or ""),
                 "drug_role_label": codes.DRUG_ROLES.get(role, "unknown"),
@@ -180,7 +191,10 @@ class Record:
     @cached_property
     def reactions(self) -> list[dict]:
         return [
-            {"reaction_term": text(e, "reactionmeddrapt"), "outcome": codes.REACTION_OUTCOMES.get(text(e, "reactionoutcome"))}
+            {
+                "reaction_term": text(e, "reactionmeddrapt"),
+                "outcome": codes.REACTION_OUTCOMES.get(text(e, "reactionoutcome")),
+            }
             for e in entries(self.document, "reaction")
         ]
 
@@ -240,7 +254,9 @@ def outcome(reason: str) -> str:
 
 def outcome_counts(reasons) -> dict[str, int]:
     counts = Counter(map(outcome, reasons))
-    return {"extracted": counts.total(), "loaded": counts["loaded"], "skipped": counts["skipped"], "errors": counts["error"]}
+    return {
+        "extracted": counts.total(), "loaded": counts["loaded"], "skipped": counts["skipped"], "errors": counts["error"]
+    }
 
 
 def loaded(records: list[Record], stored=frozenset()) -> list[Record]:

@@ -33,7 +33,9 @@ TARGETS = [
 ]
 
 NAMES = ["velorine"] * 6 + ["tamixol acid", "tamixol", "quillan", "brenzol"] * 2
-NAMES += [None, "", "Velorine", "saline 5%_", "saline 5mg", "d'or\\${x}", "éko/ν", "ゾルネ", "\U0001d49cxol", "ｚol", "zol "]
+NAMES += [
+    None, "", "Velorine", "saline 5%_", "saline 5mg", "d'or\\${x}", "éko/ν", "ゾルネ", "\U0001d49cxol", "ｚol", "zol "
+]
 SLIPS = ["velorin", "vleorine", "tamixal acd", "quillanss", "brenzöl", "xxbrenzol", "brnzl", "tamixolacid ", "q" * 300]
 PRODUCTS = [None, "", "VELOR", "Velor XR", " TAMIX\t", "ÉKO/Ν", "brenzol-2x", " ", "o'neil ゾルネab"]
 TERMS = ["Nausea"] * 5 + ["Rash", "Headache", "drug-induced ITCH"] * 2
@@ -67,7 +69,9 @@ def store_rows(reports: list[dict]) -> dict[str, list[dict]]:
         children = {
             "patients": report.get("patients", []),
             "drugs": [drug if isinstance(drug, dict) else dict(zip(columns, drug)) for drug in report.get("drugs", [])],
-            "reactions": [term if isinstance(term, dict) else {"reaction_term": term} for term in report.get("terms", [])],
+            "reactions": [
+                term if isinstance(term, dict) else {"reaction_term": term} for term in report.get("terms", [])
+            ],
         }
         for table, rows in children.items():
             for row in rows:
@@ -100,7 +104,9 @@ def _odd_store(rng: random.Random) -> dict[str, list]:
         return {
             "generic_name": pick(SLIPS if slipped else NAMES),
             "manufacturer_name": None if slipped else pick([None, "", "Acme & Søn", "Acme & Søn", "Bolt "]),
-            **{"drug_role": pick(ROLES), "medicinal_product": pick(PRODUCTS), "indication": pick([None, "", "PAIN"])},
+            "drug_role": pick(ROLES),
+            "medicinal_product": pick(PRODUCTS),
+            "indication": pick([None, "", "PAIN"]),
         }
 
     def term():
@@ -109,11 +115,17 @@ def _odd_store(rng: random.Random) -> dict[str, list]:
     def patient():
         age = pick([None, "-1", "0", "17.9", "18", "40", "40", "64.9", "65", "120", "120.1"])
         weight = pick([None, Decimal(0), Decimal(rng.randrange(999999)) / 100])
-        return {"age_years": age and Decimal(age), "sex": pick([None, "unknown", "Male", "male", "female", "female"]), "weight_kg": weight}
+        return {
+            "age_years": age and Decimal(age),
+            "sex": pick([None, "unknown", "Male", "male", "female", "female"]),
+            "weight_kg": weight,
+        }
 
     reports = [
         {
-            **{"receipt_date": day(), "receive_date": day(), "etl_run_id": pick([None, 1, 2, 3, 99])},
+            "receipt_date": day(),
+            "receive_date": day(),
+            "etl_run_id": pick([None, 1, 2, 3, 99]),
             **{flag: pick([None, True, False]) for flag in SERIOUSNESS_FLAGS},
             "reporter_country": pick([None, "", "US", "US", "us"]),
             "reporter_qualification": pick([None, *REPORTERS.values()]),
@@ -143,7 +155,9 @@ def _odd_store(rng: random.Random) -> dict[str, list]:
         (3, "éko ", "/drug/event", 9, 0, 0, "error", "trace\n" * 9000, NOON, None),
         (4, "velor", "/drug/event", 0, 0, 0, "Complete", None, NOON, None),
     ]
-    tables["withdrawals"] = [(pick([None, "r1 ", "gone", f"r{rng.randrange(60)}", f"r{rng.randrange(60)}"]), NOON, None) for _ in range(90)]
+    tables["withdrawals"] = [
+        (pick([None, "r1 ", "gone", f"r{rng.randrange(60)}", f"r{rng.randrange(60)}"]), NOON, None) for _ in range(90)
+    ]
     return tables
 
 
@@ -161,7 +175,9 @@ def _odd_record(rng: random.Random):
         return mostly(make() if rng.random() < 0.15 else listed)
 
     def names(pool):
-        listed = [pick([*pool, Number("1.50"), Number("7"), "007", " Tamixol  ACID "]) for _ in range(rng.randint(1, 2))]
+        listed = [
+            pick([*pool, Number("1.50"), Number("7"), "007", " Tamixol  ACID "]) for _ in range(rng.randint(1, 2))
+        ]
         return rng.choices([listed, ABSENT, pick([None, [], "velorine", Number("1.5"), {}])], [85, 13, 2])[0]
 
     def drug():
@@ -170,14 +186,21 @@ def _odd_record(rng: random.Random):
         generics = ABSENT if "Link" in str(brands) else names(NAMES)
         listed = present(brand_name=brands, generic_name=generics, manufacturer_name=names(['Acme "1.5]" \\', None]))
         role = pick([*CODES, *"1" * 12])
-        return present(medicinalproduct=pick([ABSENT, *PRODUCTS]), drugcharacterization=role, drugindication=pick(CODES), openfda=mostly(listed))
+        return present(
+            medicinalproduct=pick([ABSENT, *PRODUCTS]),
+            drugcharacterization=role,
+            drugindication=pick(CODES),
+            openfda=mostly(listed),
+        )
 
     def measure():
         return pick(TOO_LARGE if rng.random() < 0.08 else MEASURES)
 
     if rng.random() < 0.05:
         return pick(NO_OBJECTS)
-    odd_id = pick([ABSENT, None, "", False, True, "false", "0", "0.0", "n1 ", *map(Number, ("0", "0.0", "-0e3", "12", "1.50"))])
+    odd_id = pick(
+        [ABSENT, None, "", False, True, "false", "0", "0.0", "n1 ", *map(Number, ("0", "0.0", "-0e3", "12", "1.50"))]
+    )
     patient = present(
         patientonsetage=measure(),
         patientweight=measure(),
@@ -207,7 +230,16 @@ def _odd_feeds(rng: random.Random) -> dict[str, list]:
     def answer(reliable: bool):
         body = write_json({"meta": {"results": {}}, "results": [_odd_record(rng) for _ in range(rng.randint(1, 4))]})
         empty = pick(['{"results":[]}', '{"meta":{"results":[1]}}', '{"results":{}}', '[{"results":[1]}]', "null"])
-        others = [(429, body), (None, None), (200, body[:-2]), (200, body + "x"), (200, None), (404, body), (500, ""), (200, empty)]
+        others = [
+            (429, body),
+            (None, None),
+            (200, body[:-2]),
+            (200, body + "x"),
+            (200, None),
+            (404, body),
+            (500, ""),
+            (200, empty),
+        ]
         return (200, body) if reliable or rng.random() < 0.65 else pick(others)
 
     record_ids = {*range(300), *(rng.randrange(-(2**62), 2**62) for _ in range(300))}
@@ -215,12 +247,20 @@ def _odd_feeds(rng: random.Random) -> dict[str, list]:
         (batch_id, page_no, attempt, status, moment(), body)
         for batch_id in range(20, 55)
         for page_no in range(-1, 12 if batch_id < 23 else rng.randrange(6))
-        for attempt in pick([[1], [1, 2], [2, 3]] + ([[], [0, 1], [4], [1, 2, 3, 4]] if batch_id >= 23 else []) + [[1]] * 4)
+        for attempt in pick(
+            [[1], [1, 2], [2, 3]] + ([[], [0, 1], [4], [1, 2, 3, 4]] if batch_id >= 23 else []) + [[1]] * 4
+        )
         for status, body in [answer(reliable=batch_id < 23)]
     ]
-    landed = {batch_id: "records" if batch_id < 20 and batch_id != 2 else "pages" for batch_id in range(1, 58) if batch_id != 30}
+    landed = {
+        batch_id: "records" if batch_id < 20 and batch_id != 2 else "pages"
+        for batch_id in range(1, 58)
+        if batch_id != 30
+    }
     return {
-        "raw_reports": [(record_id, pick([-5, 1, 1, 1, 2, 3, 8, 2**40]), moment(), payload()) for record_id in sorted(record_ids)],
+        "raw_reports": [
+            (record_id, pick([-5, 1, 1, 1, 2, 3, 8, 2**40]), moment(), payload()) for record_id in sorted(record_ids)
+        ],
         "response_pages": pages + rng.sample(pages, 25),
         "extract_batches": [(batch_id, pick([1, 2, 3, 4, 7, 9, 55]), kind, NOON) for batch_id, kind in landed.items()],
     }

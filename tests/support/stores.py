@@ -45,7 +45,12 @@ def assert_sound(store, before=None) -> None:
 
     def strays(tables):
         known = {report["report_id"] for report in tables["reports"]}
-        return {(table, row[primary_key(table)]) for table in CHILD_TABLES for row in tables[table] if row["report_id"] not in known}
+        return {
+            (table, row[primary_key(table)])
+            for table in CHILD_TABLES
+            for row in tables[table]
+            if row["report_id"] not in known
+        }
 
     for table, column in [*((table, primary_key(table)) for table in STORE_TABLES), ("reports", "safety_report_id")]:
         assert len({row[column] for row in store[table]} - {None}) == len(store[table])

@@ -31,10 +31,19 @@ REPORTS = [
 @pytest.fixture(scope="module")
 def six(tmp_path_factory):
     reports = [
-        {"receipt_date": day, "serious": serious, "serious_death": fatal, "patients": [{"sex": sex}], "drugs": drugs, "terms": terms}
+        {
+            "receipt_date": day,
+            "serious": serious,
+            "serious_death": fatal,
+            "patients": [{"sex": sex}],
+            "drugs": drugs,
+            "terms": terms,
+        }
         for day, serious, fatal, sex, drugs, terms in REPORTS
     ]
-    return Dataset.write(tmp_path_factory.mktemp("six"), watchlist=DEFAULT_LISTS["watchlist"], **store_rows(reports)).folder
+    return Dataset.write(
+        tmp_path_factory.mktemp("six"), watchlist=DEFAULT_LISTS["watchlist"], **store_rows(reports)
+    ).folder
 
 
 @pytest.mark.parametrize(
@@ -94,7 +103,9 @@ def test_command_line(spark, six, tmp_path, capsys):
     cli.main(["top_drugs", "--source", six, "--limit", "1", "--save", str(tmp_path / "top")])
     assert pq.read_table(tmp_path / "top").to_pylist() == [{"rank": 1, "drug": "Xanax", "count": 4, "pct": 100.0}]
 
-    cli.main(["sql", "SELECT max(generic_name) FROM drugs WHERE drug_role = :role", "--bind", "role", "2", "--source", six])
+    cli.main(
+        ["sql", "SELECT max(generic_name) FROM drugs WHERE drug_role = :role", "--bind", "role", "2", "--source", six]
+    )
     assert "aspirin" in capsys.readouterr().out
 
     with pytest.raises(SystemExit):

@@ -37,7 +37,9 @@ def test_report_counts(results, data):
     assert_same_rows(only(rows, *group), only(exact, *group))
     estimates = {(row["manufacturer_name"], row["generic_name"]): row["approx_reports"] for row in rows}
     for row in exact:
-        assert estimates[row["manufacturer_name"], row["generic_name"]] == pytest.approx(row["reports"], rel=0.05, abs=2)
+        assert estimates[
+            row["manufacturer_name"], row["generic_name"]
+        ] == pytest.approx(row["reports"], rel=0.05, abs=2)
 
 
 def test_stored_sketches_of_overlapping_loads_count_a_report_once(spark, make_data, tmp_path):
@@ -85,7 +87,9 @@ def test_similar_reports(results, data):
               UNION SELECT report_id, 'r' || reaction_term FROM reactions) JOIN reports USING (report_id)
         WHERE feature IS NOT NULL GROUP BY ALL HAVING len(features) >= 8 ORDER BY 1""")
     sets = [(row["safety_report_id"], set(row["features"])) for row in detailed]
-    exact = {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in combinations(sets, 2) if 5 * len(x & y) >= 4 * len(x | y)}
+    exact = {
+        (a, b): len(x & y) / len(x | y) for (a, x), (b, y) in combinations(sets, 2) if 5 * len(x & y) >= 4 * len(x | y)
+    }
     rows = results[duplicates.similar_reports]
     found = {(row["id_a"], row["id_b"]): row["jaccard"] for row in rows}
     assert len(found) == len(rows)
@@ -116,7 +120,9 @@ def test_sample_is_repeatable_and_favours_no_report(spark, make_data):
     sample = rows_of(reporting.review_sample(spark, data.folder))
     reordered = Tables(spark, data.folder, drugs=Tables(spark, data.folder).drugs.repartition(5))
     assert_same_rows(rows_of(reporting.review_sample(spark, reordered)), sample)
-    assert tuples_of(reporting.review_sample(spark, data.folder, seed=2)) != tuples_of(reporting.review_sample(spark, reordered))
+    assert tuples_of(
+        reporting.review_sample(spark, data.folder, seed=2)
+    ) != tuples_of(reporting.review_sample(spark, reordered))
     # In 200 draws of a quarter, each report is expected 50 times, give or take 6.
     times_drawn = Counter(row["safety_report_id"] for row in sample)
     assert len(times_drawn) == 100

@@ -35,7 +35,10 @@ def test_pages_split_into_equal_values(results, data):
     answers = {(a["batch_id"], a["page_no"], a["attempt"]): a for a in data["response_pages"]}
     expected = [
         {
-            **{"batch_id": batch_id, "page_no": page_no, "attempt": attempt, "pos": pos},
+            "batch_id": batch_id,
+            "page_no": page_no,
+            "attempt": attempt,
+            "pos": pos,
             "is_object": isinstance(value, dict),
             "safety_report_id": model.Record(0, 0, model.write_json(value)).id,
             "record": value,
@@ -50,8 +53,13 @@ def test_paging(results, data):
     batches = model.paged_batches(data)
     expected = [
         {
-            **{"batch_id": b["batch_id"], "brand": b["brand"], "pages_kept": len(b["pages"]), "records": len(b["records"])},
-            "archived": not any(other["brand"] == b["brand"] and other["batch_id"] > b["batch_id"] for other in batches),
+            "batch_id": b["batch_id"],
+            "brand": b["brand"],
+            "pages_kept": len(b["pages"]),
+            "records": len(b["records"]),
+            "archived": not any(
+                other["brand"] == b["brand"] and other["batch_id"] > b["batch_id"] for other in batches
+            ),
         }
         for b in batches
     ]
@@ -61,9 +69,18 @@ def test_paging(results, data):
 def test_search(results, data):
     records, expected = model.raw_records(data), []
     for target in data["search_targets"]:
-        tests = [(r, r.is_found("brand_name", target["brand"]), r.is_found("generic_name", target["generic"])) for r in records]
+        tests = [
+            (r, r.is_found("brand_name", target["brand"]), r.is_found("generic_name", target["generic"]))
+            for r in records
+        ]
         expected += [
-            {"target_id": target["target_id"], "record_id": r.record_id, "pos": pos, "by_brand": brand, "by_generic": generic}
+            {
+                "target_id": target["target_id"],
+                "record_id": r.record_id,
+                "pos": pos,
+                "by_brand": brand,
+                "by_generic": generic,
+            }
             for pos, (r, brand, generic) in enumerate(test for test in tests if test[1] or test[2])
         ]
     assert_same_rows(results[extraction.extract_targets], expected)
@@ -82,11 +99,18 @@ def test_replay_returns_every_json_payload_in_order(results, data):
 def test_overlap_of_targets(results, data):
     target_of = {batch["batch_id"]: batch["target_id"] for batch in data["extract_batches"]}
     listed = [record for record in model.raw_records(data) if record.id is not None and record.batch_id in target_of]
-    ids = {target: {r.id for r in found} for target, found in model.grouped(listed, lambda r: target_of[r.batch_id]).items()}
+    ids = {
+        target: {r.id for r in found}
+        for target, found in model.grouped(listed, lambda r: target_of[r.batch_id]).items()
+    }
     expected = [
         {
-            **{"target_a": a, "target_b": b, "ids_a": len(ids[a]), "ids_b": len(ids[b])},
-            **{"shared_ids": len(ids[a] & ids[b]), "jaccard": len(ids[a] & ids[b]) / len(ids[a] | ids[b])},
+            "target_a": a,
+            "target_b": b,
+            "ids_a": len(ids[a]),
+            "ids_b": len(ids[b]),
+            "shared_ids": len(ids[a] & ids[b]),
+            "jaccard": len(ids[a] & ids[b]) / len(ids[a] | ids[b]),
         }
         for a, b in combinations(sorted(ids), 2)
         if ids[a] & ids[b]
@@ -97,7 +121,11 @@ def test_overlap_of_targets(results, data):
 def test_archive_holds_each_brands_latest_batch(spark, odd, tmp_path):
     extraction.extract_to_archive(spark, odd.folder, out=str(tmp_path))
     latest = {batch["brand"]: batch for batch in sorted(model.paged_batches(odd), key=lambda batch: batch["batch_id"])}
-    expected = [{"brand": brand, "pos": r.record_id, "payload": r.document} for brand in latest for r in latest[brand]["records"]]
+    expected = [
+        {"brand": brand, "pos": r.record_id, "payload": r.document}
+        for brand in latest
+        for r in latest[brand]["records"]
+    ]
     assert expected
     assert_same_rows(with_parsed(rows_of(Archive(spark, str(tmp_path)).read()), "payload"), expected)
 
@@ -154,5 +182,9 @@ def test_search_takes_whole_words_of_one_name_and_can_require_both(spark, make_d
         ),
     )
     tables = Tables(spark, data.folder)
-    assert tuples_of(search_records(tables.raw_reports, tables.search_targets)) == [(1, 0, True, True), (1, 1, False, True)]
-    assert tuples_of(search_records(tables.raw_reports, tables.search_targets, require_both=True)) == [(1, 0, True, True)]
+    assert tuples_of(
+        search_records(tables.raw_reports, tables.search_targets)
+    ) == [(1, 0, True, True), (1, 1, False, True)]
+    assert tuples_of(
+        search_records(tables.raw_reports, tables.search_targets, require_both=True)
+    ) == [(1, 0, True, True)]

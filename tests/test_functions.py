@@ -26,7 +26,8 @@ def evaluate(spark, expression, inputs, kind="string"):
 
 def ages(spark, texts):
     number = values.numeral("x")
-    both = f"struct({values.fit_measure(number, 'decimal(5,1)')} AS age, {values.overflows(number, 'decimal(5,1)')} AS over)"
+    age, over = values.fit_measure(number, "decimal(5,1)"), values.overflows(number, "decimal(5,1)")
+    both = f"struct({age} AS age, {over} AS over)"
     return [INFINITY if each["over"] else each["age"] for each in evaluate(spark, both, texts)]
 
 
@@ -40,8 +41,11 @@ def any_mode(spark, request):
 def test_dates(any_mode):
     cases = {
         **dict.fromkeys(["20230115", " 20230115\u00a0", "2023-01-15\n"], date(2023, 1, 15)),
-        **{"2023-1-5": date(2023, 1, 5), "202311": date(2023, 1, 1), "2023111": date(2023, 11, 1)},
-        **{"2023110": date(2023, 1, 10), "20240229": date(2024, 2, 29)},
+        "2023-1-5": date(2023, 1, 5),
+        "202311": date(2023, 1, 1),
+        "2023111": date(2023, 11, 1),
+        "2023110": date(2023, 1, 10),
+        "20240229": date(2024, 2, 29),
         **dict.fromkeys(["2023", "202301", "20230229", "00000101", "2023-0115", "2023-01-15T10:00", "", None]),
     }
     assert evaluate(any_mode, values.to_date("x"), cases) == list(cases.values())
@@ -49,8 +53,14 @@ def test_dates(any_mode):
 
 def test_measures(any_mode):
     cases = {
-        **{" 45 ": Decimal(45), "0": Decimal(0), "1e2": Decimal(100), "45.25": Decimal("45.3"), ".05": Decimal("0.1")},
-        **{"9999.94": Decimal("9999.9"), "1e-999999999": Decimal(0), "0.04" + "9" * 60: Decimal(0)},
+        " 45 ": Decimal(45),
+        "0": Decimal(0),
+        "1e2": Decimal(100),
+        "45.25": Decimal("45.3"),
+        ".05": Decimal("0.1"),
+        "9999.94": Decimal("9999.9"),
+        "1e-999999999": Decimal(0),
+        "0.04" + "9" * 60: Decimal(0),
         **dict.fromkeys(["9999.95", "inf", "+INFINITY", "1e999999999999"], INFINITY),
         **dict.fromkeys(["-1", "-inf", "nan", "5d", "0x1p3", "1_000", "7,5", ".", "", None]),
     }
@@ -69,7 +79,9 @@ def test_generated_measures(spark, texts):
     assert ages(spark, texts) == [model.measure_of(each, 1) for each in texts]
 
 
-numbers = st.from_regex(r"(0|-?[1-9][0-9]{0,25})(\.[0-9]{1,25})?([eE][+-]?[0-9]{1,3})?", fullmatch=True).map(model.Number)
+numbers = st.from_regex(
+    r"(0|-?[1-9][0-9]{0,25})(\.[0-9]{1,25})?([eE][+-]?[0-9]{1,3})?", fullmatch=True
+).map(model.Number)
 tricky_text = st.text('a1.e"\\,]}: é\n\U0001f48a', max_size=8)
 json_values = st.recursive(
     st.none() | st.booleans() | numbers | tricky_text,
@@ -95,10 +107,16 @@ def test_json_is_read_strictly_and_keeps_its_numbers_as_written(spark, samples):
         (text.normalize_name("x"), {" Tamixol \t ACID\u2003": "tamixol acid", " \u00a0": "", "": None, None: None}),
         (text.words("x"), {"VELOR-XR (5mg)": "velor xr 5mg", "Éko_ゾ": "éko ゾ", "--": ""}),
         (text.contains_word("x", "'a.b'"), {"x a.b,": True, "xa.b a.b": True, "a.b2": False, "axb": False}),
-        (text.title_case("x"), {"DRUG-INDUCED  itch ": "Drug-Induced  Itch ", "crohn's": "Crohn'S", "2b ゾAB": "2B ゾab"}),
+        (
+            text.title_case("x"),
+            {"DRUG-INDUCED  itch ": "Drug-Induced  Itch ", "crohn's": "Crohn'S", "2b ゾAB": "2B ゾab"},
+        ),
         (text.label_name("x"), {"Velor (velorine)": "Velor", " Plain ": "Plain", "(a)": ""}),
         (text.label_class("x"), {"Velor ( velorine ) (oral)": "velorine", "Plain": "", "A (b) c": "b c"}),
-        (text.label_generic("x"), {"Velor ( VELORINE ) (oral)": "velorine", "A (b) c": "b", "Plain": None, "A ( )": None}),
+        (
+            text.label_generic("x"),
+            {"Velor ( VELORINE ) (oral)": "velorine", "A (b) c": "b", "Plain": None, "A ( )": None},
+        ),
         (values.to_flag("x"), {"1": True, "2": False, "": False, "1.0": False, None: None}),
         (quarter_start(quarter_number("date(x)")), {"2023-12-31": date(2023, 10, 1), "2024-04-01": date(2024, 4, 1)}),
     ],
@@ -125,6 +143,10 @@ def test_products_of_huge_counts_stay_exact(spark):
 
 def test_special_functions(spark):
     points = [0.001, 0.5, 1.0, 7.3, 1e6]
-    assert evaluate(spark, arithmetic.log_gamma("x"), points, "double") == pytest.approx(list(map(math.lgamma, points)), abs=1e-6)
+    assert evaluate(
+        spark, arithmetic.log_gamma("x"), points, "double"
+    ) == pytest.approx(list(map(math.lgamma, points)), abs=1e-6)
     euler = 0.5772156649015329
-    assert evaluate(spark, arithmetic.digamma("x"), [0.5, 1.0], "double") == pytest.approx([-euler - math.log(4), -euler])
+    assert evaluate(
+        spark, arithmetic.digamma("x"), [0.5, 1.0], "double"
+    ) == pytest.approx([-euler - math.log(4), -euler])

@@ -70,8 +70,12 @@ def test_comedication_rank(results, edges):
 
 def test_page_rank_with_a_sharded_hub_a_trap_and_a_dead_end(spark, monkeypatch):
     monkeypatch.setattr(graphs, "SHARD_EDGES", 2)
-    edges = [("hub", f"leaf{n}", n + 1) for n in range(9)] + [("leaf0", "x", 1), ("x", "y", 2), ("y", "x", 5), ("leaf1", "hub", 1)]
-    assert_page_rank(rows_of(graphs.page_rank(spark.createDataFrame(edges, "source string, target string, weight long"))), edges)
+    edges = [("hub", f"leaf{n}", n + 1) for n in range(9)] + [
+        ("leaf0", "x", 1), ("x", "y", 2), ("y", "x", 5), ("leaf1", "hub", 1)
+    ]
+    assert_page_rank(
+        rows_of(graphs.page_rank(spark.createDataFrame(edges, "source string, target string, weight long"))), edges
+    )
 
 
 def test_comedication_communities(results, edges, data, given):
@@ -98,7 +102,9 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     nodes = sum(planted, [])
     edges = [(a, b, rng.randint(2, 6)) for group in planted for a, b in combinations(group, 2) if rng.random() < 0.6]
     edges += [(*rng.sample(nodes, 2), 1) for _ in range(300)] + [("hub", node, 5) for node in nodes]
-    rows = rows_of(find_communities(spark.createDataFrame(edges, "a string, b string, weight long")).where("node != 'hub'"))
+    rows = rows_of(
+        find_communities(spark.createDataFrame(edges, "a string, b string, weight long")).where("node != 'hub'")
+    )
     assert groups_of(rows, "node", "community") == set(map(frozenset, planted))
 
 

@@ -64,7 +64,9 @@ def test_full_load(spark, ran, data):
     batches = [batch for batch in model.paged_batches(data) if batch["phase"] == "main"]
     extracted = [record for batch in batches for record in batch["records"]]
     reasons = model.reasons(extracted)
-    expected = [{"batch_id": b["batch_id"], "drug_name": b["brand"], **batch_counts(reasons, b["batch_id"])} for b in batches]
+    expected = [
+        {"batch_id": b["batch_id"], "drug_name": b["brand"], **batch_counts(reasons, b["batch_id"])} for b in batches
+    ]
     assert_same_rows(rows, expected)
     assert contents(store) == contents_of_records(model.loaded(extracted))
     assert_sound(store)
@@ -75,7 +77,8 @@ def test_topup_load(spark, ran, data, records):
     rows, store, folder = ran(loads.topup_load)
     batches = [
         {
-            **{"batch_id": target["target_id"], "brand": target["brand"]},
+            "batch_id": target["target_id"],
+            "brand": target["brand"],
             "records": [
                 model.Record(record.record_id, target["target_id"], record.payload)
                 for record in records
@@ -87,7 +90,9 @@ def test_topup_load(spark, ran, data, records):
     ]
     found = [record for batch in batches for record in batch["records"]]
     reasons = model.reasons(found, model.stored_ids(data))
-    expected = [{"target_id": b["batch_id"], "drug_name": b["brand"], **batch_counts(reasons, b["batch_id"])} for b in batches]
+    expected = [
+        {"target_id": b["batch_id"], "drug_name": b["brand"], **batch_counts(reasons, b["batch_id"])} for b in batches
+    ]
     assert_same_rows(rows, expected)
     assert contents(store) == contents(data) | contents_of_records(model.loaded(found, model.stored_ids(data)))
     assert_sound(store, data)
@@ -100,10 +105,14 @@ def test_load_raw_batches(ran, records):
     loaded = model.loaded(records)
     expected = [
         {
-            **{"safety_report_id": r.id, "batch_id": r.batch_id},
-            **{"receipt_date": r.header["receipt_date"], "serious": r.header["serious"]},
-            **{"age_years": r.patient["age_years"], "sex": r.patient["sex"]},
-            **{"drug_rows": len(r.drugs), "reaction_rows": len(r.reactions)},
+            "safety_report_id": r.id,
+            "batch_id": r.batch_id,
+            "receipt_date": r.header["receipt_date"],
+            "serious": r.header["serious"],
+            "age_years": r.patient["age_years"],
+            "sex": r.patient["sex"],
+            "drug_rows": len(r.drugs),
+            "reaction_rows": len(r.reactions),
         }
         for r in loaded
     ]
@@ -137,7 +146,8 @@ def test_upsert_followups(ran, data, records):
         {
             "safety_report_id": id,
             "action": "kept" if id not in written else "replaced" if id in old else "inserted",
-            **{"receipt_date": report["receipt_date"], "serious": report["serious"]},
+            "receipt_date": report["receipt_date"],
+            "serious": report["serious"],
             **child_counts(report, "drugs", "reactions"),
         }
         for id, report in (old | written).items()
@@ -164,7 +174,9 @@ def test_audit_log_and_rejects(spark, ran, data, records):
     ]
     assert_same_rows(only(rows, "batch_id", "drug_name", "endpoint", *counts, "status", "error_message"), expected)
     assert all(row["started_at"] <= row["completed_at"] for row in rows)
-    rejects = {(row["record_id"], row["reason"], row["payload"]) for row in rows_of(Store(spark, str(folder)).rejects())}
+    rejects = {
+        (row["record_id"], row["reason"], row["payload"]) for row in rows_of(Store(spark, str(folder)).rejects())
+    }
     assert rejects == {(r.record_id, why, r.payload) for r, why in reasons.items() if model.outcome(why) == "error"}
 
 
@@ -173,7 +185,9 @@ def test_resumed_load_equals_an_unbroken_one(ran, records):
     loaded = model.grouped(model.loaded(records), lambda record: record.batch_id)
     expected = [
         {
-            **{"batch_id": batch_id, "report_rows": len(loaded[batch_id]), "patient_rows": len(loaded[batch_id])},
+            "batch_id": batch_id,
+            "report_rows": len(loaded[batch_id]),
+            "patient_rows": len(loaded[batch_id]),
             "drug_rows": sum(len(record.drugs) for record in loaded[batch_id]),
             "reaction_rows": sum(len(record.reactions) for record in loaded[batch_id]),
             "complete_runs": 1,
@@ -193,8 +207,10 @@ def test_missed_followups(spark, data, records):
 
     expected = [
         {
-            **{"safety_report_id": r.id, "record_id": r.record_id},
-            **{"stored_date": old[r.id]["receipt_date"], "feed_date": r.header["receipt_date"]},
+            "safety_report_id": r.id,
+            "record_id": r.record_id,
+            "stored_date": old[r.id]["receipt_date"],
+            "feed_date": r.header["receipt_date"],
             "became_serious": bool(r.header["serious"] and not old[r.id]["serious"]),
             "became_fatal": bool(r.header["serious_death"] and not old[r.id]["serious_death"]),
             "new_terms": sorted(terms(r.reactions) - terms(old[r.id]["reactions"])),
@@ -207,7 +223,11 @@ def test_missed_followups(spark, data, records):
 
 @pytest.mark.parametrize(
     ("job", "changed"),
-    [(loads.topup_load, "loaded > 0"), (loads.incremental_load, "is_new"), (loads.upsert_followups, "action != 'kept'")],
+    [
+        (loads.topup_load, "loaded > 0"),
+        (loads.incremental_load, "is_new"),
+        (loads.upsert_followups, "action != 'kept'"),
+    ],
 )
 def test_a_second_run_changes_no_report(spark, odd, tmp_path, job, changed):
     assert not job(spark, odd.folder, out=str(tmp_path)).where(changed).isEmpty()

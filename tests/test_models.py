@@ -44,7 +44,10 @@ def results(spark, data):
 
 def test_every_report_outside_the_training_set_is_scored(results, data, given):
     rows = results[models.predict_seriousness]
-    assert_same_rows(only(rows, "safety_report_id", "serious"), data.sql(f"SELECT safety_report_id, serious FROM reports WHERE {IS_SCORED}"))
+    assert_same_rows(
+        only(rows, "safety_report_id", "serious"),
+        data.sql(f"SELECT safety_report_id, serious FROM reports WHERE {IS_SCORED}"),
+    )
     assert all(0 <= row["score"] <= 1 for row in rows)
     if data is given:
         labelled = pd.DataFrame(rows).dropna()
@@ -63,12 +66,16 @@ def test_scores_ignore_the_flags_and_outcomes_of_scored_reports(spark, odd):
         reports=tables.reports.withColumns(flipped | {"outcome": F.lit("20200101")}),
         reactions=tables.reactions.withColumn("outcome", F.lit("fatal")),
     )
-    assert_same_rows(*(rows_of(models.predict_seriousness(spark, source).drop("serious")) for source in (tables, changed)))
+    assert_same_rows(
+        *(rows_of(models.predict_seriousness(spark, source).drop("serious")) for source in (tables, changed))
+    )
 
 
 def test_one_sided_training_labels_still_give_a_probability(spark, make_data):
     data = make_data(**store_rows([{"serious": True, "receipt_date": date(2020, 1, 1)}] * 3 + [{}]))
-    assert rows_of(models.predict_seriousness(spark, data.folder)) == [{"safety_report_id": "r4", "serious": None, "score": 0.8}]
+    assert rows_of(models.predict_seriousness(spark, data.folder)) == [
+        {"safety_report_id": "r4", "serious": None, "score": 0.8}
+    ]
 
 
 def test_death_odds_equal_newtons_solution(results, data):
@@ -101,7 +108,11 @@ def mixture_terms(prior, n, expected):
     """For each of the two components, its weighted chance of each count."""
     log_gamma = np.vectorize(math.lgamma)
     return [
-        weight * np.exp(log_gamma(shape + n) - math.lgamma(shape) - log_gamma(n + 1) - shape * np.log1p(expected / rate) - n * np.log1p(rate / expected))
+        weight * np.exp(
+            log_gamma(shape + n) - math.lgamma(shape) - log_gamma(n + 1) - shape * np.log1p(
+                expected / rate
+            ) - n * np.log1p(rate / expected)
+        )
         for shape, rate, weight in [(*prior[:2], prior[4]), (*prior[2:4], 1 - prior[4])]
     ]
 
@@ -130,7 +141,9 @@ def test_the_prior_is_a_local_optimum_and_gives_the_scores(results, data):
 
 def assert_k_means(rows, data):
     counts = [row for row in data.sql(CASE_COUNTS) if row["case_count"] >= 5]
-    assert sorted((row["generic_name"], row["case_count"]) for row in rows) == sorted({(c["generic_name"], c["case_count"]) for c in counts})
+    assert sorted(
+        (row["generic_name"], row["case_count"]) for row in rows
+    ) == sorted({(c["generic_name"], c["case_count"]) for c in counts})
     if not rows:
         return
     matrix = pd.DataFrame(counts).pivot(index="generic_name", columns="reaction_term", values="n").fillna(0)
@@ -139,7 +152,9 @@ def assert_k_means(rows, data):
     labels, own = np.unique([row["cluster"] for row in rows], return_inverse=True)
     assert set(labels) <= set(range(10))
     assert len(labels) == min(10, len(np.unique(profiles.round(9), axis=0)))
-    distances = np.array([np.linalg.norm(profiles - profiles[own == k].mean(axis=0), axis=1) for k in range(len(labels))])
+    distances = np.array(
+        [np.linalg.norm(profiles - profiles[own == k].mean(axis=0), axis=1) for k in range(len(labels))]
+    )
     assert np.allclose([row["distance"] for row in rows], distances[own, range(len(rows))], atol=1e-6)
     assert np.all(distances[own, range(len(rows))] <= distances.min(axis=0) + 0.002)
 
@@ -162,10 +177,14 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, make_data, monkeypatch)
 
 def test_every_term_and_report_has_a_whole_mix_of_syndromes(results, data):
     members = data.sql("""
-        SELECT DISTINCT unnest(['term', 'report']) AS kind, unnest([reaction_term, safety_report_id]) AS member, 1.0 AS share
-        FROM reactions JOIN reports USING (report_id) WHERE reaction_term IS NOT NULL""")
+        SELECT DISTINCT unnest(['term', 'report']) AS kind,
+               unnest([lower(trim(reaction_term)), safety_report_id]) AS member, 1.0 AS share
+        FROM reactions JOIN reports USING (report_id) WHERE length(trim(reaction_term)) > 0""")
     mixes = grouped(results[models.reaction_syndromes], lambda row: (row["kind"], row["member"]))
-    sums = [{"kind": kind, "member": member, "share": sum(row["share"] for row in mix)} for (kind, member), mix in mixes.items()]
+    sums = [
+        {"kind": kind, "member": member, "share": sum(row["share"] for row in mix)}
+        for (kind, member), mix in mixes.items()
+    ]
     assert_same_rows(sums, members)
 
 
@@ -175,7 +194,10 @@ def test_planted_syndromes_and_their_shared_term_are_found(spark, make_data):
     noise = [f"noise-{term}" for term in range(300)]
     reports = [{"terms": [*rng.sample(planted[n % 12], 3), rng.choice(noise), "everywhere"]} for n in range(1200)]
     rows = rows_of(models.reaction_syndromes(spark, make_data(**store_rows(reports)).folder))
-    mixes = {member: {row["syndrome"]: row["share"] for row in mix} for member, mix in grouped(rows, lambda row: row["member"]).items()}
+    mixes = {
+        member: {row["syndrome"]: row["share"] for row in mix}
+        for member, mix in grouped(rows, lambda row: row["member"]).items()
+    }
 
     def leading(member):
         return max(mixes[member], key=mixes[member].get)

@@ -43,6 +43,7 @@ def without_broadcasts(spark):
 @pytest.fixture(scope="module")
 def results(without_broadcasts, odd):
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pairing, "CROWDED_ROWS", 2)
         patch.setattr(pairing, "SLICE_ROWS", 2)
         patch.setattr(matching, "INLINE_TERMS", 1)
         return odd.run(without_broadcasts, [all_jobs()[name] for name in JOBS_WITH_A_LARGE_PATH])
@@ -66,11 +67,16 @@ def test_tiles_shuffled_lookups_and_joined_watchlists_change_no_row(results, odd
 
 def test_a_long_watchlist_with_short_and_empty_slugs(spark, odd, make_data):
     slugs = ["", "v", "ol ", "ゾ", "acid", *(f"unused {number}" for number in range(100))]
-    data = make_data(watchlist=[(*entry, None) for entry in enumerate(slugs)], reports=odd["reports"], drugs=odd["drugs"])
-    assert_same_rows(rows_of(dashboard.watchlist_cohort(spark, data.folder)), data.sql(statements()["watchlist_cohort"]))
+    data = make_data(
+        watchlist=[(*entry, None) for entry in enumerate(slugs)], reports=odd["reports"], drugs=odd["drugs"]
+    )
+    assert_same_rows(
+        rows_of(dashboard.watchlist_cohort(spark, data.folder)), data.sql(statements()["watchlist_cohort"])
+    )
 
 
 def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "CROWDED_ROWS", 200)
     monkeypatch.setattr(pairing, "SLICE_ROWS", 50)
     rows = spark.range(1800, numPartitions=1).selectExpr("IF(id < 600, 0, id) AS key", "id")
     joined = pairing.join_in_tiles(rows, rows.toDF("key", "other"), ["key"])
@@ -103,7 +109,9 @@ def test_running_totals_over_dense_and_sparse_keys(spark, spacing):
 def test_keys_are_unique_and_independent_of_partitioning(spark):
     def keys(partitions):
         rows = spark.range(40_000).repartition(partitions).selectExpr("id", "int(id % 3 + 1) AS wanted")
-        slots = numbering.reserve_slots(rows, "id", {"slot": "wanted"}).selectExpr("*", "explode(sequence(0, wanted - 1)) AS pos")
+        slots = numbering.reserve_slots(rows, "id", {"slot": "wanted"}).selectExpr(
+            "*", "explode(sequence(0, wanted - 1)) AS pos"
+        )
         return slots.selectExpr("id", "pos", f"{numbering.slot_key('slot + pos', 100)} AS key")
 
     assert tuples_of(keys(3).selectExpr("count(DISTINCT key) = count(*)", "min(key) > 100")) == [(True, True)]
@@ -119,12 +127,21 @@ def test_a_flood_of_copies_is_clustered_without_pairing_them(spark, make_data):
 
     flood = Tables(
         spark,
-        reports=padded("reports", "string(report_id) AS safety_report_id", "'US' AS reporter_country", "date_from_unix_date(int(report_id % 4 * 7)) AS receive_date"),
+        reports=padded(
+            "reports",
+            "string(report_id) AS safety_report_id",
+            "'US' AS reporter_country",
+            "date_from_unix_date(int(report_id % 4 * 7)) AS receive_date",
+        ),
         patients=padded("patients", "report_id AS patient_id", "'male' AS sex", "40 AS age_years"),
         drugs=padded("drugs", "'velorine' AS generic_name", "'1' AS drug_role"),
         reactions=padded("reactions", "'Rash' AS reaction_term"),
     )
-    clusters = duplicates.duplicate_case_clusters(spark, flood).groupBy("cluster_id", "cluster_size", "is_master").count()
+    clusters = (
+        duplicates.duplicate_case_clusters(spark, flood)
+        .groupBy("cluster_id", "cluster_size", "is_master")
+        .count()
+    )
     assert tuples_of(clusters) == [("0", 150_000, False, 149_999), ("0", 150_000, True, 1)]
 
 

@@ -62,7 +62,7 @@ def assert_holds_the_scenario(spark, store):
 
 
 def test_every_outcome_is_counted(spark, feed):
-    load = Load(Store(spark).reset(), feed).run()
+    load = Load(Store(spark), feed).run()
     counts = load.runs().select("batch_id", "rows_extracted", "rows_loaded", "rows_skipped", "rows_errored")
     assert tuples_of(counts) == [(0, 11, 4, 3, 4), (1, 2, 1, 1, 0)]
     assert load.totals() == {"loaded": 5, "skipped": 4, "errors": 4}
@@ -154,7 +154,9 @@ def test_compaction_keeps_every_row_and_makes_the_store_movable(spark, odd, tmp_
 
 
 def test_integrity_check_counts_broken_keys(spark, make_data):
-    tables = store_rows([{"safety_report_id": "same", "drugs": [{"report_id": None}, {"report_id": 9, "drug_id": 1}]}] * 2)
+    tables = store_rows(
+        [{"safety_report_id": "same", "drugs": [{"report_id": None}, {"report_id": 9, "drug_id": 1}]}] * 2
+    )
     data = make_data(etl_runs=[{"etl_run_id": 1}, {"etl_run_id": 1, "status": "complete"}], **tables)
     rows = rows_of(quality.check_integrity(spark, data.folder))
     assert_same_rows(rows, data.sql(statements()["check_integrity"]))
@@ -163,12 +165,12 @@ def test_integrity_check_counts_broken_keys(spark, make_data):
 
 def test_reaction_counts_ignore_repeated_and_overlapping_changes(spark, odd, tmp_path):
     tables = Tables(spark, odd.folder)
-    counts, requests = ReactionCounts(tables, str(tmp_path)), tables.reports.join(tables.withdrawals, "safety_report_id")
-    counts.add(tables.reports.where("report_id < 30"))
-    counts.add(tables.reports.where("report_id < 30"))
-    counts.withdraw(requests)
-    counts.add(tables.reports)
-    counts.withdraw(requests)
+    counts = ReactionCounts(tables, str(tmp_path))
+    counts.add("report_id < 30")
+    counts.add("report_id < 30")
+    counts.withdraw(tables.withdrawals)
+    counts.add("true")
+    counts.withdraw(tables.withdrawals)
     assert_same_rows(rows_of(counts.rows()), odd.sql(statements()["refresh_reaction_counts"]))
 
 
@@ -183,7 +185,9 @@ def test_a_keyed_table_keeps_the_newest_rows_across_compactions(spark, tmp_path,
 
 def test_sql_parameters_are_only_ever_values(spark, odd):
     assert maintenance.sql_over_tables(spark, odd.folder, role="1' OR '1' = '1").isEmpty()
-    runs = maintenance.run_sql(spark, odd.folder, "SELECT etl_run_id FROM etl_runs WHERE status = :wanted", wanted="error")
+    runs = maintenance.run_sql(
+        spark, odd.folder, "SELECT etl_run_id FROM etl_runs WHERE status = :wanted", wanted="error"
+    )
     assert tuples_of(runs) == [(3,)]
 
 

@@ -16,7 +16,7 @@ from casewatch.streaming import jobs, live
 from casewatch.streaming.replay import Replay
 from tests.support import feed_model as model
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
-from tests.support.samples import NOON, store_rows
+from tests.support.samples import NOON, raw_rows, store_rows
 from tests.support.stores import assert_sound, contents, contents_of_records, read_store
 
 
@@ -28,8 +28,12 @@ def appended_reports(data):
 def expected_load(data):
     return [
         {
-            **{"safety_report_id": r.id, "receipt_date": r.header["receipt_date"], "serious": r.header["serious"]},
-            **{"sex": r.patient["sex"], "drug_rows": len(r.drugs), "reaction_rows": len(r.reactions)},
+            "safety_report_id": r.id,
+            "receipt_date": r.header["receipt_date"],
+            "serious": r.header["serious"],
+            "sex": r.patient["sex"],
+            "drug_rows": len(r.drugs),
+            "reaction_rows": len(r.reactions),
         }
         for r in appended_reports(data)
     ]
@@ -49,7 +53,8 @@ def expected_paging(data):
 def expected_health(data):
     hours = model.grouped(model.raw_records(data), lambda r: r.fetched_at.replace(minute=0, second=0, microsecond=0))
     return [
-        {"hour_start": hour, "records": len(records)} | {status: sum(r.status == status for r in records) for status in STATUSES}
+        {"hour_start": hour, "records": len(records)}
+        | {status: sum(r.status == status for r in records) for status in STATUSES}
         for hour, records in hours.items()
     ]
 
@@ -60,8 +65,12 @@ def expected_versions(data):
         newest, times = max(copies, key=lambda r: (r.news, r.record_id)), [record.fetched_at for record in copies]
         expected.append(
             {
-                **{"safety_report_id": id, "deliveries": len(copies), "first_seen": min(times), "last_seen": max(times)},
-                **{"latest_record_id": newest.record_id, "latest_receipt_date": newest.header["receipt_date"]},
+                "safety_report_id": id,
+                "deliveries": len(copies),
+                "first_seen": min(times),
+                "last_seen": max(times),
+                "latest_record_id": newest.record_id,
+                "latest_receipt_date": newest.header["receipt_date"],
                 "turned_serious": bool(newest.header["serious"] and not copies[0].header["serious"]),
             }
         )
@@ -83,7 +92,8 @@ def expected_alerts(data):
         SELECT DISTINCT slug, safety_report_id, receipt_date, reporter_country
         FROM reports r JOIN drugs d USING (report_id)
         JOIN watchlist ON contains(lower(generic_name), lower(slug)) OR contains(lower(medicinal_product), lower(slug))
-        WHERE serious_death AND drug_role = '1' AND abs(epoch_us(d.created_at) - epoch_us(r.created_at)) <= 3600000000""")
+        WHERE serious_death AND drug_role = '1'
+          AND abs(epoch_us(d.created_at) - epoch_us(r.created_at)) <= 3600000000""")
 
 
 EXPECTED = {
@@ -151,10 +161,14 @@ def test_a_repeated_micro_batch_is_loaded_and_audited_once(spark, odd):
 def test_alerts_survive_one_stream_running_far_ahead(spark, make_data, order):
     def fatal(day):
         stored = NOON + timedelta(days=day)
-        drugs = [{"generic_name": "velorine", "drug_role": "1", "created_at": stored + timedelta(hours=h)} for h in (-1, 1)]
+        drugs = [
+            {"generic_name": "velorine", "drug_role": "1", "created_at": stored + timedelta(hours=h)} for h in (-1, 1)
+        ]
         return {"serious_death": True, "created_at": stored, "drugs": drugs}
 
-    tables = Tables(spark, make_data(watchlist=[(0, "velor", None)], **store_rows([fatal(0), fatal(9), fatal(30)])).folder)
+    tables = Tables(
+        spark, make_data(watchlist=[(0, "velor", None)], **store_rows([fatal(0), fatal(9), fatal(30)])).folder
+    )
     replay = Replay(tables, order)
     job = live.fatal_alerts(replay.stream("reports"), replay.stream("drugs"), tables.watchlist, replay.root)
     middle = f"TIMESTAMP '{NOON + timedelta(days=9)}'"
@@ -162,4 +176,15 @@ def test_alerts_survive_one_stream_running_far_ahead(spark, make_data, order):
         for part in (f"created_at <= {middle}", f"created_at > {middle}"):
             tables[table].where(part).write.mode("append").parquet(f"{replay.root}/landing/{table}")
             job.catch_up()
-    assert tuples_of(job.result().select("slug", "safety_report_id")) == [("velor", "r1"), ("velor", "r2"), ("velor", "r3")]
+    assert tuples_of(job.result().select("slug", "safety_report_id")) == [
+        ("velor", "r1"), ("velor", "r2"), ("velor", "r3")
+    ]
+
+
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_repeat(spark, make_data):
+    store = Store(spark)
+    for report in ("a", "b"):
+        tables = Tables(spark, make_data(raw_reports=raw_rows([{"safetyreportid": report}])).folder)
+        replay = Replay(tables, ["raw_reports"], instalments=1)
+        stored = replay.run(live.load_reports(replay.stream("raw_reports"), store, replay.root))
+    assert tuples_of(stored.select("safety_report_id")) == [("a",), ("b",)]
