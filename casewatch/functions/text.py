@@ -1,7 +1,6 @@
 """Text cleaning. White space always means Unicode white space, which Spark's `trim` does not cover."""
 
 SPACE = r"\p{IsWhite_Space}"
-_ALPHANUMERIC = r"\p{L}\p{Nd}"
 
 # Shown where a name or term is missing.
 DASH = "'—'"
@@ -19,13 +18,12 @@ def normalize_name(text: str) -> str:
 
 def words(text: str) -> str:
     """The runs of letters and digits in lower case, separated by single spaces."""
-    return rf"lower(trim(regexp_replace({text}, r'[^{_ALPHANUMERIC}]++', ' ')))"
+    return rf"lower(trim(regexp_replace({text}, r'[^\p{{L}}\p{{Nd}}]++', ' ')))"
 
 
-def contains_word(text: str, term: str) -> str:
-    """Whether the term occurs somewhere with no letter or digit right before or after it."""
-    escaped = rf"regexp_replace({term}, r'\p{{Punct}}', r'\\$0')"
-    return rf"regexp_like({text}, concat(r'(?<![{_ALPHANUMERIC}])', {escaped}, r'(?![{_ALPHANUMERIC}])'))"
+def has_phrase(text: str, phrase: str) -> str:
+    """For two results of `words`: whether the phrase's words occur in the text, whole and adjacent."""
+    return f"contains(concat(' ', {text}, ' '), concat(' ', {phrase}, ' '))"
 
 
 def title_case(text: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from casewatch.functions import documents, exprs
-from casewatch.functions.text import words
+from casewatch.functions.text import has_phrase, words
 from casewatch.operators.records import drug_name_lists
 from casewatch.sources.scratch import lookup_table
 
@@ -33,7 +33,7 @@ def search_records(raw: DataFrame, targets: DataFrame, *, require_both: bool = F
         )
         .selectExpr("*", "explode(array_distinct(split(names, ' '))) AS word")
         .join(terms, ["is_brand", "word"])
-        .where("contains(concat(' ', names, ' '), concat(' ', term, ' '))")
+        .where(has_phrase("names", "term"))
         .groupBy("target_id", "record_id")
         .agg(*exprs("bool_or(is_brand) AS by_brand", "bool_or(NOT is_brand) AS by_generic"))
     )

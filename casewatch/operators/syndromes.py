@@ -1,9 +1,9 @@
 """Syndromes: overlapping groups of reaction terms that are reported together.
 
 Terms that share far more reports than chance would give are linked. The communities of that graph are the cores
-of the syndromes, so their number comes from the data. A term belongs to every syndrome it is linked to, in
-proportion to those links. Reports list too few terms for a topic model to learn much from each; counting pairs
-over all reports does not have that weakness, and needs no fixed vocabulary.
+of the syndromes, so their number comes from the data. A term belongs to its core and to any other syndrome that
+holds a fair part of its links, in proportion to those links. Reports list too few terms for a topic model to learn
+much from each; counting pairs over all reports does not have that weakness, and needs no fixed vocabulary.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ MIN_DEVIANCE = 10.8
 # Above 1, so that a term which two syndromes share doesn't fuse them.
 RESOLUTION = 2.0
 
+# Common terms touch nearly every syndrome. It takes this part of a term's links to make it a member.
+MIN_MEMBERSHIP = 0.1
+
 
 def term_shares(listed: DataFrame) -> DataFrame:
     """`reaction_term`, `syndrome` and `share`, from a stored table of distinct `report_id` and `reaction_term`.
@@ -37,10 +40,12 @@ def term_shares(listed: DataFrame) -> DataFrame:
         .join(cores.selectExpr("node", "community AS syndrome"), "node")
         .groupBy("reaction_term", "syndrome")
         .agg(F.expr("sum(weight) AS weight"))
-        .join(cores.selectExpr("node AS reaction_term", "strength"), "reaction_term")
+        .join(cores.selectExpr("node AS reaction_term", "community AS core", "strength"), "reaction_term")
+        .where(f"syndrome = core OR weight >= {MIN_MEMBERSHIP} * strength")
+        .selectExpr("reaction_term", "syndrome", "weight / sum(weight) OVER (PARTITION BY reaction_term) AS share")
     )
     shares = terms.join(linked, "reaction_term", "left")
-    return lookup_table(shares.selectExpr("reaction_term", "syndrome", "coalesce(weight / strength, 1D) AS share"))
+    return lookup_table(shares.selectExpr("reaction_term", "syndrome", "coalesce(share, 1D) AS share"))
 
 
 def report_shares(listed: DataFrame, shares: DataFrame) -> DataFrame:

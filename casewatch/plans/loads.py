@@ -146,6 +146,8 @@ def resume_interrupted_load(spark: SparkSession, source: Source, out: str | None
     in_parallel(spark, abandoned.write, ["reports", "patients"])
 
     reopened = Store(spark, store.root)
+    unfinished = reopened.audit_log().where("status = 'started'").count()
+    log.info("stopped with %d unfinished runs and %d visible reports", unfinished, reopened.tables().reports.count())
     Load(reopened, raw, name="recovery-drill").run()
 
     counts = ["report_rows", "patient_rows", "drug_rows", "reaction_rows"]
@@ -200,9 +202,9 @@ def missed_followups(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     # Only the record's own terms are gathered, so the list is no longer than the record.
+    sent = followups.selectExpr("report_id", "explode(terms) AS reaction_term")
     known = (
-        followups.selectExpr("report_id", "explode(terms) AS reaction_term")
-        .join(tables.reactions, ["report_id", "reaction_term"], "left_semi")
+        tables.reactions.join(sent, ["report_id", "reaction_term"], "left_semi")
         .groupBy("report_id")
         .agg(F.expr("collect_set(reaction_term) AS known"))
     )

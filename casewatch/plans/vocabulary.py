@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions import documents, exprs
-from casewatch.functions.text import contains_word, normalize_name
+from casewatch.functions.text import has_phrase, normalize_name, words
 from casewatch.operators.graphs import connected_components
 from casewatch.operators.matching import match_watchlist
 from casewatch.operators.records import IS_WELL_FORMED, drug_name_lists, inspect_records
@@ -22,9 +22,7 @@ def watchlist_name_matches(spark: SparkSession, source: Source) -> DataFrame:
     word, which usually means that another drug is being counted with the watched one.
     """
     tables = open_tables(spark, source)
-    is_word = " OR ".join(
-        contains_word(f"lower({name})", "lower(slug)") for name in ("generic_name", "medicinal_product")
-    )
+    is_word = " OR ".join(has_phrase(words(name), words("slug")) for name in ("generic_name", "medicinal_product"))
     return (
         match_watchlist(tables.drugs, tables.watchlist)
         .groupBy("slug", "generic_name", "report_id")

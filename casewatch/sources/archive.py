@@ -8,25 +8,28 @@ from casewatch.functions import documents, exprs
 from casewatch.functions.lists import ordered_list
 from casewatch.operators.numbering import running_totals
 from casewatch.sources.files import unique_name
-from casewatch.sources.scratch import new_folder
+from casewatch.sources.scratch import lookup_table, new_folder
 from casewatch.sources.versions import VersionedTables, empty_frame
 
 # A JSON array can only be read whole, so a long archive is cut into files of about this size.
 FILE_BYTES = 8 << 20
 
-_KEY_TYPES = {"brand": "string", "batch_id": "bigint"}
+# The possible keys, each with its type and the number of shards that its folders are spread over. Spark lists a
+# large folder with one task per entry, which would be slow for thousands of batches.
+_KEYS = {"brand": ("string", 1), "batch_id": ("bigint", 64)}
 
 
 class Archive:
     """One archive per `brand` or per `batch_id`, each a sequence of files that hold one JSON array.
 
-    A file lies in `generation=<write>/<key>=<value>/first_pos=<position of its first record>`. Every write is
-    a new generation, and a key's archive is the one in the newest generation that has the key.
+    A file lies in `generation=<write>/shard=<n>/<key>=<value>/first_pos=<position of its first record>`. Every
+    write is a new generation, and a key's archive is the one in the newest generation that has the key.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, *, key: str = "brand"):
         self._folder = VersionedTables(spark, root or new_folder(spark, "archive"))
-        self._key, self._key_type = key, _KEY_TYPES[key]
+        self._key = key
+        self._key_type, self._shards = _KEYS[key]
         self.root = self._folder.root
 
     def write(self, records: DataFrame, keys: DataFrame | None = None, file_bytes: int = FILE_BYTES) -> None:
@@ -37,7 +40,7 @@ class Archive:
         """
         key = self._key
         numbered = running_totals(records, key, "record_id", {"pos": "1", "bytes_before": "octet_length(payload)"})
-        array = f"concat('[', array_join({ordered_list('payload', 'pos')}, ',\n'), ']')"
+        array = rf"concat('[', array_join({ordered_list('payload', 'pos')}, ',\n'), ']')"
         files = (
             numbered.groupBy(key, *exprs(f"bytes_before DIV {file_bytes}"))
             .agg(*exprs("min(pos) AS first_pos", f"{array} AS value"))
@@ -46,12 +49,17 @@ class Archive:
         if keys is not None:
             emptied = keys.select(key).subtract(records.select(key).distinct())
             files = files.union(emptied.selectExpr(key, "0L", "'[]'"))
+        addressed = files.selectExpr(
+            f"pmod(xxhash64({key}), {self._shards}) AS shard",
+            f"url_encode(CAST({key} AS string)) AS {key}",
+            "first_pos",
+            "value",
+        )
 
         version = self._folder.current()
         generation = unique_name(f"generation={version.number + 1:010d}")
-        in_paths = files.selectExpr(f"url_encode(CAST({key} AS string)) AS {key}", "first_pos", "value")
-        in_paths.write.partitionBy(key, "first_pos").text(self._folder.path(generation))
-        if any(name.startswith(key) for name in self._folder.files.names_in(self._folder.path(generation))):
+        addressed.write.partitionBy("shard", key, "first_pos").text(self._folder.path(generation))
+        if any(name.startswith("shard=") for name in self._folder.files.names_in(self._folder.path(generation))):
             self._folder.publish(version.adding({"generations": generation}))
 
     def read(self) -> DataFrame:
@@ -61,16 +69,38 @@ class Archive:
         if not generations:
             return empty_frame(spark, {key: self._key_type, "pos": "bigint", "payload": "string"})
         files = (
-            spark.read.schema(f"value string, generation string, {key} string, first_pos bigint")
+            spark.read.schema(f"value string, generation string, shard int, {key} string, first_pos bigint")
             .option("basePath", self.root)
             .text(generations, wholetext=True)
-            .selectExpr(f"* EXCEPT ({key})", f"CAST(url_decode(coalesce({key}, '')) AS {self._key_type}) AS {key}")
+            .selectExpr(
+                f"* EXCEPT ({key})",
+                f"CAST(url_decode(coalesce({key}, '')) AS {self._key_type}) AS {key}",
+                "_metadata.file_path AS file",
+            )
         )
         if len(generations) > 1:
             newest = files.where("first_pos = 0").groupBy(key).agg(*exprs("max(generation) AS generation"))
-            files = files.join(newest, [key, "generation"], "left_semi")
-        return (
-            files.selectExpr(key, "first_pos", documents.parsed("value", documents.NUMBERS_RESTORABLE))
-            .selectExpr(key, "first_pos", f"posexplode({documents.value_at('', 'array<variant>')})")
-            .selectExpr(key, "first_pos + pos AS pos", f"{documents.json_text('col')} AS payload")
-        )
+            files = files.join(lookup_table(newest), [key, "generation"], "left_semi")
+        return _elements(files).selectExpr(key, "first_pos + pos AS pos", "payload")
+
+
+def read_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """Records for a `Load` from JSON files that other tools wrote, each an array or a page with `results`.
+
+    Returns `file`, `batch_id`, `record_id` and `payload`. Each file is a batch, in order of their paths, and has
+    to fit into one task.
+    """
+    files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file", "value")
+    names = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file")
+    batches = lookup_table(names.selectExpr("file", "bigint(row_number() OVER (ORDER BY file)) AS batch_id"))
+    return _elements(files.join(batches, "file")).selectExpr("file", "batch_id", "bigint(pos) AS record_id", "payload")
+
+
+def _elements(files: DataFrame) -> DataFrame:
+    """`pos` and `payload` of the records in each `file`. A damaged file fails the job rather than pass for empty."""
+    lists = ", ".join(documents.value_at(path, "array<variant>") for path in ("", ".results"))
+    return (
+        files.selectExpr("*", documents.parsed("value", documents.NUMBERS_RESTORABLE))
+        .selectExpr("*", f"posexplode(coalesce({lists}, raise_error('no JSON list of records in ' || file)))")
+        .selectExpr("*", f"{documents.json_text('col')} AS payload")
+    )

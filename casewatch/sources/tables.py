@@ -8,8 +8,8 @@ from casewatch.codes import DEFAULT_LISTS
 from casewatch.schemas import SCHEMAS, ddl
 from casewatch.sources.versions import VersionedTables
 
-# Each row of the raw feeds takes long to parse, so even a feed of one small file is spread over all cores.
-_SPREAD_BY = {"raw_reports": ["record_id"], "response_pages": ["batch_id", "page_no", "attempt"]}
+# The raw feeds and their keys. A row takes long to parse, so even a feed of one small file is spread over all cores.
+RAW_FEEDS = {"raw_reports": ["record_id"], "response_pages": ["batch_id", "page_no", "attempt"]}
 
 
 class Tables:
@@ -54,7 +54,7 @@ class Tables:
         locations = self.locations(name)
         if locations:
             frame = self.spark.read.schema(ddl(SCHEMAS[name])).parquet(*locations)
-            return spread(frame, *_SPREAD_BY[name]) if name in _SPREAD_BY else frame
+            return spread(frame, *RAW_FEEDS[name]) if name in RAW_FEEDS else frame
         if name in DEFAULT_LISTS:
             return self.spark.createDataFrame(DEFAULT_LISTS[name], ddl(SCHEMAS[name]))
         raise FileNotFoundError(f"no table {name} in {self._folder.root if self._folder else 'the given frames'}")

@@ -11,12 +11,15 @@ from casewatch.schemas import SCHEMAS, ddl
 from casewatch.session import in_parallel
 from casewatch.sources.files import Files
 from casewatch.sources.scratch import new_folder
-from casewatch.sources.tables import Tables
+from casewatch.sources.tables import RAW_FEEDS, Tables
 from casewatch.streaming.live import LiveJob
 
 # The column that tells in which order a table's rows arrived.
 ARRIVAL_ORDER = {
-    "raw_reports": "record_id", "response_pages": "fetched_at", "reports": "created_at", "drugs": "created_at"
+    "raw_reports": "record_id",
+    "response_pages": "fetched_at",
+    "reports": "created_at",
+    "drugs": "created_at",
 }
 
 
@@ -55,5 +58,9 @@ class Replay:
     def _cut(self, table: str) -> None:
         rows = self._tables[table]
         instalment = instalment_number(rows, ARRIVAL_ORDER[table], self._instalments)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        # A feed of a few files in order of arrival would leave each instalment to be parsed by a few cores.
+        if table in RAW_FEEDS and len(rows.inputFiles()) < cores:
+            rows = rows.repartition(cores, *RAW_FEEDS[table])
         rows = rows.selectExpr("*", f"{instalment} AS instalment")
         rows.write.partitionBy("instalment").parquet(f"{self.root}/waiting/{table}")

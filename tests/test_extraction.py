@@ -4,10 +4,13 @@ import json
 from itertools import combinations
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from casewatch.operators.loading import Load
 from casewatch.operators.search import search_records
 from casewatch.plans import extraction
-from casewatch.sources.archive import Archive
+from casewatch.sources.archive import Archive, read_dumps
+from casewatch.sources.store import Store
 from casewatch.sources.tables import Tables
 from tests.support import feed_model as model
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
@@ -166,6 +169,18 @@ def test_a_large_batch_is_cut_into_files_that_each_hold_an_array(spark, tmp_path
     assert tuples_of(archive.read()) == [(7, pos, str(pos)) for pos in range(500)]
 
 
+def test_dumps_of_other_tools_load_in_order_of_their_names(spark, tmp_path):
+    (tmp_path / "b page.json").write_text(json.dumps({"results": [{"safetyreportid": "x"}, {"safetyreportid": "y"}]}))
+    (tmp_path / "a.json").write_text(json.dumps([7, {"safetyreportid": "x", "serious": 1}], indent=2))
+    load = Load(Store(spark), read_dumps(spark, str(tmp_path))).run()
+    assert load.totals() == {"loaded": 2, "skipped": 1, "errors": 1}
+    assert tuples_of(load.store.tables().reports.select("safety_report_id", "serious")) == [("x", True), ("y", None)]
+
+    (tmp_path / "c.json").write_text("[{}, {")
+    with pytest.raises(SparkRuntimeException, match=r"no JSON list of records in .*c\.json"):
+        read_dumps(spark, str(tmp_path)).count()
+
+
 def test_search_takes_whole_words_of_one_name_and_can_require_both(spark, make_data):
     def record(**names):
         return {"patient": {"drug": [{"openfda": names, "medicinalproduct": "VELOR XR"}]}}

@@ -106,7 +106,7 @@ def test_json_is_read_strictly_and_keeps_its_numbers_as_written(spark, samples):
     [
         (text.normalize_name("x"), {" Tamixol \t ACID\u2003": "tamixol acid", " \u00a0": "", "": None, None: None}),
         (text.words("x"), {"VELOR-XR (5mg)": "velor xr 5mg", "Éko_ゾ": "éko ゾ", "--": ""}),
-        (text.contains_word("x", "'a.b'"), {"x a.b,": True, "xa.b a.b": True, "a.b2": False, "axb": False}),
+        (text.has_phrase("x", "'a b'"), {"x a b": True, "xa b a b c": True, "a b2": False, "a x b": False}),
         (
             text.title_case("x"),
             {"DRUG-INDUCED  itch ": "Drug-Induced  Itch ", "crohn's": "Crohn'S", "2b ゾAB": "2B ゾab"},
