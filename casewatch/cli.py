@@ -12,6 +12,7 @@ from casewatch.catalog import all_jobs
 from casewatch.plans.maintenance import run_sql
 from casewatch.session import build_session
 from casewatch.sources.database import Database
+from casewatch.sources.tables import Tables
 
 # How an option's text becomes a value, by the annotation of its parameter. All others stay text.
 _CONVERTERS = {"int": int, "date": date.fromisoformat, "Database | None": Database}
@@ -19,12 +20,13 @@ _CONVERTERS = {"int": int, "date": date.fromisoformat, "Database | None": Databa
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, source, save, show = (options.pop(name) for name in ("job", "source", "save", "show"))
+    job, source, save, show, conf = (options.pop(name) for name in ("job", "source", "save", "show", "conf"))
     options |= dict(options.pop("bind", []))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("casewatch").setLevel(logging.INFO)
 
-    result = job(build_session(), source, **options)
+    spark = build_session(settings=dict(conf))
+    result = job(spark, Tables(spark, *source), **options)
     if save:
         result.write.parquet(save)
     else:
@@ -33,9 +35,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--source", required=True, help="a store, or a folder of <table>.parquet")
+    common.add_argument("--source", nargs="+", required=True, help="stores or folders of <table>.parquet, in order")
     common.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
     common.add_argument("--show", metavar="ROWS", type=int, default=20, help="without --save, print this many rows")
+    common.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting"
+    )
 
     parser = argparse.ArgumentParser(prog="casewatch", description="Drug safety reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")

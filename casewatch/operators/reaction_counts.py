@@ -18,7 +18,8 @@ class ReactionCounts:
     """`n` pairs and `report_count` reports per suspect `generic_name` and `reaction_term`, kept in `root`.
 
     Two ledgers of report keys, `added` and `withdrawn`, change together with the counts. So each report is added
-    once and taken out once, however instalments and requests repeat or overlap.
+    once and taken out once, however instalments and requests repeat or overlap. A report is taken out by its stored
+    rows, so withdraw it here before it is deleted from the store.
     """
 
     def __init__(self, tables: Tables, root: str):

@@ -1,7 +1,9 @@
 """The entry points that fill the store. `out` is the store's folder; its raw archive lies in `out/archive`.
 
-A job that adds to a filled store does so in `out`. If there is no store yet, it starts as a working copy of the
-source's store tables, so the source itself never changes unless it is named as `out`.
+No load empties a store. If `out` holds none yet, a first load creates it empty, and a job that adds to a filled
+store starts it as a working copy of the source's tables. The source never changes unless it is named as `out`.
+
+Give a load a `name` to make it restartable: run under that name again, it finishes what is left, if anything.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from casewatch.plans.extraction import archive_batches, latest_batches, paged_ba
 from casewatch.schemas import CHILD_TABLES
 from casewatch.session import in_parallel, together
 from casewatch.sources.archive import Archive
+from casewatch.sources.files import unique_name
 from casewatch.sources.scratch import materialize
 from casewatch.sources.store import Store
 from casewatch.sources.tables import Source, Tables, open_tables
@@ -29,24 +32,29 @@ from casewatch.sources.tables import Source, Tables, open_tables
 log = logging.getLogger(__name__)
 
 _RUN_COUNTS = (
-    "rows_extracted AS extracted", "rows_loaded AS loaded", "rows_skipped AS skipped", "rows_errored AS errors"
+    "rows_extracted AS extracted",
+    "rows_loaded AS loaded",
+    "rows_skipped AS skipped",
+    "rows_errored AS errors",
 )
 
 
-def full_load(spark: SparkSession, source: Source, out: str | None = None, max_pages: int = MAX_PAGES) -> DataFrame:
-    """From saved pages to a fresh store: extract the main targets, archive them and load them in batch order.
+def full_load(
+    spark: SparkSession, source: Source, out: str | None = None, name: str | None = None, max_pages: int = MAX_PAGES
+) -> DataFrame:
+    """From saved pages to the store: extract the main targets, archive them and load them in batch order.
 
     Returns the counts of each batch, and logs the totals.
     """
     tables = open_tables(spark, source)
     batches = paged_batches(tables, tables.search_targets.where("phase = 'main'"))
     records = kept_records(batches, tables.response_pages, max_pages)
-    load = _archive_and_load(Store(spark, out).reset(), batches, records)
+    load = _archive_and_load(Store(spark, out).or_empty(), batches, records, name)
     log.info("full load into %s: %s", load.store.root, load.totals())
     return load.runs().selectExpr("batch_id", "drug_name", *_RUN_COUNTS)
 
 
-def topup_load(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def topup_load(spark: SparkSession, source: Source, out: str | None = None, name: str | None = None) -> DataFrame:
     """Search the raw reports under the top-up targets' names, archive the finds, and add the new ones.
 
     Each target makes one batch, and targets are taken in order. Returns the counts of each target.
@@ -56,15 +64,14 @@ def topup_load(spark: SparkSession, source: Source, out: str | None = None) -> D
     found = materialize(search_records(tables.raw_reports, targets).selectExpr("target_id AS batch_id", "record_id"))
     records = tables.raw_reports.select("record_id", "payload").join(found, "record_id")
     batches = targets.selectExpr("target_id AS batch_id", "brand")
-    load = _archive_and_load(Store(spark, out).or_working_copy(tables), batches, records)
+    load = _archive_and_load(Store(spark, out).or_working_copy(tables), batches, records, name)
     return load.runs().selectExpr("batch_id AS target_id", "drug_name", *_RUN_COUNTS)
 
 
-def load_raw_batches(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Validate, deduplicate, clean and store all raw reports in a fresh store. Returns a row per stored report."""
-    store = Store(spark, out).reset()
-    load = Load(store, open_tables(spark, source).raw_reports).run()
-    stored = store.tables()
+def load_raw_batches(spark: SparkSession, source: Source, out: str | None = None, name: str | None = None) -> DataFrame:
+    """Validate, deduplicate, clean and store all raw reports. Returns a row per report that was loaded."""
+    load = Load(Store(spark, out), open_tables(spark, source).raw_reports, name=name).run()
+    stored = load.store.tables()
     return (
         with_child_counts(stored, "drugs", "reactions")
         .join(stored.patients, "report_id")
@@ -75,17 +82,17 @@ def load_raw_batches(spark: SparkSession, source: Source, out: str | None = None
     )
 
 
-def incremental_load(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def incremental_load(spark: SparkSession, source: Source, out: str | None = None, name: str | None = None) -> DataFrame:
     """Add the raw reports whose id is not stored yet, under fresh keys. Returns a row per report, old or new."""
     tables = open_tables(spark, source)
     store = Store(spark, out).or_working_copy(tables)
     before = store.tables()
-    Load(store, tables.raw_reports).run()
+    Load(store, tables.raw_reports, name=name).run()
     reports = with_is_new(with_child_counts(store.tables(), *CHILD_TABLES), before)
     return reports.select("safety_report_id", "report_id", "is_new", "patient_rows", "drug_rows", "reaction_rows")
 
 
-def upsert_followups(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def upsert_followups(spark: SparkSession, source: Source, out: str | None = None, name: str | None = None) -> DataFrame:
     """Merge the raw feed so that a later follow-up replaces its report, children included, under the same key.
 
     Returns a row per report of the resulting store, saying whether it was inserted, replaced or kept.
@@ -93,7 +100,7 @@ def upsert_followups(spark: SparkSession, source: Source, out: str | None = None
     tables = open_tables(spark, source)
     store = Store(spark, out).or_working_copy(tables)
     before = store.tables()
-    load = Load(store, tables.raw_reports, rule=newest_wins).run()
+    load = Load(store, tables.raw_reports, rule=newest_wins, name=name).run()
     return (
         with_is_new(with_child_counts(store.tables(), "drugs", "reactions"), before)
         .join(load.runs().selectExpr("etl_run_id", "true AS written"), "etl_run_id", "left")
@@ -108,7 +115,7 @@ def upsert_followups(spark: SparkSession, source: Source, out: str | None = None
     )
 
 
-def run_audit_log(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def run_audit_log(spark: SparkSession, source: Source, out: str | None = None, name: str | None = None) -> DataFrame:
     """Load every batch that landed as records, also the empty ones, and return the runs from the audit log."""
     tables = open_tables(spark, source)
     delivered = tables.raw_reports.selectExpr("batch_id", "true AS delivered").distinct()
@@ -118,7 +125,7 @@ def run_audit_log(spark: SparkSession, source: Source, out: str | None = None) -
         .join(tables.search_targets, "target_id", "left")
         .selectExpr("batch_id", "brand AS drug_name")
     )
-    load = Load(Store(spark, out).or_working_copy(tables), tables.raw_reports, batches=batches).run()
+    load = Load(Store(spark, out).or_working_copy(tables), tables.raw_reports, batches=batches, name=name).run()
     return load.runs().select(
         "batch_id",
         "drug_name",
@@ -141,14 +148,14 @@ def resume_interrupted_load(spark: SparkSession, source: Source, out: str | None
     the two finished tables. Returns what the final store holds for each batch.
     """
     raw = open_tables(spark, source).raw_reports
-    store = Store(spark, out).reset()
-    abandoned = Load(store, raw, name="recovery-drill").start()
+    store, name = Store(spark, out), unique_name("recovery-drill")
+    abandoned = Load(store, raw, name=name).start()
     in_parallel(spark, abandoned.write, ["reports", "patients"])
 
     reopened = Store(spark, store.root)
     unfinished = reopened.audit_log().where("status = 'started'").count()
     log.info("stopped with %d unfinished runs and %d visible reports", unfinished, reopened.tables().reports.count())
-    Load(reopened, raw, name="recovery-drill").run()
+    resumed = Load(reopened, raw, name=name).run()
 
     counts = ["report_rows", "patient_rows", "drug_rows", "reaction_rows"]
     per_run = (
@@ -158,7 +165,7 @@ def resume_interrupted_load(spark: SparkSession, source: Source, out: str | None
         .agg(*exprs(*(f"sum({count}) AS {count}" for count in counts)))
     )
     return (
-        reopened.audit_log()
+        resumed.runs()
         .join(per_run, "etl_run_id", "left")
         .groupBy("batch_id")
         .agg(
@@ -229,9 +236,9 @@ def with_is_new(reports: DataFrame, before: Tables) -> DataFrame:
     return reports.join(known, "report_id", "left").fillna(True, ["is_new"])
 
 
-def _archive_and_load(store: Store, batches: DataFrame, records: DataFrame) -> Load:
+def _archive_and_load(store: Store, batches: DataFrame, records: DataFrame, name: str | None) -> Load:
     """Archive and load the records of batches that have `batch_id` and `brand`. Neither waits for the other."""
     archive = Archive(store.spark, f"{store.root}/archive")
-    load = Load(store, records, batches=batches.selectExpr("batch_id", "brand AS drug_name"))
+    load = Load(store, records, batches=batches.selectExpr("batch_id", "brand AS drug_name"), name=name)
     together(store.spark, lambda: archive_batches(archive, latest_batches(batches), records), load.run)
     return load

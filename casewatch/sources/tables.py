@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.codes import DEFAULT_LISTS
 from casewatch.schemas import SCHEMAS, ddl
 from casewatch.sources.versions import VersionedTables
 
+log = logging.getLogger(__name__)
+
 # The raw feeds and their keys. A row takes long to parse, so even a feed of one small file is spread over all cores.
 RAW_FEEDS = {"raw_reports": ["record_id"], "response_pages": ["batch_id", "page_no", "attempt"]}
 
@@ -15,25 +19,27 @@ RAW_FEEDS = {"raw_reports": ["record_id"], "response_pages": ["batch_id", "page_
 class Tables:
     """Tables by name, as in `tables.drugs` or `tables["drugs"]`.
 
-    A table is the first of these that exists: a DataFrame passed by keyword; the table of the store in
-    `folder`, as of one version; `<folder>/<name>.parquet`; for the two lists, the built-in default.
+    A DataFrame passed by keyword comes first. Otherwise the first folder that has the table supplies it, either as
+    a store, which is read as of one version, or as `<name>.parquet`. The two lists also have built-in defaults.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, *folders: str, **frames: DataFrame):
         self.spark = spark
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
-        self._folder = VersionedTables(spark, folder) if folder else None
-        self._stored = self._folder.current().folders if self._folder else {}
+        self._folders = [VersionedTables(spark, folder) for folder in folders]
+        self._versions = [folder.current() for folder in self._folders]
 
     def locations(self, name: str) -> list[str]:
         """The URIs that a table is read from; none for a table that has no files here."""
-        if name in self._given or not self._folder:
+        if name in self._given:
             return []
-        files, plain = self._folder.files, self._folder.path(f"{name}.parquet")
-        if name in self._stored:
-            return [files.absolute(self._folder.path(folder)) for folder in self._stored[name]]
-        return [files.absolute(plain)] if files.exists(plain) else []
+        for folder, version in zip(self._folders, self._versions):
+            if name in version.folders:
+                return [folder.files.absolute(folder.path(part)) for part in version.folders[name]]
+            if folder.files.exists(plain := folder.path(f"{name}.parquet")):
+                return [folder.files.absolute(plain)]
+        return []
 
     def __contains__(self, name: str) -> bool:
         return name in self._given or bool(self.locations(name))
@@ -56,8 +62,9 @@ class Tables:
             frame = self.spark.read.schema(ddl(SCHEMAS[name])).parquet(*locations)
             return spread(frame, *RAW_FEEDS[name]) if name in RAW_FEEDS else frame
         if name in DEFAULT_LISTS:
+            log.warning("the source has no %s, so the default list is used", name)
             return self.spark.createDataFrame(DEFAULT_LISTS[name], ddl(SCHEMAS[name]))
-        raise FileNotFoundError(f"no table {name} in {self._folder.root if self._folder else 'the given frames'}")
+        raise FileNotFoundError(f"no table {name} in {[folder.root for folder in self._folders]}")
 
 
 Source = str | Tables

@@ -138,6 +138,14 @@ def test_withdrawal_removes_just_the_reports_and_their_children_once(spark, odd,
     assert maintenance.cascade_delete(spark, odd.folder, out=str(tmp_path)).where("rows_removed > 0").isEmpty()
 
 
+def test_the_keys_of_removed_reports_are_not_used_again(spark, feed, make_data):
+    store = Load(Store(spark), feed).run().store
+    first_keys = tuples_of(store.tables().reports.select("report_id"))
+    maintenance.cascade_delete(spark, make_data(withdrawals=[(report,) for report in "abcde"]).folder, out=store.root)
+    Load(store, feed).run()
+    assert min(tuples_of(store.tables().reports.select("report_id"))) > max(first_keys)
+
+
 def test_compaction_keeps_every_row_and_makes_the_store_movable(spark, odd, tmp_path):
     tables = Tables(spark, odd.folder)
     store = Store(spark, str(tmp_path / "here")).or_working_copy(tables)
@@ -208,6 +216,11 @@ def test_a_job_never_overwrites_its_output_folder(spark, odd, tmp_path):
     assert_same_rows(pq.read_table(out).to_pylist(), rows)
 
 
+def test_the_first_folder_that_has_a_table_supplies_it(spark, odd):
+    tables = Tables(spark, Store(spark).reset().root, odd.folder)
+    assert (tables.reports.count(), tables.watchlist.count()) == (0, len(odd["watchlist"]))
+
+
 def test_lists_have_defaults_and_other_tables_must_exist(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     assert only(rows_of(tables.watchlist), "slug")[0] == {"slug": "adderall"}
