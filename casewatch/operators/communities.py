@@ -30,17 +30,18 @@ def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float
     communities merge, and single nodes change sides. A move that loses is undone. Nothing is random.
     A `resolution` above 1 gives smaller communities.
     """
+    # The passes know a node by its 64-bit hash, which is much cheaper to join and sort than a name.
     arcs = materialize(
         edges.where("a != b")
-        .selectExpr("weight", "stack(2, a, b, b, a) AS (node, other)")
-        .groupBy("node", "other")
+        .selectExpr("weight", "stack(2, a, b, b, a) AS (name, other_name)")
+        .groupBy("name", *exprs("xxhash64(name) AS node", "xxhash64(other_name) AS other"))
         .agg(F.expr("sum(weight) AS weight"))
     )
-    strengths = materialize(arcs.groupBy("node").agg(F.expr("sum(weight) AS strength")))
+    strengths = materialize(arcs.groupBy("name", "node").agg(F.expr("sum(weight) AS strength")))
     total = strengths.selectExpr("CAST(sum(strength) AS double)").first()[0] or 1.0
     # Two sides with strengths s and t are expected to share a weight of s * t * density.
     density = f"{resolution / total!r}D"
-    best = _Split(strengths.selectExpr("*", "node AS community"), -1.0)
+    best = _Split(strengths.selectExpr("node", "strength", "node AS community"), -1.0)
 
     def adopt(membership: DataFrame) -> bool:
         nonlocal best
@@ -55,10 +56,9 @@ def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float
         while adopt(best.nodes.selectExpr("node", "strength", "preferred AS community")):
             continue
 
-    names = best.nodes.groupBy("community").agg(F.expr("min_by(node, struct(-strength, node)) AS name"))
-    return best.nodes.join(lookup_table(names), "community").selectExpr(
-        "node", "name AS community", "strength", "inside"
-    )
+    named = best.nodes.join(strengths.drop("strength"), "node")
+    labels = lookup_table(named.groupBy("community").agg(F.expr("min_by(name, struct(-strength, name)) AS label")))
+    return named.join(labels, "community").selectExpr("name AS node", "label AS community", "strength", "inside")
 
 
 def _merge_communities(arcs: DataFrame, nodes: DataFrame, density: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.operators.pairing import join_in_tiles, pairs_within
-from casewatch.sources.scratch import lookup_table, materialize
+from casewatch.sources.scratch import materialize
 from casewatch.sources.tables import spread
 
 # A sketch is the first SKETCH_SIZE items of a set in one of SKETCHES hash orders. The hardest pair to find,
@@ -31,40 +31,6 @@ def digest(*columns: str) -> str:
     return f"unhex(sha2(to_json(struct({fields})), 256))"
 
 
-def half_overlapping_sets(sets: DataFrame, max_days: int) -> DataFrame:
-    """All pairs of sets of one `block`, at most `max_days` apart, that share at least half of their union.
-
-    `sets` is a stored table of `set_id`, `block`, `day` and distinct `items`. Returns both sets' columns, suffixed
-    `_a` and `_b`, and their `jaccard`. With items ordered from rare to common, such a pair must share one of the first
-    third of the smaller set and the first half of the larger (Xiao et al., 2008). So common items hardly ever bring
-    sets together.
-    """
-    items = sets.selectExpr("set_id", "block", "day", "size(items) AS size", "explode(items) AS item")
-    first_half = materialize(
-        items.join(lookup_table(items.groupBy("item").count()), "item")
-        .selectExpr(
-            "set_id",
-            "day",
-            "size",
-            "xxhash64(block, item) AS token",
-            "row_number() OVER (PARTITION BY set_id ORDER BY count, item) AS place",
-        )
-        .where("place <= size DIV 2 + 1")
-    )
-    span = 2 * max_days + 1
-    smaller = first_half.where("place <= size DIV 3 + 1").selectExpr(
-        "token", "set_id AS set_id_a", "day AS day_a", "size AS size_a", f"floor(day / {span}) AS period"
-    )
-    periods = f"explode(sequence(floor((day - {max_days}) / {span}), floor((day + {max_days}) / {span}))) AS period"
-    larger = first_half.selectExpr("token", "set_id AS set_id_b", "day AS day_b", "size AS size_b", periods)
-    candidates = (
-        join_in_tiles(smaller, larger, ["token", "period"])
-        .where("(size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)) AND size_b <= 2 * size_a")
-        .where(f"abs(day_a - day_b) <= {max_days}")
-    )
-    return _with_jaccard(candidates, sets).where("block_a = block_b AND jaccard >= 0.5")
-
-
 def nearly_equal_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
     """Nearly all pairs of a stored table of `set_id` and distinct `items` whose exact `jaccard` is high enough.
 
@@ -77,7 +43,7 @@ def nearly_equal_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
         .selectExpr("set_id", "transform(items, item -> xxhash64(item)) AS hashes")
         .selectExpr("set_id", f"explode(transform(sequence(1, {SKETCHES}), turn -> xxhash64({first_items}))) AS sketch")
     )
-    return _with_jaccard(pairs_within(sketches, ["sketch"], "set_id"), sets).where(f"jaccard >= {min_jaccard}D")
+    return with_jaccard(pairs_within(sketches, ["sketch"], "set_id"), sets).where(f"jaccard >= {min_jaccard}D")
 
 
 def names_within_two_edits(names: DataFrame, known: DataFrame) -> DataFrame:
@@ -114,8 +80,8 @@ def names_within_two_edits(names: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _with_jaccard(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """The distinct candidates with the columns of both sets, suffixed `_a` and `_b`, and their `jaccard`."""
+def with_jaccard(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct pairs of `set_id_a` and `set_id_b`, with both sets' columns, so suffixed, and their `jaccard`."""
     pairs = candidates.select("set_id_a", "set_id_b").distinct()
     for side in "ab":
         pairs = pairs.join(sets.toDF(*(f"{column}_{side}" for column in sets.columns)), f"set_id_{side}")

@@ -14,8 +14,9 @@ from casewatch.codes import IS_SUSPECT
 from casewatch.functions import exprs
 from casewatch.operators.cohorts import drug_names, patient_per_report, reaction_terms
 from casewatch.operators.graphs import connected_components
+from casewatch.operators.overlap import connecting_pairs, overlapping_pairs
 from casewatch.operators.pairing import join_in_tiles
-from casewatch.operators.similarity import digest, half_overlapping_sets, nearly_equal_sets
+from casewatch.operators.similarity import digest, nearly_equal_sets
 from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, Tables, open_tables
 
@@ -34,7 +35,7 @@ def duplicate_case_pairs(spark: SparkSession, source: Source, max_days: int = MA
     """
     cases = _case_profiles(open_tables(spark, source))
     sets = _merge_copies(cases, "block", "day", "items")
-    links = half_overlapping_sets(sets, max_days).selectExpr(
+    links = overlapping_pairs(sets, max_days).selectExpr(
         "content_a", "content_b", "abs(day_a - day_b) AS days_apart", "jaccard AS reaction_overlap"
     )
     return _report_pairs(links.union(sets.where("copies > 1").selectExpr("content", "content", "0", "1D")), cases)
@@ -43,7 +44,7 @@ def duplicate_case_pairs(spark: SparkSession, source: Source, max_days: int = MA
 def duplicate_case_clusters(spark: SparkSession, source: Source, max_days: int = MAX_DAYS_APART) -> DataFrame:
     """Chains of likely duplicates as clusters. The master, the one to keep, is the report with the latest news."""
     cases = _case_profiles(open_tables(spark, source))
-    links = half_overlapping_sets(_merge_copies(cases, "block", "day", "items"), max_days)
+    links = connecting_pairs(_merge_copies(cases, "block", "day", "items"), max_days)
     components = connected_components(links.selectExpr("content_a AS a", "content_b AS b")).toDF("content", "component")
     members = materialize(
         cases.join(components, "content", "left").selectExpr(

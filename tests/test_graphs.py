@@ -43,14 +43,6 @@ def assert_page_rank(rows, edges):
     assert sum(row["score"] for row in rows) == pytest.approx(1 if rows else 0)
 
 
-def connected_groups(linked_sets):
-    group_of = {}
-    for members in linked_sets:
-        merged = frozenset(members).union(*(group_of.get(member, ()) for member in members))
-        group_of |= dict.fromkeys(merged, merged)
-    return set(group_of.values())
-
-
 def groups_of(rows, member, label):
     return {frozenset(row[member] for row in group) for group in model.grouped(rows, lambda row: row[label]).values()}
 
@@ -117,7 +109,7 @@ def test_synonym_groups(results, data):
     }
     expected = [
         {"name": name, "group_name": min(group), "group_size": len(group)}
-        for group in connected_groups(names_per_entry)
+        for group in model.connected_groups(names_per_entry)
         for name in group
     ]
     assert_same_rows(results[vocabulary.drug_synonym_groups], expected)
@@ -129,7 +121,7 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     edges += [tuple(rng.sample(range(9000, 9400), 2)) for _ in range(200)]
     rows = rows_of(graphs.connected_components(spark.createDataFrame(edges, "a long, b long")))
     assert len(rows) == len({node for edge in edges for node in edge})
-    assert groups_of(rows, "node", "component") == connected_groups(edges)
+    assert groups_of(rows, "node", "component") == model.connected_groups(edges)
 
 
 def test_search_takes_the_shortest_way_and_ends_on_cycles(spark):

@@ -1,25 +1,28 @@
 """The paths that only large or skewed data takes give the same rows, and hot groups really are spread."""
 
 import random
+from itertools import combinations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from casewatch.catalog import all_jobs
-from casewatch.operators import matching, numbering, pairing
+from casewatch.operators import matching, numbering, overlap, pairing
 from casewatch.operators.similarity import names_within_two_edits
 from casewatch.plans import dashboard, duplicates
 from casewatch.plans.sql import statements
 from casewatch.sources import scratch
 from casewatch.sources.tables import Tables
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
+from tests.support.feed_model import connected_groups
 
 JOBS_WITH_A_LARGE_PATH = [
     "case_line_listing",
     "comedication_edges",
     "comedication_neighborhood",
     "disproportionality_signals",
+    "duplicate_case_clusters",
     "duplicate_case_pairs",
     "frequent_regimens",
     "interaction_signals",
@@ -45,6 +48,7 @@ def results(without_broadcasts, odd):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(pairing, "CROWDED_ROWS", 2)
         patch.setattr(pairing, "SLICE_ROWS", 2)
+        patch.setattr(overlap, "FAMILY_SETS", 1)
         patch.setattr(matching, "INLINE_TERMS", 1)
         return odd.run(without_broadcasts, [all_jobs()[name] for name in JOBS_WITH_A_LARGE_PATH])
 
@@ -78,7 +82,9 @@ def test_a_long_watchlist_with_short_and_empty_slugs(spark, odd, make_data):
 def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(pairing, "CROWDED_ROWS", 200)
     monkeypatch.setattr(pairing, "SLICE_ROWS", 50)
-    rows = spark.range(1800, numPartitions=1).selectExpr("IF(id < 600, 0, id) AS key", "id")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    rows = session.range(1800, numPartitions=1).selectExpr("IF(id < 600, 0, id) AS key", "id")
     joined = pairing.join_in_tiles(rows, rows.toDF("key", "other"), ["key"])
     assert joined.count() == joined.distinct().count() == 600 * 600 + 1200
     assert largest_task_share(joined) < 0.25
@@ -118,31 +124,44 @@ def test_keys_are_unique_and_independent_of_partitioning(spark):
     assert keys(3).exceptAll(keys(7)).isEmpty()
 
 
-def test_a_flood_of_copies_is_clustered_without_pairing_them(spark, make_data):
-    ids = spark.range(150_000).selectExpr("id AS report_id")
-    tables = Tables(spark, make_data().folder)
-
-    def padded(table, *columns):
-        return tables[table].unionByName(ids.selectExpr("*", *columns), allowMissingColumns=True)
+@pytest.mark.parametrize("third_term", ["'Cough'", "'own ' || report_id"], ids=["copies", "near copies"])
+def test_a_flood_of_duplicates_is_clustered_without_pairing_them(spark, empty, third_term):
+    def table(name, *columns):
+        rows = spark.range(100_000).selectExpr("id AS report_id").selectExpr("*", *columns)
+        return Tables(spark, empty.folder)[name].unionByName(rows, allowMissingColumns=True)
 
+    week = "date_from_unix_date(int(report_id % 4 * 7)) AS receive_date"
     flood = Tables(
         spark,
-        reports=padded(
-            "reports",
-            "string(report_id) AS safety_report_id",
-            "'US' AS reporter_country",
-            "date_from_unix_date(int(report_id % 4 * 7)) AS receive_date",
-        ),
-        patients=padded("patients", "report_id AS patient_id", "'male' AS sex", "40 AS age_years"),
-        drugs=padded("drugs", "'velorine' AS generic_name", "'1' AS drug_role"),
-        reactions=padded("reactions", "'Rash' AS reaction_term"),
-    )
-    clusters = (
-        duplicates.duplicate_case_clusters(spark, flood)
-        .groupBy("cluster_id", "cluster_size", "is_master")
-        .count()
+        reports=table("reports", "string(report_id) AS safety_report_id", "'US' AS reporter_country", week),
+        patients=table("patients", "report_id AS patient_id", "'male' AS sex", "40 AS age_years"),
+        drugs=table("drugs", "'velorine' AS generic_name", "'1' AS drug_role"),
+        reactions=table("reactions", f"explode(array('Rash', 'Fever', {third_term})) AS reaction_term"),
     )
-    assert tuples_of(clusters) == [("0", 150_000, False, 149_999), ("0", 150_000, True, 1)]
+    clusters = duplicates.duplicate_case_clusters(spark, flood)
+    counts = clusters.groupBy("cluster_id", "cluster_size", "is_master").count()
+    assert tuples_of(counts) == [("0", 100_000, False, 99_999), ("0", 100_000, True, 1)]
+
+
+def test_connecting_pairs_connect_what_all_pairs_connect(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "FAMILY_SETS", 2)
+    rng = random.Random(4)
+    drawn = {
+        (rng.randrange(2), rng.choice([0, 7, 15]), *sorted(rng.sample(range(24), rng.randint(1, 5))))
+        for _ in range(600)
+    }
+    rows = [(number, block, day, items) for number, (block, day, *items) in enumerate(sorted(drawn))]
+    expected = [
+        (a, b)
+        for (a, block_a, day_a, x), (b, block_b, day_b, y) in combinations(rows, 2)
+        if block_a == block_b and abs(day_a - day_b) <= 7 and 2 * len({*x} & {*y}) >= len({*x, *y})
+    ]
+    sets = spark.createDataFrame(rows, "set_id long, block int, day int, items array<int>")
+    ends = ("least(set_id_a, set_id_b)", "greatest(set_id_a, set_id_b)")
+    assert tuples_of(overlap.overlapping_pairs(sets, 7).selectExpr(*ends)) == expected
+    connecting = tuples_of(overlap.connecting_pairs(sets, 7).selectExpr(*ends))
+    assert set(connecting) < set(expected)
+    assert connected_groups(connecting) == connected_groups(expected)
 
 
 def test_no_name_within_two_edits_is_missed_at_any_length(spark):

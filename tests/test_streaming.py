@@ -107,14 +107,6 @@ EXPECTED = {
 }
 
 
-@pytest.fixture(scope="module")
-def spark(spark):
-    """Each shuffle partition is a state store with files of its own, so these tests take few."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return session
-
-
 @pytest.fixture(scope="module")
 def results(spark, data, odd):
     calls = {job: partial(job, instalments=5 if data is odd else 3) for job in EXPECTED}
