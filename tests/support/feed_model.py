@@ -98,9 +98,8 @@ def date_of(written: str | None) -> date | None:
 def measure_of(written: str | None, places: int) -> Decimal | None:
     """Infinity stands for an overflow."""
     written = (written or "").strip().lower()
-    if not re.fullmatch(
-        r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)", written
-    ) or float(written) < 0:
+    is_number = re.fullmatch(r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)", written)
+    if not is_number or float(written) < 0:
         return None
     fitted = min(Decimal(written), Decimal(10_000)).quantize(Decimal(10) ** -places, ROUND_HALF_UP)
     return abs(fitted) if fitted < 10_000 else Decimal("Infinity")

@@ -37,9 +37,8 @@ def test_report_counts(results, data):
     assert_same_rows(only(rows, *group), only(exact, *group))
     estimates = {(row["manufacturer_name"], row["generic_name"]): row["approx_reports"] for row in rows}
     for row in exact:
-        assert estimates[
-            row["manufacturer_name"], row["generic_name"]
-        ] == pytest.approx(row["reports"], rel=0.05, abs=2)
+        estimate = estimates[row["manufacturer_name"], row["generic_name"]]
+        assert estimate == pytest.approx(row["reports"], rel=0.05, abs=2)
 
 
 def test_stored_sketches_of_overlapping_loads_count_a_report_once(spark, make_data, tmp_path):

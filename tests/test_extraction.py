@@ -197,9 +197,7 @@ def test_search_takes_whole_words_of_one_name_and_can_require_both(spark, make_d
         ),
     )
     tables = Tables(spark, data.folder)
-    assert tuples_of(
-        search_records(tables.raw_reports, tables.search_targets)
-    ) == [(1, 0, True, True), (1, 1, False, True)]
-    assert tuples_of(
-        search_records(tables.raw_reports, tables.search_targets, require_both=True)
-    ) == [(1, 0, True, True)]
+    either = search_records(tables.raw_reports, tables.search_targets)
+    assert tuples_of(either) == [(1, 0, True, True), (1, 1, False, True)]
+    both = search_records(tables.raw_reports, tables.search_targets, require_both=True)
+    assert tuples_of(both) == [(1, 0, True, True)]

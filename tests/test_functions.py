@@ -143,10 +143,8 @@ def test_products_of_huge_counts_stay_exact(spark):
 
 def test_special_functions(spark):
     points = [0.001, 0.5, 1.0, 7.3, 1e6]
-    assert evaluate(
-        spark, arithmetic.log_gamma("x"), points, "double"
-    ) == pytest.approx(list(map(math.lgamma, points)), abs=1e-6)
+    log_gammas = evaluate(spark, arithmetic.log_gamma("x"), points, "double")
+    assert log_gammas == pytest.approx(list(map(math.lgamma, points)), abs=1e-6)
     euler = 0.5772156649015329
-    assert evaluate(
-        spark, arithmetic.digamma("x"), [0.5, 1.0], "double"
-    ) == pytest.approx([-euler - math.log(4), -euler])
+    digammas = evaluate(spark, arithmetic.digamma("x"), [0.5, 1.0], "double")
+    assert digammas == pytest.approx([-euler - math.log(4), -euler])

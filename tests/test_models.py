@@ -141,9 +141,8 @@ def test_the_prior_is_a_local_optimum_and_gives_the_scores(results, data):
 
 def assert_k_means(rows, data):
     counts = [row for row in data.sql(CASE_COUNTS) if row["case_count"] >= 5]
-    assert sorted(
-        (row["generic_name"], row["case_count"]) for row in rows
-    ) == sorted({(c["generic_name"], c["case_count"]) for c in counts})
+    names = sorted((row["generic_name"], row["case_count"]) for row in rows)
+    assert names == sorted({(c["generic_name"], c["case_count"]) for c in counts})
     if not rows:
         return
     matrix = pd.DataFrame(counts).pivot(index="generic_name", columns="reaction_term", values="n").fillna(0)
