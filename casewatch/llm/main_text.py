@@ -122,8 +122,8 @@ def inherit_labels(blocks: list[Block], zones: list[Zone], labels: list[Label])
             elif edged[before] is edged[after] or depth_before != depth_after and zones[at] is Zone.UNMARKED:
                 good = edged[before if depth_before > depth_after else after] is Label.GOOD
             else:
-                neighbour = before if edged[before] is Label.GOOD else after
-                good = zones[at] is Zone.CONTENT or _goes_with(blocks[at], labels[at], blocks[neighbour], at < neighbour)
+                other = before if edged[before] is Label.GOOD else after
+                good = zones[at] is Zone.CONTENT or _goes_with(blocks[at], labels[at], blocks[other], at < other)
             final[at] = Label.GOOD if good else Label.BAD
     return final
 
@@ -140,8 +140,8 @@ def _promote_best(blocks: list[Block], zones: list[Zone], labels: list[Label]) -
     """A brief article, or one in a language without listed stop words, has no good block. Its longest is taken."""
     candidates = [
         at
-        for at, label in enumerate(labels)
-        if label is Label.LIKELY or label is Label.UNSURE and (zones[at] is Zone.CONTENT or blocks[at].element.tag == "p")
+        for at, (block, zone, label) in enumerate(zip(blocks, zones, labels))
+        if label is Label.LIKELY or label is Label.UNSURE and (zone is Zone.CONTENT or block.element.tag == "p")
     ]
     if candidates:
         labels[max(candidates, key=lambda at: len(blocks[at].text))] = Label.GOOD

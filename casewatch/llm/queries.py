@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import bpe, exact_duplicates, main_text, mixing, token_files
-from casewatch.llm.corpus import read_table, tokenizer_file
+from casewatch.llm import (
+    bpe,
+    exact_duplicates,
+    language,
+    lm_scoring,
+    main_text,
+    mixing,
+    near_duplicates,
+    token_files,
+    toxicity,
+)
+from casewatch.llm.corpus import in_fold, read_table, tokenizer_file
 from casewatch.sources.scratch import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -15,6 +25,26 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_MIX = mixing.Recipe(mixing.repeating(3, 1, 2), volume=1.5, max_epochs=2)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of the held-out third."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, with a text model learned from all documents."""
+    model = language.fit_text_model(read_table(spark, folder, "documents"))
+    return language.identify_languages(read_table(spark, folder, "pages"), model)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = main_text.extract_main_text(read_table(spark, folder, "pages"))
@@ -23,7 +53,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all that have its text."""
-    return exact_duplicates.copy_groups(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+    groups = exact_duplicates.copy_groups(read_table(spark, folder, "documents"))
+    return groups.withColumnRenamed("digest", "text_sha256")
 
 
 def bpe_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
@@ -39,6 +70,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.Mixture(read_table(spark, folder, "documents"), TRAINING_MIX).usage()
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a language model that never saw the held-out seventh."""
+    docs = read_table(spark, folder, "documents").select("doc_id", in_fold(2, 7).alias("held_out"), "text")
+    model = lm_scoring.fit_language_model(docs.where("NOT held_out"))
+    scored = lm_scoring.score_texts(docs, model).withColumn("train_tokens", F.lit(model.total).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def token_file_contents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write all documents as token files, and list each document's place and checksum as read back from them."""
     corpus = new_folder(spark, "corpus")

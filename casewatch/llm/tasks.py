@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import casewatch
-from casewatch.llm.arrays import bytes_of, slices
+from casewatch.llm.arrays import bytes_of, offsets_of, slices
 from casewatch.sources.files import unique_name
 
 Batches = Iterator[pa.RecordBatch]
@@ -85,6 +85,13 @@ def total_counts(frame: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray]
 
 
 def _slices(column: pa.Array) -> Iterator[slice]:
+    return slices(_sizes(column))
+
+
+def _sizes(column: pa.Array) -> np.ndarray:
+    """Running totals of the bytes or numbers in the rows of a column."""
     if pa.types.is_primitive(column.type):
-        return slices(np.arange(len(column) + 1))
-    return slices(column.offsets.to_numpy() if pa.types.is_list(column.type) else bytes_of(column)[1])
+        return np.arange(len(column) + 1)
+    if pa.types.is_list(column.type):
+        return _sizes(column.flatten())[offsets_of(column.value_lengths().fill_null(0).to_numpy())]
+    return bytes_of(column)[1]
