@@ -11,6 +11,8 @@ from functools import cached_property
 
 import numpy as np
 
+from casewatch.llm.arrays import sigmoid
+
 BATCH = 2048
 NOISE_DRAWS = 8
 
@@ -65,8 +67,8 @@ class LogBilinear:
         predicted = far.take(a, axis=0) + near.take(b, axis=0)
         by_run, true, false = predicted.reshape(runs, -1, width), self.symbols.take(c, axis=0), self.symbols[noise]
 
-        pull = _sigmoid(np.log(draws, dtype=np.float32) - np.einsum("ij,ij->i", predicted, true))[:, None]
-        push = _sigmoid(by_run @ false.transpose(0, 2, 1) - np.log(draws, dtype=np.float32))
+        pull = sigmoid(np.log(draws, dtype=np.float32) - np.einsum("ij,ij->i", predicted, true))[:, None]
+        push = sigmoid(by_run @ false.transpose(0, 2, 1) - np.log(draws, dtype=np.float32))
         on_prediction = pull * true - (push @ false).reshape(-1, width)
         as_context = np.stack([_sum_by(a, on_prediction, size), _sum_by(b, on_prediction, size)])[:, :, :-1]
 
@@ -98,9 +100,5 @@ class Learner:
         self.seen += count
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
-
-
 def _sum_by(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(groups, column, size) for column in rows.T], axis=1, dtype=np.float32)

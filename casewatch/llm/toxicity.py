@@ -1,8 +1,8 @@
 """Toxicity scores for whole texts, after their disguises have been undone by `deobfuscation`.
 
-The score is a noisy OR over a learned lexicon: each of its terms that a text holds makes the text toxic with a
-probability of its own. One insult therefore counts as much in a long text as in a short one. A term is a restored
-word or the first letters of one, so that unseen endings are caught too.
+The score is a logistic regression on a learned lexicon. It sees which terms a text holds, and how many come together
+in its worst passage, so an outburst counts as much in a long text as in a short one. A term is a restored word or
+the first letters of one, which catches unseen endings too.
 """
 
 from __future__ import annotations
@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import exprs
-from casewatch.llm.arrays import Words, as_lists, hash_strings, row_sums, rows_of, run_starts, scramble, values_of
+from casewatch.llm.arrays import (
+    Words,
+    as_lists,
+    hash_strings,
+    offsets_of,
+    row_sums,
+    rows_of,
+    run_starts,
+    scramble,
+    sigmoid,
+    values_of,
+)
 from casewatch.llm.corpus import whole_text
 from casewatch.llm.deobfuscation import CharacterModel
 from casewatch.llm.tasks import Batches, map_slices, share, with_computed
@@ -25,28 +36,52 @@ from casewatch.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
+PASSAGE_WORDS = 256
 
 # Beliefs before seeing labels: the odds that a term is offensive, and the shares of its uses that may be in toxic
 # texts if it is.
 _PRIOR_ODDS = 1e-5
 _OFFENSIVE_SHARES = (0.995, 0.9, 0.75)
 
-_FITTING_STEPS = 200
+_FITTING_STEPS = 500
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """`strengths` are the probabilities of the `terms`, and `background` that of a text without any of them."""
+class Lexicon:
+    """`strengths`, from 0 to 1, say how surely each of the `terms` marks a toxic text."""
 
-    characters: CharacterModel
     terms: pa.Array
     strengths: np.ndarray
-    background: float
+
+    def features(self, restored: pa.Array) -> dict[str, pa.Array]:
+        """For each text the places of its distinct `terms`, and its `burst`: the most strength in one passage."""
+        words, size = Words.split(restored), max(len(self.terms), 1)
+        places = np.stack([pc.index_in(form, self.terms).fill_null(-1).to_numpy() for form in _forms(words.distinct)])
+        uses = np.flatnonzero((places >= 0).any(axis=0)[words.ids])
+        text, places = np.searchsorted(words.offsets, uses, "right") - 1, places[:, words.ids[uses]]
+
+        # Whole numbers add up exactly, so a text's result does not depend on the texts beside it.
+        running = offsets_of(np.rint(1000 * np.append(self.strengths, 0)[places].max(axis=0)).astype(np.int64))
+        ends = np.searchsorted(uses, np.minimum(uses + PASSAGE_WORDS, words.offsets[text + 1]))
+        bursts = np.zeros(len(restored))
+        np.maximum.at(bursts, text, (running[ends] - running[:-1]) / 1000)
+
+        text, term = np.divmod(np.unique((text * size + places)[places >= 0]), size)
+        return {"terms": as_lists(term, np.searchsorted(text, range(len(restored) + 1))), "burst": pa.array(bursts)}
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """`weights` are those of the constant, of the burst, and of each term of the lexicon."""
+
+    characters: CharacterModel
+    lexicon: Lexicon
+    weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        held, offsets = terms_held(self.characters.restore_words(texts), self.terms)
-        return _noisy_or(self.strengths[held], offsets, self.background)
+        columns, values, offsets = _design(**self.lexicon.features(self.characters.restore_words(texts)))
+        return sigmoid(row_sums(self.weights[columns] * values, offsets))
 
 
 def fit_toxicity(
@@ -70,13 +105,16 @@ def fit_toxicity(
         examples, F.col("text"), lambda texts: {"text": shared.value.restore_words(texts)}, "text string"
     )
     restored = materialize(restored.select("toxic", "text"))
-    terms, beliefs = _lexicon(restored, max_terms)
-    return ToxicityModel(characters, terms, *_fit_noisy_or(_patterns(restored, terms), beliefs))
+    lexicon = _learn_lexicon(restored, max_terms)
+    features = with_computed(restored, F.col("text"), lexicon.features, "terms array<int>, burst double")
+    patterns = features.groupBy("terms", "burst").agg(*exprs("count(*) AS n", "count_if(toxic) AS toxic"))
+    weights = _fit_logistic(patterns.orderBy("terms", "burst").toArrow(), len(lexicon.terms))
+    return ToxicityModel(characters, lexicon, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace `score`, from 0 to 1. It depends on the whole `text` alone; a null or empty one gets the model's
-    background. Rows are scored one by one, so repeated rows stay, and other columns pass through."""
+    """Add or replace `score`, from 0 to 1. It depends on the whole `text` alone; a null or empty one scores like any
+    without a term. Rows are scored one by one, so repeated rows stay, and other columns pass through."""
     shared = share(docs, model)
     return with_computed(docs, whole_text(), lambda texts: {"score": shared.value.scores(texts)}, "score double")
 
@@ -87,16 +125,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def terms_held(restored: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A ragged array: for each text, the places in `lexicon` of its distinct terms."""
-    words = Words.split(restored)
-    places = np.stack([pc.index_in(form, lexicon).fill_null(-1).to_numpy() for form in _forms(words.distinct)])
-    uses = np.flatnonzero((places >= 0).any(axis=0)[words.ids])
-    text, term = np.searchsorted(words.offsets, uses, "right") - 1, places[:, words.ids[uses]]
-    text, term = np.divmod(np.unique((text * len(lexicon) + term)[term >= 0]), max(len(lexicon), 1))
-    return term, np.searchsorted(text, np.arange(len(restored) + 1))
-
-
 def _forms(words: pa.Array) -> list[pa.Array]:
     """The terms of each word: itself, closed by a full stop, and its stems."""
     closed = pc.binary_join_element_wise(words, "", ".")
@@ -141,8 +169,8 @@ def _evidence(parts: Batches) -> Iterator[dict[str, object]]:
         yield {"term": terms, "context": unneeded, "length": unneeded, "clean": np.bincount(term)}
 
 
-def _lexicon(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that are likeliest to be offensive rather than spread like all others, and how likely that is.
+def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+    """The terms that are likeliest to be offensive rather than spread like all others.
 
     Chance puts a word into long texts far more often than into short ones, so a use in a short one says more.
     """
@@ -164,38 +192,35 @@ def _lexicon(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]
         for share in (usual + (1 - usual) * excess for excess in _OFFENSIVE_SHARES)
     ]
     best = (
-        counts.select("term", (F.greatest(*bayes_factors) + np.log(_PRIOR_ODDS)).alias("log_odds"))
+        counts.withColumn("log_odds", F.greatest(*bayes_factors) + np.log(_PRIOR_ODDS))
         .where(F.col("log_odds") > np.log(_PRIOR_ODDS) / 2)
         .orderBy(F.desc("log_odds"), "term")
         .limit(max_terms)
+        .selectExpr("term", "toxic / (toxic + clean) / (1 + exp(-log_odds)) AS strength")
         .toArrow()
     )
-    return best["term"].combine_chunks(), 1 / (1 + np.exp(-best["log_odds"].to_numpy()))
-
-
-def _patterns(examples: DataFrame, lexicon: pa.Array) -> pa.Table:
-    """How many examples, and how many toxic ones, hold each combination of terms."""
-
-    def held(texts: pa.Array) -> dict[str, object]:
-        return {"terms": as_lists(*terms_held(texts, lexicon))}
-
-    patterns = with_computed(examples, F.col("text"), held, "terms array<int>").groupBy("terms")
-    return patterns.agg(F.count("*").alias("n"), F.count_if("toxic").alias("toxic")).orderBy("terms").toArrow()
-
-
-def _fit_noisy_or(patterns: pa.Table, beliefs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Expectation maximisation. Each term starts with one imagined text, toxic as far as the term is believed in."""
-    held, offsets = values_of(patterns["terms"].combine_chunks())
-    texts, toxic, pattern = patterns["n"].to_numpy(), patterns["toxic"].to_numpy(), rows_of(offsets)
-    prior = max(_OFFENSIVE_SHARES) * beliefs
-    exposures = np.bincount(held, texts[pattern], len(beliefs))
-    strengths, background = prior, 0.5
-    for _ in range(_FITTING_STEPS):
-        blame = toxic / _noisy_or(strengths[held], offsets, background)
-        strengths = (strengths * np.bincount(held, blame[pattern], len(beliefs)) + prior) / (exposures + 1)
-        background = (background * blame.sum() + 0.5) / (texts.sum() + 1)
-    return strengths, float(background)
-
-
-def _noisy_or(strengths: np.ndarray, offsets: np.ndarray, background: float) -> np.ndarray:
-    return -np.expm1(row_sums(np.log1p(-strengths), offsets) + np.log1p(-background))
+    return Lexicon(best["term"].combine_chunks(), best["strength"].to_numpy())
+
+
+def _design(terms: pa.Array, burst: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse rows of the regression, as ragged arrays of columns and values."""
+    held, offsets = values_of(terms)
+    fronts = np.repeat(offsets[:-1], 2)
+    columns = np.insert(held + 2, fronts, np.tile([0, 1], len(terms)))
+    values = np.ones(len(columns))
+    values[columns == 1] = np.log1p(burst.to_numpy())
+    return columns, values, offsets + 2 * np.arange(len(offsets))
+
+
+def _fit_logistic(patterns: pa.Table, terms: int) -> np.ndarray:
+    """Ridge regression by accelerated gradient steps, each scaled by a bound on its weight's curvature."""
+    columns, values, offsets = _design(patterns["terms"].combine_chunks(), patterns["burst"].combine_chunks())
+    texts, toxic, row = patterns["n"].to_numpy(), patterns["toxic"].to_numpy(), rows_of(offsets)
+    ridge = np.concatenate([[0.01, 0.1], np.ones(terms)])
+    curvature = ridge + np.bincount(columns, values * (texts * row_sums(values, offsets))[row], len(ridge)) / 4
+    weights = ahead = np.zeros(len(ridge))
+    for step in range(_FITTING_STEPS):
+        errors = toxic - texts * sigmoid(row_sums(ahead[columns] * values, offsets))
+        moved = ahead + (np.bincount(columns, values * errors[row], len(ridge)) - ridge * ahead) / curvature
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return weights
