@@ -64,9 +64,10 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> CharacterModel:
-        """Count the n-grams of every whole `text`."""
+        """Count the n-grams of every whole `text`, but for those with look-alike signs: a model that learned the
+        disguises would take them for spelling."""
         texts = docs.select(whole_text().alias("text"))
-        return cls(total_counts(texts, lambda part: grams_of(part["text"]), _STATES << _BITS))
+        return cls(total_counts(texts, lambda part: grams_of(part["text"], with_signs=False), _STATES << _BITS))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest original of each text, in lower case."""
@@ -125,12 +126,14 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return with_computed(docs, whole_text(), lambda texts: {"restored": shared.value.restore(texts)}, "restored string")
 
 
-def grams_of(texts: pa.Array) -> np.ndarray:
-    symbols = _symbols(_code_points(texts)[0]).astype(np.int32)
-    grams = symbols[: 1 - ORDER]
+def grams_of(texts: pa.Array, with_signs: bool = True) -> np.ndarray:
+    codes = _code_points(texts)[0]
+    symbols, is_plain = _symbols(codes).astype(np.int32), _sign_table().take(codes, mode="clip") == 0
+    grams, plain = symbols[: 1 - ORDER], is_plain[: 1 - ORDER]
     for shift in range(1, ORDER):
         grams = grams << _BITS | symbols[shift : shift + len(grams)]
-    return grams
+        plain = plain & is_plain[shift : shift + len(grams)]
+    return grams if with_signs else grams[plain]
 
 
 def _lattice(codes: np.ndarray, symbols: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.functions import exprs
 from casewatch.llm.corpus import fold_ascii, row_digest, whole_row, whole_text
 from casewatch.sources.scratch import lookup_table, materialize
 
@@ -41,11 +42,12 @@ def copy_groups(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256) ->
     suspects = _with_content(_mark_repeats(texts, digests).where("may_repeat"), digest)
     groups = _combine(
         suspects.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)}),
-        [F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")],
+        exprs("max(keep_id) AS keep_id", "sum(group_size) AS group_size", "max(slot) AS slot"),
         salts,
     )
 
-    # Combining has shown which digests stand for one content only. Just the others need it to find their group.
+    # All rows of a repeated slot have been compared in full. So they find their group by slot and digest, and need
+    # their content again only where that comparison has shown a digest to stand for several.
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
     groups = lookup_table(groups.withColumn("content", F.when(collides, F.col("content")).otherwise("")))
     colliding = groups.where("content != ''").select("digest", F.lit(True).alias("collides")).distinct()
@@ -55,7 +57,7 @@ def copy_groups(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256) ->
         members = _with_content(texts, digest).join(lookup_table(colliding), "digest", "left")
         members = members.withColumn("content", F.expr("if(collides, content, '')"))
 
-    return members.join(groups, ["digest", "content"], "left").selectExpr(
+    return members.join(groups, ["slot", "digest", "content"], "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(group_size, 1) AS group_size",

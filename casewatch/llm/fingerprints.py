@@ -20,7 +20,7 @@ from casewatch.sources.files import unique_name
 from casewatch.sources.scratch import materialize
 
 # A lexicon up to this size is sent to every task. A larger one is joined.
-BROADCAST_TERMS = 1 << 20
+BROADCAST_TERMS = 1 << 19
 
 # The signature of a subset of which a text has no term.
 _BLANK = ""
@@ -88,13 +88,14 @@ def _with_lexicon_terms(rows: DataFrame, lexicon: DataFrame, every: str, kept: s
     """Add the column `kept`: those of the terms in `every` that the lexicon has."""
     size = lexicon.count()
     if size <= BROADCAST_TERMS:
-        # The lexicon becomes a hash table in a single value, so texts are neither exploded nor shuffled.
+        # The lexicon becomes a hash table in a single constant, so texts are neither exploded nor shuffled.
         slots = size // 2 + 1
-        filled = lexicon.groupBy(F.pmod("term", F.lit(slots)).alias("id")).agg(F.collect_list("term").alias("terms"))
-        table = rows.sparkSession.range(slots).join(filled, "id", "left")
-        table = table.agg(F.sort_array(F.collect_list(F.struct("id", "terms"))).getField("terms").alias("table"))
-        lookup = f"filter(`{every}`, term -> array_contains(`{kept}`[int(pmod(term, {slots}))], term))"
-        return rows.withColumn(kept, materialize(table).scalar()).withColumn(kept, F.expr(lookup))
+        filled = lexicon.groupBy(F.pmod("term", slots).alias("id")).agg(F.collect_list("term").alias("terms"))
+        in_order = F.sort_array(F.collect_list(F.struct("id", "terms"))).getField("terms")
+        (written,) = rows.sparkSession.range(slots).join(filled, "id", "left").agg(F.to_json(in_order)).first()
+        table = F.from_json(F.lit(written), "array<array<bigint>>")
+        found = F.filter(every, lambda term: F.array_contains(table[F.pmod(term, slots).cast("int")], term))
+        return rows.withColumn(kept, found)
 
     key = unique_name("key")
     rows = rows.withColumn(key, F.struct(F.xxhash64(every), F.hash(every)))

@@ -64,7 +64,8 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """`joint` is the depth of the innermost element that holds both this block and the one before."""
+    """Inline furniture counts among the `link_chars`. `joint` is the depth of the innermost element that holds both
+    this block and the one before."""
 
     text: str
     link_chars: int
@@ -166,12 +167,14 @@ class _Reader(HTMLParser):
             return
         top = self._stack[-1]
         unread = top.unread or tag in _UNREAD_TAGS or _is_hidden(attributes)
-        element, depth = top.element, top.depth
+        element, depth, link = top.element, top.depth, top.link
         if tag in _BLOCK_TAGS:
             element, depth = Element(tag, element, len(self._page.blocks)), depth + 1
             element.furniture, element.content = _is_furniture(tag, attributes), _is_content(tag, attributes)
             self._page.elements.append(element)
-        self._stack.append(_Open(tag, element, depth, unread, top.link or tag == "a" and "href" in attributes))
+        else:
+            link = link or tag == "a" and "href" in attributes or _is_furniture(tag, attributes)
+        self._stack.append(_Open(tag, element, depth, unread, link))
         self._open_tags[tag] += 1
 
     def _end_block(self) -> None:

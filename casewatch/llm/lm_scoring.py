@@ -136,7 +136,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row = (
         F.col("row")
         .withField("n_tokens", F.col("n_tokens"))
-        .withField("n_known", F.expr("n_tokens - n_rare + coalesce(rare_known, 0)"))
+        .withField("n_known", F.expr(f"if({model.total} > 0, n_tokens - n_rare + coalesce(rare_known, 0), 0)"))
         .withField("base_score", log_counts - F.col("n_tokens") * log10(model.total + model.distinct + 1))
         .withField("score", log_counts + F.col("log_symbols"))
     )

@@ -4,7 +4,7 @@ Ids are replaced by their rank in the corpus's frequencies, so that most take on
 A corpus folder holds:
 
     ranks/              Parquet: `rank`, `token_id`, `occurrences`
-    tokens/NNNNNN.svb   frames of whole documents; the files follow each other in the order of their names
+    tokens/<n>.svb      frames of whole documents; the files follow each other in the order of their names
     index/              Parquet: `file`, `offset`, `n_bytes`, `n_tokens` and `start` of every frame; written last
 
 A frame is, in little-endian order: the header below; per document an int64 id, then per document a uint32 count of
@@ -20,6 +20,7 @@ from array import array
 from collections.abc import Iterator
 from itertools import batched, chain
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +91,7 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
     location = Files(spark, folder).absolute(f"{folder}/tokens")
 
     def read(parts: Batches) -> Iterator[dict[str, object]]:
-        system, path = FileSystem.from_uri(location)
+        system, path = _file_system(location)
         for frame in chain.from_iterable(part.to_pylist() for part in parts):
             with system.open_input_file(f"{path}/{frame['file']}") as file:
                 doc_ids, numbers, offsets = unpack_frame(file.read_at(frame["n_bytes"], frame["offset"]))
@@ -158,11 +159,16 @@ def _encode_once(docs: DataFrame, definition: str, end_id: int, width: np.dtype)
     return docs.sparkSession.read.schema(schema).parquet(folder)
 
 
+def _file_system(location: str) -> tuple[FileSystem, str]:
+    """Pyarrow's file system and path for a location as Hadoop spells it."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def _write_file(parts: Batches, location: str, ranks: np.ndarray, width: np.dtype) -> Iterator[dict[str, object]]:
     """Write one partition under a hidden name and rename it, so that a task that is run again does no harm."""
-    system, path = FileSystem.from_uri(location)
+    system, path = _file_system(location)
     number = TaskContext.get().partitionId()
-    name, draft = f"{number:06d}.svb", f"{path}/{unique_name('.draft')}"
+    name, draft = f"{number:08d}.svb", f"{path}/{unique_name('.draft')}"
     sizes, tokens = [], []
     with system.open_output_stream(draft) as file:
         for part in parts:
