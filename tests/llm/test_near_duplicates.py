@@ -68,7 +68,8 @@ def test_signatures_agree_as_often_as_the_weighted_sets_overlap(one, other):
 def test_a_signature_does_not_depend_on_the_texts_beside_it():
     texts = ["", "one", prose(1, 300), "ha " * 500, *(prose(seed, 20) for seed in range(60))]
     together = dart_minhash(shingle_sets(pa.array(texts), 5), 120)
-    assert all((dart_minhash(shingle_sets(pa.array([text]), 5), 120) == row).all() for text, row in zip(texts, together))
+    for text, row in zip(texts, together):
+        assert (dart_minhash(shingle_sets(pa.array([text]), 5), 120) == row).all()
 
 
 def test_a_similarity_exactly_at_the_threshold_links():

@@ -80,7 +80,8 @@ def test_a_wrapper_is_no_furniture_and_a_teaser_no_article():
 
 
 def test_references_white_space_and_breaks():
-    page = "<article><header><h1>A&amp;B</h1><p>By me</header><p> x&nbsp;&lt;y&#62;\n <b>bo</b>ld<br>on<br> <br>&#x1F600;"
+    page = "<article><header><h1>A&amp;B</h1><p>By me</header>"
+    page += "<p> x&nbsp;&lt;y&#62;\n <b>bo</b>ld<br>on<br> <br>&#x1F600;"
     assert extracted(page) == ["A&B", "x <y> bold on", "\U0001f600"]
 
 
@@ -115,7 +116,8 @@ def test_odd_pages_have_no_text(spark):
 
 @pytest.fixture(scope="module")
 def text_model(spark):
-    rows = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "Le fleuve est monté.", "fr"), (4, GERMAN, None), (5, None, "en")]
+    rows = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "Le fleuve est monté.", "fr")]
+    rows += [(4, GERMAN, None), (5, None, "en")]
     return fit_text_model(with_clashing_columns(documents(spark, rows)))
 
 

@@ -47,8 +47,8 @@ def test_the_mix_has_half_as_many_words_again(outputs):
 
 def test_every_row_of_the_mix_is_tokenised(outputs):
     library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
-    expected = Counter((row["doc_id"], *library.encode(row["text"], add_special_tokens=False).ids) for row in outputs[4])
-    assert Counter((row["doc_id"], *row["token_ids"]) for row in outputs[5]) == expected
+    expected = [(row["doc_id"], *library.encode(row["text"], add_special_tokens=False).ids) for row in outputs[4]]
+    assert Counter((row["doc_id"], *row["token_ids"]) for row in outputs[5]) == Counter(expected)
 
 
 def test_no_rows(spark, tmp_path):
