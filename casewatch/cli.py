@@ -15,7 +15,7 @@ from casewatch.sources.database import Database
 from casewatch.sources.tables import Tables
 
 # How an option's text becomes a value, by the annotation of its parameter. All others stay text.
-_CONVERTERS = {"int": int, "date": date.fromisoformat, "Database | None": Database}
+_CONVERTERS = {"int": int, "float": float, "date": date.fromisoformat, "Database | None": Database}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -53,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:
                 option, convert = f"--{parameter.name.replace('_', '-')}", _CONVERTERS.get(parameter.annotation, str)
-                command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+                reading = {"action": "store_true"} if parameter.annotation == "bool" else {"type": convert}
+                command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
 
     sql = commands.choices["sql"]
     sql.add_argument("query")

@@ -1,40 +1,53 @@
 """Strict reading of untrusted JSON text through Spark's variant type.
 
 A struct schema alone cannot tell an absent key from a null or from a value of the wrong kind; a variant can.
-`parsed` makes the variant column `document`, and the other functions read typed values from it by paths such
-as `.patient.drug`. Two habits of Spark's parser are corrected on the way:
+`with_document` makes the variant column `document`, and the other functions read typed values from it by paths such
+as `.patient.drug`. Some habits of Spark's parser are corrected on the way:
 
 * It ignores whatever follows the first value. So the text is parsed as a list together with an end mark,
   which is only reached if the text is exactly one value.
-* It respells numbers, turning the code `1.0` into `1`. So numbers with a fraction or exponent are quoted first.
+* It respells numbers, turning the code `1.0` into `1`. So all but short integers are quoted first.
+* It refuses a whole text for one key that is given twice. So it is told to take the last value.
+* It refuses a whole text for one value that is nested too deeply. So such values are folded into strings, and only
+  their brackets are checked.
 """
 
-_END_MARK = "casewatch:end"
-_NUMBER_MARK = "casewatch:number:"
+import secrets
 
-_MAY_HOLD_FRACTION = r"\d[.eE][\deE+-]++\s*+[,}\]]"
+from pyspark.sql import DataFrame
+
+# No text can hold this mark, as it is drawn anew by each process and is never written out.
+_MARK = secrets.token_hex(12)
+
+_MAY_BE_RESPELLED = r"\d(?:[.eE][\deE+-]++\s*+[,}\]]|\d{18})"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)'
-_FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|-?\d{{1,18}}+(?![\d.eE]))*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+
+# Values are folded at this depth if the parser, whose own limit is 1,000, has refused the text.
+_FOLD_DEPTH = 200
+_BRACKET_OR_FILLING = rf'\G(?:[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++)'
 
-# How `parsed` treats numbers with a fraction or exponent.
+# How `with_document` treats the numbers that Spark would respell.
 NUMBERS_AS_VALUES = None  # cheapest, where their spelling doesn't matter
 NUMBERS_AS_TEXT = ""  # `text_at` gives them as written
-NUMBERS_RESTORABLE = _NUMBER_MARK  # `json_text` gives them as written
+NUMBERS_RESTORABLE = f"{_MARK}="  # `json_text` gives them as written
 
 
-def parsed(text: str, numbers: str | None = NUMBERS_AS_TEXT) -> str:
-    """A select item that adds `document`, which is null if the text is null or not JSON.
+def with_document(rows: DataFrame, text: str, numbers: str | None = NUMBERS_AS_TEXT) -> DataFrame:
+    """Add `document`, which is null if the text is null or not JSON. This sets the session to allow repeated keys.
 
     It is a one-row generator, because Spark would copy a plain expression into every later filter and
     parse the text once for each.
     """
-    listed = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = f"""concat('[', {text}, ',"{_MARK}"]')"""
+    quoted = f"""regexp_replace({listed}, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"{numbers or ""}$2"')"""
     if numbers is not NUMBERS_AS_VALUES:
-        quoted = f"""regexp_replace({listed}, r'{_UP_TO_FRACTION}{_FRACTION}', '$1"{numbers}$2"')"""
-        listed = f"IF({listed} RLIKE r'{_MAY_HOLD_FRACTION}', {quoted}, {listed})"
-    is_whole = f"try_variant_get(candidate, '$[1]', 'string') = '{_END_MARK}'"
-    return f"explode_outer(filter(array(try_parse_json({listed})), candidate -> {is_whole})) AS document"
+        listed = f"IF({listed} RLIKE r'{_MAY_BE_RESPELLED}', {quoted}, {listed})"
+    candidate = f"coalesce(try_parse_json({listed}), try_parse_json({_folded(quoted)}))"
+    is_whole = f"try_variant_get(candidate, '$[1]', 'string') = '{_MARK}'"
+    return rows.selectExpr("*", f"explode_outer(filter(array({candidate}), candidate -> {is_whole})) AS document")
 
 
 def value_at(path: str, schema: str) -> str:
@@ -69,4 +82,24 @@ def strings_among(variants: str) -> str:
 
 def json_text(variant: str) -> str:
     """A piece of a document parsed with `NUMBERS_RESTORABLE`, as JSON text again."""
-    return f"""regexp_replace(to_json({variant}), '"{_NUMBER_MARK}([^"]++)"', '$1')"""
+    parts = f"""split(to_json({variant}), '"{_MARK}<|>{_MARK}"')"""
+    unfolded = f"array_join(transform({parts}, (part, n) -> IF(n % 2 = 0, part, string(unhex(part)))), '')"
+    return f"""regexp_replace({unfolded}, '"{NUMBERS_RESTORABLE}([^"]++)"', '$1')"""
+
+
+def _folded(text: str) -> str:
+    """The text with each list or object beyond `_FOLD_DEPTH` as a marked string; null if it has none."""
+    opens, closes = "tokens[at] IN ('[', '{')", "tokens[at] IN (']', '}')"
+    cuts = f"""aggregate(
+        sequence(0, size(tokens) - 1),
+        struct(0 AS depth, array(0) AS cuts),
+        (state, at) -> struct(
+            state.depth + int({opens}) - int({closes}) AS depth,
+            CASE WHEN state.depth = {_FOLD_DEPTH} AND {opens} THEN concat(state.cuts, array(at))
+                 WHEN state.depth = {_FOLD_DEPTH + 1} AND {closes} THEN concat(state.cuts, array(at + 1))
+                 ELSE state.cuts END AS cuts)).cuts"""
+    part = "array_join(slice(tokens, cut + 1, coalesce(get(cuts, n + 1), size(tokens)) - cut), '')"
+    parts = f"""transform(cuts, (cut, n) -> IF(n % 2 = 0, {part}, '"{_MARK}<' || hex({part}) || '>{_MARK}"'))"""
+    joined = f"transform(array({cuts}), cuts -> IF(size(cuts) > 1, array_join({parts}, ''), NULL))[0]"
+    tokens = f"regexp_extract_all({text}, r'{_BRACKET_OR_FILLING}', 0)"
+    return f"transform(array({tokens}), tokens -> IF(size(tokens) > {2 * _FOLD_DEPTH}, {joined}, NULL))[0]"

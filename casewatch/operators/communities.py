@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from casewatch.functions import exprs
 from casewatch.sources.scratch import lookup_table, materialize
 
+# Sums of modularity differ by less than this from one order of summing to another.
+_ROUNDING = 1e-12
+
 
 class _Split(NamedTuple):
     """`nodes` has each `node`, its `strength`, its `community` and the `preferred` one."""
@@ -22,11 +25,11 @@ class _Split(NamedTuple):
     modularity: float
 
 
-def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
+def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.0) -> DataFrame:
     """Split the undirected graph with edges `a`, `b`, `weight`, in which a pair may come more than once.
 
     Returns `node`, `community` (named by its strongest node), the node's `strength`, and the part of it that
-    stays `inside` the community. Two moves alternate while they gain at least `min_gain` of modularity: whole
+    stays `inside` the community. Two moves alternate while they gain more than `min_gain` of modularity: whole
     communities merge, and single nodes change sides. A move that loses is undone. Nothing is random.
     A `resolution` above 1 gives smaller communities.
     """
@@ -48,9 +51,9 @@ def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float
         nodes = _assess(arcs, membership, density)
         split = _Split(nodes, (nodes.selectExpr("sum(surplus)").first()[0] or 0.0) / total)
         gain = split.modularity - best.modularity
-        if gain > 0:
+        if gain > _ROUNDING:
             best = split
-        return gain >= min_gain
+        return gain > min_gain + _ROUNDING
 
     while adopt(_merge_communities(arcs, best.nodes, density)):
         while adopt(best.nodes.selectExpr("node", "strength", "preferred AS community")):

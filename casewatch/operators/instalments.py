@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from casewatch.sources.scratch import new_folder
+
 INSTALMENTS = 3
 
 
@@ -13,3 +15,10 @@ def instalment_number(rows: DataFrame, arrival: str, instalments: int = INSTALME
     shares = ", ".join(f"{number / instalments}D" for number in range(1, instalments + 1))
     ends = rows.selectExpr(f"percentile_approx({order}, array({shares}))").first()[0] or []
     return f"({' + '.join(f'IF({order} > {end}L, 1, 0)' for end in ends[:-1]) or 0})"
+
+
+def stored_by_instalment(rows: DataFrame) -> DataFrame:
+    """Write rows once, partitioned by their `instalment`, so that a filter on it reads only that one's files."""
+    folder = new_folder(rows.sparkSession, "instalments")
+    rows.write.partitionBy("instalment").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from casewatch.sources.scratch import lookup_table, materialize
 
+# The sets of a basket are extended in one task for each so many of its items.
+SLICE_ITEMS = 32
+
 
 def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """The sets of 2 to `max_size` items that lie in at least `min_count` baskets.
 
     `members` has distinct rows of `basket` and `item`. Returns sorted `items`, their `count`, and the product of
     the items' own counts as `count_product`. A basket is only gathered with its frequent items, of which there are
-    at most rows / `min_count`. Equal baskets are handled once, and only frequent sets are extended.
+    at most rows / `min_count`. Equal baskets are handled once, and only frequent sets are extended. Each level
+    is stored, and the sets of a large basket are dealt over many tasks before they are extended.
     """
     items = lookup_table(members.groupBy("item").count().where(f"count >= {min_count:d}"))
     baskets = materialize(
@@ -29,23 +33,31 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFram
         .where("size(content) > 1")
         .groupBy("content")
         .agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS copies"))
+        .selectExpr("*", f"int(ceil(size(content) / {SLICE_ITEMS})) AS slices")
     )
-    found = baskets.selectExpr("basket", "posexplode(content) AS (pos, item_1)")
+    found = baskets.selectExpr("basket", "slices", "posexplode(content) AS (pos, item_1)")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without a fixed number, Spark would put the slices, which are small in bytes, back into one task.
+    sliced = baskets.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice").drop("slices")
+    sliced = sliced.repartition(tasks, "basket", "slice").hint("shuffle_hash")
     levels = []
     for size in range(2, max_size + 1):
         chosen = [f"item_{place}" for place in range(1, size + 1)]
         extended = (
-            found.join(baskets, "basket")
+            found.selectExpr("*", f"int(pmod(xxhash64({', '.join(chosen[:-1])}), slices)) AS slice")
+            .repartition(tasks, "basket", "slice")
+            .join(sliced, ["basket", "slice"])
             .where("pos + 1 < size(content)")
             .selectExpr("* EXCEPT (pos)", "explode(sequence(pos + 1, size(content) - 1)) AS pos")
-            .selectExpr("* EXCEPT (content)", f"content[pos] AS {chosen[-1]}")
+            .selectExpr("* EXCEPT (content, slice)", f"content[pos] AS {chosen[-1]}")
         )
         if levels:
             # A set can only be frequent if its last two items are frequent together.
             extended = extended.join(levels[0].toDF(*chosen[-2:], "count"), chosen[-2:], "left_semi")
         level = extended.groupBy(*chosen).agg(F.expr("sum(copies) AS count")).where(f"count >= {min_count:d}")
         levels.append(lookup_table(level))
-        found = extended.join(levels[-1], chosen, "left_semi").drop("copies")
+        if size < max_size:
+            found = materialize(extended.join(levels[-1], chosen, "left_semi").drop("copies"))
 
     sets = (level.selectExpr(f"array({', '.join(level.columns[:-1])}) AS items", "count") for level in levels)
     return (

@@ -15,6 +15,8 @@ from casewatch.operators.records import HEADER_COLUMNS, IS_UNREADABLE, PATIENT_C
 from casewatch.schemas import REPORT_TABLES, SCHEMAS
 from casewatch.session import in_parallel
 from casewatch.sources.files import Files, unique_name
+from casewatch.sources.parts import Parts, even_parts, part_size, parts_of
+from casewatch.sources.scratch import lookup_table
 from casewatch.sources.store import Store
 from casewatch.sources.versions import Version
 
@@ -24,7 +26,7 @@ class Load:
 
     `records` has `batch_id`, `record_id` (unique in its batch) and `payload`. `batches` has `batch_id` and
     `drug_name`; it names the runs and may list batches without records. `rule` decides which copies get in.
-    A store that doesn't exist yet is created.
+    Records with an id that the store has barred are skipped. A store that doesn't exist yet is created.
 
     `run` publishes two versions of the store: one that logs the runs as started, and one that adds all rows and
     completes the runs. A `name` stands for the input. A later load of the same name does nothing if this one
@@ -78,33 +80,56 @@ class StartedLoad:
         self._store, self._version, self._audit = store, version, audit
         self._files = Files(store.spark, store.root)
         # Earlier work only holds for the stored reports it was checked against, so they are part of its address.
-        basis = json.dumps([audit.label, *(version.folders[table] for table in REPORT_TABLES)])
-        self._work_folder = store.path(f"loads/{hashlib.sha256(basis.encode()).hexdigest()[:32]}")
+        basis = json.dumps([audit.label, *(version.folders.get(table) for table in (*REPORT_TABLES, "barred"))])
+        self._work_folder = f"loads/{hashlib.sha256(basis.encode()).hexdigest()[:32]}"
 
         self._records = self._staged("records", _cleaned(raw))
-        verdicts = rule(self._records, self._stored("reports"))
-        self._verdicts = self._staged("verdicts", _with_slots(verdicts, self._records, audit.open_runs(version)))
+        verdicts = _with_slots(self._judged(rule), self._records, audit.open_runs(version))
+        self._verdicts = self._staged("verdicts", verdicts)
         self._followups = self._verdicts.where("reason = 'followup'")
-        self._rewrites_tables = not self._followups.isEmpty()
+        self._old_parts, self._new_parts = self._plan_parts()
 
     def write(self, table: str) -> str:
         """Write one table's rows to a folder that no reader sees yet, and return it."""
         folder = self._finished_attempt(table)
         if folder is None:
             folder = f"{self._work_folder}/{table}/{unique_name('rows')}"
-            self._rows(table).write.parquet(folder)
-        return folder.removeprefix(f"{self._store.root}/")
+            if table in REPORT_TABLES:
+                self._store.write_parts(self._rows(table), self._new_parts, folder)
+            else:
+                self._rows(table).write.parquet(self._store.path(folder))
+        return folder
 
     def finish(self) -> None:
         """Write the remaining tables and publish them all together with the completed runs."""
         tables = [*REPORT_TABLES, "rejects", "etl_runs"]
         written = dict(zip(tables, in_parallel(self._store.spark, self.write, tables)))
         version = self._audit.closing(self._version, written.pop("etl_runs"))
-        if self._rewrites_tables:
-            version = version.replacing({table: written.pop(table) for table in REPORT_TABLES})
-        self._store.publish(version.adding(written))
+        version = version.adding({"rejects": written.pop("rejects")})
+        version = self._store.swapping_parts(version, self._old_parts, self._new_parts, written)
+        self._store.publish(self._store.tidied(version))
         self._files.remove_temporary_folders()
 
+    def _judged(self, rule: Rule) -> DataFrame:
+        """The rule only meets the stored reports with an incoming id, so a small feed never shuffles the store."""
+        incoming = lookup_table(self._records.select("safety_report_id").distinct())
+        stored = self._store.read(self._version.folders["reports"], SCHEMAS["reports"])
+        records = self._records
+        if "barred" in self._version.folders:
+            barred = self._store.barred_ids(self._version).join(incoming, "safety_report_id", "left_semi")
+            records = records.join(lookup_table(barred), "safety_report_id", "left_anti")
+        return rule(records, stored.join(incoming, "safety_report_id", "left_semi"))
+
+    def _plan_parts(self) -> tuple[set[int], Parts]:
+        """The parts that follow-ups replace, and the parts to write: their successors, and more for new reports."""
+        new_id = f"IF(reason = 'new', {slot_key('report_slot', self._version.notes['last_keys']['report_id'])}, NULL)"
+        lowest, highest, added, followups = self._verdicts.selectExpr(
+            f"min({new_id})", f"max({new_id})", "count_if(reason = 'new')", "count_if(reason = 'followup')"
+        ).first()
+        old = self._store.parts_holding(self._version, self._followups) if followups else set()
+        size = part_size(added + sum(parts_of(self._version).values()))
+        return old, self._store.successors(self._version, old) | even_parts(lowest, highest, added, size)
+
     def _rows(self, table: str) -> DataFrame:
         if table == "etl_runs":
             judged = self._verdicts.selectExpr("batch_id", "reason = 'overflow' AS rejected")
@@ -115,24 +140,23 @@ class StartedLoad:
             return rejects.withColumn("load_name", F.lit(self._audit.label)).selectExpr(*SCHEMAS[table])
         accepted = self._records.join(self._verdicts.where("reason != 'overflow'"), RECORD_KEY)
         rows = _table_rows(accepted, table, self._version.notes["last_keys"])
-        if self._rewrites_tables:
-            return rows.unionByName(self._stored(table).join(self._followups, "report_id", "left_anti"))
+        if self._old_parts:
+            stored = self._store.read_parts(self._version, table, self._old_parts)
+            return rows.unionByName(stored.join(self._followups, "report_id", "left_anti"))
         return rows
 
-    def _stored(self, table: str) -> DataFrame:
-        return self._store.read(self._version.folders[table], SCHEMAS[table])
-
     def _staged(self, step: str, rows: DataFrame) -> DataFrame:
-        folder = self._finished_attempt(step)
-        if folder is None:
-            folder = self._files.temporary_folder(f"{self._work_folder}/{step}", "rows")
-            rows.write.parquet(folder)
-        return self._store.spark.read.schema(rows.schema).parquet(folder)
+        if folder := self._finished_attempt(step):
+            path = self._store.path(folder)
+        else:
+            path = self._files.temporary_folder(self._store.path(f"{self._work_folder}/{step}"), "rows")
+            rows.write.parquet(path)
+        return self._store.spark.read.schema(rows.schema).parquet(path)
 
     def _finished_attempt(self, step: str) -> str | None:
         parent = f"{self._work_folder}/{step}"
-        attempts = (f"{parent}/{name}" for name in self._files.names_in(parent))
-        return next((attempt for attempt in attempts if self._files.exists(f"{attempt}/_SUCCESS")), None)
+        attempts = (f"{parent}/{name}" for name in self._files.names_in(self._store.path(parent)))
+        return next((each for each in attempts if self._files.exists(self._store.path(f"{each}/_SUCCESS"))), None)
 
 
 def _cleaned(raw: DataFrame) -> DataFrame:

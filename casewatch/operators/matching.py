@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-# Up to this many terms are tried one by one in the scan of the drug rows. Longer lists are joined.
-INLINE_TERMS = 64
+from casewatch.sources.scratch import lookup_table
 
-# In the join, a term is looked up by at most this many of its first characters.
+# A term is looked up by at most this many of its first characters.
 ANCHOR_LENGTH = 4
 
 _LOWERED_NAMES = ("lower(generic_name) AS generic_text", "lower(medicinal_product) AS product_text")
@@ -26,30 +22,27 @@ def match_terms(drugs: DataFrame, terms: DataFrame) -> DataFrame:
     """Pair drug rows with the rows of `terms` whose lower-case `term` is in their generic or product name.
 
     Terms are plain text, not patterns, and may lie inside a word. A row that has the term in both names is
-    paired once. `drugs` may be a stream.
+    paired once. Names repeat a great deal, so only their distinct pairs are searched, and the finds are joined back.
+    A stream has no end at which its names would be known, so its rows are searched as they come.
     """
-    listed = terms.take(INLINE_TERMS + 1)
-    lowered = drugs.selectExpr("*", *_LOWERED_NAMES)
-    if 0 < len(listed) <= INLINE_TERMS:
-        as_json = json.dumps([row.asDict() for row in dict.fromkeys(listed)])
-        # Naming the two texts in the generator makes Spark lower them once per row instead of once per term.
-        has_name = F.expr("generic_text IS NOT NULL OR product_text IS NOT NULL")
-        constant = F.from_json(F.lit(as_json), ArrayType(terms.schema))
-        candidates = lowered.select("*", F.inline(F.when(has_name, constant)))
-    else:
-        candidates = _join_by_anchor(lowered, terms.distinct())
-    matched = candidates.where("contains(generic_text, term) OR contains(product_text, term)")
-    return matched.drop("generic_text", "product_text")
-
-
-def _join_by_anchor(lowered: DataFrame, terms: DataFrame) -> DataFrame:
-    """An equi-join from each short piece of a name to the terms that begin with it."""
+    if drugs.isStreaming:
+        return _containing(drugs, terms)
+    found = _containing(drugs.select("generic_name", "medicinal_product").distinct(), terms)
+    found = lookup_table(found.withColumnsRenamed({"generic_name": "found_name", "medicinal_product": "found_product"}))
+    same_names = F.expr("generic_name <=> found_name AND medicinal_product <=> found_product")
+    return drugs.join(found, same_names).drop("found_name", "found_product")
+
+
+def _containing(names: DataFrame, terms: DataFrame) -> DataFrame:
+    """An equi-join from each short piece of a name to the terms that begin with it, for any number of terms."""
     anchored = terms.selectExpr("*", f"left(term, {ANCHOR_LENGTH}) AS anchor")
     lengths = anchored.selectExpr("collect_set(length(anchor))").first()[0] or [ANCHOR_LENGTH]
-    pieces = ", ".join(
-        f"transform(sequence(0, coalesce(length({text}), 0)), at -> substr({text}, at + 1, {length}))"
-        for text in ("generic_text", "product_text")
-        for length in lengths
+    both = "concat_ws(' ', generic_text, product_text)"
+    pieces = ", ".join(f"regexp_extract_all({both}, '(?s)(?=(.{{{length}}}))')" for length in lengths)
+    return (
+        names.selectExpr("*", *_LOWERED_NAMES)
+        .selectExpr("*", f"explode(array_distinct(concat({pieces}))) AS anchor")
+        .join(anchored.distinct(), "anchor")
+        .where("contains(generic_text, term) OR contains(product_text, term)")
+        .drop("anchor", "generic_text", "product_text")
     )
-    anchors = lowered.selectExpr("*", f"explode(array_distinct(concat({pieces}))) AS anchor")
-    return anchors.join(anchored, "anchor").drop("anchor")

@@ -14,6 +14,11 @@ MAX_ATTEMPTS = 3
 ANSWER_KEY = ["batch_id", "page_no", "attempt"]
 
 
+def requested_answers(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """The answers that can decide a page. Later pages and surplus attempts change nothing."""
+    return pages.where(f"page_no BETWEEN 0 AND {max_pages - 1} AND attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
+
+
 def parse_answers(pages: DataFrame, numbers: str | None = documents.NUMBERS_RESTORABLE) -> DataFrame:
     """Add `failed`, the JSON texts in `results`, and their number as `size`.
 
@@ -21,7 +26,7 @@ def parse_answers(pages: DataFrame, numbers: str | None = documents.NUMBERS_REST
     body is not JSON. Only an answer with status 200 has results.
     """
     elements = documents.value_at(".results", "array<variant>")
-    return pages.selectExpr("*", documents.parsed("IF(http_status = 200, body, NULL)", numbers)).selectExpr(
+    return documents.with_document(pages, "IF(http_status = 200, body, NULL)", numbers).selectExpr(
         *ANSWER_KEY,
         "http_status",
         "http_status IS NULL OR http_status = 429 OR (http_status = 200 AND document IS NULL) AS failed",
@@ -64,11 +69,7 @@ def kept_records(batches: DataFrame, pages: DataFrame, max_pages: int = MAX_PAGE
 
     Returns `batch_id`, `record_id` (the position in the batch, from 0) and `payload`.
     """
-    wanted = (
-        pages.where(f"page_no BETWEEN 0 AND {max_pages - 1} AND attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
-        .join(batches, "batch_id", "left_semi")
-        .dropDuplicates(ANSWER_KEY)
-    )
+    wanted = requested_answers(pages, max_pages).join(batches, "batch_id", "left_semi").dropDuplicates(ANSWER_KEY)
     answers = materialize(parse_answers(wanted))
     kept_pages = lookup_table(
         paging_state(answers, max_pages)

@@ -51,7 +51,8 @@ def top_comedications(cohort: DataFrame, drugs: DataFrame, limit: int = TOP_COME
     """`slug`, `rank`, `co_drug` and `co_occurrences`, the number of distinct reports."""
     counts = (
         _suspect(cohort)
-        .join(drug_names(drugs, IS_CONCOMITANT, "co_drug").distinct(), "report_id")
+        .join(drug_names(drugs, IS_CONCOMITANT, "co_drug"), "report_id")
+        .distinct()
         .groupBy("slug", "co_drug")
         .agg(F.expr("count(*) AS co_occurrences"))
     )

@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from casewatch.codes import IS_SUSPECT
 from casewatch.functions import exprs
 from casewatch.operators.cohorts import drug_names, reaction_terms
+from casewatch.operators.instalments import instalment_number, stored_by_instalment
 from casewatch.operators.pairing import pair_in_reports
+from casewatch.session import in_parallel
 from casewatch.sources.results import CountTable
+from casewatch.sources.scratch import lookup_table, materialize, unseen
 from casewatch.sources.tables import Tables
 
 _LEDGER = {"report_id": "bigint"}
@@ -30,34 +33,40 @@ class ReactionCounts:
     def rows(self) -> DataFrame:
         return self._counts.rows()
 
-    def add(self, condition: Column | str) -> None:
-        """Count the reports that meet the condition and were never counted before."""
-        reports = self._tables.reports.where(condition)
-        self._book("added", reports.join(self._ledger("added"), "report_id", "left_anti"), sign=1)
+    def add(self, condition: Column | str = "true", instalments: int = 1) -> None:
+        """Count the reports that meet the condition and were never counted, in instalments by time of loading."""
+        reports = self._tables.reports.where(condition).join(self._ledger("added"), "report_id", "left_anti")
+        self._book("added", reports, 1, instalments)
 
     def withdraw(self, requests: DataFrame) -> None:
         """Take out the reports whose `safety_report_id` is requested and that are counted now."""
-        reports = (
-            self._tables.reports.join(requests.select("safety_report_id").distinct(), "safety_report_id")
-            .join(self._ledger("added"), "report_id", "left_semi")
-            .join(self._ledger("withdrawn"), "report_id", "left_anti")
-        )
-        self._book("withdrawn", reports, sign=-1)
+        requested = lookup_table(requests.select("safety_report_id").distinct())
+        reports = lookup_table(self._tables.reports.join(requested, "safety_report_id").select(*_LEDGER))
+        counted = self._ledger("added").join(reports, "report_id", "left_semi")
+        self._book("withdrawn", counted.join(unseen(reports, self._ledger("withdrawn")), "report_id"), -1, 1)
 
     def _ledger(self, name: str) -> DataFrame:
         return self._counts.read(self._counts.current().folders.get(name, []), _LEDGER)
 
-    def _book(self, ledger: str, reports: DataFrame, sign: int) -> None:
-        version = self._counts.current()
-        entries = self._counts.stage(ledger, reports.select(*_LEDGER))
-        booked = self._counts.read([entries], _LEDGER)
+    def _book(self, ledger: str, reports: DataFrame, sign: int, instalments: int) -> None:
+        """The child tables are read once, and what each instalment changes is stored before the first is merged."""
+        number = instalment_number(reports, "created_at", instalments) if instalments > 1 else "0"
+        booked = lookup_table(reports.selectExpr("report_id", f"{number} AS instalment"))
         # Keys grow from load to load, so their range lets the scans skip the files of all other loads.
         lowest, highest = booked.selectExpr("min(report_id)", "max(report_id)").fillna(0).first()
-        names, terms = (
-            rows.where(f"report_id BETWEEN {lowest}L AND {highest}L").join(booked, "report_id", "left_semi")
-            for rows in (drug_names(self._tables.drugs, IS_SUSPECT), reaction_terms(self._tables.reactions))
-        )
-        change = pair_in_reports(booked, names, terms, repeats="count").select(
-            "generic_name", "reaction_term", *exprs(f"{sign} * pairs AS n", f"{sign}L AS report_count")
+
+        def own(rows: DataFrame) -> DataFrame:
+            in_range = rows.where(f"report_id BETWEEN {lowest}L AND {highest}L")
+            return materialize(in_range.join(booked, "report_id", "left_semi"))
+
+        children = drug_names(self._tables.drugs, IS_SUSPECT), reaction_terms(self._tables.reactions)
+        changes = stored_by_instalment(
+            pair_in_reports(booked, *in_parallel(self._tables.spark, own, children), repeats="count")
+            .groupBy("instalment", "generic_name", "reaction_term")
+            .agg(*exprs(f"{sign} * sum(pairs) AS n", f"{sign} * count(*) AS report_count"))
         )
-        self._counts.publish(self._counts.merged(version, change).adding({ledger: entries}))
+        for instalment in range(instalments):
+            due = f"instalment = {instalment}"
+            entries = self._counts.stage(ledger, booked.where(due).select(*_LEDGER))
+            version = self._counts.merged(self._counts.current(), changes.where(due)).adding({ledger: entries})
+            self._counts.publish(self._counts.merging_small(version, ledger, _LEDGER))

@@ -94,7 +94,7 @@ def identify_records(raw: DataFrame, numbers: str | None = documents.NUMBERS_AS_
     # The texts "0" and "false" are ids while the values 0 and false are not; only those rare rows are parsed again.
     is_string = "schema_of_variant(try_variant_get(try_parse_json(payload), '$.safetyreportid')) = 'STRING'"
     return (
-        raw.selectExpr("*", documents.parsed("payload", numbers))
+        documents.with_document(raw, "payload", numbers)
         .selectExpr("*", f"{is_object()} AS is_object", f"{text_at('.safetyreportid')} AS id_text")
         .selectExpr(
             "* EXCEPT (id_text)",

@@ -25,7 +25,7 @@ def search_records(raw: DataFrame, targets: DataFrame, *, require_both: bool = F
         .selectExpr("*", "split_part(term, ' ', 1) AS word")
     )
     found = (
-        raw.selectExpr("record_id", documents.parsed("payload", documents.NUMBERS_AS_VALUES))
+        documents.with_document(raw, "payload", documents.NUMBERS_AS_VALUES)
         .selectExpr("record_id", f"{drug_name_lists()} AS entries")
         .selectExpr(
             "record_id",

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewatch.functions import exprs
 from casewatch.functions.arithmetic import digamma, log_gamma
 
-# For the fit, rows whose n and expected agree to within this share are merged (DuMouchel and Pregibon, 2001).
-# Counts up to 1e11 then leave fewer than a million bins, however many rows there are.
+# To find where the fit starts, rows whose n and expected agree to within this share are merged (DuMouchel and
+# Pregibon, 2001). Counts up to 1e11 then leave fewer than a million bins, however many rows there are.
 BIN_WIDTH = 0.04
 
 # Bound on the logarithm of each shape and rate and on the log-odds of the weight.
@@ -38,7 +41,10 @@ class Prior(NamedTuple):
 
 
 def fit_prior(counts: DataFrame) -> Prior:
-    """The prior under which the rows are likeliest, given that only positive counts are listed."""
+    """The prior under which the rows are likeliest, given that only positive counts are listed.
+
+    A fit to bins, in memory, gets close. From there Spark sums the likelihood over the exact rows, a pass per step.
+    """
     bins = (
         counts.groupBy(*exprs(f"floor(ln(n) / {BIN_WIDTH})", f"floor(ln(expected) / {BIN_WIDTH})"))
         .agg(*exprs("avg(n) AS n", "avg(expected) AS expected", "count(*) AS size"))
@@ -59,7 +65,9 @@ def fit_prior(counts: DataFrame) -> Prior:
         return -np.average(np.logaddexp(*joint) - np.log(positive), weights=size)
 
     *gammas, weight = Prior()
-    return _prior_at(_minimize(loss, np.log([*gammas, weight / (1 - weight)])))
+    start = np.log([*gammas, weight / (1 - weight)])
+    close, inverse = _minimize(lambda points: np.array([loss(point) for point in points]), start)
+    return _prior_at(_minimize(partial(_exact_losses, counts), close, inverse, tolerance=1e-4)[0])
 
 
 def with_ebgm(counts: DataFrame, prior: Prior) -> DataFrame:
@@ -82,28 +90,59 @@ def _prior_at(point: np.ndarray) -> Prior:
     return Prior(*gammas, odds / (1 + odds))
 
 
-def _minimize(loss: Callable[[np.ndarray], float], point: np.ndarray) -> np.ndarray:
-    """BFGS with central differences. When a step finds no descent, it tries once more straight downhill."""
+def _exact_losses(counts: DataFrame, points: np.ndarray) -> np.ndarray:
+    """The mean negative log-likelihood of all rows at each of the points."""
+    joint, positive = [], []
+    for part in "ab":
+        log_zero = f"(-{part}.shape * log1p(expected / {part}.rate))"
+        ways = f"{log_gamma(f'n + {part}.shape')} - {log_gamma(f'{part}.shape')}"
+        joint.append(f"ln({part}.weight) + {ways} + {log_zero} - n * log1p({part}.rate / expected) AS in_{part}")
+        positive.append(f"-{part}.weight * expm1({log_zero})")
+    priors = [
+        {"point": number} | {part: dict(zip(("shape", "rate", "weight"), values)) for part, values in zip("ab", parts)}
+        for number, parts in enumerate(_prior_at(point).components() for point in points)
+    ]
+    gamma = "struct<shape: double, rate: double, weight: double>"
+    listed = F.from_json(F.lit(json.dumps(priors)), f"array<struct<point: int, a: {gamma}, b: {gamma}>>")
+    losses = (
+        counts.select("n", "expected", F.inline(listed))
+        .selectExpr("point", *joint, f"ln({' '.join(positive)}) + {log_gamma('n + 1')} AS scale")
+        .groupBy("point")
+        .agg(F.expr("avg(scale - greatest(in_a, in_b) - log1p(exp(-abs(in_a - in_b))))"))
+    )
+    return np.array([loss for _, loss in sorted(losses.collect())])
+
+
+def _minimize(
+    losses: Callable[[np.ndarray], np.ndarray],
+    point: np.ndarray,
+    inverse: np.ndarray | None = None,
+    tolerance: float = 1e-5,
+) -> tuple[np.ndarray, np.ndarray]:
+    """BFGS with central differences; returns the point and the inverse curvature there.
+
+    When a step finds no descent, it tries once more straight downhill.
+    """
     identity = np.eye(len(point))
+    inverse = identity if inverse is None else inverse
 
-    def slope_at(at: np.ndarray) -> np.ndarray:
-        return np.array([loss(at + nudge) - loss(at - nudge) for nudge in 1e-5 * identity]) / 2e-5
+    def evaluate(at: np.ndarray) -> tuple[float, np.ndarray]:
+        found = losses(np.vstack([at, at + 1e-4 * identity, at - 1e-4 * identity]))
+        return found[0], np.subtract(*found[1:].reshape(2, -1)) / 2e-4
 
-    value, slope, inverse = loss(point), slope_at(point), identity
-    while np.abs(slope).max() > 1e-5:
+    value, slope = evaluate(point)
+    while np.abs(slope).max() > tolerance:
         step = -inverse @ slope
         step /= max(1.0, np.abs(step).max())
-        while np.abs(step).max() > 1e-9 and loss(point + step) > value + 1e-4 * slope @ step:
-            step /= 2
-        lower = loss(point + step)
-        if value - lower < 1e-11:
+        while (tried := evaluate(point + step))[0] > value + 1e-4 * slope @ step and np.abs(step).max() > 1e-7:
+            step /= 4
+        if value - tried[0] < 1e-11:
             if inverse is identity:
                 break
             inverse = identity
             continue
-        point, value, turn = point + step, lower, slope_at(point + step) - slope
-        slope = slope + turn
+        point, turn, (value, slope) = point + step, tried[1] - slope, tried
         if turn @ step > 0:
             mix = identity - np.outer(step, turn) / (turn @ step)
             inverse = mix @ inverse @ mix.T + np.outer(step, step) / (turn @ step)
-    return point
+    return point, inverse

@@ -1,8 +1,8 @@
 """Syndromes: overlapping groups of reaction terms that are reported together.
 
 Terms that share far more reports than chance would give are linked. The communities of that graph are the cores
-of the syndromes, so their number comes from the data. A term belongs to its core and to any other syndrome that
-holds a fair part of its links, in proportion to those links. Reports list too few terms for a topic model to learn
+of the syndromes, so their number comes from the data. A term belongs to every syndrome that holds some of its
+links, in proportion to those links. Reports list too few terms for a topic model to learn
 much from each; counting pairs over all reports does not have that weakness, and needs no fixed vocabulary.
 """
 
@@ -23,25 +23,23 @@ MIN_DEVIANCE = 10.8
 # Above 1, so that a term which two syndromes share doesn't fuse them.
 RESOLUTION = 2.0
 
-# Common terms touch nearly every syndrome. It takes this part of a term's links to make it a member.
-MIN_MEMBERSHIP = 0.1
 
-
-def term_shares(listed: DataFrame) -> DataFrame:
+def term_shares(listed: DataFrame, min_share: float = 0.0, min_gain: float = 0.0) -> DataFrame:
     """`reaction_term`, `syndrome` and `share`, from a stored table of distinct `report_id` and `reaction_term`.
 
     A syndrome is named after its most strongly linked term. A term without links belongs to the null syndrome.
+    Outside its core, a term leaves the syndromes that hold less than `min_share` of its links.
     """
     terms = lookup_table(listed.groupBy("reaction_term").count())
     links = materialize(_links(listed, terms))
-    cores = find_communities(links, RESOLUTION)
+    cores = find_communities(links, RESOLUTION, min_gain)
     linked = (
         links.selectExpr("weight", "stack(2, a, b, b, a) AS (reaction_term, node)")
         .join(cores.selectExpr("node", "community AS syndrome"), "node")
         .groupBy("reaction_term", "syndrome")
         .agg(F.expr("sum(weight) AS weight"))
         .join(cores.selectExpr("node AS reaction_term", "community AS core", "strength"), "reaction_term")
-        .where(f"syndrome = core OR weight >= {MIN_MEMBERSHIP} * strength")
+        .where(f"syndrome = core OR weight >= {min_share!r}D * strength")
         .selectExpr("reaction_term", "syndrome", "weight / sum(weight) OVER (PARTITION BY reaction_term) AS share")
     )
     shares = terms.join(linked, "reaction_term", "left")

@@ -71,17 +71,18 @@ def comedication_neighborhood(spark: SparkSession, source: Source, links: int =
     return reached.selectExpr("origin AS slug", "node AS generic_name", "steps + 1 AS hops")
 
 
-def comedication_communities(spark: SparkSession, source: Source) -> DataFrame:
+def comedication_communities(spark: SparkSession, source: Source, min_gain: float = 0.0) -> DataFrame:
     """Split the graph, taken as undirected, into communities of drugs that are mostly taken with each other.
 
     One row per drug with an edge to another: its `community`, named after the member with the most weight, that
     community's size, the `weight` of the drug's edges, and the share of it that stays in the community.
+    The search goes on while a move gains more than `min_gain` of modularity.
     """
     tables = open_tables(spark, source)
     edges = _edges(tables.reports, tables.drugs).selectExpr(
         "suspect_drug AS a", "co_drug AS b", "co_occurrences AS weight"
     )
-    members = find_communities(edges)
+    members = find_communities(edges, min_gain=min_gain)
     sizes = lookup_table(members.groupBy("community").agg(F.expr("count(*) AS community_size")))
     return members.join(sizes, "community").selectExpr(
         "node AS generic_name", "community", "community_size", "strength AS weight", "inside / strength AS inside_share"

@@ -1,11 +1,15 @@
 """The figures, lists and series of the safety dashboard, one job for each.
 
 A drug row matches a watched drug if its generic or product name contains the slug, in any case. Child rows
-whose report is missing are ignored, and ties in rankings go to the name that comes first.
+whose report is missing are ignored, and ties in rankings go to the name that comes first. The per-drug jobs answer
+for the whole watchlist, or for the one drug that is given as `slug`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ from casewatch.operators.matching import match_watchlist
 from casewatch.operators.pairing import pair_in_reports
 from casewatch.operators.ranking import top_overall, top_per_group
 from casewatch.operators.records import SUSPECT_NAMES, well_formed_records
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, open_tables
 
 # How many entries the store-wide lists show.
@@ -40,16 +44,16 @@ def kpis_overall(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def kpis_by_drug(spark: SparkSession, source: Source) -> DataFrame:
+def kpis_by_drug(spark: SparkSession, source: Source, slug: str | None = None) -> DataFrame:
     """Reports, serious reports, deaths and the serious share of every watched drug, in whatever role it is."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, slug)
     watched = cohort(tables.watchlist, tables.reports, tables.drugs)
     return panels.kpis(watched, tables.watchlist).select("slug", *KPI_COLUMNS)
 
 
-def watchlist_cohort(spark: SparkSession, source: Source) -> DataFrame:
+def watchlist_cohort(spark: SparkSession, source: Source, slug: str | None = None) -> DataFrame:
     """Every report that mentions a watched drug, with the number of matching rows in each role."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, slug)
     return cohort(tables.watchlist, tables.reports, tables.drugs).select(
         "slug", "safety_report_id", "matching_rows", "suspect_rows", "concomitant_rows", "interacting_rows"
     )
@@ -69,35 +73,40 @@ def report_counts_by_generic(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def top_reactions_by_drug(spark: SparkSession, source: Source, limit: int = panels.TOP_REACTIONS) -> DataFrame:
+def top_reactions_by_drug(
+    spark: SparkSession, source: Source, limit: int = panels.TOP_REACTIONS, slug: str | None = None
+) -> DataFrame:
     """The reactions reported most often where a watched drug is suspect. Repeated drugs and terms multiply."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, slug)
     suspects = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs.where(IS_SUSPECT))
     return panels.top_reactions(suspects, tables.reactions, limit)
 
 
-def top_comedications(spark: SparkSession, source: Source, limit: int = panels.TOP_COMEDICATIONS) -> DataFrame:
+def top_comedications(
+    spark: SparkSession, source: Source, limit: int = panels.TOP_COMEDICATIONS, slug: str | None = None
+) -> DataFrame:
     """The drugs taken alongside a watched, suspect drug in the most reports. A drug can be its own."""
-    tables = open_tables(spark, source)
-    return panels.top_comedications(suspect_cohort(tables.watchlist, tables.reports, tables.drugs), tables.drugs, limit)
+    tables = open_tables(spark, source, slug)
+    suspects = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs.where(IS_SUSPECT))
+    return panels.top_comedications(suspects, tables.drugs, limit)
 
 
-def quarterly_timeline(spark: SparkSession, source: Source) -> DataFrame:
+def quarterly_timeline(spark: SparkSession, source: Source, slug: str | None = None) -> DataFrame:
     """The suspect rows of every watched drug per calendar quarter of the report's latest news."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, slug)
     return panels.timeline(suspect_cohort(tables.watchlist, tables.reports, tables.drugs))
 
 
-def sex_distribution(spark: SparkSession, source: Source) -> DataFrame:
+def sex_distribution(spark: SparkSession, source: Source, slug: str | None = None) -> DataFrame:
     """The suspect rows of every watched drug by patient sex. `unknown` can come twice: stated, and missing."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, slug)
     suspects = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs.where(IS_SUSPECT))
     return panels.sex_split(suspects, tables.patients)
 
 
-def drug_summary(spark: SparkSession, source: Source) -> DataFrame:
+def drug_summary(spark: SparkSession, source: Source, slug: str | None = None) -> DataFrame:
     """One card per watched drug: its names, reports, serious share, deaths and leading reaction."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, slug)
     watched = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs)
     leading = panels.top_reactions(watched, tables.reactions, limit=1)
     return panels.summary_cards(panels.kpis(watched, tables.watchlist), leading).drop("ord")
@@ -155,20 +164,24 @@ def recent_reports(spark: SparkSession, source: Source, limit: int = RECENT_PAIR
     """The newest pairs of a suspect product and a reaction. One report can fill the list.
 
     The first k pairs can only come from the first k reports that have a pair, and from their first k drugs and
-    reactions. So only those are ever paired.
+    reactions. So only those are ever paired, and they are looked for in the last days first.
     """
     tables = open_tables(spark, source)
     drugs = tables.drugs.where(f"{IS_SUSPECT} AND medicinal_product IS NOT NULL")
     reactions = tables.reactions.where("reaction_term IS NOT NULL")
     newest_first = [F.desc("receipt_date"), "safety_report_id"]
-    newest = (
-        tables.reports.where("receipt_date IS NOT NULL")
-        .join(drugs.groupBy("report_id").agg(F.expr("min(drug_id) AS first_drug_id")), "report_id")
-        .join(reactions.select("report_id").distinct(), "report_id")
-        .orderBy(*newest_first, "first_drug_id")
-        .select("report_id")
-        .take(limit)
-    )
+    newest = []
+    for recent in _widening_periods(tables.reports, 16 * limit):
+        own_drugs, own_reactions = (rows.join(recent, "report_id", "left_semi") for rows in (drugs, reactions))
+        newest = (
+            recent.join(own_drugs.groupBy("report_id").agg(F.expr("min(drug_id) AS first_drug_id")), "report_id")
+            .join(own_reactions.select("report_id").distinct(), "report_id")
+            .orderBy(*newest_first, "first_drug_id")
+            .select("report_id")
+            .take(limit)
+        )
+        if len(newest) == limit:
+            break
     in_newest = F.col("report_id").isin([row.report_id for row in newest])
     pairs = (
         tables.reports.where(in_newest)
@@ -206,3 +219,13 @@ def raw_to_top_reactions(spark: SparkSession, source: Source, limit: int = panel
     )
     terms = records.join(weights, RECORD_KEY).selectExpr("slug", "suspect_rows", "explode(terms) AS reaction_term")
     return panels.rank_reactions(terms, limit)
+
+
+def _widening_periods(reports: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The reports of the last days that hold `size` of them, then a thousand times as many, and at last all."""
+    days = sorted(reports.groupBy(F.unix_date("receipt_date")).count().dropna().collect(), reverse=True)
+    for (day, _), held in zip(days, accumulate(count for _, count in days)):
+        if held >= size or day == days[-1][0]:
+            recent = reports.where(f"receipt_date >= date_from_unix_date({day})")
+            yield lookup_table(recent.select("report_id", "safety_report_id", "receipt_date"))
+            size = 1000 * held

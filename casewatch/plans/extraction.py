@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from casewatch.functions import documents
 from casewatch.operators.numbering import running_totals
-from casewatch.operators.pages import ANSWER_KEY, MAX_PAGES, kept_records, paging_state, parse_answers
+from casewatch.operators.pages import (
+    ANSWER_KEY,
+    MAX_PAGES,
+    kept_records,
+    paging_state,
+    parse_answers,
+    requested_answers,
+)
 from casewatch.operators.pairing import pairs_within
 from casewatch.operators.records import IS_WELL_FORMED, identify_records, inspect_records
 from casewatch.operators.search import search_records
 from casewatch.sources.archive import Archive
+from casewatch.sources.dumps import write_dumps
 from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import Source, Tables, open_tables
 
@@ -40,7 +48,8 @@ def extract_to_archive(
     latest = latest_batches(batches)
     # Only the archived batches need their records; for all others it is enough to count them, which moves no body.
     archive_batches(Archive(spark, out), latest, kept_records(latest, tables.response_pages, max_pages))
-    state = paging_state(parse_answers(tables.response_pages, documents.NUMBERS_AS_VALUES), max_pages)
+    answers = parse_answers(requested_answers(tables.response_pages, max_pages), documents.NUMBERS_AS_VALUES)
+    state = paging_state(answers, max_pages)
     return (
         batches.join(state, "batch_id", "left")
         .join(latest.selectExpr("batch_id", "true AS archived"), "batch_id", "left")
@@ -65,10 +74,8 @@ def replay_archive(spark: SparkSession, source: Source, out: str | None = None)
 
     Payloads that are not JSON cannot stand in an array and are left out. All others come back as equal values.
     """
-    raw = open_tables(spark, source).raw_reports
-    parsed = raw.selectExpr("*", documents.parsed("payload", documents.NUMBERS_AS_VALUES))
     archive = Archive(spark, out, key="batch_id")
-    archive.write(materialize(parsed.where("document IS NOT NULL").select("batch_id", "record_id", "payload")))
+    archive.write(materialize(json_records(open_tables(spark, source).raw_reports)))
     return inspect_records(archive.read()).selectExpr(
         "batch_id", "pos", "safety_report_id", f"{IS_WELL_FORMED} AS well_formed", "payload AS record"
     )
@@ -98,6 +105,19 @@ def target_overlap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def export_dumps(tables: Tables, folder: str) -> str:
+    """Write the raw reports that are JSON to the new `folder`, as one dump for each brand that is searched for."""
+    brands = lookup_table(tables.extract_batches.join(tables.search_targets, "target_id").select("batch_id", "brand"))
+    write_dumps(materialize(json_records(tables.raw_reports).join(brands, "batch_id")), tables.search_targets, folder)
+    return folder
+
+
+def json_records(raw: DataFrame) -> DataFrame:
+    """`batch_id`, `record_id` and `payload` of the raw reports that are JSON of any kind."""
+    parsed = documents.with_document(raw, "payload", documents.NUMBERS_AS_VALUES)
+    return parsed.where("document IS NOT NULL").select("batch_id", "record_id", "payload")
+
+
 def paged_batches(tables: Tables, targets: DataFrame) -> DataFrame:
     """`batch_id` and `brand` of the given targets' batches that landed as pages."""
     return tables.extract_batches.where("landed_as = 'pages'").join(targets, "target_id").select("batch_id", "brand")

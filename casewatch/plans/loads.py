@@ -20,14 +20,15 @@ from casewatch.operators.loading import Load
 from casewatch.operators.pages import MAX_PAGES, kept_records
 from casewatch.operators.records import well_formed_records
 from casewatch.operators.search import search_records
-from casewatch.plans.extraction import archive_batches, latest_batches, paged_batches
+from casewatch.plans.extraction import archive_batches, export_dumps, latest_batches, paged_batches
 from casewatch.schemas import CHILD_TABLES
 from casewatch.session import in_parallel, together
 from casewatch.sources.archive import Archive
+from casewatch.sources.dumps import read_dumps
 from casewatch.sources.files import unique_name
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import lookup_table, materialize, new_folder
 from casewatch.sources.store import Store
-from casewatch.sources.tables import Source, Tables, open_tables
+from casewatch.sources.tables import Source, Tables, open_tables, spread
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,7 @@ def full_load(
     """
     tables = open_tables(spark, source)
     batches = paged_batches(tables, tables.search_targets.where("phase = 'main'"))
-    records = kept_records(batches, tables.response_pages, max_pages)
+    records = _stored(kept_records(batches, tables.response_pages, max_pages))
     load = _archive_and_load(Store(spark, out).or_empty(), batches, records, name)
     log.info("full load into %s: %s", load.store.root, load.totals())
     return load.runs().selectExpr("batch_id", "drug_name", *_RUN_COUNTS)
@@ -61,13 +62,30 @@ def topup_load(spark: SparkSession, source: Source, out: str | None = None, name
     """
     tables = open_tables(spark, source)
     targets = tables.search_targets.where("phase = 'topup'")
-    found = materialize(search_records(tables.raw_reports, targets).selectExpr("target_id AS batch_id", "record_id"))
-    records = tables.raw_reports.select("record_id", "payload").join(found, "record_id")
-    batches = targets.selectExpr("target_id AS batch_id", "brand")
-    load = _archive_and_load(Store(spark, out).or_working_copy(tables), batches, records, name)
+    load = top_up(Store(spark, out).or_working_copy(tables), tables, targets, name)
     return load.runs().selectExpr("batch_id AS target_id", "drug_name", *_RUN_COUNTS)
 
 
+def load_dump_files(
+    spark: SparkSession, source: Source, dumps: str | None = None, out: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Load the `<brand>_raw.json` files under the folder `dumps`, a batch per brand, and log each under its brand.
+
+    Without `dumps`, the source's raw reports are first exported as such files. Returns the new runs, each with the
+    drug and reaction rows that it stored.
+    """
+    tables = open_tables(spark, source)
+    records, batches = read_dumps(spark, dumps or export_dumps(tables, new_folder(spark, "dumps")))
+    load = Load(Store(spark, out).or_working_copy(tables), records, batches=batches, name=name).run()
+    children = (
+        with_child_counts(load.store.tables(), "drugs", "reactions")
+        .groupBy("etl_run_id")
+        .agg(*exprs("sum(drug_rows) AS drug_rows", "sum(reaction_rows) AS reaction_rows"))
+    )
+    counts = ("rows_extracted", "rows_loaded", "rows_skipped", "rows_errored", "drug_rows", "reaction_rows")
+    return load.runs().join(children, "etl_run_id", "left").select("drug_name", "endpoint", "status", *counts).fillna(0)
+
+
 def load_raw_batches(spark: SparkSession, source: Source, out: str | None = None, name: str | None = None) -> DataFrame:
     """Validate, deduplicate, clean and store all raw reports. Returns a row per report that was loaded."""
     load = Load(Store(spark, out), open_tables(spark, source).raw_reports, name=name).run()
@@ -220,14 +238,22 @@ def missed_followups(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def with_child_counts(tables: Tables, *children: str) -> DataFrame:
-    """The reports with their numbers of rows in the given child tables, as `drug_rows` and so on."""
+def top_up(store: Store, tables: Tables, targets: DataFrame, name: str | None = None) -> Load:
+    """Search the raw reports for the targets, archive the finds and load them, a batch per target."""
+    found = lookup_table(search_records(tables.raw_reports, targets).selectExpr("target_id AS batch_id", "record_id"))
+    records = _stored(tables.raw_reports.select("record_id", "payload").join(found, "record_id"))
+    return _archive_and_load(store, targets.selectExpr("target_id AS batch_id", "brand"), records, name)
+
+
+def with_child_counts(tables: Tables, *children: str, reports: DataFrame | None = None) -> DataFrame:
+    """The reports, by default all, with their numbers of rows in the given child tables, as `drug_rows` and so on."""
+    reports = tables.reports if reports is None else reports
     names = {table: f"{table.removesuffix('s')}_rows" for table in children}
     rows = reduce(DataFrame.union, (tables[table].selectExpr("report_id", f"'{table}' AS child") for table in children))
     counts = rows.groupBy("report_id").agg(
         *exprs(*(f"count_if(child = '{table}') AS {names[table]}" for table in names))
     )
-    return tables.reports.join(counts, "report_id", "left").fillna(0, list(names.values()))
+    return reports.join(counts, "report_id", "left").fillna(0, list(names.values()))
 
 
 def with_is_new(reports: DataFrame, before: Tables) -> DataFrame:
@@ -236,6 +262,11 @@ def with_is_new(reports: DataFrame, before: Tables) -> DataFrame:
     return reports.join(known, "report_id", "left").fillna(True, ["is_new"])
 
 
+def _stored(records: DataFrame) -> DataFrame:
+    """Selected records are counted, archived and loaded, so they are worked out once."""
+    return spread(materialize(records), *RECORD_KEY)
+
+
 def _archive_and_load(store: Store, batches: DataFrame, records: DataFrame, name: str | None) -> Load:
     """Archive and load the records of batches that have `batch_id` and `brand`. Neither waits for the other."""
     archive = Archive(store.spark, f"{store.root}/archive")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,18 @@ from casewatch.codes import IS_CONCOMITANT, IS_SUSPECT
 from casewatch.functions import exprs
 from casewatch.functions.lists import ordered_list
 from casewatch.operators import panels
-from casewatch.operators.cohorts import KPI_COLUMNS, drug_names, reaction_terms, suspect_reports
+from casewatch.operators.cohorts import KPI_COLUMNS, KPI_COUNTS, drug_names, reaction_terms, suspect_reports
 from casewatch.operators.pairing import pair_in_reports
 from casewatch.operators.ranking import top_per_group
 from casewatch.plans import dashboard
+from casewatch.plans.loads import top_up
 from casewatch.session import together
 from casewatch.sources.scratch import materialize, new_folder
+from casewatch.sources.store import Store
 from casewatch.sources.tables import Source, open_tables
 
+log = logging.getLogger(__name__)
+
 _KPIS = f"struct({', '.join(KPI_COLUMNS)}) AS kpis"
 
 
@@ -48,12 +53,14 @@ def overview_json(spark: SparkSession, source: Source, out: str | None = None) -
     return overview
 
 
-def drug_profile_json(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def drug_profile_json(
+    spark: SparkSession, source: Source, out: str | None = None, slug: str | None = None
+) -> DataFrame:
     """One profile per watched drug, also written as a JSON document to `out/slug=<slug>`, where `out` is new.
 
     It holds the headline figures, top reactions, co-medications and timeline.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, slug)
     watched = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs)
     lists = {
         "reactions": (panels.top_reactions(watched, tables.reactions), "reaction_term, n", "rank"),
@@ -70,9 +77,44 @@ def drug_profile_json(spark: SparkSession, source: Source, out: str | None = Non
     return profiles
 
 
-def drug_series(spark: SparkSession, source: Source) -> DataFrame:
-    """The drug page of every watched drug: four chart series as aligned `labels` and `counts`, and its figures."""
+def refresh_one_drug(
+    spark: SparkSession,
+    source: Source,
+    brand: str | None = None,
+    generic: str | None = None,
+    slug: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Top up the store in `out` for one target, and show how a watched drug's profile has changed.
+
+    The target is by default the first for a top-up, and the `slug` its brand. The new profile is written under
+    `out/profiles`. Returns each `section` and `label` with its counts before and after, null where a profile doesn't
+    list it. A slug that is not watched is logged as not found; then nothing is loaded and there are no rows.
+    """
     tables = open_tables(spark, source)
+    if brand is None:
+        first = tables.search_targets.where("phase = 'topup'").orderBy("target_id").first()
+        brand, generic = (first.brand, first.generic) if first else (None, None)
+    slug = brand if slug is None else slug
+    if brand is None or tables.watchlist.where(F.col("slug") == slug).isEmpty():
+        log.warning("not found: %r is not a watched drug with a search target", slug)
+        return spark.createDataFrame([], "slug string, section string, label string, n_before long, n_after long")
+
+    store = Store(spark, out).or_working_copy(tables)
+    target = spark.range(1, numPartitions=1).toDF("target_id")
+    target = target.withColumns({"brand": F.lit(brand), "generic": F.lit(generic or "")})
+    former = store.tables().replacing(watchlist=tables.watchlist)
+    before, _ = together(
+        spark, lambda: drug_profile_json(spark, former, slug=slug), lambda: top_up(store, tables, target)
+    )
+    folder = f"{store.root}/profiles/version-{store.current().number}"
+    after = drug_profile_json(spark, store.tables().replacing(watchlist=tables.watchlist), folder, slug)
+    return _counts(before, "n_before").join(_counts(after, "n_after"), ["slug", "section", "label"], "full")
+
+
+def drug_series(spark: SparkSession, source: Source, slug: str | None = None) -> DataFrame:
+    """The drug page of every watched drug: four chart series as aligned `labels` and `counts`, and its figures."""
+    tables = open_tables(spark, source, slug)
     watched = panels.stored_cohort(tables.watchlist, tables.reports, tables.drugs)
     # Series without a ranking are in label order, which for dates is the order of time.
     points = {
@@ -139,6 +181,17 @@ def profiles_for_all_generics(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _counts(profiles: DataFrame, name: str) -> DataFrame:
+    """Every count in the profiles, by `slug`, `section` and `label`."""
+    sections = (
+        f"""array({", ".join(f"struct('kpis', '{count}', {count} AS col3)" for count in KPI_COUNTS)})""",
+        "transform(reactions, entry -> struct('reactions', entry.reaction_term AS col2, entry.n AS col3))",
+        "transform(comeds, entry -> struct('comeds', entry.co_drug AS col2, entry.co_occurrences AS col3))",
+        "transform(timeline, entry -> struct('timeline', string(entry.quarter) AS col2, entry.n AS col3))",
+    )
+    return profiles.selectExpr("slug", f"inline(concat({', '.join(sections)})) AS (section, label, {name})")
+
+
 def _as_one_list(rows: DataFrame, order: str, name: str) -> DataFrame:
     fields = ", ".join(column for column in rows.columns if column != order)
     return rows.selectExpr(f"{ordered_list(f'struct({fields})', order)} AS {name}")

@@ -20,8 +20,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where a JSON object gives a key twice, take the last value instead of refusing the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One load compiles more classes than the default cache holds, so every micro-batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning most queries.

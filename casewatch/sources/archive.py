@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.functions import documents, exprs
@@ -23,7 +25,8 @@ class Archive:
     """One archive per `brand` or per `batch_id`, each a sequence of files that hold one JSON array.
 
     A file lies in `generation=<write>/shard=<n>/<key>=<value>/first_pos=<position of its first record>`. Every
-    write is a new generation, and a key's archive is the one in the newest generation that has the key.
+    write is a new generation, and a key's archive is the one in the newest generation that has the key. A generation
+    whose archives have all been replaced is no longer listed.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, *, key: str = "brand"):
@@ -39,16 +42,7 @@ class Archive:
         in `keys` but have no record get an empty archive.
         """
         key = self._key
-        numbered = running_totals(records, key, "record_id", {"pos": "1", "bytes_before": "octet_length(payload)"})
-        array = rf"concat('[', array_join({ordered_list('payload', 'pos')}, ',\n'), ']')"
-        files = (
-            numbered.groupBy(key, *exprs(f"bytes_before DIV {file_bytes}"))
-            .agg(*exprs("min(pos) AS first_pos", f"{array} AS value"))
-            .select(key, "first_pos", "value")
-        )
-        if keys is not None:
-            emptied = keys.select(key).subtract(records.select(key).distinct())
-            files = files.union(emptied.selectExpr(key, "0L", "'[]'"))
+        files = as_array_files(records, key, keys, file_bytes)
         addressed = files.selectExpr(
             f"pmod(xxhash64({key}), {self._shards}) AS shard",
             f"url_encode(CAST({key} AS string)) AS {key}",
@@ -60,47 +54,61 @@ class Archive:
         generation = unique_name(f"generation={version.number + 1:010d}")
         addressed.write.partitionBy("shard", key, "first_pos").text(self._folder.path(generation))
         if any(name.startswith("shard=") for name in self._folder.files.names_in(self._folder.path(generation))):
-            self._folder.publish(version.adding({"generations": generation}))
+            generations = [*version.folders.get("generations", []), generation]
+            self._folder.publish(replace(version, folders={"generations": self._live(generations)}))
 
     def read(self) -> DataFrame:
         """The key, `pos` (from 0) and JSON text as `payload` of every archived record, of whatever kind it is."""
-        key, spark = self._key, self._folder.spark
-        generations = [self._folder.path(folder) for folder in self._folder.current().folders.get("generations", [])]
+        key, generations = self._key, self._folder.current().folders.get("generations", [])
         if not generations:
-            return empty_frame(spark, {key: self._key_type, "pos": "bigint", "payload": "string"})
-        files = (
-            spark.read.schema(f"value string, generation string, shard int, {key} string, first_pos bigint")
+            return empty_frame(self._folder.spark, {key: self._key_type, "pos": "bigint", "payload": "string"})
+        files = self._files(generations)
+        if len(generations) > 1:
+            files = files.join(lookup_table(self._newest(files)), [key, "generation"], "left_semi")
+        return file_elements(files).selectExpr(key, "first_pos + pos AS pos", "payload")
+
+    def _files(self, generations: list[str]) -> DataFrame:
+        schema = f"value string, generation string, shard int, {self._key} string, first_pos bigint"
+        return (
+            self._folder.spark.read.schema(schema)
             .option("basePath", self.root)
-            .text(generations, wholetext=True)
+            .text([self._folder.path(generation) for generation in generations], wholetext=True)
             .selectExpr(
-                f"* EXCEPT ({key})",
-                f"CAST(url_decode(coalesce({key}, '')) AS {self._key_type}) AS {key}",
+                f"* EXCEPT ({self._key})",
+                f"CAST(url_decode(coalesce({self._key}, '')) AS {self._key_type}) AS {self._key}",
                 "_metadata.file_path AS file",
             )
         )
-        if len(generations) > 1:
-            newest = files.where("first_pos = 0").groupBy(key).agg(*exprs("max(generation) AS generation"))
-            files = files.join(lookup_table(newest), [key, "generation"], "left_semi")
-        return _elements(files).selectExpr(key, "first_pos + pos AS pos", "payload")
 
+    def _newest(self, files: DataFrame) -> DataFrame:
+        return files.where("first_pos = 0").groupBy(self._key).agg(*exprs("max(generation) AS generation"))
 
-def read_dumps(spark: SparkSession, path: str) -> DataFrame:
-    """Records for a `Load` from JSON files that other tools wrote, each an array or a page with `results`.
+    def _live(self, generations: list[str]) -> list[str]:
+        if len(generations) == 1:
+            return generations
+        live = self._newest(self._files(generations)).select("generation").distinct().collect()
+        return sorted(f"generation={row.generation}" for row in live)
 
-    Returns `file`, `batch_id`, `record_id` and `payload`. Each file is a batch, in order of their paths, and has
-    to fit into one task.
-    """
-    files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file", "value")
-    names = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file")
-    batches = lookup_table(names.selectExpr("file", "bigint(row_number() OVER (ORDER BY file)) AS batch_id"))
-    return _elements(files.join(batches, "file")).selectExpr("file", "batch_id", "bigint(pos) AS record_id", "payload")
+
+def as_array_files(records: DataFrame, key: str, keys: DataFrame | None, file_bytes: int) -> DataFrame:
+    """The key, `first_pos` and text `value` of files that each hold a JSON array; see `Archive.write`."""
+    numbered = running_totals(records, key, "record_id", {"pos": "1", "bytes_before": "octet_length(payload)"})
+    array = rf"concat('[', array_join({ordered_list('payload', 'pos')}, ',\n'), ']')"
+    files = (
+        numbered.groupBy(key, *exprs(f"bytes_before DIV {file_bytes}"))
+        .agg(*exprs("min(pos) AS first_pos", f"{array} AS value"))
+        .select(key, "first_pos", "value")
+    )
+    if keys is None:
+        return files
+    return files.union(keys.select(key).subtract(records.select(key).distinct()).selectExpr(key, "0L", "'[]'"))
 
 
-def _elements(files: DataFrame) -> DataFrame:
+def file_elements(files: DataFrame) -> DataFrame:
     """`pos` and `payload` of the records in each `file`. A damaged file fails the job rather than pass for empty."""
     lists = ", ".join(documents.value_at(path, "array<variant>") for path in ("", ".results"))
     return (
-        files.selectExpr("*", documents.parsed("value", documents.NUMBERS_RESTORABLE))
+        documents.with_document(files, "value", documents.NUMBERS_RESTORABLE)
         .selectExpr("*", f"posexplode(coalesce({lists}, raise_error('no JSON list of records in ' || file)))")
         .selectExpr("*", f"{documents.json_text('col')} AS payload")
     )

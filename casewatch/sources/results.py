@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions import exprs
+from casewatch.sources.scratch import broadcast_if_small, lookup_table, unseen
 from casewatch.sources.versions import Version, VersionedTables
 
-# A table of current rows is rewritten in one piece when it has gathered this many changes.
+# A table of counts or of current rows is rewritten in one piece when it has gathered this many changes.
 COMPACT_AFTER = 32
 
 
@@ -33,28 +36,44 @@ class ResultTable(VersionedTables):
 
     def merged(self, version: Version, change: DataFrame) -> Version:
         """Stage a change and return the version that would include it."""
-        return version.adding({"rows": self.stage("rows", change.select(*self.schema))})
+        longer = version.adding({"rows": self.stage("rows", change.select(*self.schema))})
+        return self.merging_small(longer, "rows", self.schema)
 
     def _rows_of(self, version: Version) -> DataFrame:
         return self.read(version.folders.get("rows", []), self.schema)
 
 
 class CountTable(ResultTable):
-    """Counts per key. A change holds amounts to add, of either sign; rows that fall to zero are gone."""
+    """Counts per key. A change holds amounts to add, of either sign, and writing it costs only its own size. Rows
+    that fall to zero are gone."""
 
     def __init__(self, spark: SparkSession, root: str, keys: dict[str, str], counts: list[str]):
         super().__init__(spark, root, keys | dict.fromkeys(counts, "bigint"))
         self._keys, self._counts = list(keys), counts
 
     def merged(self, version: Version, change: DataFrame) -> Version:
-        sums = (
-            change.select(*self.schema)
-            .union(self._rows_of(version))
-            .groupBy(*self._keys)
-            .agg(*exprs(*(f"sum({count}) AS {count}" for count in self._counts)))
-            .where(" OR ".join(f"{count} != 0" for count in self._counts))
-        )
-        return version.replacing({"rows": self.stage("rows", sums)})
+        changed = version.adding({"rows": self.stage("rows", self._summed(change))})
+        if len(changed.folders["rows"]) > COMPACT_AFTER:
+            return changed.replacing({"rows": self.stage("rows", self._rows_of(changed))})
+        return changed
+
+    def count_new(self, keys: DataFrame, amounts: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the `amounts` for those of the keys that no earlier call has brought.
+
+        The keys are stored together with the counts, so a change that is repeated, however much later, adds nothing.
+        """
+        version, schema = self.current(), dict(keys.dtypes)
+        seen = self.read(version.folders.get("seen", []), schema)
+        fresh = self.stage("seen", unseen(lookup_table(keys.distinct()), seen))
+        change = amounts(broadcast_if_small(self.read([fresh], schema), self.path(fresh)))
+        self.publish(self.merging_small(self.merged(version, change).adding({"seen": fresh}), "seen", schema))
+
+    def _rows_of(self, version: Version) -> DataFrame:
+        return self._summed(super()._rows_of(version))
+
+    def _summed(self, amounts: DataFrame) -> DataFrame:
+        sums = amounts.groupBy(*self._keys).agg(*exprs(*(f"sum({count}) AS {count}" for count in self._counts)))
+        return sums.where(" OR ".join(f"{count} != 0" for count in self._counts))
 
 
 class KeyedTable(ResultTable):

@@ -51,7 +51,18 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     If it measures small it is broadcast, and the hot key's rows stay where they are. Otherwise both sides enter
     the join by a plain shuffle, the one shape in which adaptive execution splits a skewed partition.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "lookup")
-    stored = materialize(frame, folder)
-    return stored.hint("broadcast") if Files(spark, folder).bytes_in(folder) <= BROADCAST_BYTES else stored
+    folder = new_folder(frame.sparkSession, "lookup")
+    return broadcast_if_small(materialize(frame, folder), folder)
+
+
+def broadcast_if_small(stored: DataFrame, folder: str) -> DataFrame:
+    is_small = Files(stored.sparkSession, folder).bytes_in(folder) <= BROADCAST_BYTES
+    return stored.hint("broadcast") if is_small else stored
+
+
+def unseen(keys: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of a `lookup_table` of keys that a far longer history does not have.
+
+    An anti join alone would shuffle the whole history, so that is first cut down to the keys in its scan.
+    """
+    return keys.join(history.join(keys, keys.columns, "left_semi"), keys.columns, "left_anti")

@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.schemas import AUDIT_LOG, REPORT_TABLES, SCHEMAS, STORE_TABLES, primary_key
 from casewatch.session import in_parallel
-from casewatch.sources.scratch import new_folder
+from casewatch.sources import versions
+from casewatch.sources.files import unique_name
+from casewatch.sources.parts import (
+    BORROWED,
+    Parts,
+    even_parts,
+    first_id,
+    first_ids,
+    part_holding,
+    part_size,
+    parts_of,
+    small_neighbours,
+)
+from casewatch.sources.scratch import lookup_table, new_folder, unseen
 from casewatch.sources.tables import Tables
 from casewatch.sources.versions import Version, VersionedTables, empty_frame
 
 KEYS = tuple(primary_key(table) for table in STORE_TABLES)
 
+# The tables that only gain rows.
+_LOGS = {"etl_runs": AUDIT_LOG, "rejects": SCHEMAS["rejects"], "barred": {"safety_report_id": "string"}}
+
 
 class Store(VersionedTables):
     """The store in `root`, by default a new scratch folder."""
@@ -60,27 +77,81 @@ class Store(VersionedTables):
             self.publish(Version(folders={table: self._borrow(tables, table) for table in STORE_TABLES}))
         return self
 
+    def barred_ids(self, version: Version | None = None) -> DataFrame:
+        """The ids that were withdrawn for good, which no load stores again."""
+        return self.read((version or self.current()).folders.get("barred", []), _LOGS["barred"])
+
+    def withdraw(self, requests: DataFrame, lasting: bool = False) -> None:
+        """Remove the reports with a requested `safety_report_id`, with their children. If `lasting`, bar the ids."""
+        # Noting the highest keys first keeps those of removed reports from ever being handed out again.
+        version = changed = self.with_last_keys(self.current())
+        requested = lookup_table(requests.select("safety_report_id").dropna().distinct())
+        reports = self.read(version.folders["reports"], SCHEMAS["reports"])
+        withdrawn = lookup_table(reports.join(requested, "safety_report_id").select("report_id"))
+        if old := self.parts_holding(version, withdrawn):
+            changed = self._rewriting(version, old, self.successors(version, old), withdrawn)
+        if lasting and not (fresh := unseen(requested, self.barred_ids(version))).isEmpty():
+            changed = changed.adding({"barred": self.stage("barred", fresh)})
+        if changed is not version:
+            self.publish(self.tidied(changed))
+
     def compact(self) -> None:
-        """Rewrite each table as one folder in which a report's rows lie together. The rows stay the same.
+        """Merge neighbouring small parts and small folders of the logs, and take over borrowed files.
 
-        Every load adds a folder to each table, so a store that is fed by a stream needs this from time to time.
-        The runs of unfinished loads keep their folders, as a restart will look for them.
+        The rows stay the same, and what is large already is left alone.
         """
         version = self.with_last_keys(self.current())
-        unfinished = list(version.notes.get("open_loads", {}).values())
-        frames = {
-            table: self.read(version.folders[table], SCHEMAS[table])
-            .hint("rebalance", "report_id")
-            .sortWithinPartitions("report_id")
-            for table in REPORT_TABLES
-        }
-        finished = [folder for folder in version.folders["etl_runs"] if folder not in unfinished]
-        frames["etl_runs"] = self.read(finished, AUDIT_LOG).hint("rebalance")
-        frames["rejects"] = self.read(version.folders.get("rejects", []), SCHEMAS["rejects"]).hint("rebalance")
-        compacted = version.replacing(self.stage_all(frames))
-        for folder in unfinished:
-            compacted = compacted.adding({"etl_runs": folder})
-        self.publish(_noting_keys(compacted, version.notes["last_keys"]))
+        if BORROWED in first_ids(version):
+            version = self._rewriting(version, {BORROWED}, self.successors(version, {BORROWED}))
+        self.publish(self.tidied(version, limit=1))
+
+    def tidied(self, version: Version, limit: int | None = None) -> Version:
+        """The version with small parts and folders merged, once there are more than `limit`. Every change ends with
+        this, so the list of folders stays short however many small loads there are."""
+        parts = parts_of(version)
+        runs = small_neighbours(parts)
+        if sum(map(len, runs)) > (limit or versions.MAX_SMALL_FOLDERS):
+            merged = {run[0]: sum(parts[first] for first in run) for run in runs}
+            version = self._rewriting(version, set().union(*runs), merged)
+        # The runs of unfinished loads keep their folders, as a restart will look for them.
+        unfinished = version.notes.get("open_loads", {}).values()
+        for table, schema in _LOGS.items():
+            version = self.merging_small(version, table, schema, unfinished, limit)
+        return version
+
+    def parts_holding(self, version: Version, reports: DataFrame) -> set[int]:
+        """The parts in which the stored reports with these `report_id` lie."""
+        holders = reports.selectExpr(part_holding("report_id", first_ids(version))).distinct()
+        return {first for (first,) in holders.collect()}
+
+    def successors(self, version: Version, old: set[int]) -> Parts:
+        """The parts into which these are rewritten: the same ones, except that borrowed files are cut up."""
+        parts = parts_of(version)
+        new = {first: parts[first] for first in old - {BORROWED}}
+        if BORROWED in old:
+            borrowed = self.read_parts(version, "reports", {BORROWED})
+            lowest, highest, count = borrowed.selectExpr("min(report_id)", "max(report_id)", "count(report_id)").first()
+            new |= even_parts(lowest, highest, count, part_size(count + sum(parts.values()))) or {0: 0}
+        return new
+
+    def read_parts(self, version: Version, table: str, firsts: set[int]) -> DataFrame:
+        return self.read([folder for folder in version.folders[table] if first_id(folder) in firsts], SCHEMAS[table])
+
+    def write_parts(self, rows: DataFrame, parts: Parts, folder: str) -> None:
+        """Write rows of a report table to a new folder, with a subfolder for each part that gets any."""
+        placed = rows.selectExpr("*", f"{part_holding('report_id', parts)} AS first_id").hint("rebalance", "first_id")
+        placed.sortWithinPartitions("first_id", "report_id").write.partitionBy("first_id").parquet(self.path(folder))
+
+    def swapping_parts(self, version: Version, old: set[int], new: Parts, written: dict[str, str]) -> Version:
+        """The version in which what `write_parts` has `written` for each table takes the place of the `old` parts."""
+        folders = {}
+        for table, folder in written.items():
+            kept = [each for each in version.folders[table] if first_id(each) not in old]
+            names = sorted(name for name in self.files.names_in(self.path(folder)) if name.startswith("first_id="))
+            folders[table] = kept + [f"{folder}/{name}" for name in names] or [self._stage_empty(table)]
+        parts = {first: reports for first, reports in parts_of(version).items() if first not in old} | new
+        noted = version.noting(parts={str(first): reports for first, reports in parts.items()})
+        return replace(noted, folders=version.folders | folders)
 
     def stage_all(self, frames: dict[str, DataFrame]) -> dict[str, str]:
         """Stage several tables at the same time."""
@@ -104,9 +175,22 @@ class Store(VersionedTables):
             last_keys = {key: max(last_keys[key], found or 0) for key, found in zip(KEYS, highest)}
         return _noting_keys(version, last_keys)
 
+    def _rewriting(self, version: Version, old: set[int], new: Parts, without: DataFrame | None = None) -> Version:
+        def write(table: str) -> str:
+            rows, folder = self.read_parts(version, table, old), f"{table}/{unique_name('rows')}"
+            remaining = rows if without is None else rows.join(without, "report_id", "left_anti").select(*rows.columns)
+            self.write_parts(remaining, new, folder)
+            return folder
+
+        written = dict(zip(REPORT_TABLES, in_parallel(self.spark, write, REPORT_TABLES)))
+        return self.swapping_parts(version, old, new, written)
+
+    def _stage_empty(self, table: str) -> str:
+        return self.stage(table, empty_frame(self.spark, SCHEMAS[table]))
+
     def _borrow(self, tables: Tables, table: str) -> list[str]:
         if table == "etl_runs" and table not in tables:
-            return [self.stage(table, empty_frame(self.spark, SCHEMAS[table]))]
+            return [self._stage_empty(table)]
         return tables.locations(table) or [self.stage(table, tables[table])]
 
     def _rewritten(self, frames: dict[str, DataFrame]) -> Version:

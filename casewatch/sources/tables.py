@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewatch.codes import DEFAULT_LISTS
 from casewatch.schemas import SCHEMAS, ddl
@@ -41,6 +43,12 @@ class Tables:
                 return [folder.files.absolute(plain)]
         return []
 
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The same tables as of the same versions, with these in place of some."""
+        changed = copy(self)
+        changed._given, changed._opened = self._given | frames, {}
+        return changed
+
     def __contains__(self, name: str) -> bool:
         return name in self._given or bool(self.locations(name))
 
@@ -70,9 +78,14 @@ class Tables:
 Source = str | Tables
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Jobs take either a folder or ready `Tables`."""
-    return source if isinstance(source, Tables) else Tables(spark, str(source))
+def open_tables(spark: SparkSession, source: Source, slug: str | None = None) -> Tables:
+    """Jobs take either a folder or ready `Tables`. A `slug`, watched or not, takes the place of the watchlist."""
+    tables = source if isinstance(source, Tables) else Tables(spark, str(source))
+    if slug is None:
+        return tables
+    listed = tables.watchlist.where(F.col("slug") == slug)
+    entry = listed.selectExpr("coalesce(min(ord), 0) AS ord", "min(label) AS label").withColumn("slug", F.lit(slug))
+    return tables.replacing(watchlist=entry)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

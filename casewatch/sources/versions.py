@@ -8,6 +8,7 @@ that dies halfway leaves nothing visible. No data is ever overwritten or deleted
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from casewatch.schemas import ddl
 from casewatch.sources.files import Files, unique_name
 
+# A table that only gains rows may gather this many folders below this size before they are merged.
+MAX_SMALL_FOLDERS, SMALL_BYTES = 16, 256 << 20
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer published a version after this one read the tables."""
@@ -36,8 +40,9 @@ class Version:
         longer = {table: [*self.folders.get(table, []), folder] for table, folder in folders.items()}
         return replace(self, folders=self.folders | longer)
 
-    def without(self, table: str, folder: str | None) -> Version:
-        remaining = [each for each in self.folders.get(table, []) if each != folder]
+    def without(self, table: str, *folders: str | None) -> Version:
+        unwanted = set(folders)
+        remaining = [folder for folder in self.folders.get(table, []) if folder not in unwanted]
         return replace(self, folders=self.folders | {table: remaining})
 
     def noting(self, **notes: Any) -> Version:
@@ -90,6 +95,19 @@ class VersionedTables:
         rows.write.parquet(self.path(folder))
         return folder
 
+    def merging_small(
+        self, version: Version, table: str, schema: dict[str, str], keep: Collection[str] = (), limit: int | None = None
+    ) -> Version:
+        """The version with a table's small folders, but for those to `keep`, rewritten as one if there are too many."""
+        limit, folders = limit or MAX_SMALL_FOLDERS, version.folders.get(table, [])
+        if len(folders) <= limit:
+            return version
+        small = [each for each in folders if each not in keep and self.files.bytes_in(self.path(each)) < SMALL_BYTES]
+        if len(small) <= limit:
+            return version
+        merged = self.stage(table, self.read(small, schema).hint("rebalance"))
+        return version.without(table, *small).adding({table: merged})
+
     def publish(self, changed: Version) -> Version:
         """Make a version, derived from the current one, the new current one."""
         version = replace(changed, number=changed.number + 1)

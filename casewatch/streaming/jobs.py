@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.operators.instalments import INSTALMENTS
+from casewatch.operators.records import IS_USABLE, inspect_records
 from casewatch.plans.loads import with_child_counts
+from casewatch.schemas import CHILD_TABLES
 from casewatch.sources.store import Store
 from casewatch.sources.tables import Source, open_tables
 from casewatch.streaming import live
@@ -33,6 +35,38 @@ def stream_load(
     )
 
 
+def stream_lasting_withdrawals(
+    spark: SparkSession, source: Source, out: str | None = None, instalments: int = INSTALMENTS
+) -> DataFrame:
+    """Stream the raw feed and the withdrawals into a working copy in `out/store`, so that no withdrawn id returns.
+
+    Returns each id's `state` and the rows that the store finally has for it. A report that was stored at the start is
+    `kept` or `removed`, a new one `added` or `barred`, and a withdrawn id that never came is `pending`.
+    """
+    tables = open_tables(spark, source)
+    replay = Replay(tables, ["raw_reports", "withdrawals"], out, instalments)
+    store = Store(spark, f"{replay.root}/store").or_working_copy(tables)
+    replay.run(live.load_and_withdraw(replay.stream("raw_reports"), replay.stream("withdrawals"), store, replay.root))
+
+    stored, key = store.tables(), "safety_report_id"
+    delivered = inspect_records(tables.raw_reports).where(IS_USABLE).selectExpr(key, "true AS delivered").distinct()
+    barred = store.barred_ids().selectExpr(key, "true AS withdrawn").join(delivered, key, "left")
+    states = (
+        tables.reports.selectExpr(key, "report_id AS former_id")
+        .join(stored.reports.select(key, "report_id"), key, "full")
+        .join(barred, key, "full")
+        .selectExpr(
+            key,
+            """CASE WHEN former_id IS NOT NULL THEN IF(withdrawn, 'removed', 'kept')
+                    WHEN withdrawn THEN IF(delivered, 'barred', 'pending')
+                    ELSE 'added' END AS state""",
+            "bigint(report_id IS NOT NULL) AS report_rows",
+            "coalesce(report_id, former_id) AS report_id",
+        )
+    )
+    return with_child_counts(stored, *CHILD_TABLES, reports=states).drop("report_id")
+
+
 def stream_page_intake(
     spark: SparkSession, source: Source, out: str | None = None, instalments: int = INSTALMENTS
 ) -> DataFrame:

@@ -1,14 +1,16 @@
 """The continuous jobs. Each takes streams from any source and a folder for its checkpoint and result table.
 
 Reports are often years old when they arrive, so apart from the alerts nothing here uses a watermark: no row is
-too late and no id is forgotten. State is kept by built-in aggregations, which combine rows before the shuffle.
-Every sink notes the number of the last micro-batch together with its rows, so a restart doubles nothing.
+too late and no id is forgotten. What is kept per id lies on disk, in a stored table or in RocksDB, never on the heap.
+Every sink notes what it has applied together with its rows, so a restart doubles nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,16 @@ from casewatch.operators.matching import match_watchlist
 from casewatch.operators.pages import paging_state, parse_answers
 from casewatch.operators.records import IS_USABLE, STATUSES, SUSPECT_NAMES, inspect_records, well_formed_records
 from casewatch.sources.results import CountTable, KeyedTable, ResultTable
+from casewatch.sources.scratch import materialize
 from casewatch.sources.store import Store
 
 # A report and its drug rows are stored within this time of each other.
 ALERT_WINDOW = "1 hour"
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -38,11 +45,21 @@ class LiveJob:
     result: Callable[[], DataFrame]
     root: str
     output_mode: str = "update"
+    state_on_disk: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume, with a trigger such as `processingTime="1 minute"`; by default as fast as possible."""
         writer = self.changes.writeStream.outputMode(self.output_mode).foreachBatch(self.sink)
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.root}/checkpoint")
+        writer = writer.trigger(**trigger) if trigger else writer
+        # A query copies the session's settings as it starts, so the choice of state store can be taken back at once.
+        settings = self.changes.sparkSession.conf
+        with _STARTING:
+            usual = settings.get(_STATE_PROVIDER)
+            settings.set(_STATE_PROVIDER, _ROCKSDB if self.state_on_disk else usual)
+            try:
+                return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+            finally:
+                settings.set(_STATE_PROVIDER, usual)
 
     def catch_up(self) -> None:
         """Handle all that has arrived, then stop."""
@@ -51,13 +68,18 @@ class LiveJob:
 
 def load_reports(raw: DataFrame, store: Store, root: str) -> LiveJob:
     """Append each unknown id's first usable record to the store. Every micro-batch is an audited `Load`."""
+    return LiveJob(raw, partial(_load, store), lambda: store.tables().reports, root, "append")
+
+
+def load_and_withdraw(raw: DataFrame, withdrawals: DataFrame, store: Store, root: str) -> LiveJob:
+    """`load_reports`, while a second stream withdraws ids for good. One query reads both, as a store has one writer."""
 
-    def load(records: DataFrame, sequence: int) -> None:
-        # The query's id lives in the checkpoint, so a stream that starts afresh doesn't pass for a repeat.
-        stream = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        Load(store, records, rule=first_arrival_wins, name=f"stream-{stream}", sequence=sequence).run()
+    def apply(arrivals: DataFrame, sequence: int) -> None:
+        store.withdraw(arrivals.where("safety_report_id IS NOT NULL"), lasting=True)
+        _load(store, arrivals.where("record_id IS NOT NULL"), sequence)
 
-    return LiveJob(raw, load, lambda: store.tables().reports, root, "append")
+    both = raw.unionByName(withdrawals.select("safety_report_id"), allowMissingColumns=True)
+    return LiveJob(both, apply, lambda: store.tables().reports, root, "append")
 
 
 def page_intake(pages: DataFrame, root: str) -> LiveJob:
@@ -97,20 +119,26 @@ def report_versions(raw: DataFrame, root: str) -> LiveJob:
             "newest.serious AND NOT was_serious AS turned_serious",
         )
     )
-    return _current_rows(versions, "safety_report_id", root)
+    return replace(_current_rows(versions, "safety_report_id", root), state_on_disk=True)
 
 
 def drug_kpis(drugs: DataFrame, reports: DataFrame, watchlist: DataFrame, root: str) -> LiveJob:
     """The exact headline figures of every watched drug, while drug rows arrive for reports that are at rest."""
     table = CountTable(drugs.sparkSession, f"{root}/table", {"slug": "string"}, list(KPI_COUNTS))
 
-    def add(members: DataFrame, sequence: int) -> None:
-        table.apply(members.join(reports, "report_id").groupBy("slug").agg(*exprs(*KPI_AGGREGATES)), sequence)
+    def amounts(members: DataFrame) -> DataFrame:
+        # Rows that arrive together belong to reports of about the same age, so this range skips most files.
+        lowest, highest = members.selectExpr("min(report_id)", "max(report_id)").fillna(0).first()
+        nearby = reports.where(f"report_id BETWEEN {lowest}L AND {highest}L")
+        return members.join(nearby, "report_id").groupBy("slug").agg(*exprs(*KPI_AGGREGATES))
+
+    def add(rows: DataFrame, sequence: int) -> None:
+        table.count_new(match_watchlist(rows, watchlist).select("slug", "report_id"), amounts)
 
     def figures() -> DataFrame:
         return kpis_for_every_slug(table.rows(), watchlist).select("slug", *KPI_COLUMNS)
 
-    return LiveJob(_new_groups(match_watchlist(drugs, watchlist), ["slug", "report_id"]), add, figures, root)
+    return LiveJob(drugs, add, figures, root, "append")
 
 
 def quarterly_timeline(raw: DataFrame, watchlist: DataFrame, root: str) -> LiveJob:
@@ -119,14 +147,16 @@ def quarterly_timeline(raw: DataFrame, watchlist: DataFrame, root: str) -> LiveJ
     report = f"struct(trunc(receipt_date, 'quarter') AS quarter, {SUSPECT_NAMES} AS suspects) AS report"
     usable = well_formed_records(raw).where(IS_USABLE).selectExpr("safety_report_id", "record_id", report)
 
-    def add(reports: DataFrame, sequence: int) -> None:
-        suspects = reports.where("report.quarter IS NOT NULL").selectExpr(
-            "report.quarter", "1L AS n", "inline(report.suspects)"
-        )
-        table.apply(match_watchlist(suspects, watchlist), sequence)
+    def add(records: DataFrame, sequence: int) -> None:
+        firsts = materialize(records.groupBy("safety_report_id").agg(F.expr("min_by(report, record_id) AS report")))
 
-    first_records = _new_groups(usable, ["safety_report_id"], "min_by(report, record_id) AS report")
-    return LiveJob(first_records, add, table.rows, root)
+        def amounts(fresh: DataFrame) -> DataFrame:
+            dated = firsts.join(fresh, "safety_report_id").where("report.quarter IS NOT NULL")
+            return match_watchlist(dated.selectExpr("report.quarter", "1L AS n", "inline(report.suspects)"), watchlist)
+
+        table.count_new(firsts.select("safety_report_id"), amounts)
+
+    return LiveJob(usable, add, table.rows, root, "append")
 
 
 def fatal_alerts(
@@ -135,7 +165,7 @@ def fatal_alerts(
     """One alert for each fatal report and watched drug that is suspect in it.
 
     Each stream must come in order of `created_at`, give or take `lateness`; one may run any distance ahead of
-    the other. State is dropped once both have moved on.
+    the other. A report's repeated drug rows enter the join as one, and state is dropped once both have moved on.
     """
     facts = ("safety_report_id", "receipt_date", "reporter_country")
     fatal = (
@@ -147,6 +177,7 @@ def fatal_alerts(
         match_watchlist(drugs.where(IS_SUSPECT), watchlist)
         .selectExpr("slug", "report_id AS listed_in", "created_at AS listed_at")
         .withWatermark("listed_at", lateness)
+        .dropDuplicates()
     )
     window = f"INTERVAL {ALERT_WINDOW}"
     together = f"listed_in = report_id AND listed_at >= created_at - {window} AND listed_at <= created_at + {window}"
@@ -165,15 +196,7 @@ def _current_rows(aggregate: DataFrame, key: str, root: str) -> LiveJob:
     return LiveJob(aggregate, table.apply, table.rows, root)
 
 
-def _new_groups(rows: DataFrame, keys: list[str], *aggregates: str) -> DataFrame:
-    """Each group once, in the micro-batch that first brings it.
-
-    Unlike `dropDuplicates`, this can choose among the rows that arrive together, and it doesn't send every copy
-    through the shuffle. In a stream the current time is that of the micro-batch, also when one is replayed.
-    """
-    return (
-        rows.selectExpr("*", "current_timestamp() AS arrived")
-        .groupBy(*keys)
-        .agg(*exprs("min(arrived) = max(arrived) AS is_new", *aggregates))
-        .where("is_new")
-    )
+def _load(store: Store, records: DataFrame, sequence: int) -> None:
+    # The query's id lives in the checkpoint, so a stream that starts afresh doesn't pass for a repeat.
+    stream = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    Load(store, records, rule=first_arrival_wins, name=f"stream-{stream}", sequence=sequence).run()

@@ -20,12 +20,17 @@ ARRIVAL_ORDER = {
     "response_pages": "fetched_at",
     "reports": "created_at",
     "drugs": "created_at",
+    "withdrawals": "requested_at",
 }
 
 
-def read_landing(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(ddl(SCHEMAS[table])).option("recursiveFileLookup", True).parquet(folder)
+def read_landing(spark: SparkSession, table: str, folder: str, batch_bytes: int | None = 64 << 30) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder, as a stream with the table's declared schema.
+
+    A backlog is worked off oldest file first, in micro-batches of at most `batch_bytes`.
+    """
+    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
 
 
 class Replay:
@@ -42,7 +47,8 @@ class Replay:
     def stream(self, table: str) -> DataFrame:
         landing = f"{self.root}/landing/{table}"
         self._files.make_folder(landing)
-        return read_landing(self._tables.spark, table, landing)
+        # The files of an instalment are in no order, so it must stay one micro-batch. More instalments make it smaller.
+        return read_landing(self._tables.spark, table, landing, batch_bytes=None)
 
     def run(self, job: LiveJob) -> DataFrame:
         """Deliver each instalment and let the job catch up. It stops in between and resumes from its checkpoint."""

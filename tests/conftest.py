@@ -1,34 +1,19 @@
-import os
-from pathlib import Path
-
 import pytest
 
-from casewatch.session import build_session
 from tests.support import samples
-from tests.support.datasets import Dataset
+from tests.support.datasets import Dataset, shared_tables
+from tests.support.sessions import small_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "3",
-        "spark.default.parallelism": "3",
-        "spark.driver.memory": "8g",
-        # The jobs are tiny, so the JVM's optimising compiler would cost more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return small_session()
 
 
 @pytest.fixture(scope="session")
 def given():
     """The shared test tables, with some 6,000 stored and 2,000 raw reports."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Dataset(shared_tables() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from casewatch.schemas import SCHEMAS
 
@@ -26,6 +28,13 @@ _ARROW_TYPES = {
 }
 
 
+def shared_tables() -> Path:
+    """The folder that holds sf0.001, sf0.01 and sf0.1. Tests that need it are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 class Dataset:
     def __init__(self, folder: Path):
         self.folder = str(folder)

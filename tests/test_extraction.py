@@ -9,7 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from casewatch.operators.loading import Load
 from casewatch.operators.search import search_records
 from casewatch.plans import extraction
-from casewatch.sources.archive import Archive, read_dumps
+from casewatch.sources.archive import Archive
+from casewatch.sources.dumps import read_dumps
 from casewatch.sources.store import Store
 from casewatch.sources.tables import Tables
 from tests.support import feed_model as model
@@ -172,13 +173,15 @@ def test_a_large_batch_is_cut_into_files_that_each_hold_an_array(spark, tmp_path
 def test_dumps_of_other_tools_load_in_order_of_their_names(spark, tmp_path):
     (tmp_path / "b page.json").write_text(json.dumps({"results": [{"safetyreportid": "x"}, {"safetyreportid": "y"}]}))
     (tmp_path / "a.json").write_text(json.dumps([7, {"safetyreportid": "x", "serious": 1}], indent=2))
-    load = Load(Store(spark), read_dumps(spark, str(tmp_path))).run()
+    records, batches = read_dumps(spark, str(tmp_path))
+    load = Load(Store(spark), records, batches=batches).run()
+    assert tuples_of(load.runs().select("drug_name")) == [("a",), ("b page",)]
     assert load.totals() == {"loaded": 2, "skipped": 1, "errors": 1}
     assert tuples_of(load.store.tables().reports.select("safety_report_id", "serious")) == [("x", True), ("y", None)]
 
     (tmp_path / "c.json").write_text("[{}, {")
     with pytest.raises(SparkRuntimeException, match=r"no JSON list of records in .*c\.json"):
-        read_dumps(spark, str(tmp_path)).count()
+        read_dumps(spark, str(tmp_path))
 
 
 def test_search_takes_whole_words_of_one_name_and_can_require_both(spark, make_data):

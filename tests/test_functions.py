@@ -80,7 +80,7 @@ def test_generated_measures(spark, texts):
 
 
 numbers = st.from_regex(
-    r"(0|-?[1-9][0-9]{0,25})(\.[0-9]{1,25})?([eE][+-]?[0-9]{1,3})?", fullmatch=True
+    r"(0|-?[1-9][0-9]{0,45})(\.[0-9]{1,25})?([eE][+-]?[0-9]{1,3})?", fullmatch=True
 ).map(model.Number)
 tricky_text = st.text('a1.e"\\,]}: é\n\U0001f48a', max_size=8)
 json_values = st.recursive(
@@ -96,7 +96,7 @@ def test_json_is_read_strictly_and_keeps_its_numbers_as_written(spark, samples):
     whole = [model.write_json(value, gap) for value in samples for gap in ("", " ")]
     texts = whole + [each[:-1] for each in whole] + [each + "]" for each in whole]
     frame = spark.createDataFrame([(each,) for each in texts], "x string")
-    parsed = frame.selectExpr(documents.parsed("x", documents.NUMBERS_RESTORABLE))
+    parsed = documents.with_document(frame, "x", documents.NUMBERS_RESTORABLE)
     again = rows_of(parsed.selectExpr(f"{documents.json_text(documents.value_at('', 'variant'))} AS y"))
     assert [model.read_json(row["y"]) for row in again] == [model.read_json(each) for each in texts]
 

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from casewatch.operators import vectors
+from casewatch.operators import shrinkage, vectors
 from casewatch.plans import models, signals
 from casewatch.schemas import SERIOUSNESS_FLAGS
 from casewatch.sources.tables import Tables
@@ -162,13 +162,33 @@ def test_clusters_are_a_fixed_point_of_k_means(results, data):
     assert_k_means(results[models.cluster_drug_profiles], data)
 
 
-def test_clusters_are_exact_beyond_the_dimensions_of_the_first_split(spark, odd, monkeypatch):
-    monkeypatch.setattr(vectors, "MODEL_DIMENSIONS", 2)
-    assert_k_means(rows_of(models.cluster_drug_profiles(spark, odd.folder)), odd)
+def test_the_rarest_dimensions_can_tell_clusters_apart(spark):
+    # All items share 20,000 dimensions, and differ only in one that a third of them have.
+    entries = spark.range(6 * 20_001).selectExpr(
+        "id % 6 AS item",
+        "IF(id < 6, -1 - id % 3, id DIV 6) AS dimension",
+        "sqrt(IF(id < 6, 0.5D, 0.5D / 20000)) AS value",
+    )
+    groups = grouped(rows_of(vectors.cluster_unit_vectors(entries, 3, seed=1)), lambda row: row["cluster"])
+    assert sorted(sorted(row["item"] for row in rows) for rows in groups.values()) == [[0, 3], [1, 4], [2, 5]]
+
+
+def test_the_prior_is_fitted_to_the_rows_however_coarse_the_bins(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    expected = rng.lognormal(0, 1.5, 3000)
+    n = rng.poisson(expected * np.where(rng.random(3000) < 0.2, rng.gamma(2, 5, 3000), rng.gamma(8, 1 / 8, 3000)))
+    n, expected = n[n > 0], expected[n > 0]
+    counts = spark.createDataFrame(list(zip(n.tolist(), expected.tolist())), "n long, expected double")
+
+    def likelihood(values):
+        return np.mean(np.log(sum(mixture_terms(values, n, expected)) / (1 - sum(mixture_terms(values, 0, expected)))))
+
+    fine = likelihood(shrinkage.fit_prior(counts))
+    monkeypatch.setattr(shrinkage, "BIN_WIDTH", 1.5)
+    assert likelihood(shrinkage.fit_prior(counts)) == pytest.approx(fine, abs=1e-5)
 
 
-def test_few_distinct_profiles_get_a_cluster_each(spark, make_data, monkeypatch):
-    monkeypatch.setattr(vectors, "MODEL_DIMENSIONS", 1)
+def test_few_distinct_profiles_get_a_cluster_each(spark, make_data):
     profiles = {"a": "Rash", "b": "Rash", "c": "Cough", "d": "Fever"}
     data = make_data(**store_rows([{"drugs": [(name, "1")], "terms": [term]} for name, term in profiles.items()] * 5))
     assert_k_means(rows_of(models.cluster_drug_profiles(spark, data.folder)), data)

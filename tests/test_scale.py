@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewatch.catalog import all_jobs
-from casewatch.operators import matching, numbering, overlap, pairing
+from casewatch.operators import numbering, overlap, pairing
 from casewatch.operators.similarity import names_within_two_edits
 from casewatch.plans import dashboard, duplicates
 from casewatch.plans.sql import statements
@@ -49,7 +49,6 @@ def results(without_broadcasts, odd):
         patch.setattr(pairing, "CROWDED_ROWS", 2)
         patch.setattr(pairing, "SLICE_ROWS", 2)
         patch.setattr(overlap, "FAMILY_SETS", 1)
-        patch.setattr(matching, "INLINE_TERMS", 1)
         return odd.run(without_broadcasts, [all_jobs()[name] for name in JOBS_WITH_A_LARGE_PATH])
 
 
@@ -65,7 +64,7 @@ def largest_task_share(frame):
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_A_LARGE_PATH)
-def test_tiles_shuffled_lookups_and_joined_watchlists_change_no_row(results, odd, name):
+def test_tiles_and_shuffled_lookups_change_no_row(results, odd, name):
     assert_same_rows(results[all_jobs()[name]], odd.sql(statements()[name]))
 
 

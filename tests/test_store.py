@@ -78,7 +78,7 @@ def test_a_stopped_load_shows_nothing_and_its_restart_keeps_finished_tables(spar
 
     Load(Store(spark, str(tmp_path)), feed, name="july").run()
     assert statuses(store) == ["complete"] * 2
-    assert finished_folder in store.current().folders["drugs"]
+    assert store.current().folders["drugs"][-1].startswith(finished_folder)
     assert_holds_the_scenario(spark, store)
 
     version = store.current()
