@@ -14,6 +14,6 @@ WITH found AS (
 SELECT request, report_id, safety_report_id, receipt_date, serious, serious_death, sex, age_years, weight_kg,
        coalesce(drug_lists.entries, []) AS drugs, coalesce(reaction_lists.entries, []) AS reactions
 FROM found
-LEFT JOIN patients USING (report_id)
+LEFT JOIN (SELECT DISTINCT ON (report_id) * FROM patients ORDER BY patient_id) USING (report_id)
 LEFT JOIN drug_lists USING (report_id)
 LEFT JOIN reaction_lists USING (report_id)
