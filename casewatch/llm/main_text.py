@@ -8,6 +8,8 @@ neighbours; where they disagree, the one that is nearer in the tree of elements
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate, groupby
@@ -30,6 +32,9 @@ STOP_WORDS = frozenset(
     al como con de del el en es la las lo los más no o para pero por que se su sus un una y""".split()
 )
 
+# Elements that are meant for text, so that a lack of stop words alone does not condemn them.
+_TEXT_TAGS = HEADINGS | {"blockquote", "li", "p", "pre"}
+
 # Headings after which readers, not the author, are speaking.
 _COMMENTS_HEADING = re.compile(
     r"\W*\d*\s*(reader comments|comments?|responses|replies|leave a (reply|comment)|kommentare|commentaires"
@@ -101,14 +106,17 @@ def judge_alone(block: Block, zone: Zone, rules: Rules) -> Label:
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if density >= rules.many_stop_words and (in_content or length >= rules.long):
         return Label.GOOD
-    return Label.LIKELY if density >= rules.some_stop_words else Label.UNSURE
+    if density >= rules.some_stop_words:
+        return Label.LIKELY
+    return Label.UNSURE if in_content or block.element.tag in _TEXT_TAGS else Label.BAD
 
 
 def inherit_labels(blocks: list[Block], zones: list[Zone], labels: list[Label]) -> list[Label]:
-    """The second pass. The edges of the page count as bad neighbours at the root of the tree."""
+    """The second pass. The edges of the page count as bad neighbours, as far away as any two blocks are."""
     final = list(labels)
     edged = [*labels, Label.BAD]
-    joints = [0, *(block.joint for block in blocks[1:]), 0]
+    inner = [block.joint for block in blocks[1:]]
+    joints = [min(inner, default=0), *inner, min(inner, default=0)]
     for decided, members in groupby(range(len(blocks)), lambda at: labels[at] in (Label.GOOD, Label.BAD)):
         if decided:
             continue
@@ -147,47 +155,69 @@ def _promote_best(blocks: list[Block], zones: list[Zone], labels: list[Label]) -
         labels[max(candidates, key=lambda at: len(blocks[at].text))] = Label.GOOD
 
 
+class _Tally:
+    """An amount for each block, summed over any element in constant time."""
+
+    def __init__(self, amounts: Iterable[int]):
+        self._running = [0, *accumulate(amounts)]
+
+    def within(self, element: Element) -> int:
+        return self._running[element.end] - self._running[element.first]
+
+    def share(self, element: Element) -> float:
+        return self.within(element) / max(self._running[-1], 1)
+
+
 def _zones(page: Page) -> list[Zone]:
-    """Marks are not believed blindly. Furniture that holds the title and most of the prose is a mere wrapper, and
-    content with neither the title nor a quarter of the prose is a teaser. Beside real content all is furniture."""
-    prose = [0, *accumulate(max(len(block.text) - block.link_chars, 0) for block in page.blocks)]
-    titles = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
+    """Content with neither the title nor a quarter of the prose is only a teaser. Beside real content, or beside the
+    box that holds the title and much of the prose, all is furniture."""
+    furniture = _furniture(page)
+    prose = _Tally(_prose(block) * (not aside) for block, aside in zip(page.blocks, furniture))
+    titles = _Tally(block.element.tag == "h1" and not aside for block, aside in zip(page.blocks, furniture))
+    titled = [element for element in page.elements if titles.within(element)]
+    content = [element for element in titled if element.tag == "article"] or [
+        each for each in page.elements if each.content and (titles.within(each) or prose.share(each) >= 0.25)
+    ]
+    boxes = [element for element in titled if element.end - element.first > 2 and prose.share(element) >= 0.25]
+
+    zones, done = [Zone.FURNITURE] * len(furniture), 0
+    for element in content or [_unlike_its_siblings(page, boxes)]:
+        for at in range(max(element.first, done), element.end):
+            zones[at] = Zone.FURNITURE if furniture[at] else Zone.CONTENT if content else Zone.UNMARKED
+        done = max(done, element.end)
+    return zones
 
-    def held(sums: list[int], element: Element) -> int:
-        return sums[element.end] - sums[element.first]
 
-    furniture: set[Element | None] = set()
+def _furniture(page: Page) -> list[bool]:
+    """Whether each block is in marked furniture or among comments. What holds the title and most of the prose is
+    a mere wrapper, whatever it is called, and the heading in an article's own header belongs to the article."""
+    prose, titles = _Tally(map(_prose, page.blocks)), _Tally(block.element.tag == "h1" for block in page.blocks)
+    marked: set[Element | None] = set()
     in_article: set[Element | None] = set()
     for element in page.elements:
-        is_reply = element.tag == "article" and element.parent in in_article and not held(titles, element)
-        is_wrapper = 2 * held(prose, element) > prose[-1] and held(titles, element) and element.tag != "header"
-        if element.parent in furniture or is_reply or element.furniture and not is_wrapper:
-            furniture.add(element)
+        is_reply = element.tag == "article" and element.parent in in_article and not titles.within(element)
+        is_wrapper = prose.share(element) > 0.5 and titles.within(element) and element.tag != "header"
+        if element.parent in marked or is_reply or element.furniture and not is_wrapper:
+            marked.add(element)
         if element.parent in in_article or element.tag == "article":
             in_article.add(element)
 
-    zones = [Zone.FURNITURE if block.element in furniture else Zone.UNMARKED for block in page.blocks]
+    furniture, comments_end = [], 0
     for at, block in enumerate(page.blocks):
-        holder = block.element.parent
-        if block.element.tag not in HEADINGS:
-            continue
-        if zones[at] is Zone.UNMARKED and len(block.text) < 40 and _COMMENTS_HEADING.fullmatch(block.text):
-            zones[at : holder.end] = [Zone.FURNITURE] * (holder.end - at)
-        elif holder.tag == "header" and holder.parent.content and holder.parent not in furniture:
-            zones[at] = Zone.UNMARKED
-
-    prose = [0, *accumulate(len(block.text) * (zone is Zone.UNMARKED) for block, zone in zip(page.blocks, zones))]
-    content = [
-        element
-        for element in page.elements
-        if element.content and held(prose, element) and (held(titles, element) or 4 * held(prose, element) >= prose[-1])
-    ]
-    if not content:
-        return zones
-    titled_articles = [element for element in content if element.tag == "article" and held(titles, element)]
-    marked, done = [Zone.FURNITURE] * len(zones), 0
-    for element in titled_articles or content:
-        for at in range(max(element.first, done), element.end):
-            marked[at] = Zone.CONTENT if zones[at] is Zone.UNMARKED else Zone.FURNITURE
-        done = max(done, element.end)
-    return marked
+        aside, holder = block.element in marked, block.element.parent
+        if block.element.tag in HEADINGS:
+            if not aside and len(block.text) < 40 and _COMMENTS_HEADING.fullmatch(block.text):
+                comments_end = max(comments_end, holder.end)
+            aside &= not (holder.tag == "header" and holder.parent.content and holder.parent not in marked)
+        furniture.append(aside or at < comments_end)
+    return furniture
+
+
+def _unlike_its_siblings(page: Page, boxes: list[Element]) -> Element:
+    """The innermost of the boxes that is not just one section among others of its kind; else the whole page."""
+    kinds = Counter((element.parent, element.tag, element.classes) for element in page.elements)
+    return next((box for box in reversed(boxes) if kinds[box.parent, box.tag, box.classes] == 1), page.elements[0])
+
+
+def _prose(block: Block) -> int:
+    return max(len(block.text) - block.link_chars, 0)

@@ -79,6 +79,17 @@ def test_a_wrapper_is_no_furniture_and_a_teaser_no_article():
     assert extracted(f"<div><p>{ENGLISH}</p></div>{LINKS}<article>Read next</article>") == [ENGLISH]
 
 
+def test_unnamed_comments_go_but_further_sections_stay():
+    story = f'<div class="a1"><h1>Title</h1><p>{ENGLISH}<p>More.</div>'
+    assert extracted(f'{story}<div class="b2"><div>Ann<p>{GERMAN}</div></div>') == ["Title", ENGLISH, "More."]
+    assert extracted(f'{story}<div class="a1"><p>{GERMAN}</div>') == ["Title", ENGLISH, "More.", GERMAN]
+
+
+def test_a_layout_table():
+    page = f"<table><tr><td>{LINKS}<td><h1>Title</h1>{ENGLISH}<br><br>More.<td>{KEYWORDS}<tr><td>Imprint</table>"
+    assert extracted(page) == ["Title", ENGLISH, "More."]
+
+
 def test_references_white_space_and_breaks():
     page = "<article><header><h1>A&amp;B</h1><p>By me</header>"
     page += "<p> x&nbsp;&lt;y&#62;\n <b>bo</b>ld<br>on<br> <br>&#x1F600;"
