@@ -30,7 +30,7 @@ LOOK_ALIKES = dict(
     pair.split("=") for pair in "0=o 1=il 2=z 3=e 4=a 5=s 6=gb 7=t 8=b 9=g @=a $=s !=i |=il +=t (=c €=e *=aeiou".split()
 )
 # Signs that are put between the letters of a word.
-SEPARATORS = " .-_*,~/"
+SEPARATORS = " .-_*,~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
 # The channel: how likely a letter is to be replaced, doubled once, or cut off from the next by a sign.
 LOOK_ALIKE_RATE, DOUBLING_RATE, SPLIT_RATE = 0.02, 0.001, 0.02
