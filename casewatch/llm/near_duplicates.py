@@ -161,24 +161,10 @@ def _verify(placed: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
 
 def _unsettled(crowded: DataFrame, classes: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     """The members that could still be linked to another class, and whether they are `outside` the largest one."""
-
-    def explode(parts: Batches) -> Iterator[dict[str, object]]:
-        for part in parts:
-            sets = shingle_sets(part["text"], search.shingle_words)
-            owners = part.select(["node", "class"]).take(rows_of(sets.offsets))
-            shingles = {"shingle": sets.elements.view(np.int64), "weight": sets.weights}
-            yield {"node": owners["node"], "class": owners["class"]} | shingles
-
     members = materialize(crowded.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")))
-    classed = texts.join(lookup_table(members.select("node", "class").distinct()), "node")
-    schema = "node binary, class binary, shingle bigint, weight double"
-    shingles = materialize(map_slices(classed.select("node", "class", "text"), explode, schema))
-    mixed = shingles.groupBy("shingle").agg(F.expr("min(xxhash64(class)) != max(xxhash64(class)) AS mixed"))
-    shared = shingles.join(lookup_table(mixed.where("mixed")), "shingle").groupBy("node")
-    shared = shared.agg(F.sum("weight").alias("shared"))
-
-    reach = largest_partner(F.col("shared"), F.col("weight"), search.threshold)
-    able = members.join(shared, "node").withColumn("reach", reach).where(f"reach >= {search.threshold} * weight")
+    private = _private_weights(members.select("node", "class").distinct(), texts, search)
+    reach = largest_partner(F.col("weight") - F.col("private"), F.col("weight"), search.threshold)
+    able = members.join(private, "node").withColumn("reach", reach).where(f"reach >= {search.threshold} * weight")
     able = materialize(able.select("centre", "node", "class", "weight", "reach"))
     summary = (
         able.groupBy("centre", "class")
@@ -190,6 +176,37 @@ def _unsettled(crowded: DataFrame, classes: DataFrame, texts: DataFrame, search:
     return materialize(able.selectExpr("centre", "node", "weight", "class != largest AS outside"))
 
 
+def _private_weights(nodes: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """For each `node`, a weight that is `private`, in that none of the other classes has it: that of the shingles
+    which the text has alone, and of those which its whole class has alone."""
+
+    def holdings(parts: Batches) -> Iterator[dict[str, object]]:
+        for part in parts:
+            sets = shingle_sets(part["text"], search.shingle_words)
+            held = pa.table(part.drop_columns("text").take(rows_of(sets.offsets)))
+            held = held.append_column("shingle", [sets.elements.view(np.int64)]).append_column("weight", [sets.weights])
+            least = [(name, "min") for name in ("number", "kin", "size", "weight")]
+            held = held.group_by("shingle", use_threads=False).aggregate([("kin", "count"), ("kin", "max"), *least])
+            yield {name: held[name].combine_chunks() for name in held.column_names}
+
+    nodes = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+    kin = lookup_table(nodes.groupBy("class").agg(*exprs("-1 - min(number) AS kin", "count(*) AS size")))
+    nodes = lookup_table(nodes.join(kin, "class").drop("class"))
+    schema = """shingle bigint, kin_count bigint, kin_max bigint,
+                number_min bigint, kin_min bigint, size_min bigint, weight_min double"""
+    owner = """CASE WHEN sum(kin_count) = 1 THEN min(number_min)
+                    WHEN sum(kin_count) = min(size_min) AND min(kin_min) = max(kin_max) THEN min(kin_min) END"""
+    owned = lookup_table(
+        map_slices(texts.join(nodes, "node").select("number", "kin", "size", "text"), holdings, schema)
+        .groupBy("shingle")
+        .agg(*exprs(f"{owner} AS owner", "min(weight_min) AS weight"))
+        .groupBy("owner")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    both = nodes.join(owned.toDF("number", "own"), "number", "left").join(owned.toDF("kin", "common"), "kin", "left")
+    return both.selectExpr("node", "coalesce(own, 0) + coalesce(common, 0) AS private")
+
+
 def _tiles_across(unsettled: DataFrame, search: Search) -> DataFrame:
     """Cut each neighbourhood into groups, those outside the largest class first, and let each of those meet itself
     and every later group in a tile."""
