@@ -52,10 +52,8 @@ def near_duplicate_classes(docs: DataFrame, search: Search = Search()) -> DataFr
     A null text is empty, and all texts without words are one class. Repeated rows count in `class_size` and get
     equal results. A null id is only the `class_id` of a class that has no other. Other columns are ignored.
     """
-    rows, classes = _classify(docs, search)
-    members = rows.join(classes, "node", "left").selectExpr("doc_id", "coalesce(component, node) AS component")
-    groups = members.groupBy("component").agg(*exprs("min(doc_id) AS class_id", "count(*) AS class_size"))
-    return members.join(lookup_table(groups.where("class_size > 1")), "component", "left").selectExpr(
+    rows, groups = _classify(docs, search)
+    return rows.join(groups, "node", "left").selectExpr(
         "doc_id",
         "coalesce(class_id, doc_id) AS class_id",
         "coalesce(class_size, 1) AS class_size",
@@ -65,12 +63,8 @@ def near_duplicate_classes(docs: DataFrame, search: Search = Search()) -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """One unchanged row per class, with all its columns: that with the lowest id. A hash of the row breaks ties."""
-    rows, classes = _classify(docs, search)
-    members = rows.join(classes, "node", "left").selectExpr("*", "coalesce(component, node) AS class")
-    groups = members.groupBy("class").agg(*exprs("min(doc_id) AS class_id", "count(*) AS size")).where("size > 1")
-    grouped = lookup_table(members.join(lookup_table(groups), "class").select("node", "class", "class_id").distinct())
-
-    marked = docs.select(whole_row(), _node()).join(grouped, "node", "left")
+    _, groups = _classify(docs, search)
+    marked = docs.select(whole_row(), _node()).join(groups, "node", "left")
     lowest = marked.where("class IS NOT NULL AND row.doc_id <=> class_id")
     winners = lowest.groupBy("class").agg(F.min_by("row", row_digest(F.col("row"))).alias("row"))
     return marked.where("class IS NULL").select("row").union(winners.select("row")).select("row.*")
@@ -94,12 +88,14 @@ def _node() -> Column:
 
 
 def _classify(docs: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
-    """The `doc_id` and `node` of every row, and the `component` of every `node` that has a link."""
+    """The `doc_id` and `node` of every row, and the `_groups` of the nodes."""
     texts = docs.select("doc_id", _node(), whole_text().alias("text"))
     signed = materialize(sign(texts, search).drop("text"))
     members = _neighbourhoods(signed, search)
-    wanted = lookup_table(members.select("node").distinct())
-    texts = materialize(texts.join(wanted, "node", "left_semi").select("node", "text").distinct())
+    # Each text is fetched from one of its rows, so a flood of exact copies is no hot key in this join.
+    wanted = lookup_table(members.selectExpr("node AS wanted_node", "doc_id AS wanted_id").distinct())
+    texts = texts.join(wanted, F.expr("node = wanted_node AND doc_id <=> wanted_id"), "left_semi")
+    texts = materialize(texts.select("node", "text").distinct())
 
     own_tile = F.array(F.pmod(F.xxhash64("node"), F.col("tiles")))
     tiles = F.when(F.col("node") == F.col("centre"), F.expr("sequence(0, tiles - 1)")).otherwise(own_tile)
@@ -111,21 +107,36 @@ def _classify(docs: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
         unsettled = _unsettled(crowded, classes, texts, search)
         if not unsettled.isEmpty():
             classes = _merge(classes, _verify(_tiles_across(unsettled, search), texts, search))
-    return signed.select("doc_id", "node"), classes
+    return signed.select("doc_id", "node"), _groups(signed, classes)
+
+
+def _groups(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """`class`, `class_id` and `class_size` of every `node` whose class has more than one row."""
+    nodes = materialize(
+        rows.groupBy("node")
+        .agg(*exprs("min(doc_id) AS doc_id", "count(*) AS copies"))
+        .join(classes, "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .withColumn("class", F.coalesce("component", "node"))
+    )
+    sizes = lookup_table(nodes.groupBy("class").agg(*exprs("min(doc_id) AS class_id", "sum(copies) AS class_size")))
+    return lookup_table(nodes.join(sizes, "class").select("node", "class", "class_id", "class_size"))
 
 
 def _neighbourhoods(signed: DataFrame, search: Search) -> DataFrame:
-    """`centre`, `node`, `weight` and the neighbourhood's number of `tiles`. Central texts have the fullest buckets."""
-    entries = signed.select("node", "weight", "buckets").distinct().withColumn("bucket", F.explode("buckets"))
+    """Each `centre` with its members and its number of `tiles`. Central texts are those with the fullest buckets."""
+    member = ["node", "weight", "doc_id"]
+    texts = signed.groupBy("node", "weight", "buckets").agg(F.min("doc_id").alias("doc_id"))
+    entries = texts.withColumn("bucket", F.explode("buckets"))
     full = lookup_table(entries.groupBy("bucket").count().where("count > 1"))
     texts = materialize(
         entries.join(full, "bucket")
-        .groupBy("node", "weight")
+        .groupBy(*member)
         .agg(*exprs("sum(count) AS company", "collect_list(bucket) AS buckets"))
     )
     entries = texts.withColumn("bucket", F.explode("buckets"))
     centres = lookup_table(entries.groupBy("bucket").agg(F.expr("max_by(node, struct(company, node)) AS centre")))
-    members = materialize(entries.join(centres, "bucket").select("centre", "node", "weight").distinct())
+    members = materialize(entries.join(centres, "bucket").select("centre", *member).distinct())
     return members.join(lookup_table(members.groupBy("centre").agg(_tile_count(search).alias("tiles"))), "centre")
 
 
