@@ -53,12 +53,12 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, folder: str, name: str, text: str) -> None:
+    def publish(self, folder: str, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{folder}/{unique_name('.draft')}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, f"{folder}/{name}")

@@ -112,7 +112,7 @@ class VersionedTables:
         """Make a version, derived from the current one, the new current one."""
         version = replace(changed, number=changed.number + 1)
         try:
-            self.files.publish_text(self._versions, f"{version.number}.json", json.dumps(asdict(version), indent=1))
+            self.files.publish(self._versions, f"{version.number}.json", json.dumps(asdict(version), indent=1).encode())
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root} has changed since version {changed.number}") from error
         return version
