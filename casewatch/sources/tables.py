@@ -84,7 +84,11 @@ def open_tables(spark: SparkSession, source: Source, slug: str | None = None) ->
     if slug is None:
         return tables
     listed = tables.watchlist.where(F.col("slug") == slug)
-    entry = listed.selectExpr("coalesce(min(ord), 0) AS ord", "min(label) AS label").withColumn("slug", F.lit(slug))
+    entry = listed.agg(
+        F.coalesce(F.min("ord"), F.lit(0)).alias("ord"),
+        F.coalesce(F.min("slug"), F.lit(slug)).alias("slug"),
+        F.min("label").alias("label"),
+    )
     return tables.replacing(watchlist=entry)
 
 
