@@ -52,7 +52,9 @@ def fingerprint(
     repeated rows stay, and other columns pass through.
     """
     every, kept, drawn = (unique_name(name) for name in ("every", "kept", "drawn"))
-    rows = _with_lexicon_terms(docs.withColumn(every, _terms(whole_text(text))), lexicon, every, kept)
+    # A one-row generator keeps this step apart from the next. Merged, they would copy the lexicon into every row.
+    rows = docs.withColumn(every, F.explode(F.array(_terms(whole_text(text)))))
+    rows = _with_lexicon_terms(rows, lexicon, every, kept)
     enough = F.size(kept) >= scheme.min_terms
     rows = rows.withColumn(kept, F.sort_array(F.when(enough, F.col(kept)).otherwise(F.col(every))))
 
@@ -88,14 +90,13 @@ def _with_lexicon_terms(rows: DataFrame, lexicon: DataFrame, every: str, kept: s
     """Add the column `kept`: those of the terms in `every` that the lexicon has."""
     size = lexicon.count()
     if size <= BROADCAST_TERMS:
-        # The lexicon becomes a hash table in a single constant, so texts are neither exploded nor shuffled.
+        # The lexicon becomes a hash table in a single value, so texts are neither exploded nor shuffled.
         slots = size // 2 + 1
         filled = lexicon.groupBy(F.pmod("term", slots).alias("id")).agg(F.collect_list("term").alias("terms"))
         in_order = F.sort_array(F.collect_list(F.struct("id", "terms"))).getField("terms")
-        (written,) = rows.sparkSession.range(slots).join(filled, "id", "left").agg(F.to_json(in_order)).first()
-        table = F.from_json(F.lit(written), "array<array<bigint>>")
-        found = F.filter(every, lambda term: F.array_contains(table[F.pmod(term, slots).cast("int")], term))
-        return rows.withColumn(kept, found)
+        table = materialize(rows.sparkSession.range(slots).join(filled, "id", "left").agg(in_order.alias("table")))
+        lookup = f"filter(`{every}`, term -> array_contains(`{kept}`[int(pmod(term, {slots}))], term))"
+        return rows.withColumn(kept, table.scalar()).withColumn(kept, F.expr(lookup))
 
     key = unique_name("key")
     rows = rows.withColumn(key, F.struct(F.xxhash64(every), F.hash(every)))

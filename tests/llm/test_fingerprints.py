@@ -68,7 +68,7 @@ def test_odd_rows_get_the_same_fingerprints_from_a_joined_lexicon(spark, lexicon
 def test_signing_needs_no_shuffle_no_python_and_no_copy_of_the_lexicon_per_row(spark, corpus, lexicon, capsys):
     fingerprint(corpus.frame(spark, "documents"), lexicon).explain()
     plan = capsys.readouterr().out
-    assert "transform(array(Subquery" in plan
+    assert "array_contains(Subquery" in plan
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
