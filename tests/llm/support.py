@@ -58,7 +58,7 @@ ODD_ROWS = [
     (7, prose(8, 30), "fr", None),
     (None, prose(9, 30), "en", "web"),
     (None, prose(7, 30), None, "Web"),
-    (-(2**63), "Ärger İΣ é ゾルネ \U0001f600 a b\x00c <|endoftext|> it's\r\n12  x ", "de", "\U0001d49c"),
+    (-(2**63), "Ärger İΣ e\u0301 ゾルネ \U0001f600 a\u00a0b\x00c <|endoftext|> it's\r\n12  x ", "de", "\U0001d49c"),
     (2**63 - 1, LONG_TEXT, "en", "ｚ"),
 ]
 

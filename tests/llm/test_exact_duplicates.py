@@ -11,7 +11,7 @@ from casewatch.llm.exact_duplicates import copy_groups, drop_copies
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support.datasets import assert_same_rows, only, rows_of, tuples_of
 
-CASES = [(20, "ÄBC"), (21, "äbc"), (22, "Äbc"), (23, "abc"), (24, "ABC"), (25, "abc "), (26, "K"), (27, "k")]
+CASES = [(20, "ÄBC"), (21, "äbc"), (22, "Äbc"), (23, "abc"), (24, "ABC"), (25, "abc "), (26, "\u212a"), (27, "k")]
 
 
 def by_statement(rows: list[dict]) -> list[dict]:
