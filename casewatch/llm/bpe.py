@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,9 +22,9 @@ from pyspark.sql import functions as F
 
 from casewatch.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, values_of
 from casewatch.llm.backtracking import BacktrackingEncoder
-from casewatch.llm.chunks import Encode, chunk_encoder, load_tokenizer, matches_verbatim
+from casewatch.llm.chunks import ChunkEncoder, Encode, load_tokenizer, matches_verbatim
 from casewatch.llm.corpus import whole_text
-from casewatch.llm.tasks import share, with_computed
+from casewatch.llm.tasks import kept, share, with_computed
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -33,7 +32,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = share(docs, Path(tokenizer_path).read_text("utf-8"))
 
     def compute(texts: pa.Array) -> dict[str, object]:
-        ids, offsets = chunk_encoder(definition.value, text_encoder)(texts)
+        ids, offsets = kept(ChunkEncoder, definition.value, text_encoder)(texts)
         return {"token_ids": as_lists(ids, offsets), "n_tokens": np.diff(offsets)}
 
     return with_computed(docs, whole_text(), compute, "token_ids array<int>, n_tokens bigint")
@@ -44,7 +43,7 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = share(tokens, Path(tokenizer_path).read_text("utf-8"))
 
     def compute(ids: pa.Array) -> dict[str, object]:
-        return {"decoded": _decoder(definition.value)(*values_of(ids))}
+        return {"decoded": kept(OffsetDecoder, definition.value)(*values_of(ids))}
 
     return with_computed(tokens, F.array_compact("token_ids"), compute, "decoded string")
 
@@ -54,11 +53,11 @@ def round_trip(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> Da
     definition = share(docs, Path(tokenizer_path).read_text("utf-8"))
 
     def compute(texts: pa.Array) -> dict[str, object]:
-        ids, offsets = chunk_encoder(definition.value, text_encoder)(texts)
+        ids, offsets = kept(ChunkEncoder, definition.value, text_encoder)(texts)
         return {
             "token_ids": as_binary(ids.astype("<u4"), offsets) if packed else as_lists(ids, offsets),
             "n_tokens": np.diff(offsets),
-            "decoded": _decoder(definition.value)(ids, offsets),
+            "decoded": kept(OffsetDecoder, definition.value)(ids, offsets),
         }
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint, decoded string"
@@ -120,11 +119,6 @@ class OffsetDecoder:
         return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
 
 
-@lru_cache(maxsize=1)
-def _decoder(definition: str) -> OffsetDecoder:
-    return OffsetDecoder(definition)
-
-
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {

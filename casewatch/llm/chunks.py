@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from functools import lru_cache
 from string import ascii_letters
 
 import numpy as np
@@ -66,10 +65,11 @@ def matches_verbatim(added_token: dict) -> bool:
 
 
 class ChunkEncoder:
-    """Wraps the encoder of a tokenizer. If its steps are not among the known ones, every text is one chunk."""
+    """Wraps the encoder of a tokenizer. If its steps are not among the known ones, every text is one chunk.
+    What it remembers from call to call changes no result."""
 
-    def __init__(self, definition: str, encode: Encode):
-        self._encode = encode
+    def __init__(self, definition: str, build: Callable[[str], Encode]):
+        self._encode = build(definition)
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -119,11 +119,5 @@ class ChunkEncoder:
         return found
 
 
-@lru_cache(maxsize=1)
-def chunk_encoder(definition: str, build: Callable[[str], Encode]) -> ChunkEncoder:
-    """The worker's encoder for a tokenizer. It lasts from task to task, and what it remembers changes no result."""
-    return ChunkEncoder(definition, build(definition))
-
-
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))

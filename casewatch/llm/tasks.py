@@ -1,54 +1,76 @@
 """Running vectorised Python on the executors, a bounded slice of text at a time."""
 
-import tempfile
+import io
 import zipfile
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable, Hashable, Iterator
 from pathlib import Path
+from threading import Lock
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import casewatch
-from casewatch.llm.arrays import bytes_of, offsets_of, slices
-from casewatch.sources.files import unique_name
+from casewatch.llm.arrays import SLICE_BYTES, bytes_of, offsets_of, slices
+from casewatch.sources.files import Files, unique_name
+from casewatch.sources.scratch import new_folder
 
 Batches = Iterator[pa.RecordBatch]
+Built = TypeVar("Built")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-@cache
-def ship_library(context: SparkContext) -> tempfile.TemporaryDirectory:
+_SHIPPING = Lock()
+_supplied_applications: set[str] = set()
+
+# What this worker process has built for the one step that it last worked on.
+_built: dict[str, dict[tuple, object]] = {}
+
+
+def ship_library(spark: SparkSession) -> None:
     """Have Spark hand this library to the executors, once, so that it need not be installed on them."""
-    root = Path(casewatch.__file__).parent
-    folder = tempfile.TemporaryDirectory()
-    if root.is_dir():
-        archive = f"{folder.name}/{unique_name('casewatch')}.zip"
-        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
+    root, application = Path(casewatch.__file__).parent, spark.sparkContext.applicationId
+    with _SHIPPING:
+        if application in _supplied_applications or not root.is_dir():
+            return
+        with zipfile.ZipFile(archive := io.BytesIO(), "w", strict_timestamps=False) as bundle:
             for module in root.rglob("*.py"):
                 bundle.write(module, module.relative_to(root.parent))
-        context.addPyFile(archive)
-    return folder
+        folder, _, name = f"{new_folder(spark, 'casewatch')}.zip".rpartition("/")
+        files = Files(spark, folder)
+        files.publish(folder, name, archive.getvalue())
+        spark.sparkContext.addPyFile(files.absolute(f"{folder}/{name}"))
+        _supplied_applications.add(application)
 
 
 def share(frame: DataFrame, model: object) -> Broadcast:
     """Broadcast a model. Its size must follow from its parameters, not from the corpus."""
-    ship_library(frame.sparkSession.sparkContext)
+    ship_library(frame.sparkSession)
     return frame.sparkSession.sparkContext.broadcast(model)
 
 
+def kept(build: Callable[..., Built], *arguments: Hashable) -> Built:
+    """Inside a task: build something once per worker. It lasts from task to task until the worker starts on another
+    step, so that the steps of a long job don't pile up their tables in its memory."""
+    (store,) = _built.values()
+    if (key := (build, *arguments)) not in store:
+        store[key] = build(*arguments)
+    return store[key]
+
+
 def with_computed(
     frame: DataFrame, source: Column, compute: Callable[[pa.Array], dict[str, object]], schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same names. `compute` makes them from a slice of `source`."""
-    ship_library(frame.sparkSession.sparkContext)
-    fields = StructType.fromDDL(schema)
+    step, fields = _new_step(frame), StructType.fromDDL(schema)
     names = fields.names
 
     def columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _enter(step)
         for batch in batches:
             for part in _slices(batch):
                 yield pa.record_batch(compute(batch[part])).select(names).to_struct_array()
@@ -59,9 +81,10 @@ def with_computed(
 
 def map_slices(frame: DataFrame, work: Callable[[Batches], Iterator[dict[str, object]]], schema: str) -> DataFrame:
     """Run `work` on each partition, fed in slices by the size of the last column. It yields columns by name."""
-    ship_library(frame.sparkSession.sparkContext)
+    step = _new_step(frame)
 
     def partition(batches: Batches) -> Batches:
+        _enter(step)
         parts = (batch[part] for batch in batches for part in _slices(batch.columns[-1]))
         return map(pa.record_batch, work(parts))
 
@@ -84,6 +107,22 @@ def total_counts(frame: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray]
     return totals
 
 
+def _new_step(frame: DataFrame) -> str:
+    """Unless the session says otherwise, batches are made as small as slices: each is held several times off-heap."""
+    spark = frame.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    return unique_name("step")
+
+
+def _enter(step: str) -> None:
+    if step not in _built:
+        _built.clear()
+        _built[step] = {}
+        pa.default_memory_pool().release_unused()
+
+
 def _slices(column: pa.Array) -> Iterator[slice]:
     return slices(_sizes(column))
 

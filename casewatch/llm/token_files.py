@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 from casewatch.llm import stream_vbyte
 from casewatch.llm.arrays import as_binary, as_lists, bytes_of, offsets_of
-from casewatch.llm.chunks import Encode, chunk_encoder, load_tokenizer
+from casewatch.llm.chunks import ChunkEncoder, Encode, load_tokenizer
 from casewatch.llm.corpus import whole_text
-from casewatch.llm.tasks import Batches, map_slices, share, total_counts
+from casewatch.llm.tasks import Batches, kept, map_slices, share, total_counts
 from casewatch.operators.numbering import running_totals
 from casewatch.sources.files import Files, unique_name
 from casewatch.sources.scratch import materialize, new_folder
@@ -149,7 +149,7 @@ def _encode_once(docs: DataFrame, definition: str, end_id: int, width: np.dtype)
 
     def encode(parts: Batches) -> Iterator[dict[str, object]]:
         for part in parts:
-            ids, offsets = chunk_encoder(shared.value, library_encoder)(part["text"])
+            ids, offsets = kept(ChunkEncoder, shared.value, library_encoder)(part["text"])
             ended = np.insert(ids.astype(width), offsets[1:], end_id)
             yield {"doc_id": part["doc_id"], "ids": as_binary(ended, offsets + range(len(offsets))).cast(pa.binary())}
 

@@ -28,7 +28,7 @@ from tests.support.datasets import rows_of, tuples_of
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 
 # Pieces of text at which splitting, normalising and merging are easy to get wrong.
-TRICKY = [*" \n\t\r.,!'<|aAsé1İΣß́ \u0085 　\x1c​\U0001f600", "  ", "'ll", "the", "ing"]
+TRICKY = [*" \n\t\r.,!'<|aAsé1İΣß\u0301\u00a0\u0085\u2028\u3000\x1c\u200b\U0001f600", "  ", "'ll", "the", "ing"]
 TRICKY += ["<|endoftext|>", "<|startoftext|>", "</w>"]
 
 
@@ -44,7 +44,7 @@ def library(name):
 
 @cache
 def encoder(name):
-    return ChunkEncoder(definition(name), bpe.text_encoder(definition(name)))
+    return ChunkEncoder(definition(name), bpe.text_encoder)
 
 
 def expected_ids(name, text):
@@ -77,7 +77,7 @@ def test_a_tokenizer_with_other_rules_gets_whole_texts():
     changed = json.loads(definition(BYTE_TOKENIZER))
     changed["pre_tokenizer"]["add_prefix_space"] = True
     other = json.dumps(changed)
-    ids, _ = ChunkEncoder(other, library_encoder(other))(pa.array(["one, two.\nthree"]))
+    ids, _ = ChunkEncoder(other, library_encoder)(pa.array(["one, two.\nthree"]))
     assert ids.tolist() == Tokenizer.from_str(other).encode("one, two.\nthree").ids
 
 
