@@ -11,7 +11,7 @@ from __future__ import annotations
 import ahocorasick
 
 # The table of compatible pairs is filled as pairs are met, and emptied at this size.
-REMEMBERED_PAIRS = 600_000
+REMEMBERED_PAIRS = 300_000
 
 # The last symbol of a word is moved this far up, out of the byte alphabet, which makes it a symbol of its own.
 _WORD_END = 0x400

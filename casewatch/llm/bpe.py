@@ -26,13 +26,16 @@ from casewatch.llm.chunks import ChunkEncoder, Encode, load_tokenizer, matches_v
 from casewatch.llm.corpus import whole_text
 from casewatch.llm.tasks import kept, share, with_computed
 
+# The encoder has large tables of its own, which leaves a worker less room for the chunks that it remembers.
+REMEMBERED_CHUNKS = 250_000
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `token_ids` and `n_tokens` for the whole `text`."""
     definition = share(docs, Path(tokenizer_path).read_text("utf-8"))
 
     def compute(texts: pa.Array) -> dict[str, object]:
-        ids, offsets = kept(ChunkEncoder, definition.value, text_encoder)(texts)
+        ids, offsets = kept(ChunkEncoder, definition.value, text_encoder, REMEMBERED_CHUNKS)(texts)
         return {"token_ids": as_lists(ids, offsets), "n_tokens": np.diff(offsets)}
 
     return with_computed(docs, whole_text(), compute, "token_ids array<int>, n_tokens bigint")
@@ -53,7 +56,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> Da
     definition = share(docs, Path(tokenizer_path).read_text("utf-8"))
 
     def compute(texts: pa.Array) -> dict[str, object]:
-        ids, offsets = kept(ChunkEncoder, definition.value, text_encoder)(texts)
+        ids, offsets = kept(ChunkEncoder, definition.value, text_encoder, REMEMBERED_CHUNKS)(texts)
         return {
             "token_ids": as_binary(ids.astype("<u4"), offsets) if packed else as_lists(ids, offsets),
             "n_tokens": np.diff(offsets),

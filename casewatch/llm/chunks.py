@@ -68,8 +68,8 @@ class ChunkEncoder:
     """Wraps the encoder of a tokenizer. If its steps are not among the known ones, every text is one chunk.
     What it remembers from call to call changes no result."""
 
-    def __init__(self, definition: str, build: Callable[[str], Encode]):
-        self._encode = build(definition)
+    def __init__(self, definition: str, build: Callable[[str], Encode], remembered: int = REMEMBERED_CHUNKS):
+        self._encode, self._remembered = build(definition), remembered
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -106,7 +106,7 @@ class ChunkEncoder:
 
     def _recall(self, chunks: list[str]) -> list[bytes]:
         """Chunks that are not met again while the recent ones fill up are forgotten."""
-        if len(self._recent) > REMEMBERED_CHUNKS:
+        if len(self._recent) > self._remembered:
             self._recent, self._older = {}, self._recent
         found = list(map(self._recent.get, chunks))
         absent = [at for at, ids in enumerate(found) if ids is None]

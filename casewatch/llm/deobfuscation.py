@@ -5,7 +5,7 @@ The channel says how a writer may have disguised a text: by look-alike signs (`1
 The source is a character 4-gram model of the corpus. Viterbi decoding finds the likeliest path under both.
 
 After three characters with a single reading all paths are in the same state, so the lattice falls into short,
-independent stretches. All stretches of a batch of texts are decoded together, one position per step.
+independent stretches. Thousands of them are decoded together, one position per step.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from casewatch.llm.arrays import bytes_of, offsets_of, ranges, run_starts
 from casewatch.llm.corpus import whole_text
-from casewatch.llm.tasks import share, total_counts, with_computed
+from casewatch.llm.tasks import THIN_SLICE_BYTES, share, total_counts, with_computed
 
 ORDER = 4
 
@@ -41,6 +41,9 @@ SIGN_RATE = 0.03
 _BITS, _OTHER_LETTERS, _DIGIT, _GAP = 5, 26, 30, 31
 _STATES = 1 << _BITS * (ORDER - 1)
 
+# A stretch can have hundreds of live paths, so this bounds the memory that a text full of signs takes.
+_STRETCHES_AT_ONCE = 4096
+
 # Readings that are not a letter.
 _AS_WRITTEN, _DROPPED = -1, -2
 
@@ -81,18 +84,23 @@ class CharacterModel:
     def _decode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, offsets = _code_points(texts)
         symbols = _symbols(codes)
-        places, readings = self._best_path(symbols, _lattice(codes, symbols))
-        codes[places[readings >= 0]] = ord("a") + readings[readings >= 0]
-        dropped = np.sort(places[readings == _DROPPED])
-        return np.delete(codes, dropped), offsets - np.searchsorted(dropped, offsets)
-
-    def _best_path(self, symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Viterbi decoding. Returns places and their readings; all other places are read as written."""
+        nodes, dropped = _lattice(codes, symbols), np.zeros(len(codes), bool)
+        open_places = np.flatnonzero(nodes)
+        starts = open_places[np.diff(open_places, prepend=-ORDER) >= ORDER]
+        stops = open_places[np.diff(open_places, append=len(nodes) + ORDER) >= ORDER] + ORDER
+        for first in range(0, len(starts), _STRETCHES_AT_ONCE):
+            group = slice(first, first + _STRETCHES_AT_ONCE)
+            places, readings = self._best_paths(symbols, nodes, starts[group], stops[group])
+            codes[places[readings >= 0]] = ord("a") + readings[readings >= 0]
+            dropped[places] = readings == _DROPPED
+        return codes[~dropped], offsets - np.searchsorted(np.flatnonzero(dropped), offsets)
+
+    def _best_paths(
+        self, symbols: np.ndarray, nodes: np.ndarray, place: np.ndarray, stop: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Viterbi decoding of the stretches from each `place` to its `stop`. Returns their places and readings."""
         first_arc, arc_reading, arc_score = _arcs()
         arc_count = np.diff(first_arc)
-        open_places = np.flatnonzero(nodes)
-        place = open_places[np.diff(open_places, prepend=-ORDER) >= ORDER]
-        stop = open_places[np.diff(open_places, append=len(nodes) + ORDER) >= ORDER] + ORDER
         state = sum(symbols[place - back].astype(np.int64) << _BITS * (back - 1) for back in range(1, ORDER))
         score, previous = np.zeros(len(place), np.float32), np.zeros(len(place), np.int64)
 
@@ -123,7 +131,9 @@ class CharacterModel:
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Add or replace `restored`, the lower-cased `text` with its disguises undone. A null text gives an empty one."""
     shared = share(docs, model)
-    return with_computed(docs, whole_text(), lambda texts: {"restored": shared.value.restore(texts)}, "restored string")
+    return with_computed(
+        docs, whole_text(), lambda texts: {"restored": shared.value.restore(texts)}, "restored string", THIN_SLICE_BYTES
+    )
 
 
 def grams_of(texts: pa.Array, with_signs: bool = True) -> np.ndarray:

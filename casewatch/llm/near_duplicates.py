@@ -26,7 +26,7 @@ from casewatch.llm.arrays import as_lists, rows_of, scramble
 from casewatch.llm.corpus import row_digest, whole_row, whole_text
 from casewatch.llm.darts import dart_minhash
 from casewatch.llm.shingles import largest_partner, shingle_sets, spanning_links
-from casewatch.llm.tasks import Batches, map_slices, with_computed
+from casewatch.llm.tasks import THIN_SLICE_BYTES, Batches, map_slices, with_computed
 from casewatch.operators.graphs import connected_components
 from casewatch.sources.scratch import lookup_table, materialize
 
@@ -79,7 +79,7 @@ def sign(docs: DataFrame, search: Search = Search()) -> DataFrame:
         buckets = scramble(signatures).reshape(-1, search.band_rows).sum(axis=1).view(np.int64)
         return {"weight": sets.totals(), "buckets": as_lists(buckets, np.arange(len(texts) + 1) * search.bands)}
 
-    return with_computed(docs, whole_text(), compute, "weight double, buckets array<bigint>")
+    return with_computed(docs, whole_text(), compute, "weight double, buckets array<bigint>", THIN_SLICE_BYTES)
 
 
 def _node() -> Column:

@@ -22,6 +22,9 @@ from casewatch.sources.scratch import new_folder
 Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
+# For work that takes dozens of bytes of memory for each byte of text.
+THIN_SLICE_BYTES = SLICE_BYTES // 4
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHIPPING = Lock()
@@ -63,7 +66,11 @@ def kept(build: Callable[..., Built], *arguments: Hashable) -> Built:
 
 
 def with_computed(
-    frame: DataFrame, source: Column, compute: Callable[[pa.Array], dict[str, object]], schema: str
+    frame: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], dict[str, object]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same names. `compute` makes them from a slice of `source`."""
     step, fields = _new_step(frame), StructType.fromDDL(schema)
@@ -72,20 +79,25 @@ def with_computed(
     def columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _enter(step)
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(_sizes(batch), slice_bytes):
                 yield pa.record_batch(compute(batch[part])).select(names).to_struct_array()
 
     computed = F.arrow_udf(columns, fields)(source)
     return frame.withColumns({name: computed[name] for name in names})
 
 
-def map_slices(frame: DataFrame, work: Callable[[Batches], Iterator[dict[str, object]]], schema: str) -> DataFrame:
+def map_slices(
+    frame: DataFrame,
+    work: Callable[[Batches], Iterator[dict[str, object]]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """Run `work` on each partition, fed in slices by the size of the last column. It yields columns by name."""
     step = _new_step(frame)
 
     def partition(batches: Batches) -> Batches:
         _enter(step)
-        parts = (batch[part] for batch in batches for part in _slices(batch.columns[-1]))
+        parts = (batch[part] for batch in batches for part in slices(_sizes(batch.columns[-1]), slice_bytes))
         return map(pa.record_batch, work(parts))
 
     return frame.mapInArrow(partition, schema)
@@ -101,7 +113,8 @@ def total_counts(frame: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray]
         seen = np.flatnonzero(counts)
         yield {"cell": seen, "n": counts[seen]}
 
-    sums = map_slices(frame, count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    partial = map_slices(frame, count, "cell bigint, n bigint", THIN_SLICE_BYTES)
+    sums = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(size, np.int64)
     totals[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return totals
@@ -123,10 +136,6 @@ def _enter(step: str) -> None:
         pa.default_memory_pool().release_unused()
 
 
-def _slices(column: pa.Array) -> Iterator[slice]:
-    return slices(_sizes(column))
-
-
 def _sizes(column: pa.Array) -> np.ndarray:
     """Running totals of the bytes or numbers in the rows of a column."""
     if pa.types.is_primitive(column.type):

@@ -31,7 +31,7 @@ from casewatch.llm.arrays import (
 )
 from casewatch.llm.corpus import whole_text
 from casewatch.llm.deobfuscation import CharacterModel
-from casewatch.llm.tasks import Batches, map_slices, share, with_computed
+from casewatch.llm.tasks import THIN_SLICE_BYTES, Batches, map_slices, share, with_computed
 from casewatch.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -101,9 +101,11 @@ def fit_toxicity(
     examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
     shared = share(docs, characters)
-    restored = with_computed(
-        examples, F.col("text"), lambda texts: {"text": shared.value.restore_words(texts)}, "text string"
-    )
+
+    def restore(texts: pa.Array) -> dict[str, object]:
+        return {"text": shared.value.restore_words(texts)}
+
+    restored = with_computed(examples, F.col("text"), restore, "text string", THIN_SLICE_BYTES)
     restored = materialize(restored.select("toxic", "text"))
     lexicon = _learn_lexicon(restored, max_terms)
     features = with_computed(restored, F.col("text"), lexicon.features, "terms array<int>, burst double")
@@ -116,7 +118,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace `score`, from 0 to 1. It depends on the whole `text` alone; a null or empty one scores like any
     without a term. Rows are scored one by one, so repeated rows stay, and other columns pass through."""
     shared = share(docs, model)
-    return with_computed(docs, whole_text(), lambda texts: {"score": shared.value.scores(texts)}, "score double")
+    return with_computed(
+        docs, whole_text(), lambda texts: {"score": shared.value.scores(texts)}, "score double", THIN_SLICE_BYTES
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -176,7 +180,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     """
     usual_length = examples.where("toxic").selectExpr("coalesce(avg(octet_length(text)), 1)").first()[0]
     counts = materialize(
-        map_slices(examples, _evidence, "term string, context int, length int, clean bigint")
+        map_slices(examples, _evidence, "term string, context int, length int, clean bigint", THIN_SLICE_BYTES)
         .groupBy("term", "context")
         .agg(*exprs("max(length) AS length", "sum(clean) AS clean"))
         .groupBy("term")
