@@ -35,36 +35,36 @@ IMPLAUSIBLE = {
 
 
 def check_integrity(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the violations of each unique, not-null and foreign-key rule. Files enforce none of them."""
+    """Count the violations of each unique, not-null and foreign-key rule. Files enforce none of them.
+
+    Each table is scanned once. A foreign key has the name of the key it points to, so one shuffle that counts every
+    value's uses by column name and table answers all rules.
+    """
     tables = open_tables(spark, source)
+    rules = [(table, column, "unique", f"if(value IS NULL, 0, greatest({table} - 1, 0))") for table, column in UNIQUE]
+    rules += [(table, column, "not_null", f"if(value IS NULL, {table}, 0)") for table, column in NOT_NULL]
+    rules += [
+        (table, primary_key(parent), "foreign_key", f"if(value IS NULL OR {parent} > 0, 0, {table})")
+        for table, parent in FOREIGN_KEYS
+    ]
 
-    def rule(table: str, column: str, kind: str, values: DataFrame, violations: str) -> DataFrame:
-        return values.selectExpr(
-            f"'{table}' AS table_name",
-            f"'{column}' AS column_name",
-            f"'{kind}' AS kind",
-            "coalesce(sum(n), 0) AS rows_checked",
-            f"coalesce({violations}, 0) AS violations",
-        )
+    def cells(table: str) -> DataFrame:
+        columns = sorted({column for owner, column, *_ in rules if owner == table})
+        by_name = ", ".join(f"'{column}', string({column})" for column in columns)
+        return tables[table].selectExpr(f"'{table}' AS owner", f"explode(map({by_name})) AS (name, value)")
 
-    def value_counts(table: str, column: str) -> DataFrame:
-        return tables[table].groupBy(column).agg(F.expr("count(*) AS n"))
+    def outcome(table: str, column: str, kind: str, violations: str) -> str:
+        return f"""struct('{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind,
+                          coalesce(sum({table}) FILTER (WHERE name = '{column}'), 0) AS rows_checked,
+                          coalesce(sum({violations}) FILTER (WHERE name = '{column}'), 0) AS violations)"""
 
-    checks = [
-        rule(table, column, "unique", value_counts(table, column), f"sum(n - 1) FILTER (WHERE {column} IS NOT NULL)")
-        for table, column in UNIQUE
-    ]
-    checks += [
-        rule(table, column, "not_null", tables[table].selectExpr(column, "1 AS n"), f"count_if({column} IS NULL)")
-        for table, column in NOT_NULL
-    ]
-    for table, parent in FOREIGN_KEYS:
-        key = primary_key(parent)
-        linked = value_counts(table, key).join(value_counts(parent, key).withColumnRenamed("n", "parents"), key, "left")
-        checks.append(
-            rule(table, key, "foreign_key", linked, f"sum(n) FILTER (WHERE {key} IS NOT NULL AND parents IS NULL)")
-        )
-    return reduce(DataFrame.union, checks)
+    return (
+        reduce(DataFrame.union, map(cells, STORE_TABLES))
+        .groupBy("name", "value")
+        .agg(*exprs(*(f"count_if(owner = '{table}') AS {table}" for table in STORE_TABLES)))
+        .selectExpr(f"array({', '.join(outcome(*rule) for rule in rules)}) AS outcomes")
+        .selectExpr("inline(outcomes)")
+    )
 
 
 def reconcile_runs(spark: SparkSession, source: Source) -> DataFrame:
