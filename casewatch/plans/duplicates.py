@@ -84,9 +84,12 @@ def similar_reports(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _case_profiles(tables: Tables) -> DataFrame:
-    """The reports that have all the facts compared: a `block` for those that must be equal, `day` and terms."""
+    """The reports that have all the facts compared: a `block` for those that must be equal, `day` and terms.
+
+    Most reports are alone in their block. They can have no duplicate, so they never enter the search.
+    """
     patients = patient_per_report(tables.patients).where("sex IS NOT NULL AND age_years IS NOT NULL")
-    return materialize(
+    profiles = materialize(
         tables.reports.where("reporter_country IS NOT NULL AND receive_date IS NOT NULL")
         .join(patients, "report_id")
         .join(_set_per_report(drug_names(tables.drugs, IS_SUSPECT), "generic_name", "names"), "report_id")
@@ -99,8 +102,10 @@ def _case_profiles(tables: Tables) -> DataFrame:
             "unix_date(receive_date) AS day",
             f"{digest('reporter_country', 'sex', 'age_years', 'names')} AS block",
         )
-        .selectExpr("*", f"{digest('block', 'day', 'items')} AS content")
     )
+    shared = lookup_table(profiles.groupBy("block").count().where("count > 1"))
+    accompanied = profiles.join(shared, "block", "left_semi")
+    return materialize(accompanied.selectExpr("*", f"{digest('block', 'day', 'items')} AS content"))
 
 
 def _set_per_report(rows: DataFrame, column: str, name: str) -> DataFrame:
