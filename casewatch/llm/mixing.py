@@ -145,7 +145,10 @@ class Mixture:
         wanted = lookup_table(wanted)
         found = rows.join(wanted.where("NOT repeated"), "row_key")
         repeats = wanted.where("repeated")
-        return found if repeats.isEmpty() else found.union(rows.dropDuplicates(["row_key"]).join(repeats, "row_key"))
+        if repeats.isEmpty():
+            return found
+        repeated = rows.join(lookup_table(repeats.select("row_key").distinct()), "row_key", "left_semi")
+        return found.union(repeated.dropDuplicates(["row_key"]).join(repeats, "row_key"))
 
 
 def capped_shares(weights: np.ndarray, caps: np.ndarray, total: float) -> np.ndarray:
