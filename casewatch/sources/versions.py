@@ -86,8 +86,8 @@ class VersionedTables:
 
     def read(self, folders: list[str], schema: dict[str, str]) -> DataFrame:
         if not folders:
-            # The limit lets Spark drop any join with this frame from the plan.
-            return empty_frame(self.spark, schema).limit(0)
+            # The filter lets Spark drop any join with this frame from the plan; an empty range alone does not.
+            return empty_frame(self.spark, schema).where("false")
         return self.spark.read.schema(ddl(schema)).parquet(*map(self.path, folders))
 
     def stage(self, table: str, rows: DataFrame) -> str:

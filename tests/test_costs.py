@@ -9,8 +9,8 @@ import pytest
 from casewatch.operators import itemsets
 from casewatch.operators.admission import first_batch_wins, newest_wins
 from casewatch.operators.loading import Load
-from casewatch.plans import maintenance
-from casewatch.schemas import REPORT_TABLES
+from casewatch.plans import maintenance, quality
+from casewatch.schemas import REPORT_TABLES, STORE_TABLES
 from casewatch.sources import parts, results, versions
 from casewatch.sources.archive import Archive
 from casewatch.sources.store import Store
@@ -110,6 +110,18 @@ def test_replaced_generations_of_an_archive_are_no_longer_listed(spark, tmp_path
     assert tuples_of(archive.read()) == [("a", 0, "0"), ("b", 0, "2")]
 
 
+def test_a_table_without_folders_costs_no_join(spark, tmp_path):
+    nothing = versions.VersionedTables(spark, str(tmp_path)).read([], {"id": "bigint"})
+    rest = spark.range(2).selectExpr("nullif(id, 0) AS id").subtract(nothing)
+    assert "Join" not in rest._jdf.queryExecution().optimizedPlan().toString()
+    assert tuples_of(rest) == [(None,), (1,)]
+
+
+def test_the_integrity_check_scans_each_table_once(spark, filled):
+    plan = quality.check_integrity(spark, filled.folder)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == len(STORE_TABLES)
+
+
 def test_the_sets_of_a_huge_basket_are_spread_over_tasks(spark, monkeypatch):
     def measuring(frame):
         if "item_2" in frame.columns:
