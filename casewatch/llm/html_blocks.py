@@ -60,7 +60,6 @@ class Element:
     end: int = 0
     furniture: bool = False
     content: bool = False
-    classes: str = ""
 
 
 @dataclass(slots=True)
@@ -172,7 +171,6 @@ class _Reader(HTMLParser):
         if tag in _BLOCK_TAGS:
             element, depth = Element(tag, element, len(self._page.blocks)), depth + 1
             element.furniture, element.content = _is_furniture(tag, attributes), _is_content(tag, attributes)
-            element.classes = attributes.get("class", "")
             self._page.elements.append(element)
         else:
             link = link or tag == "a" and "href" in attributes or _is_furniture(tag, attributes)

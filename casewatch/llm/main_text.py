@@ -8,7 +8,6 @@ neighbours; where they disagree, the one that is nearer in the tree of elements
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -140,8 +139,10 @@ def _goes_with(block: Block, label: Label, good: Block, precedes: bool) -> bool:
     """Between equally near neighbours: a heading goes with the text below it, and text with text of its kind."""
     if block.element.tag in HEADINGS:
         return precedes
-    siblings = block.element.parent is good.element.parent
-    return block.element.tag == good.element.tag and (siblings or label is Label.LIKELY)
+    if block.element.tag != good.element.tag:
+        return False
+    box, good_box = block.element.parent, good.element.parent
+    return box is good_box or label is Label.LIKELY or block.element.tag == "p" and box.parent is good_box.parent
 
 
 def _promote_best(blocks: list[Block], zones: list[Zone], labels: list[Label]) -> None:
@@ -167,25 +168,36 @@ class _Tally:
     def share(self, element: Element) -> float:
         return self.within(element) / max(self._running[-1], 1)
 
+    def ahead(self, element: Element) -> float:
+        """The share that comes before the element."""
+        return self._running[element.first] / max(self._running[-1], 1)
+
 
 def _zones(page: Page) -> list[Zone]:
-    """Content with neither the title nor a quarter of the prose is only a teaser. Beside real content, or beside the
-    box that holds the title and much of the prose, all is furniture."""
+    """Content is only a teaser unless it has a quarter of the prose or opens the prose with a title. What lies beside
+    it is left to the block rules, except for untitled articles beside a titled one that holds most of the prose."""
     furniture = _furniture(page)
     prose = _Tally(_prose(block) * (not aside) for block, aside in zip(page.blocks, furniture))
     titles = _Tally(block.element.tag == "h1" and not aside for block, aside in zip(page.blocks, furniture))
-    titled = [element for element in page.elements if titles.within(element)]
-    content = [element for element in titled if element.tag == "article"] or [
-        each for each in page.elements if each.content and (titles.within(each) or prose.share(each) >= 0.25)
+    marked = [element for element in page.elements if element.content]
+    content = [each for each in marked if prose.share(each) >= 0.25 or titles.within(each) and prose.ahead(each) < 0.25]
+    articles = [element for element in marked if element.tag == "article"]
+    has_story = any(titles.within(each) and prose.share(each) > 0.5 for each in articles)
+    others = [each for each in articles if has_story and not titles.within(each)]
+    return [
+        Zone.FURNITURE if aside or other else Zone.CONTENT if inside else Zone.UNMARKED
+        for aside, other, inside in zip(furniture, _covered(page, others), _covered(page, content))
     ]
-    boxes = [element for element in titled if element.end - element.first > 2 and prose.share(element) >= 0.25]
 
-    zones, done = [Zone.FURNITURE] * len(furniture), 0
-    for element in content or [_unlike_its_siblings(page, boxes)]:
+
+def _covered(page: Page, elements: list[Element]) -> list[bool]:
+    """Whether each block is in one of the elements, which come in page order."""
+    covered, done = [False] * len(page.blocks), 0
+    for element in elements:
         for at in range(max(element.first, done), element.end):
-            zones[at] = Zone.FURNITURE if furniture[at] else Zone.CONTENT if content else Zone.UNMARKED
+            covered[at] = True
         done = max(done, element.end)
-    return zones
+    return covered
 
 
 def _furniture(page: Page) -> list[bool]:
@@ -213,11 +225,5 @@ def _furniture(page: Page) -> list[bool]:
     return furniture
 
 
-def _unlike_its_siblings(page: Page, boxes: list[Element]) -> Element:
-    """The innermost of the boxes that is not just one section among others of its kind; else the whole page."""
-    kinds = Counter((element.parent, element.tag, element.classes) for element in page.elements)
-    return next((box for box in reversed(boxes) if kinds[box.parent, box.tag, box.classes] == 1), page.elements[0])
-
-
 def _prose(block: Block) -> int:
     return max(len(block.text) - block.link_chars, 0)

@@ -79,12 +79,30 @@ def test_a_wrapper_is_no_furniture_and_a_teaser_no_article():
     assert extracted(f"<div><p>{ENGLISH}</p></div>{LINKS}<article>Read next</article>") == [ENGLISH]
 
 
-def test_unnamed_comments_go_but_further_sections_stay():
+def test_prose_beside_the_title_box_stays_unless_it_is_named_as_comments():
     story = f'<div class="a1"><h1>Title</h1><p>{ENGLISH}<p>More.</div>'
-    assert extracted(f'{story}<div class="b2"><div>Ann<p>{GERMAN}</div></div>') == ["Title", ENGLISH, "More."]
+    assert extracted(f'{story}<div class="comments"><div>Ann<p>{GERMAN}</div></div>') == ["Title", ENGLISH, "More."]
+    assert extracted(f'{story}<div class="b2"><div>Ann<p>Well said.</div></div>') == ["Title", ENGLISH, "More."]
+    unnamed = f'{story}<div class="b2"><div>Ann<p>{GERMAN}</div></div>'
+    assert extracted(unnamed) == ["Title", ENGLISH, "More.", "Ann", GERMAN]
     assert extracted(f'{story}<div class="a1"><p>{GERMAN}</div>') == ["Title", ENGLISH, "More.", GERMAN]
 
 
+@pytest.mark.parametrize("head", ["div", "article", "main"])
+@pytest.mark.parametrize("body", ["div", "article"])
+@pytest.mark.parametrize("paragraphs", [2, 9])
+def test_an_article_in_a_title_box_and_a_body_box_is_whole(head, body, paragraphs):
+    page = f"{LINKS}<{head} class=intro><h1>Title</h1><p>By Ann</p><p>{ENGLISH}</p></{head}>"
+    page += f"<{body} class=text>{f'<p>{GERMAN}</p>' * paragraphs}</{body}><div>{KEYWORDS}</div>{LINKS}"
+    assert extracted(page) == ["Title", "By Ann", ENGLISH] + [GERMAN] * paragraphs
+
+
+def test_a_box_of_short_paragraphs_goes_with_the_other_box_of_its_article():
+    page = LINKS + "<div class=intro><h1>Title</h1><p>{}</div><div class=text><p>{}<p>The end.</div>" + LINKS
+    assert extracted(page.format("A flood.", ENGLISH)) == ["Title", "A flood.", ENGLISH, "The end."]
+    assert extracted(page.format(ENGLISH, "A flood.")) == ["Title", ENGLISH, "A flood.", "The end."]
+
+
 def test_a_layout_table():
     page = f"<table><tr><td>{LINKS}<td><h1>Title</h1>{ENGLISH}<br><br>More.<td>{KEYWORDS}<tr><td>Imprint</table>"
     assert extracted(page) == ["Title", ENGLISH, "More."]
