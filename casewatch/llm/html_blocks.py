@@ -64,13 +64,14 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Inline furniture counts among the `link_chars`. `joint` is the depth of the innermost element that holds both
-    this block and the one before."""
+    """Inline furniture counts among the `link_chars`, and a block with nothing else is `furniture`. `joint` is the
+    depth of the innermost element that holds both this block and the one before."""
 
     text: str
     link_chars: int
     element: Element
     joint: int
+    furniture: bool = False
 
 
 @dataclass
@@ -96,6 +97,7 @@ class _Open:
     depth: int
     unread: bool = False
     link: bool = False
+    furniture: bool = False
 
 
 class _Reader(HTMLParser):
@@ -107,7 +109,7 @@ class _Reader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._joint = 0
-        self._after_break = False
+        self._after_break = self._has_own_text = False
 
     def finish(self) -> Page:
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
@@ -159,7 +161,8 @@ class _Reader(HTMLParser):
         if not top.unread:
             self._parts.append(data)
             self._after_break &= data.isspace()
-            if top.link:
+            self._has_own_text |= not (top.furniture or data.isspace())
+            if top.link or top.furniture:
                 self._link_chars += len(" ".join(data.split()))
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
@@ -167,22 +170,23 @@ class _Reader(HTMLParser):
             return
         top = self._stack[-1]
         unread = top.unread or tag in _UNREAD_TAGS or _is_hidden(attributes)
-        element, depth, link = top.element, top.depth, top.link
+        element, depth, link, furniture = top.element, top.depth, top.link, top.furniture
         if tag in _BLOCK_TAGS:
             element, depth = Element(tag, element, len(self._page.blocks)), depth + 1
             element.furniture, element.content = _is_furniture(tag, attributes), _is_content(tag, attributes)
             self._page.elements.append(element)
         else:
-            link = link or tag == "a" and "href" in attributes or _is_furniture(tag, attributes)
-        self._stack.append(_Open(tag, element, depth, unread, link))
+            link = link or tag == "a" and "href" in attributes
+            furniture = furniture or _is_furniture(tag, attributes)
+        self._stack.append(_Open(tag, element, depth, unread, link, furniture))
         self._open_tags[tag] += 1
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             top = self._stack[-1]
-            self._page.blocks.append(Block(text, self._link_chars, top.element, self._joint))
+            self._page.blocks.append(Block(text, self._link_chars, top.element, self._joint, not self._has_own_text))
             self._joint = top.depth
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        self._parts, self._link_chars, self._after_break, self._has_own_text = [], 0, False, False
 
 
 def _declared_language(tag: str, attributes: dict[str, str]) -> str | None:

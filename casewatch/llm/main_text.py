@@ -1,15 +1,18 @@
 """The main text of web pages, by two passes of block rules (after Pomikálek, 2011).
 
-The first pass judges each block alone, by its stop-word density, length and link density, and by what the markup
-around it calls itself. The second gives each block that is still ambiguous the label of its nearest decided
-neighbours; where they disagree, the one that is nearer in the tree of elements counts.
+The first pass judges each block by its stop-word density, length and link density, and rejects what the markup names
+as furniture. The second gives each block that is still ambiguous the label of its nearest decided neighbours; where
+they disagree, the one that is nearer in the tree of elements counts.
+
+Both passes also hold inside marked content, such as an `article`. That mark is a hint: it tells the title, lets
+adjacent paragraphs add up their lengths, and breaks ties.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import accumulate, groupby
 
@@ -33,6 +36,8 @@ STOP_WORDS = frozenset(
 
 # Elements that are meant for text, so that a lack of stop words alone does not condemn them.
 _TEXT_TAGS = HEADINGS | {"blockquote", "li", "p", "pre"}
+# In marked content, tables and lists of definitions hold text too, rather than the layout.
+_CONTENT_TAGS = _TEXT_TAGS | {"caption", "dd", "dt", "figcaption", "td", "th"}
 
 # Headings after which readers, not the author, are speaking.
 _COMMENTS_HEADING = re.compile(
@@ -62,10 +67,11 @@ class Label(Enum):
 
 
 class Zone(Enum):
-    """What the markup says of a block."""
+    """What the markup says of a block. An inset is furniture within content, whose text runs on around it."""
 
     CONTENT = auto()
     FURNITURE = auto()
+    INSET = auto()
     UNMARKED = auto()
 
 
@@ -83,31 +89,30 @@ def extract_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def main_text(page: Page, rules: Rules = Rules()) -> str:
-    zones = _zones(page)
-    labels = [judge_alone(block, zone, rules) for block, zone in zip(page.blocks, zones)]
-    if Label.GOOD not in labels:
-        _promote_best(page.blocks, zones, labels)
-    labels = inherit_labels(page.blocks, zones, labels)
-    return "\n".join(block.text for block, label in zip(page.blocks, labels) if label is Label.GOOD)
+    blocks, zones = _without_insets(page.blocks, _zones(page))
+    labels = [judge_alone(block, zone, rules) for block, zone in zip(blocks, zones)]
+    _promote_passages(blocks, zones, labels, rules)
+    _promote_best(blocks, zones, labels, rules)
+    labels = inherit_labels(blocks, zones, labels)
+    return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
 def judge_alone(block: Block, zone: Zone, rules: Rules) -> Label:
-    """The first pass. In marked content, prose may be shorter and hold more links than elsewhere."""
-    length, in_content = len(block.text), zone is Zone.CONTENT
-    max_links = (2 if in_content else 1) * rules.max_link_density * length
-    if zone is Zone.FURNITURE or block.link_chars > max_links and not (in_content and block.element.tag == "h1"):
-        return Label.BAD
-    if not in_content and "©" in block.text[:12]:
+    """The first pass. Its limits are the same inside and outside marked content."""
+    length = len(block.text)
+    if _is_title(block, zone):
+        return Label.UNSURE
+    if zone is Zone.FURNITURE or _is_boilerplate(block, rules):
         return Label.BAD
     if length < rules.short:
         return Label.UNSURE
     words = block.text.lower().split()
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if density >= rules.many_stop_words and (in_content or length >= rules.long):
+    if density >= rules.many_stop_words and length >= rules.long:
         return Label.GOOD
     if density >= rules.some_stop_words:
         return Label.LIKELY
-    return Label.UNSURE if in_content or block.element.tag in _TEXT_TAGS else Label.BAD
+    return Label.UNSURE if _is_meant_for_text(block, zone) else Label.BAD
 
 
 def inherit_labels(blocks: list[Block], zones: list[Zone], labels: list[Label]) -> list[Label]:
@@ -124,17 +129,34 @@ def inherit_labels(blocks: list[Block], zones: list[Zone], labels: list[Label])
         with_before = accumulate(joints[run[0] : after], min)
         with_after = reversed(list(accumulate(reversed(joints[run[0] + 1 : after + 1]), min)))
         for at, depth_before, depth_after in zip(run, with_before, with_after):
-            if edged[before] is edged[after] is Label.BAD:
-                good = zones[at] is Zone.CONTENT
-            elif edged[before] is edged[after] or depth_before != depth_after and zones[at] is Zone.UNMARKED:
+            other = before if edged[before] is Label.GOOD else after
+            if _is_title(blocks[at], zones[at]):
+                good = True
+            elif edged[before] is edged[after]:
+                good = edged[before] is Label.GOOD
+            elif zones[at] is Zone.UNMARKED and zones[other] is Zone.CONTENT:
+                good = _goes_with(blocks[at], labels[at], blocks[other], at < other)
+            elif depth_before != depth_after:
                 good = edged[before if depth_before > depth_after else after] is Label.GOOD
             else:
-                other = before if edged[before] is Label.GOOD else after
-                good = zones[at] is Zone.CONTENT or _goes_with(blocks[at], labels[at], blocks[other], at < other)
+                hinted = zones[at] is Zone.CONTENT and blocks[at].element.tag in _CONTENT_TAGS - HEADINGS
+                good = hinted or _goes_with(blocks[at], labels[at], blocks[other], at < other)
             final[at] = Label.GOOD if good else Label.BAD
     return final
 
 
+def _is_title(block: Block, zone: Zone) -> bool:
+    return zone is Zone.CONTENT and block.element.tag == "h1"
+
+
+def _is_boilerplate(block: Block, rules: Rules) -> bool:
+    return block.link_chars > rules.max_link_density * len(block.text) or "©" in block.text[:12]
+
+
+def _is_meant_for_text(block: Block, zone: Zone) -> bool:
+    return block.element.tag in (_CONTENT_TAGS if zone is Zone.CONTENT else _TEXT_TAGS)
+
+
 def _goes_with(block: Block, label: Label, good: Block, precedes: bool) -> bool:
     """Between equally near neighbours: a heading goes with the text below it, and text with text of its kind."""
     if block.element.tag in HEADINGS:
@@ -145,17 +167,43 @@ def _goes_with(block: Block, label: Label, good: Block, precedes: bool) -> bool:
     return box is good_box or label is Label.LIKELY or block.element.tag == "p" and box.parent is good_box.parent
 
 
-def _promote_best(blocks: list[Block], zones: list[Zone], labels: list[Label]) -> None:
-    """A brief article, or one in a language without listed stop words, has no good block. Its longest is taken."""
+def _promote_passages(blocks: list[Block], zones: list[Zone], labels: list[Label], rules: Rules) -> None:
+    """In marked content, likely blocks of one tag are good if they are long together, with no bad one between."""
+    for inside, run in groupby(range(len(blocks)), lambda at: zones[at] is Zone.CONTENT and labels[at] != Label.BAD):
+        likely = [at for at in run if inside and labels[at] in (Label.LIKELY, Label.GOOD)]
+        for _, members in groupby(likely, lambda at: blocks[at].element.tag):
+            passage = list(members)
+            if sum(len(blocks[at].text) for at in passage) >= rules.long:
+                for at in passage:
+                    labels[at] = Label.GOOD
+
+
+def _promote_best(blocks: list[Block], zones: list[Zone], labels: list[Label], rules: Rules) -> None:
+    """A brief article has no good block, so its longest is taken. Marked content without even a likely one may be in
+    a language without listed stop words, and is judged by length and links alone."""
+    content = [at for at, zone in enumerate(zones) if zone is Zone.CONTENT and not _is_title(blocks[at], zone)]
+    if not any(labels[at] in (Label.GOOD, Label.LIKELY) for at in content):
+        for at in content:
+            if len(blocks[at].text) >= rules.short and not _is_boilerplate(blocks[at], rules):
+                labels[at] = Label.GOOD
+    scope = [at for at in content if labels[at] is not Label.BAD] or range(len(blocks))
     candidates = [
         at
-        for at, (block, zone, label) in enumerate(zip(blocks, zones, labels))
-        if label is Label.LIKELY or label is Label.UNSURE and (zone is Zone.CONTENT or block.element.tag == "p")
+        for at in scope
+        if labels[at] is Label.LIKELY
+        or labels[at] is Label.UNSURE and (zones[at] is Zone.CONTENT or blocks[at].element.tag == "p")
     ]
-    if candidates:
+    if candidates and not any(labels[at] is Label.GOOD for at in scope):
         labels[max(candidates, key=lambda at: len(blocks[at].text))] = Label.GOOD
 
 
+def _without_insets(blocks: list[Block], zones: list[Zone]) -> tuple[list[Block], list[Zone]]:
+    """The blocks on both sides of an inset become neighbours."""
+    kept = [at for at, zone in enumerate(zones) if zone is not Zone.INSET]
+    joints = [min(block.joint for block in blocks[last + 1 : at + 1]) for last, at in zip([-1, *kept], kept)]
+    return [replace(blocks[at], joint=joint) for at, joint in zip(kept, joints)], [zones[at] for at in kept]
+
+
 class _Tally:
     """An amount for each block, summed over any element in constant time."""
 
@@ -185,7 +233,7 @@ def _zones(page: Page) -> list[Zone]:
     has_story = any(titles.within(each) and prose.share(each) > 0.5 for each in articles)
     others = [each for each in articles if has_story and not titles.within(each)]
     return [
-        Zone.FURNITURE if aside or other else Zone.CONTENT if inside else Zone.UNMARKED
+        (Zone.INSET if inside else Zone.FURNITURE) if aside or other else (Zone.CONTENT if inside else Zone.UNMARKED)
         for aside, other, inside in zip(furniture, _covered(page, others), _covered(page, content))
     ]
 
@@ -221,7 +269,7 @@ def _furniture(page: Page) -> list[bool]:
             if not aside and len(block.text) < 40 and _COMMENTS_HEADING.fullmatch(block.text):
                 comments_end = max(comments_end, holder.end)
             aside &= not (holder.tag == "header" and holder.parent.content and holder.parent not in marked)
-        furniture.append(aside or at < comments_end)
+        furniture.append(aside or at < comments_end or block.furniture and block.element.tag != "h1")
     return furniture
 
 

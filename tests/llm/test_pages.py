@@ -103,6 +103,34 @@ def test_a_box_of_short_paragraphs_goes_with_the_other_box_of_its_article():
     assert extracted(page.format(ENGLISH, "A flood.")) == ["Title", ENGLISH, "A flood.", "The end."]
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize(
+    "unnamed",
+    [
+        f"<div>{KEYWORDS}</div>",
+        f"{LINKS}<p>Buy now</p>{LINKS}",
+        f"{LINKS}<p>This is a notice that we have for you, and it is on all of the pages of the site.</p>{LINKS}",
+        '<p>Read also: <a href="/x">The old mill</a></p>',
+    ],
+)
+def test_the_block_rules_decide_inside_marked_content(tag, unnamed):
+    page = f"<{tag}><h1>Title</h1><p>{ENGLISH}</p>{unnamed}<p>{GERMAN}</p><div>Follow us</div>{LINKS}</{tag}>"
+    assert extracted(page) == ["Title", ENGLISH, GERMAN]
+
+
+def test_links_do_not_cut_off_the_title_or_a_passage_of_brief_paragraphs():
+    sentence = ENGLISH.partition(".")[0]
+    page = f"<article><h1>Title</h1>{LINKS}<p>{ENGLISH}</p>{LINKS}{f'<p>{sentence}</p>' * 3}{LINKS}</article>"
+    assert extracted(page) == ["Title", ENGLISH, sentence, sentence, sentence]
+
+
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_an_article_in_a_language_without_listed_stop_words_is_whole(tag):
+    russian = " ".join(["Ночью река поднялась, и утром вода стояла у дверей старой мельницы."] * 2)
+    page = f"<article><h1>Паводок</h1><{tag}>{russian}</{tag}>{LINKS}<{tag}>{russian}</{tag}></article>"
+    assert extracted(page) == ["Паводок", russian, russian]
+
+
 def test_a_layout_table():
     page = f"<table><tr><td>{LINKS}<td><h1>Title</h1>{ENGLISH}<br><br>More.<td>{KEYWORDS}<tr><td>Imprint</table>"
     assert extracted(page) == ["Title", ENGLISH, "More."]
