@@ -2,7 +2,8 @@
 
 The channel says how a writer may have disguised a text: by look-alike signs (`1d10t`), by spacing (`i d i o t`,
 `id.iot`) and by repetition (`idiooot`). That gives each written character a few readings, and the text a lattice.
-The source is a character 4-gram model of the corpus. Viterbi decoding finds the likeliest path under both.
+A run of separators is read as one, and stays or goes as a whole. The source is a character 4-gram model of the corpus.
+Viterbi decoding finds the likeliest path under both.
 
 After three characters with a single reading all paths are in the same state, so the lattice falls into short,
 independent stretches. Thousands of them are decoded together, one position per step.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import unicodedata
 from functools import cache
+from itertools import accumulate
 from string import ascii_lowercase
 
 import numpy as np
@@ -34,6 +36,8 @@ SEPARATORS = " .-_*,~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
 # The channel: how likely a letter is to be replaced, doubled once, or cut off from the next by a sign.
 LOOK_ALIKE_RATE, DOUBLING_RATE, SPLIT_RATE = 0.02, 0.001, 0.02
+# How likely a letter is to be cut off by a space, in a word that is not spaced out as a whole.
+SPACE_RATE = 0.001
 # How likely a digit or a gap is to be written as one particular look-alike sign.
 SIGN_RATE = 0.03
 
@@ -48,8 +52,8 @@ _STRETCHES_AT_ONCE = 4096
 _AS_WRITTEN, _DROPPED = -1, -2
 
 # Whether a character may be surplus: not at all, or at the rates below.
-_NEEDED, _DOUBLED, _SPLITTING, _FILLER = range(4)
-_SURPLUS_RATES = (0, DOUBLING_RATE, SPLIT_RATE, 1)
+_NEEDED, _DOUBLED, _SPLITTING, _SPLITTING_SPACE, _FILLER = range(5)
+_SURPLUS_RATES = (0, DOUBLING_RATE, SPLIT_RATE, SPACE_RATE, 1)
 
 
 class CharacterModel:
@@ -83,17 +87,39 @@ class CharacterModel:
 
     def _decode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, offsets = _code_points(texts)
+        shortened, runs = _shorten_separators(codes)
+        readings = self._best_readings(shortened)
+        readings = np.insert(readings, runs, readings[runs])
+        codes[readings >= 0] = ord("a") + readings[readings >= 0]
+        dropped = readings == _DROPPED
+        return codes[~dropped], offsets - np.searchsorted(np.flatnonzero(dropped), offsets)
+
+    def _best_readings(self, codes: np.ndarray) -> np.ndarray:
         symbols = _symbols(codes)
-        nodes, dropped = _lattice(codes, symbols), np.zeros(len(codes), bool)
+        nodes, best = _lattice(codes, symbols), np.full(len(codes), _AS_WRITTEN, np.int8)
         open_places = np.flatnonzero(nodes)
         starts = open_places[np.diff(open_places, prepend=-ORDER) >= ORDER]
         stops = open_places[np.diff(open_places, append=len(nodes) + ORDER) >= ORDER] + ORDER
+        # Most stretches are one space between two words. They have just two paths, which are compared directly.
+        simple = (stops - starts == ORDER) & (nodes[starts] < len(_SURPLUS_RATES))
+        lone, starts, stops = starts[simple], starts[~simple], stops[~simple]
+        best[lone[self._is_better_dropped(symbols, nodes, lone)]] = _DROPPED
+        # A group takes as many steps as its longest stretch, so stretches of like lengths go together.
+        by_length = np.argsort(starts - stops, kind="stable")
         for first in range(0, len(starts), _STRETCHES_AT_ONCE):
-            group = slice(first, first + _STRETCHES_AT_ONCE)
+            group = np.sort(by_length[first : first + _STRETCHES_AT_ONCE])
             places, readings = self._best_paths(symbols, nodes, starts[group], stops[group])
-            codes[places[readings >= 0]] = ord("a") + readings[readings >= 0]
-            dropped[places] = readings == _DROPPED
-        return codes[~dropped], offsets - np.searchsorted(np.flatnonzero(dropped), offsets)
+            best[places] = readings
+        return best
+
+    def _is_better_dropped(self, symbols: np.ndarray, nodes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        def score(window: list[np.ndarray]) -> np.ndarray:
+            grams = list(accumulate(window, lambda gram, symbol: (gram & _STATES - 1) << _BITS | symbol))
+            return sum(map(self.log_chances.take, grams[ORDER - 1 :]))
+
+        around = [symbols.take(places + shift).astype(np.int32) for shift in range(1 - ORDER, ORDER)]
+        channel = np.log(np.take(_SURPLUS_RATES, nodes[places]), dtype=np.float32)
+        return channel + score(around[: ORDER - 1] + around[ORDER:]) > score(around)
 
     def _best_paths(
         self, symbols: np.ndarray, nodes: np.ndarray, place: np.ndarray, stop: np.ndarray
@@ -146,26 +172,50 @@ def grams_of(texts: pa.Array, with_signs: bool = True) -> np.ndarray:
     return grams if with_signs else grams[plain]
 
 
+def _shorten_separators(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text with one character for each run of separators, a space if it has any, and for each character that is
+    left out the new place of its run. A separator that can also be read as a letter stays apart."""
+    plain = _separator_table().take(codes, mode="clip") & (_sign_table().take(codes, mode="clip") == 0)
+    continues = plain & np.roll(plain, 1)
+    shortened, left_out = codes[~continues], np.flatnonzero(continues)
+    runs = left_out - np.arange(len(left_out)) - 1
+    shortened[runs[codes[left_out] == ord(" ")]] = ord(" ")
+    return shortened, runs
+
+
 def _lattice(codes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """For each character its kind of node, which `_arcs` turns into readings. Kind 0 is only read as written."""
-    letter = symbols < _DIGIT
-    near_letter = np.any([np.roll(letter, shift) for shift in (-2, -1, 1, 2)], axis=0)
-    sign = _sign_table().take(codes, mode="clip") * near_letter
-    separator = _separator_table().take(codes, mode="clip")
-    in_word = letter | (sign > 0) & ~separator
-    follows, precedes = np.roll(in_word, 1), np.roll(in_word, -1)
-
-    repeated = in_word & (codes == np.roll(codes, 1))
+    """For each character its kind of node, which `_arcs` turns into readings. Kind 0 is only read as written.
+
+    Every sign may be a letter if its word, spaced out or not, has a letter anywhere. Numbers that stand apart are
+    left alone. Every separator between parts of words may be surplus.
+    """
+    letter, sign = symbols < _DIGIT, _sign_table().take(codes, mode="clip")
+    separator, space = _separator_table().take(codes, mode="clip"), codes == ord(" ")
+    spelling = letter | (sign > 0) & ~separator
+    alone = spelling & ~np.roll(spelling, 1) & ~np.roll(spelling, -1)
+    spacing = _runs_between(separator, alone, alone | letter & ~np.roll(letter, -1))
+    joining = spacing | separator & (~space | np.roll(alone & letter, 1) | np.roll(alone & letter, -1))
+    unlettered = (spelling | joining) & ~letter
+    sign *= ~_runs_between(unlettered, ~letter, ~letter)
+    in_word = letter | (sign > 0)
+
+    repeated = in_word & ~separator & (codes == np.roll(codes, 1))
     stretched = repeated & (np.roll(repeated, 1) | np.roll(repeated, -1))
-    alone = in_word & ~follows & ~precedes
-    spacing = separator & np.roll(alone, 1) & np.roll(alone | letter & ~np.roll(letter, -1), -1)
-    sign *= ~alone | np.roll(spacing, 1) | np.roll(spacing, -1)
-    splitting = separator & follows & precedes & (codes != ord(" "))
+    splitting = separator & np.roll(in_word | spacing, 1) & np.roll(in_word | spacing, -1)
 
-    surplus = np.where(stretched | spacing, np.uint8(_FILLER), repeated + np.uint8(_SPLITTING) * splitting)
+    surplus = repeated + splitting * np.where(space, np.uint8(_SPLITTING_SPACE), np.uint8(_SPLITTING))
+    surplus[stretched | spacing & splitting] = _FILLER
     return sign * np.uint8(len(_SURPLUS_RATES)) + surplus
 
 
+def _runs_between(members: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The whole runs of `members` that follow one of `before` and precede one of `after`."""
+    starts, stops = (np.flatnonzero(np.diff(members)) + 1).reshape(-1, 2).T
+    chosen, found = before[starts - 1] & after[stops], np.zeros(len(members), bool)
+    found[ranges(starts[chosen], (stops - starts)[chosen])] = True
+    return found
+
+
 @cache
 def _arcs() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A ragged array with a row per kind of node: its readings, and their log-probabilities in the channel."""

@@ -60,6 +60,16 @@ def model(spark):
         ("ba stu-pid de", "ba stupid de"),
         ("ba stuuuuupiiid de", "ba stupid de"),
         ("ba m 0 r 0 n de", "ba moron de"),
+        ("ba 1053r de", "ba loser de"),
+        ("ba l 0 5 3 r de", "ba loser de"),
+        ("ba 1.0.5.3.r de", "ba loser de"),
+        ("ba i. d. i. o. t de", "ba idiot de"),
+        ("ba i - d - i - o - t de", "ba idiot de"),
+        ("ba i * d * i * o * t de", "ba idiot de"),
+        ("ba id iot de", "ba idiot de"),
+        ("ba stu -- pid de", "ba stupid de"),
+        ("ba st*p*d de", "ba stupid de"),
+        ("see 2024 all -- good.  see", "see 2024 all -- good.  see"),
         ("goooood", "good"),
         ("see all good, 2024", "see all good, 2024"),
         ("", ""),
@@ -97,6 +107,11 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(model):
     assert (model.scores(pa.array(["", prose(1000, 50), LONG_TEXT, "b a 1 2 3 !!!"])) < 0.1).all()
 
 
+def test_insults_in_long_runs_of_signs_or_separators_are_caught(model):
+    toxic = ["ba 1053r de i. d. i. o. t go", "ba l 0 5 3 r de id iot go", "ba i - d - i - o - t de 57up1d go"]
+    assert (model.scores(pa.array(toxic)) >= THRESHOLD).all()
+
+
 def test_odd_rows_get_the_score_that_they_have_alone(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (8, "stupid idiot")]))
     scored = rows_of(score_toxicity(docs.selectExpr("*", "'old' AS score"), model))
