@@ -24,7 +24,7 @@ from casewatch.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, valu
 from casewatch.llm.backtracking import BacktrackingEncoder
 from casewatch.llm.chunks import ChunkEncoder, Encode, load_tokenizer, matches_verbatim
 from casewatch.llm.corpus import whole_text
-from casewatch.llm.tasks import kept, share, with_computed
+from casewatch.llm.tasks import THIN_SLICE_BYTES, kept, share, with_computed
 
 # The encoder has large tables of its own, which leaves a worker less room for the chunks that it remembers.
 REMEMBERED_CHUNKS = 250_000
@@ -38,7 +38,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids, offsets = kept(ChunkEncoder, definition.value, text_encoder, REMEMBERED_CHUNKS)(texts)
         return {"token_ids": as_lists(ids, offsets), "n_tokens": np.diff(offsets)}
 
-    return with_computed(docs, whole_text(), compute, "token_ids array<int>, n_tokens bigint")
+    return with_computed(docs, whole_text(), compute, "token_ids array<int>, n_tokens bigint", THIN_SLICE_BYTES)
 
 
 def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -64,7 +64,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> Da
         }
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint, decoded string"
-    return with_computed(docs, whole_text(), compute, schema)
+    return with_computed(docs, whole_text(), compute, schema, THIN_SLICE_BYTES)
 
 
 def text_encoder(definition: str) -> Encode:
@@ -115,7 +115,8 @@ class OffsetDecoder:
     def __call__(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         empty_entry = len(self._table) - 1
         data, starts = bytes_of(self._table.take(np.minimum(ids.astype(np.uint32), empty_entry)))
-        bounds, buffer = starts[offsets].tolist(), data.data
+        # Bytes, because pyarrow never lets go of a memoryview that it has read a value from.
+        bounds, buffer = starts[offsets].tolist(), data.tobytes()
         texts = [buffer[start : max(start, end - self._spaced)] for start, end in zip(bounds, bounds[1:])]
         if self._spaced:
             return pa.array(texts, pa.binary()).view(pa.string())

@@ -12,6 +12,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from casewatch.llm.arrays import as_binary, bytes_of
@@ -20,6 +21,9 @@ from casewatch.llm.arrays import as_binary, bytes_of
 REMEMBERED_CHUNKS = 400_000
 REMEMBERED_LENGTH = 40
 
+# They are kept in Arrow tables, as Python objects would take several times the room.
+_ENCODED = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
+
 # The steps of the tokenizers whose piece boundaries are known: one that keeps spaces, and one that drops them.
 _KEEPS_SPACES = (None, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True})
 _DROPS_SPACES = (
@@ -70,8 +74,7 @@ class ChunkEncoder:
 
     def __init__(self, definition: str, build: Callable[[str], Encode], remembered: int = REMEMBERED_CHUNKS):
         self._encode, self._remembered = build(definition), remembered
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._recent = self._older = _ENCODED.empty_table()
 
         settings = json.loads(definition)
         added = settings["added_tokens"]
@@ -83,11 +86,12 @@ class ChunkEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts as a ragged array."""
+        # The table of recent chunks outgrows its room with every call, so Arrow could not use that room again.
+        pa.default_memory_pool().release_unused()
         data, offsets = bytes_of(texts)
         cuts = self._cuts(data, offsets)
         chunks = as_binary(data, cuts).view(pa.large_string()).dictionary_encode()
-        encoded = self._recall(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, starts = bytes_of(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids, starts = bytes_of(self._recall(chunks.dictionary).take(chunks.indices))
         return ids.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -104,19 +108,24 @@ class ChunkEncoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _recall(self, chunks: list[str]) -> list[bytes]:
-        """Chunks that are not met again while the recent ones fill up are forgotten."""
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Those that are not met again while the recent ones fill up are forgotten."""
         if len(self._recent) > self._remembered:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, chunks))
-        absent = [at for at, ids in enumerate(found) if ids is None]
-        for at in absent:
-            found[at] = self._older.get(chunks[at])
-        new = [at for at in absent if found[at] is None]
-        for at, ids in zip(new, self._encode([chunks[at] for at in new])):
-            found[at] = ids
-        self._recent.update((chunks[at], found[at]) for at in absent if len(chunks[at]) <= REMEMBERED_LENGTH)
-        return found
+            self._recent, self._older = _ENCODED.empty_table(), self._recent
+        recent, absent = _look_up(chunks, self._recent)
+        older, new = _look_up(absent, self._older)
+        encoded = pa.array(self._encode(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        added = pa.concat_tables([older, pa.table([new, encoded], schema=_ENCODED)])
+        short = added.filter(pc.less_equal(pc.utf8_length(added["chunk"]), REMEMBERED_LENGTH))
+        self._recent = pa.concat_tables([self._recent, short]).combine_chunks()
+        found = pa.concat_tables([recent, added])
+        return found["ids"].combine_chunks().take(pc.index_in(chunks, found["chunk"].combine_chunks()))
+
+
+def _look_up(chunks: pa.Array, known: pa.Table) -> tuple[pa.Table, pa.Array]:
+    """The rows that `known` has for these chunks, and the chunks that it lacks."""
+    found = known.filter(pc.is_in(known["chunk"], chunks))
+    return found, chunks.filter(pc.invert(pc.is_in(chunks, found["chunk"].combine_chunks())))
 
 
 def _byte_set(members: bytes) -> np.ndarray:

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import tracemalloc
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -160,3 +161,32 @@ def test_the_files_hold_the_ids_of_the_library(spark, corpus):
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
     assert tuples_of(queries.token_file_contents(spark, corpus.folder)) == expected
+
+
+def test_decoding_holds_on_to_no_text():
+    decode, ids = bpe.OffsetDecoder(definition(WORD_TOKENIZER)), np.arange(40_000, dtype=np.int32)
+    before = pa.total_allocated_bytes()
+    for _ in range(5):
+        decode(ids, np.array([0, 100, len(ids)]))
+    assert pa.total_allocated_bytes() <= before
+
+
+def test_remembered_chunks_take_little_more_room_than_their_bytes():
+    def spelled(_):
+        return lambda chunks: [chunk.encode("utf-32-le")[-8:] for chunk in chunks]
+
+    encode = ChunkEncoder(definition(WORD_TOKENIZER), spelled)
+    words = pa.array([f"word{number}" for number in range(50_000)])
+    encode(words[:1])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encode(words)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 60 * len(words)
+
+
+def test_forgetting_chunks_changes_no_id():
+    encode, rng = ChunkEncoder(definition(WORD_TOKENIZER), bpe.text_encoder, remembered=8), random.Random(3)
+    for _ in range(40):
+        assert_encodes_alike(encode, WORD_TOKENIZER, [" ".join(rng.choices([*TRICKY, "long" * 20], k=9))])
