@@ -47,7 +47,7 @@ def extract_to_archive(
     batches = paged_batches(tables, tables.search_targets)
     latest = latest_batches(batches)
     # Only the archived batches need their records; for all others it is enough to count them, which moves no body.
-    archive_batches(Archive(spark, out), latest, kept_records(latest, tables.response_pages, max_pages))
+    archive_batches(Archive(spark, out), latest, materialize(kept_records(latest, tables.response_pages, max_pages)))
     answers = parse_answers(requested_answers(tables.response_pages, max_pages), documents.NUMBERS_AS_VALUES)
     state = paging_state(answers, max_pages)
     return (
@@ -129,5 +129,5 @@ def latest_batches(batches: DataFrame) -> DataFrame:
 
 
 def archive_batches(archive: Archive, latest: DataFrame, records: DataFrame) -> None:
-    """Make each of the `latest_batches`, even an empty one, its brand's archive."""
-    archive.write(materialize(records.join(latest, "batch_id")), keys=latest)
+    """Make each of the `latest_batches`, even an empty one, its brand's archive. `records` is a stored table."""
+    archive.write(records.join(latest, "batch_id"), keys=latest)

@@ -49,7 +49,7 @@ def full_load(
     """
     tables = open_tables(spark, source)
     batches = paged_batches(tables, tables.search_targets.where("phase = 'main'"))
-    records = _stored(kept_records(batches, tables.response_pages, max_pages))
+    records = materialize(kept_records(batches, tables.response_pages, max_pages))
     load = _archive_and_load(Store(spark, out).or_empty(), batches, records, name)
     log.info("full load into %s: %s", load.store.root, load.totals())
     return load.runs().selectExpr("batch_id", "drug_name", *_RUN_COUNTS)
@@ -241,7 +241,7 @@ def missed_followups(spark: SparkSession, source: Source) -> DataFrame:
 def top_up(store: Store, tables: Tables, targets: DataFrame, name: str | None = None) -> Load:
     """Search the raw reports for the targets, archive the finds and load them, a batch per target."""
     found = lookup_table(search_records(tables.raw_reports, targets).selectExpr("target_id AS batch_id", "record_id"))
-    records = _stored(tables.raw_reports.select("record_id", "payload").join(found, "record_id"))
+    records = materialize(tables.raw_reports.select("record_id", "payload").join(found, "record_id"))
     return _archive_and_load(store, targets.selectExpr("target_id AS batch_id", "brand"), records, name)
 
 
@@ -262,14 +262,10 @@ def with_is_new(reports: DataFrame, before: Tables) -> DataFrame:
     return reports.join(known, "report_id", "left").fillna(True, ["is_new"])
 
 
-def _stored(records: DataFrame) -> DataFrame:
-    """Selected records are counted, archived and loaded, so they are worked out once."""
-    return spread(materialize(records), *RECORD_KEY)
-
-
 def _archive_and_load(store: Store, batches: DataFrame, records: DataFrame, name: str | None) -> Load:
-    """Archive and load the records of batches that have `batch_id` and `brand`. Neither waits for the other."""
+    """Archive and load the stored records of batches that have `batch_id` and `brand`. Neither waits for the other."""
     archive = Archive(store.spark, f"{store.root}/archive")
-    load = Load(store, records, batches=batches.selectExpr("batch_id", "brand AS drug_name"), name=name)
+    runs = batches.selectExpr("batch_id", "brand AS drug_name")
+    load = Load(store, spread(records, *RECORD_KEY), batches=runs, name=name)
     together(store.spark, lambda: archive_batches(archive, latest_batches(batches), records), load.run)
     return load

@@ -5,17 +5,22 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewatch.functions import documents, exprs
-from casewatch.functions.lists import ordered_list
-from casewatch.operators.numbering import running_totals
+from casewatch.operators.numbering import BLOCK_BITS, running_totals
 from casewatch.sources.files import unique_name
-from casewatch.sources.scratch import lookup_table, new_folder
+from casewatch.sources.scratch import lookup_table, materialize, new_folder
 from casewatch.sources.versions import VersionedTables, empty_frame
 
 # A JSON array can only be read whole, so a long archive is cut into files of about this size.
 FILE_BYTES = 8 << 20
 
+# A task sorts about this much text. JSON compresses so well that tasks sized by their shuffled bytes would spill.
+TASK_BYTES = 64 << 20
+
+_BLOCK = f"shiftright(record_id, {BLOCK_BITS})"
+
 # The possible keys, each with its type and the number of shards that its folders are spread over. Spark lists a
 # large folder with one task per entry, which would be slow for thousands of batches.
 _KEYS = {"brand": ("string", 1), "batch_id": ("bigint", 64)}
@@ -24,7 +29,7 @@ _KEYS = {"brand": ("string", 1), "batch_id": ("bigint", 64)}
 class Archive:
     """One archive per `brand` or per `batch_id`, each a sequence of files that hold one JSON array.
 
-    A file lies in `generation=<write>/shard=<n>/<key>=<value>/first_pos=<position of its first record>`. Every
+    A file lies in `generation=<write>/shard=<n>/<key>=<value>,<position of its first record>`. Every
     write is a new generation, and a key's archive is the one in the newest generation that has the key. A generation
     whose archives have all been replaced is no longer listed.
     """
@@ -39,20 +44,16 @@ class Archive:
         """Replace the archives of the keys in `records`, and leave all others alone.
 
         `records` has the key, `record_id` for the order and `payload`, which must be JSON. Keys that are listed
-        in `keys` but have no record get an empty archive.
+        in `keys` but have no record get an empty archive. `records` is read twice, so it should be a stored table.
         """
         key = self._key
-        files = as_array_files(records, key, keys, file_bytes)
-        addressed = files.selectExpr(
-            f"pmod(xxhash64({key}), {self._shards}) AS shard",
-            f"url_encode(CAST({key} AS string)) AS {key}",
-            "first_pos",
-            "value",
-        )
-
+        folders = {
+            "shard": f"pmod(xxhash64({key}), {self._shards})",
+            key: f"concat(coalesce(url_encode(CAST({key} AS string)), ''), ',', first_pos)",
+        }
         version = self._folder.current()
         generation = unique_name(f"generation={version.number + 1:010d}")
-        addressed.write.partitionBy("shard", key, "first_pos").text(self._folder.path(generation))
+        write_array_files(records, key, keys, file_bytes, self._folder.path(generation), folders)
         if any(name.startswith("shard=") for name in self._folder.files.names_in(self._folder.path(generation))):
             generations = [*version.folders.get("generations", []), generation]
             self._folder.publish(replace(version, folders={"generations": self._live(generations)}))
@@ -68,16 +69,18 @@ class Archive:
         return file_elements(files).selectExpr(key, "first_pos + pos AS pos", "payload")
 
     def _files(self, generations: list[str]) -> DataFrame:
-        schema = f"value string, generation string, shard int, {self._key} string, first_pos bigint"
-        return (
-            self._folder.spark.read.schema(schema)
-            .option("basePath", self.root)
-            .text([self._folder.path(generation) for generation in generations], wholetext=True)
-            .selectExpr(
-                f"* EXCEPT ({self._key})",
-                f"CAST(url_decode(coalesce({self._key}, '')) AS {self._key_type}) AS {self._key}",
-                "_metadata.file_path AS file",
-            )
+        # Earlier archives have a folder for the key, and in it one for each `first_pos`.
+        value = "(?:__HIVE_DEFAULT_PARTITION__(?=/))?([^/,]*)"
+        address = f"/generation=([^/]+)/shard=[0-9]+/{self._key}={value}(?:,|/first_pos=)([0-9]+)/[^/]+$"
+        generation, key, first_pos = (f"regexp_extract(_metadata.file_path, '{address}', {n})" for n in (1, 2, 3))
+        folders = [self._folder.path(each) for each in generations]
+        return self._folder.spark.read.text(folders, wholetext=True, recursiveFileLookup=True).selectExpr(
+            "value",
+            f"{generation} AS generation",
+            # The key is encoded by `write`, again in the folder's name, and a third time in the URI.
+            f"CAST(url_decode(url_decode(url_decode({key}))) AS {self._key_type}) AS {self._key}",
+            f"bigint({first_pos}) AS first_pos",
+            "_metadata.file_path AS file",
         )
 
     def _newest(self, files: DataFrame) -> DataFrame:
@@ -90,18 +93,45 @@ class Archive:
         return sorted(f"generation={row.generation}" for row in live)
 
 
-def as_array_files(records: DataFrame, key: str, keys: DataFrame | None, file_bytes: int) -> DataFrame:
-    """The key, `first_pos` and text `value` of files that each hold a JSON array; see `Archive.write`."""
-    numbered = running_totals(records, key, "record_id", {"pos": "1", "bytes_before": "octet_length(payload)"})
-    array = rf"concat('[', array_join({ordered_list('payload', 'pos')}, ',\n'), ']')"
-    files = (
-        numbered.groupBy(key, *exprs(f"bytes_before DIV {file_bytes}"))
-        .agg(*exprs("min(pos) AS first_pos", f"{array} AS value"))
-        .select(key, "first_pos", "value")
+def write_array_files(
+    records: DataFrame, key: str, keys: DataFrame | None, file_bytes: int, root: str, folders: dict[str, str]
+) -> None:
+    """Write files that each hold a JSON array into the new folder `root`; see `Archive.write`.
+
+    `folders` are the partition columns, as expressions of the key and `first_pos`. The last one tells all files apart.
+    A payload is shuffled and sorted once and written as a line, so no file is ever gathered into a row.
+    """
+    records = records.selectExpr(key, f"coalesce(record_id, {-(2**63)}L) AS record_id", "payload")
+    sizes = materialize(
+        records.groupBy(key, "record_id").agg(*exprs("count(*) AS copies", "sum(octet_length(payload)) AS bytes"))
+    )
+    is_inside = f"{key} <=> owner AND {_BLOCK} = block AND record_id BETWEEN lowest AND highest"
+    placed = records.where("payload IS NOT NULL").join(_stretches(sizes, key, file_bytes), F.expr(is_inside))
+    placed = placed.select(key, "first_pos", "record_id", "payload")
+    if keys is not None:
+        placed = placed.union(keys.select(key).subtract(sizes.select(key).distinct()).selectExpr(key, "0L", "0L", "''"))
+
+    total = sizes.selectExpr("sum(bytes)").first()[0] or 0
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    in_file = f"OVER (PARTITION BY {', '.join(folders)} ORDER BY record_id)"
+    before, after = f"IF(lag(record_id) {in_file} IS NULL, '[', '')", f"IF(lead(record_id) {in_file} IS NULL, ']', ',')"
+    lines = (
+        placed.selectExpr(*(f"{folder} AS {name}" for name, folder in folders.items()), "record_id", "payload")
+        .repartition(tasks, list(folders)[-1])
+        .selectExpr(*folders, f"concat({before}, payload, {after}) AS value")
+    )
+    # The window leaves the lines in order, and sorted by folder as the writer needs them.
+    lines.write.partitionBy(*folders).text(root)
+
+
+def _stretches(sizes: DataFrame, key: str, file_bytes: int) -> DataFrame:
+    """The `lowest` and `highest` record id that a file has in each `block`, with its `owner` and `first_pos`."""
+    return lookup_table(
+        running_totals(sizes, key, "record_id", {"pos": "copies", "bytes_before": "coalesce(bytes, 0)"})
+        .groupBy(*exprs(f"{key} AS owner", f"bytes_before DIV {file_bytes} AS file", f"{_BLOCK} AS block"))
+        .agg(*exprs("min(pos) AS pos", "min(record_id) AS lowest", "max(record_id) AS highest"))
+        .selectExpr("owner", "block", "lowest", "highest", "min(pos) OVER (PARTITION BY owner, file) AS first_pos")
     )
-    if keys is None:
-        return files
-    return files.union(keys.select(key).subtract(records.select(key).distinct()).selectExpr(key, "0L", "'[]'"))
 
 
 def file_elements(files: DataFrame) -> DataFrame:

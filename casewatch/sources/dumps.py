@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.session import in_parallel
-from casewatch.sources.archive import FILE_BYTES, as_array_files, file_elements
+from casewatch.sources.archive import FILE_BYTES, file_elements, write_array_files
 from casewatch.sources.files import Files
 from casewatch.sources.scratch import lookup_table, materialize
 from casewatch.sources.tables import spread
@@ -27,10 +27,9 @@ def write_dumps(records: DataFrame, brands: DataFrame, folder: str, file_bytes:
         raise FileExistsError(folder)
     name = f"replace(replace(url_encode(brand || '{_ENDING}'), '+', ' '), '*', '%2A')"
     visible = f"regexp_replace(regexp_replace({name}, '^_', '%5F'), '^[.]', '%2E')"
-    parts = as_array_files(records, "brand", brands, file_bytes)
     # Spark names its files itself, so each is written to a folder that says where it belongs, and then moved there.
     drafts = files.temporary_folder(folder, "_drafts")
-    parts.selectExpr(f"first_pos || '/' || {visible} AS place", "value").write.partitionBy("place").text(drafts)
+    write_array_files(records, "brand", brands, file_bytes, drafts, {"place": f"first_pos || '/' || {visible}"})
 
     def move(draft: str) -> None:
         (part,) = (name for name in files.names_in(f"{drafts}/{draft}") if name.startswith("part-"))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from casewatch.operators.loading import Load
 from casewatch.operators.search import search_records
@@ -13,6 +14,7 @@ from casewatch.sources.archive import Archive
 from casewatch.sources.dumps import read_dumps
 from casewatch.sources.store import Store
 from casewatch.sources.tables import Tables
+from casewatch.sources.versions import Version, VersionedTables
 from tests.support import feed_model as model
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
 from tests.support.samples import NOON, raw_rows
@@ -204,3 +206,30 @@ def test_search_takes_whole_words_of_one_name_and_can_require_both(spark, make_d
     assert tuples_of(either) == [(1, 0, True, True), (1, 1, False, True)]
     both = search_records(tables.raw_reports, tables.search_targets, require_both=True)
     assert tuples_of(both) == [(1, 0, True, True)]
+
+
+def test_archiving_shuffles_a_payload_once_and_gathers_no_file(spark, tmp_path, monkeypatch):
+    def explaining(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", explaining)
+    records = spark.range(90).selectExpr("'a' AS brand", "id DIV 3 * 9000 AS record_id", "string(id DIV 3) AS payload")
+    archive = Archive(spark, str(tmp_path))
+    archive.write(records, file_bytes=50)
+    (plan,) = plans
+    assert plan.count("Exchange hashpartitioning") == 1 and "collect_list" not in plan
+    assert tuples_of(archive.read()) == [("a", pos, str(pos // 3)) for pos in range(90)]
+
+
+def test_archives_with_a_folder_for_each_key_stay_readable(spark, tmp_path):
+    for brand, first_pos in [("a%252Cb", 0), ("a%252Cb", 1), ("__HIVE_DEFAULT_PARTITION__", 0), ("c", 0)]:
+        folder = tmp_path / f"generation=0000000001-a/shard=0/brand={brand}/first_pos={first_pos}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text(f"[{first_pos}]")
+    VersionedTables(spark, str(tmp_path)).publish(Version(folders={"generations": ["generation=0000000001-a"]}))
+    archive = Archive(spark, str(tmp_path))
+    archive.write(spark.range(1).selectExpr("explode(array('c', 'd +*,7')) AS brand", "id AS record_id", "'5' payload"))
+    earlier = [("", 0, "0"), ("a,b", 0, "0"), ("a,b", 1, "1")]
+    assert tuples_of(archive.read()) == [*earlier, ("c", 0, "5"), ("d +*,7", 0, "5")]
