@@ -82,9 +82,10 @@ def strings_among(variants: str) -> str:
 
 def json_text(variant: str) -> str:
     """A piece of a document parsed with `NUMBERS_RESTORABLE`, as JSON text again."""
-    parts = f"""split(to_json({variant}), '"{_MARK}<|>{_MARK}"')"""
+    parts = f"""split(text, '"{_MARK}<|>{_MARK}"')"""
     unfolded = f"array_join(transform({parts}, (part, n) -> IF(n % 2 = 0, part, string(unhex(part)))), '')"
-    return f"""regexp_replace({unfolded}, '"{NUMBERS_RESTORABLE}([^"]++)"', '$1')"""
+    restored = f"""regexp_replace({unfolded}, '"{NUMBERS_RESTORABLE}([^"]++)"', '$1')"""
+    return f"transform(array(to_json({variant})), text -> IF(contains(text, '{_MARK}'), {restored}, text))[0]"
 
 
 def _folded(text: str) -> str:

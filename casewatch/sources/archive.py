@@ -19,6 +19,10 @@ FILE_BYTES = 8 << 20
 # A task sorts about this much text. JSON compresses so well that tasks sized by their shuffled bytes would spill.
 TASK_BYTES = 64 << 20
 
+# Without its native library Hadoop starts a process for each local file and folder that it creates. So a file gets
+# one folder, and on a local disk no checksum file beside it. Other file systems keep their own checksums.
+_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _BLOCK = f"shiftright(record_id, {BLOCK_BITS})"
 
 # The possible keys, each with its type and the number of shards that its folders are spread over. Spark lists a
@@ -121,7 +125,7 @@ def write_array_files(
         .selectExpr(*folders, f"concat({before}, payload, {after}) AS value")
     )
     # The window leaves the lines in order, and sorted by folder as the writer needs them.
-    lines.write.partitionBy(*folders).text(root)
+    lines.write.options(**_PLAIN_LOCAL_FILES).partitionBy(*folders).text(root)
 
 
 def _stretches(sizes: DataFrame, key: str, file_bytes: int) -> DataFrame:

@@ -223,6 +223,12 @@ def test_archiving_shuffles_a_payload_once_and_gathers_no_file(spark, tmp_path,
     assert tuples_of(archive.read()) == [("a", pos, str(pos // 3)) for pos in range(90)]
 
 
+def test_an_archived_batch_costs_one_folder_and_one_file(spark, tmp_path):
+    records = spark.range(3).selectExpr("id AS batch_id", "id AS record_id", "'{}' AS payload")
+    Archive(spark, str(tmp_path), key="batch_id").write(records)
+    assert len(list(tmp_path.glob("generation=*/shard=*/**/*"))) == 6
+
+
 def test_archives_with_a_folder_for_each_key_stay_readable(spark, tmp_path):
     for brand, first_pos in [("a%252Cb", 0), ("a%252Cb", 1), ("__HIVE_DEFAULT_PARTITION__", 0), ("c", 0)]:
         folder = tmp_path / f"generation=0000000001-a/shard=0/brand={brand}/first_pos={first_pos}"
