@@ -22,7 +22,7 @@ from casewatch.sources.parts import (
     parts_of,
     small_neighbours,
 )
-from casewatch.sources.scratch import lookup_table, new_folder, unseen
+from casewatch.sources.scratch import broadcast_if_small, is_small, lookup_table, materialize, new_folder, unseen
 from casewatch.sources.tables import Tables
 from casewatch.sources.versions import Version, VersionedTables, empty_frame
 
@@ -87,9 +87,14 @@ class Store(VersionedTables):
         version = changed = self.with_last_keys(self.current())
         requested = lookup_table(requests.select("safety_report_id").dropna().distinct())
         reports = self.read(version.folders["reports"], SCHEMAS["reports"])
-        withdrawn = lookup_table(reports.join(requested, "safety_report_id").select("report_id"))
+        folder = new_folder(self.spark, "withdrawn")
+        withdrawn = materialize(reports.join(requested, "safety_report_id").select("report_id"), folder)
         if old := self.parts_holding(version, withdrawn):
-            changed = self._rewriting(version, old, self.successors(version, old), withdrawn)
+            # A broadcast join leaves the rows of each part together.
+            grouped = BORROWED not in old and is_small(self.spark, folder)
+            new = self.successors(version, old)
+            changed = self._rewriting(version, old, new, broadcast_if_small(withdrawn, folder), grouped)
+            changed = _noting_keys(changed, version.notes["last_keys"])
         if lasting and not (fresh := unseen(requested, self.barred_ids(version))).isEmpty():
             changed = changed.adding({"barred": self.stage("barred", fresh)})
         if changed is not version:
@@ -137,9 +142,13 @@ class Store(VersionedTables):
     def read_parts(self, version: Version, table: str, firsts: set[int]) -> DataFrame:
         return self.read([folder for folder in version.folders[table] if first_id(folder) in firsts], SCHEMAS[table])
 
-    def write_parts(self, rows: DataFrame, parts: Parts, folder: str) -> None:
-        """Write rows of a report table to a new folder, with a subfolder for each part that gets any."""
-        placed = rows.selectExpr("*", f"{part_holding('report_id', parts)} AS first_id").hint("rebalance", "first_id")
+    def write_parts(self, rows: DataFrame, parts: Parts, folder: str, grouped: bool = False) -> None:
+        """Write rows of a report table to a new folder, with a subfolder for each part that gets any.
+
+        Rows that are `grouped`, as they come from the files of these very parts, need no shuffle.
+        """
+        placed = rows.selectExpr("*", f"{part_holding('report_id', parts)} AS first_id")
+        placed = placed if grouped else placed.hint("rebalance", "first_id")
         placed.sortWithinPartitions("first_id", "report_id").write.partitionBy("first_id").parquet(self.path(folder))
 
     def swapping_parts(self, version: Version, old: set[int], new: Parts, written: dict[str, str]) -> Version:
@@ -175,11 +184,13 @@ class Store(VersionedTables):
             last_keys = {key: max(last_keys[key], found or 0) for key, found in zip(KEYS, highest)}
         return _noting_keys(version, last_keys)
 
-    def _rewriting(self, version: Version, old: set[int], new: Parts, without: DataFrame | None = None) -> Version:
+    def _rewriting(
+        self, version: Version, old: set[int], new: Parts, without: DataFrame | None = None, grouped: bool = False
+    ) -> Version:
         def write(table: str) -> str:
             rows, folder = self.read_parts(version, table, old), f"{table}/{unique_name('rows')}"
             remaining = rows if without is None else rows.join(without, "report_id", "left_anti").select(*rows.columns)
-            self.write_parts(remaining, new, folder)
+            self.write_parts(remaining, new, folder, grouped)
             return folder
 
         written = dict(zip(REPORT_TABLES, in_parallel(self.spark, write, REPORT_TABLES)))

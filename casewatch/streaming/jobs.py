@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.operators.instalments import INSTALMENTS
-from casewatch.operators.records import IS_USABLE, inspect_records
+from casewatch.operators.records import IS_USABLE, identify_records, inspect_records
 from casewatch.plans.loads import with_child_counts
 from casewatch.schemas import CHILD_TABLES
+from casewatch.sources.scratch import lookup_table
 from casewatch.sources.store import Store
 from casewatch.sources.tables import Source, open_tables
 from casewatch.streaming import live
@@ -49,7 +50,10 @@ def stream_lasting_withdrawals(
     replay.run(live.load_and_withdraw(replay.stream("raw_reports"), replay.stream("withdrawals"), store, replay.root))
 
     stored, key = store.tables(), "safety_report_id"
-    delivered = inspect_records(tables.raw_reports).where(IS_USABLE).selectExpr(key, "true AS delivered").distinct()
+    # Only for a withdrawn id does the store not tell whether a usable record came.
+    records = identify_records(tables.raw_reports).select(key, "payload")
+    in_doubt = records.join(lookup_table(store.barred_ids()), key, "left_semi").select("payload")
+    delivered = inspect_records(in_doubt).where(IS_USABLE).selectExpr(key, "true AS delivered").distinct()
     barred = store.barred_ids().selectExpr(key, "true AS withdrawn").join(delivered, key, "left")
     states = (
         tables.reports.selectExpr(key, "report_id AS former_id")

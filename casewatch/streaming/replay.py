@@ -65,8 +65,8 @@ class Replay:
         rows = self._tables[table]
         instalment = instalment_number(rows, ARRIVAL_ORDER[table], self._instalments)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        # A feed of a few files in order of arrival would leave each instalment to be parsed by a few cores.
-        if table in RAW_FEEDS and len(rows.inputFiles()) < cores:
-            rows = rows.repartition(cores, *RAW_FEEDS[table])
+        # An instalment may lie in a few of the feed's files, which would leave it to be parsed by a few cores.
+        if table in RAW_FEEDS:
+            rows = rows.repartition(max(cores, len(rows.inputFiles()) // self._instalments), *RAW_FEEDS[table])
         rows = rows.selectExpr("*", f"{instalment} AS instalment")
         rows.write.partitionBy("instalment").parquet(f"{self.root}/waiting/{table}")

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from casewatch.operators import itemsets
 from casewatch.operators.admission import first_batch_wins, newest_wins
@@ -151,3 +152,32 @@ def test_the_repeated_drug_rows_of_a_report_are_kept_as_one_for_alerts(spark, ma
     query.awaitTermination()
     assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 3
     assert tuples_of(job.result().select("slug", "safety_report_id")) == [("velor", "r1")]
+
+
+def test_a_withdrawal_neither_shuffles_the_parts_nor_leaves_them_to_be_measured(spark, filled, monkeypatch):
+    def explaining(writer, path):
+        if "first_id" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    store = Store(spark).or_working_copy(Tables(spark, filled.folder))
+    store.compact()
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    store.withdraw(ids(spark, "r7", "r2500", "r4999"))
+    assert len(plans) == len(REPORT_TABLES) and not any("hashpartitioning" in plan for plan in plans)
+    assert set(store.current().folders["drugs"]) <= set(store.current().notes["measured_folders"])
+    assert contents(filled).keys() - contents(read_store(spark, store.root)).keys() == {"r7", "r2500", "r4999"}
+
+
+def test_every_instalment_of_a_feed_in_order_is_parsed_by_all_cores(spark, tmp_path):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    feed = spark.range(900, numPartitions=cores).selectExpr("id AS record_id", "'{}' AS payload")
+    feed.write.parquet(f"{tmp_path}/raw_reports.parquet")
+    replay = Replay(Tables(spark, str(tmp_path)), ["raw_reports"])
+
+    def note(rows, sequence):
+        tasks.append(rows.selectExpr("spark_partition_id()").distinct().count())
+
+    replay.run(live.LiveJob(replay.stream("raw_reports"), note, lambda: feed, replay.root, "append"))
+    assert tasks == [cores] * 3
