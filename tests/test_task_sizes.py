@@ -3,7 +3,7 @@
 import pytest
 
 from casewatch.operators import pairing
-from casewatch.plans import cases
+from casewatch.plans import cases, profiles
 from casewatch.plans.sql import statements
 from tests.support.datasets import assert_same_rows, rows_of
 
@@ -12,6 +12,7 @@ from tests.support.datasets import assert_same_rows, rows_of
     ("job", "module"),
     [
         (cases.build_star_schema, cases),
+        (profiles.profiles_for_all_generics, profiles),
     ],
 )
 def test_many_rows_are_paired_in_many_tasks_with_the_same_result(spark, odd, monkeypatch, job, module):
