@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.operators.communities import find_communities
-from casewatch.operators.pairing import pairs_within
+from casewatch.operators.pairing import by_report, pairs_within, tasks_for
 from casewatch.sources.scratch import lookup_table, materialize
 
 # Two terms are linked if they share this many reports, at least twice as many as chance would give, and the
@@ -47,9 +47,14 @@ def term_shares(listed: DataFrame, min_share: float = 0.0, min_gain: float = 0.0
 
 
 def report_shares(listed: DataFrame, shares: DataFrame) -> DataFrame:
-    """`report_id`, `syndrome` and `share`: the mean of the `term_shares` of each report's terms."""
+    """`report_id`, `syndrome` and `share`: the mean of the `term_shares` of each report's terms.
+
+    A term has many syndromes, so a report's rows are brought together before they multiply.
+    """
+    tasks = tasks_for(listed.sparkSession, listed.join(shares, "reaction_term").count())
     return (
-        listed.join(shares, "reaction_term")
+        by_report(listed, tasks)
+        .join(shares, "reaction_term")
         .groupBy("report_id", "syndrome")
         .agg(F.expr("sum(share) AS terms"))
         .selectExpr("report_id", "syndrome", "terms / sum(terms) OVER (PARTITION BY report_id) AS share")

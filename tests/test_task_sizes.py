@@ -2,10 +2,11 @@
 
 import pytest
 
-from casewatch.operators import pairing
+from casewatch.operators import pairing, syndromes
 from casewatch.plans import cases, profiles
 from casewatch.plans.sql import statements
-from tests.support.datasets import assert_same_rows, rows_of
+from casewatch.sources.scratch import lookup_table
+from tests.support.datasets import assert_same_rows, rows_of, tuples_of
 
 
 @pytest.mark.parametrize(
@@ -27,3 +28,14 @@ def test_many_rows_are_paired_in_many_tasks_with_the_same_result(spark, odd, mon
     monkeypatch.setattr(module, "pair_in_reports", measuring)
     assert_same_rows(rows_of(job(session, odd.folder)), odd.sql(statements()[job.__name__]))
     assert min(tasks) > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_the_syndromes_of_reports_take_one_shuffle(spark):
+    listed = spark.range(4).selectExpr("id DIV 2 AS report_id", "string(id % 2) AS reaction_term")
+    rows = [("0", "a", 0.5), ("0", "b", 0.5), ("1", "b", 1.0)]
+    shares = lookup_table(spark.createDataFrame(rows, "reaction_term string, syndrome string, share double"))
+    mixes = syndromes.report_shares(listed, shares)
+    plan = mixes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") > plan.index("BroadcastHashJoin")
+    assert tuples_of(mixes) == [(0, "a", 0.25), (0, "b", 0.75), (1, "a", 0.25), (1, "b", 0.75)]
