@@ -2,8 +2,8 @@
 
 import pytest
 
-from casewatch.operators import pairing, syndromes
-from casewatch.plans import cases, profiles
+from casewatch.operators import contingency, pairing, syndromes
+from casewatch.plans import cases, profiles, signals
 from casewatch.plans.sql import statements
 from casewatch.sources.scratch import lookup_table
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
@@ -14,6 +14,7 @@ from tests.support.datasets import assert_same_rows, rows_of, tuples_of
     [
         (cases.build_star_schema, cases),
         (profiles.profiles_for_all_generics, profiles),
+        (signals.stratified_signals, contingency),
     ],
 )
 def test_many_rows_are_paired_in_many_tasks_with_the_same_result(spark, odd, monkeypatch, job, module):
