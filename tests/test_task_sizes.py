@@ -1,11 +1,14 @@
 """Work that multiplies a report's rows is cut into tasks by rows, and shuffles them before they multiply."""
 
+from collections import Counter
+
 import pytest
 
-from casewatch.operators import contingency, pairing, syndromes
+from casewatch.operators import cohorts, contingency, pairing, syndromes
 from casewatch.plans import cases, profiles, signals
 from casewatch.plans.sql import statements
-from casewatch.sources.scratch import lookup_table
+from casewatch.sources.scratch import lookup_table, materialize
+from casewatch.sources.tables import Tables
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
 
 
@@ -40,3 +43,70 @@ def test_the_syndromes_of_reports_take_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Exchange hashpartitioning") > plan.index("BroadcastHashJoin")
     assert tuples_of(mixes) == [(0, "a", 0.25), (0, "b", 0.75), (1, "a", 0.25), (1, "b", 0.75)]
+
+
+def plan_after_running(frame):
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_of_largest_task(frame):
+    return max(Counter(row["task"] for row in rows_of(frame.selectExpr("*", "spark_partition_id() AS task"))).values())
+
+
+@pytest.mark.parametrize("repeats", ["keep", "drop", "count"])
+@pytest.mark.parametrize("task_rows", [100, 1000])
+def test_more_rows_than_a_task_takes_are_paired_without_a_broadcast(spark, monkeypatch, repeats, task_rows):
+    monkeypatch.setattr(pairing, "TASK_ROWS", task_rows)
+    reports = spark.range(600).toDF("report_id")
+    left, right = (reports.selectExpr("*", f"report_id % 7 AS {name}") for name in ("name", "term"))
+    paired = pairing.pair_in_reports(reports, left, right, repeats=repeats)
+    assert "Broadcast" not in plan_after_running(paired)
+    assert paired.count() == 600
+
+
+@pytest.mark.parametrize("repeats", ["keep", "drop", "count"])
+def test_only_the_rows_of_crowded_reports_are_set_aside(spark, monkeypatch, repeats):
+    def storing(rows):
+        stored = materialize(rows)
+        set_aside.update(row["report_id"] for row in rows_of(stored))
+        return stored
+
+    set_aside = set()
+    monkeypatch.setattr(pairing, "materialize", storing)
+    monkeypatch.setattr(pairing, "CROWDED_ROWS", 10)
+    monkeypatch.setattr(pairing, "SLICE_ROWS", 5)
+    monkeypatch.setattr(pairing, "TASK_ROWS", 100)
+    ids = [*range(70), 1, 5, None]
+    usual = [(report, value) for report in [*range(72), None] for value in (0, 0, None)]
+    left, right = usual + [(1, value) for value in range(20)], usual + [(2, 9)] * 20
+    paired = pairing.pair_in_reports(
+        spark.createDataFrame([(report,) for report in ids], "report_id long"),
+        spark.createDataFrame(left, "report_id long, name int"),
+        spark.createDataFrame(right, "report_id long, term int"),
+        repeats=repeats,
+    )
+    expected = Counter()
+    for (report, name), names in Counter(left).items():
+        for (other, term), terms in Counter(right).items():
+            if report is not None and report == other and report in ids:
+                row = (report, name, term, names * terms) if repeats == "count" else (report, name, term)
+                expected[row] = ids.count(report) * (names * terms if repeats == "keep" else 1)
+    assert Counter(tuples_of(paired)) == expected
+    assert set_aside == (set() if repeats == "keep" else {1, 2})
+
+
+def test_suspect_reports_are_found_in_bounded_tasks(spark, make_data, monkeypatch):
+    monkeypatch.setattr(pairing, "TASK_ROWS", 100)
+    drugs = [{"report_id": row // 2, "generic_name": "velorine", "drug_role": "1"} for row in range(1200)]
+    tables = Tables(spark, make_data(reports=[{"report_id": report} for report in range(590)], drugs=drugs).folder)
+    suspects = cohorts.suspect_reports(tables.reports, tables.drugs).select("report_id", "generic_name")
+    assert "Broadcast" not in plan_after_running(suspects)
+    assert rows_of_largest_task(suspects) <= 100
+    assert tuples_of(suspects) == [(report, "velorine") for report in range(590)]
+
+
+def test_a_report_that_overfills_a_task_is_not_gathered_in_one(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "TASK_ROWS", 100)
+    rows = spark.range(1200, numPartitions=12).selectExpr("IF(id % 2 = 0, 0, id) AS report_id")
+    assert rows_of_largest_task(pairing.in_report_tasks(rows)) <= 100
