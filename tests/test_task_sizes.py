@@ -110,3 +110,14 @@ def test_a_report_that_overfills_a_task_is_not_gathered_in_one(spark, monkeypatc
     monkeypatch.setattr(pairing, "TASK_ROWS", 100)
     rows = spark.range(1200, numPartitions=12).selectExpr("IF(id % 2 = 0, 0, id) AS report_id")
     assert rows_of_largest_task(pairing.in_report_tasks(rows)) <= 100
+
+
+def test_patients_are_chosen_and_joined_in_bounded_tasks(spark, make_data, monkeypatch):
+    monkeypatch.setattr(pairing, "TASK_ROWS", 100)
+    patients = [{"patient_id": row, "report_id": row // 2, "sex": ("male", "female")[row % 2]} for row in range(1200)]
+    data = make_data(reports=[{"report_id": report} for report in range(601)], patients=patients)
+    tables = Tables(spark, data.folder)
+    joined = tables.reports.join(cohorts.patient_per_report(tables.patients), "report_id", "left")
+    assert "Broadcast" not in plan_after_running(joined)
+    assert rows_of_largest_task(joined) <= 100
+    assert tuples_of(joined.select("report_id", "sex")) == [*((report, "male") for report in range(600)), (600, None)]
